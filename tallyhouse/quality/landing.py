@@ -1,0 +1,147 @@
+"""Checks on landed records and on the uploads that brought them."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import known_date, utc_day
+from tallyhouse.functions.fields import content_digest, longer_than, non_empty, typed, typed_value
+from tallyhouse.functions.numbers import money_sum, sum_or_zero
+from tallyhouse.operators.deliveries import UPLOAD_ORDER, loadable_rows
+from tallyhouse.operators.skew import join_per_key
+from tallyhouse.schema import LANDED_COLUMNS, NUMBER_COLUMNS, ORDER_COLUMNS, TEXT_WIDTHS, Table
+from tallyhouse.session import side_by_side
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.store import TableStore, Transaction
+
+LATE_AFTER_DAYS = 30
+
+_DATE_FIELDS = ("order_date", "ship_date")
+_RECORD_ID = {"upload_id": "bigint", "line_no": "bigint"}
+
+ACCEPTED_RECORDS = Table("accepted_records", _RECORD_ID | ORDER_COLUMNS)
+QUARANTINED_RECORDS = Table(
+    "quarantined_records",
+    _RECORD_ID | LANDED_COLUMNS | {"faults": "array<struct<column_name: string, reason: string, raw_value: string>>"},
+)
+
+
+def validate_landing(store: TableStore, landing: DataFrame) -> None:
+    """Put every record in exactly one of ``accepted_records`` (typed) and ``quarantined_records`` (as landed).
+
+    A record is quarantined for a ``missing_key``, a ``bad_number``, text that is ``too_wide`` or a
+    ``bad_date``. Other missing values are no fault. Both tables are replaced in one commit.
+    """
+    # The checks are the costly part, so they run once and both tables are cut from the result.
+    checked = landing.withColumn("faults", _faults()).withColumn("faulty", F.size("faults") > 0)
+    checked = materialize(checked)
+
+    def publish(transaction: Transaction) -> None:
+        side_by_side(
+            store.spark,
+            lambda: transaction.replace(ACCEPTED_RECORDS, typed(checked.where(~F.col("faulty")))),
+            lambda: transaction.replace(QUARANTINED_RECORDS, checked.where("faulty")),
+        )
+
+    store.commit(publish)
+
+
+def read_faults(store: TableStore) -> DataFrame:
+    """One row per quarantined record, field and fault: its ``column_name``, ``reason`` and ``raw_value``."""
+    return store.read(QUARANTINED_RECORDS).select(*_RECORD_ID, F.inline("faults"))
+
+
+def profile_columns(landing: DataFrame) -> DataFrame:
+    """One row per order field: how many values are missing, distinct and unusable, and the longest.
+
+    A value is unusable if it is a number that does not parse or text that exceeds its width.
+    Values are counted first, so each distinct one is checked once however often it occurs.
+    """
+    name, value, rows = F.col("column_name"), F.col("value"), F.col("count")
+    values = (
+        landing.unpivot([], list(ORDER_COLUMNS), "column_name", "value")
+        .groupBy(name, non_empty(value).alias("value"))
+        .count()
+    )
+    unusable = F.coalesce(*(F.when(name == field, _is_unusable(field, value)) for field in ORDER_COLUMNS))
+    every_field = landing.sparkSession.tvf.explode(F.lit(list(ORDER_COLUMNS))).toDF("column_name")
+    return (
+        values.withColumn("unusable", unusable)
+        .unionByName(every_field, allowMissingColumns=True)
+        .groupBy(name)
+        .agg(
+            sum_or_zero(rows).alias("row_count"),
+            sum_or_zero(F.when(value.isNull(), rows)).alias("missing_count"),
+            F.count(value).alias("distinct_count"),
+            F.max(F.length(value)).alias("max_length"),
+            sum_or_zero(F.when(F.col("unusable"), rows)).alias("unusable_count"),
+        )
+    )
+
+
+def resent_uploads(landing: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Uploads that hold the same records as an earlier one, in any line order and under any name.
+
+    Returns ``upload_id``, the ``first_upload_id`` with that content, the ``row_count``, and whether
+    the two have the ``same_key``. Null and empty text count as the same.
+    """
+    contents = (
+        landing.withColumns({name: non_empty(F.col(name)) for name in ORDER_COLUMNS})
+        .groupBy("upload_id")
+        .agg(content_digest().alias("content"))
+    )
+    sent = materialize(contents.join(uploads, "upload_id"))
+    originals = (
+        sent.groupBy("content")
+        .agg(F.min(F.struct(*UPLOAD_ORDER, "object_key")).alias("first"), F.count("*").alias("times_sent"))
+        .where(F.col("times_sent") > 1)
+    )
+    return (
+        join_per_key(sent, originals, ["content"])
+        .where(F.col("upload_id") != F.col("first.upload_id"))
+        .select(
+            "upload_id",
+            F.col("first.upload_id").alias("first_upload_id"),
+            "content.row_count",
+            (F.col("object_key") == F.col("first.object_key")).alias("same_key"),
+        )
+    )
+
+
+def late_orders(landing: DataFrame, uploads: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Which order months each month's deliveries restate, and how late their rows come.
+
+    A row's lag is the days from its order date to its upload. Returns, per ``upload_month`` and
+    ``order_month`` (null if unknown), the ``row_count``, ``late_rows``, ``max_lag_days`` and ``late_revenue``.
+    """
+    dated = loadable_rows(landing, uploads).select(
+        utc_day(F.col("source_uploaded_at")).alias("upload_day"), known_date("order_date").alias("order_day"), "total_revenue"
+    )
+    lag = F.datediff("upload_day", "order_day")
+    is_late = lag > late_after_days
+    months = F.trunc("upload_day", "month").alias("upload_month"), F.trunc("order_day", "month").alias("order_month")
+    return dated.groupBy(*months).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(is_late).alias("late_rows"),
+        F.max(lag).alias("max_lag_days"),
+        money_sum(F.when(is_late, F.col("total_revenue"))).alias("late_revenue"),
+    )
+
+
+def _is_unusable(name: str, text: Column) -> Column:
+    if name in NUMBER_COLUMNS:
+        return (text != "") & typed_value(name, text).isNull()
+    return longer_than(text, TEXT_WIDTHS[name])
+
+
+def _faults() -> Column:
+    checks = [("uuid", "missing_key", non_empty(F.col("uuid")).isNull())]
+    for name in ORDER_COLUMNS:
+        checks.append((name, "bad_number" if name in NUMBER_COLUMNS else "too_wide", _is_unusable(name, F.col(name))))
+    checks += [(name, "bad_date", (F.col(name) != "") & known_date(name).isNull()) for name in _DATE_FIELDS]
+
+    def fault(name: str, reason: str) -> Column:
+        return F.struct(F.lit(name).alias("column_name"), F.lit(reason).alias("reason"), non_empty(F.col(name)).alias("raw_value"))
+
+    return F.array_compact(F.array(*(F.when(failed, fault(name, reason)) for name, reason, failed in checks)))

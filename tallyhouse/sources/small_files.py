@@ -1,0 +1,46 @@
+"""Small bookkeeping files on the same file systems that Spark reads and writes."""
+
+from __future__ import annotations
+
+import os
+import uuid
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+class SmallFiles:
+    """Write-once text files under one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.folder: str = self._fs.makeQualified(self._path(folder)).toString()
+
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._path(self.folder, name))
+
+    def read(self, name: str) -> str:
+        with closing(self._fs.open(self._path(self.folder, name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def create(self, name: str, text: str) -> bool:
+        """Create a file unless it exists, and say whether this call made it.
+
+        The file appears whole or not at all, and of several racing writers exactly one succeeds.
+        That holds on HDFS and other file systems whose rename refuses to replace a file, and on
+        local or mounted folders, where a hard link does the same.
+        """
+        final = self._path(self.folder, name)
+        draft = self._path(final.getParent(), f".draft-{uuid.uuid4().hex}")
+        with closing(self._fs.create(draft, False)) as stream:
+            stream.write(text.encode())
+        try:
+            if not self.folder.startswith("file:"):
+                return self._fs.rename(draft, final)
+            os.link(draft.toUri().getPath(), final.toUri().getPath())
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            self._fs.delete(draft, False)
