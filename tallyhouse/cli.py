@@ -1,0 +1,160 @@
+"""Run a tallyhouse job. Under spark-submit, the session takes the cluster's settings."""
+
+from __future__ import annotations
+
+import json
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+from tallyhouse.plans.external import run_external_workflow
+from tallyhouse.plans.maintenance import SAMPLE_ROW_COUNTS, check_row_counts, compact_orders, table_inventory
+from tallyhouse.plans.raw_load import mixed_layout_load, raw_load, upsert_stage
+from tallyhouse.plans.rollup_load import load_rollup, rebuild_rollups
+from tallyhouse.plans.workflow import run_workflow
+from tallyhouse.queries import QUERIES
+from tallyhouse.schema import ROLLUPS, TARGET_TABLES, WAREHOUSE_TABLES
+from tallyhouse.sources.jdbc import SqlDatabase
+from tallyhouse.sources.landing import stream_deliveries
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.orders import follow_deliveries
+
+_ROLLUPS = {rollup.name: rollup for rollup in ROLLUPS}
+
+_OPTIONS = {
+    "--database": {"required": True, "help": "the warehouse's database; created if absent"},
+    "--location": {"help": "the database's folder, if it has to be created"},
+    "--incremental": {"action": "store_true", "help": "create target_sales so that small upserts do not rewrite it"},
+    "--source": {"required": True, "help": "the folder of CSV files"},
+    "--curated": {"required": True, "help": "the folder of the curated Parquet layer"},
+    "--multiline": {"action": "store_true", "help": "allow line breaks inside quoted fields"},
+    "--run-id": {"help": "names the run; repeating a command with the same id does only what is left"},
+    "--expect": {"type": int, "nargs": 3, "default": list(SAMPLE_ROW_COUNTS.values()), "help": "orders, regions, pairs"},
+    "--every": {"help": "how often to look for files, such as '1 minute'; by default, stop when none are left"},
+    "--live-totals": {"action": "store_true", "help": "keep both live rollups as well"},
+    "--connection": {"required": True, "type": Path, "help": "a JSON file with the JDBC url and its properties"},
+    "--data": {"required": True, "help": "the folder of the extract's Parquet tables"},
+    "--output": {"help": "a new folder for the result as Parquet; by default its first rows are shown"},
+    "rollup": {"choices": list(_ROLLUPS)},
+    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+}
+_WAREHOUSE = ("--database", "--location", "--incremental")
+_LANDING = ("--source", "--curated", "--multiline")
+
+Job = Callable[[SparkSession, Namespace], None]
+_COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(prog="tallyhouse", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (job, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        for option in options:
+            command.add_argument(option, **_OPTIONS[option])
+    given = parser.parse_args(arguments)
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    given.job(SparkSession.builder.appName("tallyhouse").getOrCreate(), given)
+
+
+def _command(name: str, *options: str) -> Callable[[Job], Job]:
+    def register(job: Job) -> Job:
+        _COMMANDS[name] = job, options
+        return job
+
+    return register
+
+
+def _warehouse(spark: SparkSession, given: Namespace) -> Warehouse:
+    return Warehouse.create(spark, given.database, given.location, incremental=given.incremental)
+
+
+@_command("setup", *_WAREHOUSE)
+def _setup(spark: SparkSession, given: Namespace) -> None:
+    """Create the six tables where absent, and list them."""
+    table_inventory(_warehouse(spark, given)).show(truncate=False)
+
+
+@_command("run", *_LANDING, *_WAREHOUSE, "--run-id")
+def _run(spark: SparkSession, given: Namespace) -> None:
+    """Load the landing folder, then both rollups."""
+    run_workflow(_warehouse(spark, given), given.source, given.curated, given.run_id, given.multiline)
+
+
+@_command("load", *_LANDING, *_WAREHOUSE, "--run-id")
+def _load(spark: SparkSession, given: Namespace) -> None:
+    """Load the landing folder into the order table."""
+    raw_load(_warehouse(spark, given), given.source, given.curated, given.run_id, given.multiline)
+
+
+@_command("rollup", "rollup", *_WAREHOUSE, "--run-id")
+def _rollup(spark: SparkSession, given: Namespace) -> None:
+    """Total the order table and upsert one rollup."""
+    load_rollup(_warehouse(spark, given), _ROLLUPS[given.rollup], given.run_id)
+
+
+@_command("load-mixed", "--source", *_WAREHOUSE, "--run-id")
+def _load_mixed(spark: SparkSession, given: Namespace) -> None:
+    """Load CSV files whose headers differ from one another."""
+    mixed_layout_load(_warehouse(spark, given), given.source, given.run_id)
+
+
+@_command("follow", "--source", "--multiline", *_WAREHOUSE, "--every", "--live-totals")
+def _follow(spark: SparkSession, given: Namespace) -> None:
+    """Load each new CSV file as it lands, exactly once."""
+    records = stream_deliveries(spark, given.source, multiline=given.multiline)
+    follow_deliveries(_warehouse(spark, given), records, given.live_totals, given.every).awaitTermination()
+
+
+@_command("upsert-stage", *_WAREHOUSE, "--run-id")
+def _upsert_stage(spark: SparkSession, given: Namespace) -> None:
+    """Upsert what stage_sales holds into the order table."""
+    upsert_stage(_warehouse(spark, given), given.run_id)
+
+
+@_command("rebuild-rollups", *_WAREHOUSE)
+def _rebuild_rollups(spark: SparkSession, given: Namespace) -> None:
+    """Replace both rollups with fresh totals, clearing stale and doubled groups."""
+    rebuild_rollups(_warehouse(spark, given))
+
+
+@_command("compact", *_WAREHOUSE)
+def _compact(spark: SparkSession, given: Namespace) -> None:
+    """Rewrite the order table without its exact repeats."""
+    compact_orders(_warehouse(spark, given))
+
+
+@_command("check-counts", *_WAREHOUSE, "--expect")
+def _check_counts(spark: SparkSession, given: Namespace) -> None:
+    """Compare the sizes of the three targets with what is expected."""
+    check_row_counts(_warehouse(spark, given).snapshot(), dict(zip(TARGET_TABLES, given.expect))).show(truncate=False)
+
+
+@_command("folders", *_WAREHOUSE)
+def _folders(spark: SparkSession, given: Namespace) -> None:
+    """List the data folders in use, for a retention job to spare."""
+    print(*_warehouse(spark, given).snapshot().folders(), sep="\n")
+
+
+@_command("run-external", *_LANDING, "--connection")
+def _run_external(spark: SparkSession, given: Namespace) -> None:
+    """Like run, with the six tables in an external SQL database."""
+    database = SqlDatabase(spark, **json.loads(given.connection.read_text()))
+    database.create_tables(*WAREHOUSE_TABLES)
+    run_external_workflow(database, given.source, given.curated, given.multiline)
+
+
+@_command("query", "name", "--data", "--output")
+def _query(spark: SparkSession, given: Namespace) -> None:
+    """Run a check, report or model on an extract, or try a job out on one."""
+    result = QUERIES[given.name](spark, given.data)
+    if given.output:
+        result.write.parquet(given.output)
+    else:
+        result.show(truncate=False)

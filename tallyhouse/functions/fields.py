@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,31 +28,31 @@ def typed(records: DataFrame) -> DataFrame:
     return records.withColumns({name: typed_value(name, F.col(name)) for name in ORDER_COLUMNS})
 
 
-def longer_than(text: Column, width: int) -> Column:
-    """Whether the text has more than ``width`` code points, trailing spaces included. Never null."""
-    # The byte count is free and rules out nearly every value before code points are counted.
-    return text.isNotNull() & (F.octet_length(text) > width) & (F.length(text) > width)
-
-
 def over_wide() -> Column:
-    """Whether any text field of an order row is too long for its warehouse column. Never null."""
-    return reduce(operator.or_, (longer_than(F.col(name), width) for name, width in TEXT_WIDTHS.items()))
+    """Whether any text field of an order row has more code points than its warehouse column. Never null."""
+    too_long = " OR ".join(_longer_than(name, width) for name, width in TEXT_WIDTHS.items())
+    return F.expr(f"({too_long}) IS TRUE")
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Select the table's columns by name, in its order and types. Over-wide text fails the job."""
+    absent = set(table.optional) - set(rows.columns)
 
-    def value(name: str, sql_type: str) -> Column:
+    def value(name: str, sql_type: str) -> str:
         if name in absent:
-            return F.lit(None)
+            return "NULL"
         if width := text_width(sql_type):
-            too_long = F.raise_error(F.lit(f"A value of {table.name}.{name} does not fit {sql_type}"))
-            return F.when(longer_than(F.col(name), width), too_long).otherwise(F.col(name))
-        return F.col(name)
+            error = f"raise_error('A value of {table.name}.{name} does not fit {sql_type}')"
+            return f"IF({_longer_than(name, width)}, {error}, {name})"
+        return name
 
-    absent = set(table.optional) - set(rows.columns)
     columns = table.stored_columns.items()
-    return rows.select(*(value(name, kind).cast(frame_type(kind)).alias(name) for name, kind in columns))
+    return rows.selectExpr(*(f"CAST({value(name, kind)} AS {frame_type(kind)}) AS {name}" for name, kind in columns))
+
+
+def _longer_than(column: str, width: int) -> str:
+    # The byte count is free, and rules out nearly every value before code points are counted.
+    return f"octet_length({column}) > {width} AND length({column}) > {width}"
 
 
 def folded(column: str) -> Column:

@@ -13,7 +13,7 @@ from tallyhouse.operators.ordering import Ordering, in_sequence
 from tallyhouse.operators.skew import join_per_key
 from tallyhouse.schema import MONEY, ORDER_COLUMNS, Table
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import TableStore, Transaction
+from tallyhouse.sources.store import TableStore
 
 _VERSION_COLUMNS = {"version_no": "int", "upload_id": "bigint", "valid_from": "timestamp", "valid_to": "timestamp"}
 
@@ -39,12 +39,7 @@ def record_order_history(store: TableStore, landing: DataFrame, uploads: DataFra
     spans = store.read_parts(ORDER_VERSIONS, versions).select("uuid", *_VERSION_COLUMNS)
     by_upload = rows.select(*ORDER_COLUMNS, F.col("source_upload_id").alias("upload_id"))
     history = store.write(ORDER_HISTORY, join_per_key(by_upload, spans, ["uuid", "upload_id"], nulls_match=True))
-
-    def publish(transaction: Transaction) -> None:
-        transaction.replace(ORDER_VERSIONS, versions)
-        transaction.replace(ORDER_HISTORY, history)
-
-    store.commit(publish)
+    store.publish({ORDER_VERSIONS: versions, ORDER_HISTORY: history})
 
 
 def region_totals_as_of(landing: DataFrame, uploads: DataFrame, baseline: DataFrame) -> DataFrame:

@@ -53,11 +53,12 @@ def rank_unusual_orders(store: TableStore, batch: DataFrame) -> DataFrame:
     if_unseen = dict(model.where(F.size("cell") == 0).select("term", "value").collect())
     surprises = {term: F.coalesce(term, F.lit(if_unseen[term])) for term in terms}
     reasons = [F.struct(surprise.alias("surprise"), F.lit(term).alias("term")) for term, surprise in surprises.items()]
+    score = F.round(sum(surprises.values()), 6)
     scored = materialize(
         with_fitted_values(batch, model, terms).select(
             *batch.columns,
-            F.round(sum(surprises.values()), 6).alias("anomaly_score"),
-            F.greatest(*reasons)["term"].alias("main_reason"),
+            score.alias("anomaly_score"),
+            F.when(score > 0, F.greatest(*reasons)["term"]).alias("main_reason"),
         )
     ).withColumn("negated", -F.col("anomaly_score"))
     ranks = value_positions(scored, [], "negated").select("negated", F.col("first_position").alias("review_rank"))

@@ -56,7 +56,7 @@ def save_model(store: TableStore, table: Table, model: DataFrame) -> None:
     written = store.write(table, model)
     if not written.rows:
         raise NothingToLearnError(f"No rows to fit {table.name} to")
-    store.commit(lambda transaction: transaction.replace(table, written))
+    store.publish({table: written})
 
 
 def load_model(store: TableStore, table: Table) -> DataFrame:

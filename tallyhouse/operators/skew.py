@@ -27,15 +27,21 @@ def join_per_key(
     spread over all tasks, and their ``per_key`` rows are copied to each.
 
     Args:
-        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``. For the last two, ``per_key`` may
+            repeat its keys.
         nulls_match: Whether a null key equals another null key.
     """
-    columns = rows.columns
-    if how in ("inner", "left"):
-        columns = columns + [name for name in per_key.columns if name not in keys]
-    if not _fits_broadcast(per_key) and (hot := hot_key_hashes(rows, keys)):
-        rows, per_key = _salted(rows, per_key, keys, hot)
-        keys = [*keys, _SALT]
+    only_filters = how in ("left_semi", "left_anti")
+    if only_filters:
+        per_key = per_key.select(*keys)
+    columns = rows.columns + [name for name in per_key.columns if name not in keys]
+
+    if not _fits_broadcast(per_key):
+        if only_filters:
+            per_key = per_key.distinct()
+        if hot := hot_key_hashes(rows, keys):
+            rows, per_key = _salted(rows, per_key, keys, hot)
+            keys = [*keys, _SALT]
 
     other = {key: f"_other_{key}" for key in keys}
     same_key = [F.equal_null(key, other[key]) if nulls_match else F.col(key) == F.col(other[key]) for key in keys]

@@ -23,12 +23,12 @@ def upsert(target: DataFrame, stage: DataFrame, keys: Sequence[str], nulls_match
 
 def kept_rows(target: DataFrame, stage: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
     """The target rows that upserting ``stage`` leaves in place."""
-    return join_per_key(target, _staged_keys(stage, keys, nulls_match), keys, "left_anti", nulls_match)
+    return join_per_key(target, stage, keys, "left_anti", nulls_match)
 
 
 def replaced_rows(target: DataFrame, stage: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
     """The target rows that upserting ``stage`` deletes."""
-    return join_per_key(target, _staged_keys(stage, keys, nulls_match), keys, "left_semi", nulls_match)
+    return join_per_key(target, stage, keys, "left_semi", nulls_match)
 
 
 def signed_changes(target: DataFrame, stage: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,8 +68,3 @@ def latest_rows(rows: DataFrame, key: str, version: Column) -> DataFrame:
     )
     is_latest = F.col("_latest").isNull() | (F.col("_latest") == version)
     return join_per_key(rows, contested, [key], "left").where(is_latest).drop("_latest")
-
-
-def _staged_keys(stage: DataFrame, keys: Sequence[str], nulls_match: bool) -> DataFrame:
-    staged = stage.select(*keys)
-    return (staged if nulls_match else staged.dropna()).distinct()

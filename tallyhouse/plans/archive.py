@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import known_date
-from tallyhouse.functions.fields import conform
 from tallyhouse.functions.numbers import money_sum, sum_or_zero
 from tallyhouse.operators.upsert import SIGN, signed_changes, upsert
 from tallyhouse.schema import ORDER_COLUMNS, TARGET_SALES, Table
@@ -59,16 +58,12 @@ def month_folders(snapshot: Snapshot) -> dict[str, Part]:
 
 def _with_month(orders: DataFrame) -> DataFrame:
     month = F.substring_index(known_date("order_date").cast("string"), "-", 2)
-    return conform(orders.withColumn("order_month", F.coalesce(month, F.lit(UNKNOWN_MONTH))), ARCHIVE)
+    return orders.select(*ORDER_COLUMNS, F.coalesce(month, F.lit(UNKNOWN_MONTH)).alias("order_month"))
 
 
 def _write_months(store: TableStore, orders: DataFrame) -> list[Part]:
-    folder = store.new_folder(ARCHIVE)
     # Rebalancing gathers a small month into one file and splits a very large one between tasks.
-    gathered = orders.hint("rebalance", "order_month").withColumn("month", F.col("order_month"))
-    gathered.write.partitionBy("month").parquet(folder)
-    written = store.spark.read.schema(ARCHIVE.schema).parquet(folder).groupBy("order_month").count()
-    return [Part(f"{folder}/month={month}", rows) for month, rows in sorted(written.collect())]
+    return list(store.write_split(ARCHIVE, orders.hint("rebalance", "order_month"), "order_month").values())
 
 
 def _changes_by_month(archived: DataFrame, staged: DataFrame) -> DataFrame:

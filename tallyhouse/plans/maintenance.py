@@ -37,7 +37,7 @@ _COMPACTED_ORDERS = Table(TARGET_SALES.name, ORDER_COLUMNS | {"copies": "bigint"
 def fill_tables(store: TableStore, contents: Mapping[Table, DataFrame]) -> None:
     """Replace the rows of several tables in one commit, as when moving in from another warehouse."""
     written = side_by_side(store.spark, *(partial(store.write, table, rows) for table, rows in contents.items()))
-    store.commit(lambda transaction: [transaction.replace(table, part) for table, part in zip(contents, written)])
+    store.publish(dict(zip(contents, written)))
 
 
 def compact_orders(store: TableStore) -> tuple[DataFrame, int]:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import known_date, utc_day
-from tallyhouse.functions.fields import content_digest, longer_than, non_empty, typed, typed_value
+from tallyhouse.functions.fields import content_digest, non_empty, typed, typed_value
 from tallyhouse.functions.numbers import money_sum, sum_or_zero
 from tallyhouse.operators.deliveries import UPLOAD_ORDER, loadable_rows
 from tallyhouse.operators.skew import join_per_key
 from tallyhouse.schema import LANDED_COLUMNS, NUMBER_COLUMNS, ORDER_COLUMNS, TEXT_WIDTHS, Table
-from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore, Transaction
 
@@ -21,9 +22,13 @@ _DATE_FIELDS = ("order_date", "ship_date")
 _RECORD_ID = {"upload_id": "bigint", "line_no": "bigint"}
 
 ACCEPTED_RECORDS = Table("accepted_records", _RECORD_ID | ORDER_COLUMNS)
+# ``faults`` lists ``<column>:<reason>`` entries, separated by commas.
 QUARANTINED_RECORDS = Table(
-    "quarantined_records",
-    _RECORD_ID | LANDED_COLUMNS | {"faults": "array<struct<column_name: string, reason: string, raw_value: string>>"},
+    "quarantined_records", _RECORD_ID | {"as_landed": "map<string, string>", "faults": "string"}
+)
+# Both layouts in one, so that a single pass can write the two tables. Each reads only its own columns.
+_CHECKED_RECORDS = Table(
+    "checked_records", {**QUARANTINED_RECORDS.columns, **LANDED_COLUMNS, **NUMBER_COLUMNS, "outcome": "string"}
 )
 
 
@@ -33,23 +38,37 @@ def validate_landing(store: TableStore, landing: DataFrame) -> None:
     A record is quarantined for a ``missing_key``, a ``bad_number``, text that is ``too_wide`` or a
     ``bad_date``. Other missing values are no fault. Both tables are replaced in one commit.
     """
-    # The checks are the costly part, so they run once and both tables are cut from the result.
-    checked = landing.withColumn("faults", _faults()).withColumn("faulty", F.size("faults") > 0)
-    checked = materialize(checked)
+    landed = {name: F.col(f"landed_{name}") for name in ORDER_COLUMNS}
+    both_forms = typed(landing.withColumns({f"landed_{name}": F.col(name) for name in ORDER_COLUMNS}))
+    faulty = F.col("faults") != ""
+    checked = both_forms.withColumn("faults", _faults(landed)).withColumns(
+        {
+            "as_landed": F.when(faulty, F.map_from_arrays(F.lit(list(landed)), F.array(*landed.values()))),
+            "outcome": F.when(faulty, QUARANTINED_RECORDS.name).otherwise(ACCEPTED_RECORDS.name),
+        }
+    )
+    written = store.write_split(_CHECKED_RECORDS, checked, "outcome")
 
     def publish(transaction: Transaction) -> None:
-        side_by_side(
-            store.spark,
-            lambda: transaction.replace(ACCEPTED_RECORDS, typed(checked.where(~F.col("faulty")))),
-            lambda: transaction.replace(QUARANTINED_RECORDS, checked.where("faulty")),
-        )
+        for table in (ACCEPTED_RECORDS, QUARANTINED_RECORDS):
+            transaction.set_parts(table, [part for name, part in written.items() if name == table.name])
 
     store.commit(publish)
 
 
 def read_faults(store: TableStore) -> DataFrame:
     """One row per quarantined record, field and fault: its ``column_name``, ``reason`` and ``raw_value``."""
-    return store.read(QUARANTINED_RECORDS).select(*_RECORD_ID, F.inline("faults"))
+    name = F.substring_index("fault", ":", 1)
+    return (
+        store.read(QUARANTINED_RECORDS)
+        .withColumn("fault", F.explode(F.split("faults", ",")))
+        .select(
+            *_RECORD_ID,
+            name.alias("column_name"),
+            F.substring_index("fault", ":", -1).alias("reason"),
+            non_empty(F.col("as_landed")[name]).alias("raw_value"),
+        )
+    )
 
 
 def profile_columns(landing: DataFrame) -> DataFrame:
@@ -64,10 +83,10 @@ def profile_columns(landing: DataFrame) -> DataFrame:
         .groupBy(name, non_empty(value).alias("value"))
         .count()
     )
-    unusable = F.coalesce(*(F.when(name == field, _is_unusable(field, value)) for field in ORDER_COLUMNS))
+    checks = [F.when(name == field, _is_unusable(field, value, typed_value(field, value))) for field in ORDER_COLUMNS]
     every_field = landing.sparkSession.tvf.explode(F.lit(list(ORDER_COLUMNS))).toDF("column_name")
     return (
-        values.withColumn("unusable", unusable)
+        values.withColumn("unusable", F.coalesce(*checks))
         .unionByName(every_field, allowMissingColumns=True)
         .groupBy(name)
         .agg(
@@ -129,19 +148,18 @@ def late_orders(landing: DataFrame, uploads: DataFrame, late_after_days: int = L
     )
 
 
-def _is_unusable(name: str, text: Column) -> Column:
+def _is_unusable(name: str, text: Column, as_typed: Column) -> Column:
     if name in NUMBER_COLUMNS:
-        return (text != "") & typed_value(name, text).isNull()
-    return longer_than(text, TEXT_WIDTHS[name])
-
-
-def _faults() -> Column:
-    checks = [("uuid", "missing_key", non_empty(F.col("uuid")).isNull())]
-    for name in ORDER_COLUMNS:
-        checks.append((name, "bad_number" if name in NUMBER_COLUMNS else "too_wide", _is_unusable(name, F.col(name))))
-    checks += [(name, "bad_date", (F.col(name) != "") & known_date(name).isNull()) for name in _DATE_FIELDS]
-
-    def fault(name: str, reason: str) -> Column:
-        return F.struct(F.lit(name).alias("column_name"), F.lit(reason).alias("reason"), non_empty(F.col(name)).alias("raw_value"))
-
-    return F.array_compact(F.array(*(F.when(failed, fault(name, reason)) for name, reason, failed in checks)))
+        return (text != "") & as_typed.isNull()
+    return F.length(text) > TEXT_WIDTHS[name]
+
+
+def _faults(landed: Mapping[str, Column]) -> Column:
+    """The faults of a typed row, given its fields as they ``landed``; empty if it has none."""
+    checks = {"uuid:missing_key": non_empty(landed["uuid"]).isNull()}
+    for name, text in landed.items():
+        reason = "bad_number" if name in NUMBER_COLUMNS else "too_wide"
+        checks[f"{name}:{reason}"] = _is_unusable(name, text, F.col(name))
+    for name in _DATE_FIELDS:
+        checks[f"{name}:bad_date"] = F.col(name).isNotNull() & known_date(name).isNull()
+    return F.concat_ws(",", *(F.when(failed, fault) for fault, failed in checks.items()))

@@ -12,17 +12,19 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 
-def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session sized for one machine. On a cluster, ``spark-submit`` supplies the settings.
 
     No result depends on these settings, so any session can be passed to the library.
     """
     sized = {
+        "spark.driver.memory": memory,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tallyhouse")

@@ -36,10 +36,11 @@ def add_to_order_sketches(store: TableStore, orders: DataFrame, run_id: str | No
 
 def estimate_distinct_orders(store: TableStore) -> DataFrame:
     """Each group's exact ``row_count``, and its estimated number of ``distinct_orders``."""
-    estimate = F.hll_sketch_estimate("sketch").alias("distinct_orders")
+    estimate = F.zeroifnull(F.hll_sketch_estimate("sketch")).alias("distinct_orders")
     return store.read(ORDER_SKETCHES).select(*_GROUP, "row_count", estimate)
 
 
 def _merged() -> list[Column]:
-    # The sketch of an empty load has Spark's default size, so sizes must be allowed to differ.
-    return [sum_or_zero("row_count").alias("row_count"), F.hll_union_agg("sketch", True).alias("sketch")]
+    # The union of no sketches is an empty one of Spark's default size, which would coarsen all later merges.
+    union = F.when(F.count("sketch") > 0, F.hll_union_agg("sketch"))
+    return [sum_or_zero("row_count").alias("row_count"), union.alias("sketch")]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY_FIELDS = ("uuid", "country", "item_type", "region")
@@ -11,10 +11,11 @@ HOT_SHARE = 0.003
 
 # A quantile is off by at most one part in this many of its group's rows.
 _QUANTILE_ACCURACY = 2000
-# Counts from a sketch that tracks this many values are too high by less than 0.1% of all rows.
-_TRACKED_VALUES = 4096
-# However many tasks scan, this many merge their sketches before one merges the results.
-_MERGING_TASKS = 256
+# However many tasks scan, their sketches are merged into this many lists of frequent values.
+_SHARDS = 256
+_LISTED_VALUES = 5000
+# What a list leaves out or miscounts is at most this share of its shard's rows, for any one value.
+_COUNT_ERROR = 0.0005
 
 
 def revenue_quantiles(orders: DataFrame) -> DataFrame:
@@ -33,26 +34,21 @@ def revenue_quantiles(orders: DataFrame) -> DataFrame:
 def hot_keys(orders: DataFrame, share: float = HOT_SHARE) -> DataFrame:
     """The values of the upsert and rollup keys, null included, that hold at least ``share`` of the rows.
 
-    Returns ``column_name``, ``key_value`` as text and ``estimated_rows``. No such value is missed, but one
-    that falls short by under 0.1% of the rows may be listed too.
+    Returns ``column_name``, ``key_value`` as text and ``estimated_rows``, which is off by at most 0.05% of
+    all rows. No hot value is missed, but one that falls short by under 0.1% of the rows may be listed too.
     """
-    if share < 0.002:
-        raise ValueError("Shares under 0.002 are within the error of the sketch")
-    partial = (
-        orders.select(*(F.col(name).cast("string") for name in KEY_FIELDS))
-        .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGING_TASKS)))
-        .agg(F.count("*").alias("rows"), *(F.expr(f"approx_top_k_accumulate({name}, {_TRACKED_VALUES})").alias(name) for name in KEY_FIELDS))
-    )
-    merged = partial.agg(
-        F.sum("rows").alias("rows"),
-        *(
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {_TRACKED_VALUES}), {_TRACKED_VALUES})").alias(name)
-            for name in KEY_FIELDS
-        ),
-    )
+    if share <= _COUNT_ERROR:
+        raise ValueError(f"A share of {share} is within the error of the sketch")
+    lists = [F.expr(f"approx_top_k(CAST({name} AS string), {_LISTED_VALUES})").alias(name) for name in KEY_FIELDS]
+    shards = orders.groupBy(F.pmod(F.spark_partition_id(), F.lit(_SHARDS))).agg(F.count("*").alias("rows"), *lists)
+    # Each shard's size travels with the first entry of its lists, so that the total needs no second pass.
+    shard_rows = F.when(F.zeroifnull("pos") == 0, F.col("rows"))
     return (
-        merged.unpivot("rows", KEY_FIELDS, "column_name", "frequent")
-        .select("rows", "column_name", F.inline("frequent").alias("key_value", "estimated_rows"))
-        .where(F.col("estimated_rows") >= F.col("rows") * share)
+        shards.unpivot("rows", KEY_FIELDS, "column_name", "frequent")
+        .select("rows", "column_name", F.posexplode_outer("frequent"))
+        .groupBy("column_name", F.col("col.item").alias("key_value"))
+        .agg(F.sum("col.count").alias("estimated_rows"), F.sum(shard_rows).alias("rows"))
+        .withColumn("rows", F.sum("rows").over(Window.partitionBy("column_name")))
+        .where(F.col("estimated_rows") >= F.col("rows") * (share - _COUNT_ERROR))
         .drop("rows")
     )

@@ -32,7 +32,7 @@ def summarise_known_orders(store: TableStore, orders: DataFrame) -> None:
 
     def publish(transaction: Transaction) -> None:
         transaction.replace(KNOWN_ORDERS, written)
-        transaction.set_mark(KNOWN_ORDERS.name, str(blocks))
+        transaction.set_note(KNOWN_ORDERS, "blocks", blocks)
 
     store.commit(publish)
 
@@ -43,7 +43,7 @@ def screen_batch(store: TableStore, batch: DataFrame) -> DataFrame:
     An order that is not ``maybe_known`` is certainly new. Only the stored filter is consulted.
     """
     snapshot = store.snapshot()
-    blocks = snapshot.mark(KNOWN_ORDERS.name)
+    blocks = snapshot.note(KNOWN_ORDERS, "blocks")
     if blocks is None:
         raise LookupError(f"{store.root} holds no summary of known orders")
     all_set = reduce(operator.and_, (F.col(name).bitwiseAND(_bits(word)) == _bits(word) for word, name in enumerate(_WORDS)))
@@ -51,7 +51,7 @@ def screen_batch(store: TableStore, batch: DataFrame) -> DataFrame:
         batch.dropna(subset="uuid")
         .groupBy("uuid")
         .agg(F.count("*").alias("staged_rows"))
-        .select("*", _block(int(blocks)))
+        .select("*", _block(blocks))
         .join(snapshot.read(KNOWN_ORDERS), "block", "left")
         .select("uuid", "staged_rows", F.coalesce(all_set, F.lit(False)).alias("maybe_known"))
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +22,9 @@ from tallyhouse.schema import (
     TARGET_SALES,
     Table,
 )
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.store import Part, TableStore, Transaction
+from tallyhouse.sources.store import Part, TableStore
 from tallyhouse.sources.warehouse import Warehouse
 
 LANDING_ROWS = Table("landing_rows", {"upload_id": "bigint", "line_no": "bigint"} | LANDED_COLUMNS)
@@ -60,25 +62,25 @@ def scratch_store(spark: SparkSession) -> TableStore:
 def trial_store(spark: SparkSession, data_dir: str, *tables: Table) -> TableStore:
     """A scratch store in which the given warehouse ``tables`` start as their extracts."""
 
-    def start_from_extracts(transaction: Transaction) -> None:
-        for table in tables:
-            extract = EXTRACT_OF[table]
-            transaction.replace(table, Part(_path(data_dir, extract), read_extract(spark, data_dir, extract).count()))
+    def as_part(table: Table) -> Part:
+        return Part(_path(data_dir, EXTRACT_OF[table]), read_extract(spark, data_dir, EXTRACT_OF[table]).count())
 
     store = scratch_store(spark)
-    store.commit(start_from_extracts)
+    store.publish(dict(zip(tables, side_by_side(spark, *(partial(as_part, table) for table in tables)))))
     return store
 
 
 @contextmanager
-def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Iterator[Warehouse]:
+def trial_warehouse(
+    spark: SparkSession, data_dir: str, *tables: Table, incremental: bool = False
+) -> Iterator[Warehouse]:
     """A :func:`trial_store` with a database of its own, which leaves the catalog when the block ends.
 
     DataFrames read from the warehouse stay usable afterwards.
     """
     database, root = f"trial_{uuid.uuid4().hex}", trial_store(spark, data_dir, *tables).root
     try:
-        yield Warehouse.create(spark, database, scratch_folder(spark, "database"), root)
+        yield Warehouse.create(spark, database, scratch_folder(spark, "database"), root, incremental)
     finally:
         spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
 

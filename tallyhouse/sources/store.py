@@ -16,7 +16,7 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import TypeVar
@@ -33,6 +33,10 @@ from tallyhouse.sources.small_files import SmallFiles
 log = logging.getLogger(__name__)
 T = TypeVar("T")
 
+# Recent rows are kept apart only while their keys are few enough to broadcast to every reader.
+MAX_RECENT_ROWS = 2_000_000
+MAX_RECENT_SHARE = 0.1
+
 _MAX_ATTEMPTS = 50
 
 
@@ -42,15 +46,15 @@ class Part:
 
     folder: str
     rows: int
+    notes: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a store: the parts of each table, free-form marks, and the step that made it."""
+    """One state of a store: the parts of each table, and the step that made it."""
 
     number: int = 0
     tables: dict[str, list[Part]] = field(default_factory=dict)
-    marks: dict[str, str] = field(default_factory=dict)
     step: str | None = None
 
 
@@ -58,13 +62,10 @@ class TableStore:
     """A set of tables under one folder.
 
     A small upsert into a large table does not rewrite the table. The batch is merged into a
-    second, small part, which readers upsert on the fly. Once that part outgrows
-    ``max_recent_rows`` or ``max_recent_share`` of the table, the two are rewritten as one.
+    second, small part, which readers upsert on the fly. Only when that part outgrows
+    :meth:`room_for_recent_rows` are the two rewritten as one.
     """
 
-    max_recent_rows = 2_000_000
-    max_recent_share = 0.1
-
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self._files = SmallFiles(spark, root)
@@ -89,6 +90,14 @@ class TableStore:
         conform(rows, table).observe(written, F.count("*").alias("rows")).write.parquet(folder)
         return Part(folder, written.get["rows"])
 
+    def write_split(self, table: Table, rows: DataFrame, column: str) -> dict[str, Part]:
+        """Like :meth:`write`, but in one pass make a part for each of the few plain labels in ``column``."""
+        folder = self.new_folder(table)
+        # Spark leaves a partitioning column out of the files, so a copy of it takes that role.
+        conform(rows, table).withColumn(f"by_{column}", F.col(column)).write.parquet(folder, partitionBy=f"by_{column}")
+        sizes = self.spark.read.schema(table.schema).parquet(folder).groupBy(column).count().collect()
+        return {label: Part(f"{folder}/by_{column}={label}", size) for label, size in sorted(sizes)}
+
     def read_parts(self, table: Table, *parts: Part) -> DataFrame:
         """The rows that result from upserting ``parts`` in turn, optional columns included."""
         folders = [part.folder for part in parts if part.rows]
@@ -100,6 +109,10 @@ class TableStore:
             return reader.parquet(*folders)
         return reduce(lambda old, new: upsert(old, new, table.keys, table.nulls_match), map(reader.parquet, folders))
 
+    def room_for_recent_rows(self, table: Table, settled: Part) -> float:
+        """How many upserted rows may wait beside the ``settled`` part before the table is rewritten."""
+        return min(MAX_RECENT_ROWS, MAX_RECENT_SHARE * settled.rows)
+
     def new_folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}/{uuid.uuid4().hex}"
 
@@ -119,6 +132,8 @@ class TableStore:
             if transaction is None or transaction.is_outdated_by(latest):
                 transaction = Transaction(self, latest)
                 result = change(transaction)
+                if step is None and not transaction.has_changes():
+                    return result
             if latest.step and not self._files.exists(_step_file(latest.step)):
                 self._files.create(_step_file(latest.step), "")
             version = transaction.on_top_of(latest, step)
@@ -126,6 +141,10 @@ class TableStore:
                 return result
         raise RuntimeError(f"Other jobs kept changing {self.root}; gave up after {_MAX_ATTEMPTS} attempts")
 
+    def publish(self, written: Mapping[Table, Part]) -> None:
+        """Make each written part the whole contents of its table, in one commit."""
+        self.commit(lambda transaction: [transaction.replace(table, part) for table, part in written.items()])
+
     def is_done(self, step: str | None) -> bool:
         """Whether ``step`` has been committed."""
         return self._includes(self._version(), step)
@@ -141,7 +160,7 @@ class TableStore:
             return Version()
         stored = json.loads(self._files.read(_version_file(number)))
         tables = {name: [Part(**part) for part in parts] for name, parts in stored["tables"].items()}
-        return Version(number, tables, stored["marks"], stored["step"])
+        return Version(number, tables, stored["step"])
 
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so a binary search finds the last without listing them."""
@@ -165,8 +184,10 @@ class Snapshot:
     def parts(self, table: Table) -> list[Part]:
         return self.version.tables.get(table.name, [])
 
-    def mark(self, name: str) -> str | None:
-        return self.version.marks.get(name)
+    def note(self, table: Table, name: str) -> int | None:
+        """What :meth:`Transaction.set_note` recorded about the table, unless its rows have changed since."""
+        parts = self.parts(table)
+        return parts[-1].notes.get(name) if parts else None
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. A table that was never written is empty."""
@@ -179,6 +200,10 @@ class Snapshot:
     def is_empty(self, table: Table) -> bool:
         return not any(part.rows for part in self.parts(table))
 
+    def folders(self) -> list[str]:
+        """Every folder that this state reads from. A retention job must leave these alone."""
+        return sorted({part.folder for parts in self.version.tables.values() for part in parts})
+
 
 class Transaction(Snapshot):
     """A snapshot that collects changes for :meth:`TableStore.commit`, and sees its own."""
@@ -187,7 +212,6 @@ class Transaction(Snapshot):
         super().__init__(store, version)
         self._used: set[str] = set()
         self._tables: dict[str, list[Part]] = {}
-        self._marks: dict[str, str] = {}
 
     def replace(self, table: Table, rows: DataFrame | Part) -> Part:
         """Make ``rows`` the table's only contents."""
@@ -200,8 +224,7 @@ class Transaction(Snapshot):
         batch = self._written(table, rows)
         if batch.rows:
             settled, *recent = *self.parts(table), batch
-            room = min(self.store.max_recent_rows, self.store.max_recent_share * settled.rows)
-            if sum(part.rows for part in recent) > room:
+            if sum(part.rows for part in recent) > self.store.room_for_recent_rows(table, settled):
                 settled, recent = self._merged(table, settled, *recent), []
             elif len(recent) > 1:
                 recent = [self._merged(table, *recent)]
@@ -215,18 +238,19 @@ class Transaction(Snapshot):
     def set_parts(self, table: Table, parts: Sequence[Part]) -> None:
         self._tables[table.name] = list(parts)
 
-    def mark(self, name: str) -> str | None:
-        return self._marks.get(name, super().mark(name))
+    def set_note(self, table: Table, name: str, value: int) -> None:
+        """Record a fact about the table's present rows. Any later change to them discards it."""
+        *earlier, last = self.parts(table) or [Part(self.store.new_folder(table), 0)]
+        self.set_parts(table, [*earlier, Part(last.folder, last.rows, last.notes | {name: value})])
 
-    def set_mark(self, name: str, value: str) -> None:
-        """Keep a short note about a table that this transaction writes."""
-        self._marks[name] = value
+    def has_changes(self) -> bool:
+        return bool(self._tables)
 
     def is_outdated_by(self, latest: Version) -> bool:
         return any(latest.tables.get(name) != self.version.tables.get(name) for name in self._used)
 
     def on_top_of(self, latest: Version, step: str | None) -> Version:
-        return Version(latest.number + 1, latest.tables | self._tables, latest.marks | self._marks, step)
+        return Version(latest.number + 1, latest.tables | self._tables, step)
 
     def _written(self, table: Table, rows: DataFrame | Part) -> Part:
         return rows if isinstance(rows, Part) else self.store.write(table, rows)

@@ -5,13 +5,13 @@ from __future__ import annotations
 import json
 import re
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.schema import WAREHOUSE_TABLES, Table, ddl
+from tallyhouse.schema import TARGET_SALES, WAREHOUSE_TABLES, Table, ddl, frame_type
 from tallyhouse.sources.store import Part, TableStore, Transaction
 
 T = TypeVar("T")
@@ -20,25 +20,32 @@ T = TypeVar("T")
 class Warehouse(TableStore):
     """A :class:`TableStore` whose six sales tables can also be read with plain SQL.
 
-    After each commit the catalog tables are pointed at their new folders. A catalog table is one
-    folder, so here every upsert rewrites its table. Change the tables through jobs, not with SQL.
+    After each commit the catalog is pointed at the new folders. Change the tables through jobs, not with SQL.
+
+    A catalog table is a single folder, so upserting into one rewrites it. That suits the stages and the
+    rollups. For an order table that is much larger than its batches, create the warehouse as
+    ``incremental``: ``target_sales`` is then a view, and a small upsert writes only its own rows.
 
     Args:
         database: An existing database; see :meth:`create`.
         root: Where the data lives, if not in the database's own location.
     """
 
-    max_recent_rows = 0
-
     def __init__(self, spark: SparkSession, database: str, root: str | None = None) -> None:
-        super().__init__(spark, root or f"{_database_location(spark, _checked(database))}/tallyhouse")
         self.database = _checked(database)
-        self._shown: dict[str, str] = {}
+        super().__init__(spark, root or f"{_database_location(spark, database)}/tallyhouse")
+        self._views = {view.viewName for view in spark.sql(f"SHOW VIEWS IN {database}").collect() if not view.isTemporary}
+        self._shown: dict[Table, list[Part]] = {}
         self._catalog_lock = threading.Lock()
 
     @classmethod
     def create(
-        cls, spark: SparkSession, database: str, location: str | None = None, root: str | None = None
+        cls,
+        spark: SparkSession,
+        database: str,
+        location: str | None = None,
+        root: str | None = None,
+        incremental: bool = False,
     ) -> Warehouse:
         """Create the database and the six tables where absent. Existing tables keep their rows.
 
@@ -47,7 +54,7 @@ class Warehouse(TableStore):
         place = f"LOCATION {_quoted(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_checked(database)} {place}")
         warehouse = cls(spark, database, root)
-        warehouse._create_tables()
+        warehouse._create_tables(incremental)
         return warehouse
 
     def sales_tables(self) -> list[str]:
@@ -56,39 +63,44 @@ class Warehouse(TableStore):
         listed = tables.where(~F.col("isTemporary") & F.col("tableName").like("%sales%"))
         return sorted(table.tableName for table in listed.collect())
 
+    def room_for_recent_rows(self, table: Table, settled: Part) -> float:
+        is_one_folder = table in WAREHOUSE_TABLES and table.name not in self._views
+        return 0 if is_one_folder else super().room_for_recent_rows(table, settled)
+
     def commit(self, change: Callable[[Transaction], T], step: str | None = None) -> T | None:
         result = super().commit(change, step)
         self.refresh_catalog()
         return result
 
     def refresh_catalog(self) -> None:
-        """Point every catalog table at its current folder."""
+        """Point every catalog table at its current rows."""
         with self._catalog_lock:
             # Looking again afterwards undoes any step back caused by a commit in another application.
-            while stale := self._current_folders().items() - self._shown.items():
-                for name, folder in stale:
-                    self.spark.sql(f"ALTER TABLE {self.database}.{name} SET LOCATION {_quoted(folder)}")
-                    self._shown[name] = folder
+            while (current := self._current_parts()) != self._shown:
+                for table, parts in current.items():
+                    if parts != self._shown.get(table):
+                        self.spark.sql(self._repointing(table, parts))
+                self._shown = current
 
-    def _create_tables(self) -> None:
+    def _create_tables(self, incremental: bool) -> None:
         existing = set(self.sales_tables())
+        if incremental and TARGET_SALES.name not in existing:
+            self._views.add(TARGET_SALES.name)
 
-        def start_tracking(transaction: Transaction) -> None:
+        def prepare(transaction: Transaction) -> None:
             for table in WAREHOUSE_TABLES:
-                if not transaction.parts(table):
+                parts = transaction.parts(table)
+                if not parts:
                     first = self._existing_part(table) if table.name in existing else Part(self.new_folder(table), 0)
                     transaction.replace(table, first)
+                elif len(parts) > 1 and table.name not in self._views:
+                    transaction.replace(table, transaction.read_stored(table))
 
-        if len(self._current_folders()) < len(WAREHOUSE_TABLES):
-            super().commit(start_tracking)
-        folders = self._current_folders()
-        for table in WAREHOUSE_TABLES:
+        super().commit(prepare)
+        for table, parts in self._current_parts().items():
             if table.name not in existing:
-                self.spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS {self.database}.{table.name} ({ddl(table.columns)}) "
-                    f"USING parquet LOCATION {_quoted(folders[table.name])}"
-                )
-                self._shown[table.name] = folders[table.name]
+                self.spark.sql(self._creation(table, parts))
+                self._shown[table] = parts
         self.refresh_catalog()
 
     def _existing_part(self, table: Table) -> Part:
@@ -102,9 +114,37 @@ class Warehouse(TableStore):
             raise ValueError(f"{name} exists, but is not an unpartitioned Parquet table of ({ddl(table.columns)})")
         return Part(details["location"], rows.count())
 
-    def _current_folders(self) -> dict[str, str]:
+    def _current_parts(self) -> dict[Table, list[Part]]:
         now = self.snapshot()
-        return {table.name: part.folder for table in WAREHOUSE_TABLES for part in now.parts(table)[:1]}
+        return {table: now.parts(table) for table in WAREHOUSE_TABLES if now.parts(table)}
+
+    def _creation(self, table: Table, parts: Sequence[Part]) -> str:
+        name = f"{self.database}.{table.name}"
+        if table.name in self._views:
+            return f"CREATE VIEW IF NOT EXISTS {name} AS {_upsert_query(table, parts)}"
+        return f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.columns)}) USING parquet LOCATION {_location(parts)}"
+
+    def _repointing(self, table: Table, parts: Sequence[Part]) -> str:
+        name = f"{self.database}.{table.name}"
+        if table.name in self._views:
+            return f"ALTER VIEW {name} AS {_upsert_query(table, parts)}"
+        return f"ALTER TABLE {name} SET LOCATION {_location(parts)}"
+
+
+def _upsert_query(table: Table, parts: Sequence[Part]) -> str:
+    """SQL for the rows that result from upserting ``parts`` in turn."""
+    nulls = ", ".join(f"CAST(NULL AS {frame_type(sql_type)}) AS {name}" for name, sql_type in table.columns.items())
+    query = f"SELECT {nulls} WHERE false"
+    for part in parts:
+        if part.rows:
+            newer = f"SELECT {', '.join(table.columns)} FROM parquet.`{part.folder.replace('`', '``')}`"
+            query = f"SELECT * FROM ({query}) ANTI JOIN ({newer}) USING ({', '.join(table.keys)}) UNION ALL {newer}"
+    return query
+
+
+def _location(parts: Sequence[Part]) -> str:
+    (only,) = parts
+    return _quoted(only.folder)
 
 
 def _database_location(spark: SparkSession, database: str) -> str:

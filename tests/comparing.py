@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallyhouse.definitions import with_shared_subqueries
 from tallyhouse.sources.extracts import EXTRACTS
 
 
@@ -22,9 +23,15 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a statement that may use the shared subqueries of the definitions."""
+    return list(zip(*(column.to_pylist() for column in run_sql(with_shared_subqueries(sql), data_dir).columns)))
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False) -> None:
     """Same column names, order and types, and the same rows equally often. Only doubles get any tolerance."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    assert expected.num_rows or may_be_empty, "the data gives this query nothing to do"
     assert _layout(actual) == _layout(expected)
 
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
