@@ -8,38 +8,55 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.history.readmission import readmit_over_wide_orders
+from tallyhouse.plans.curated import read_curated
 from tallyhouse.plans.external import run_external_workflow
 from tallyhouse.plans.maintenance import SAMPLE_ROW_COUNTS, check_row_counts, compact_orders, table_inventory
 from tallyhouse.plans.raw_load import mixed_layout_load, raw_load, upsert_stage
 from tallyhouse.plans.rollup_load import load_rollup, rebuild_rollups
 from tallyhouse.plans.workflow import run_workflow
-from tallyhouse.queries import QUERIES
-from tallyhouse.schema import ROLLUPS, TARGET_TABLES, WAREHOUSE_TABLES
+from tallyhouse.quality.reconciliation import reconcile_run
+from tallyhouse.queries import ORDER_REPORTS, QUERIES
+from tallyhouse.schema import ROLLUPS, TARGET_SALES, TARGET_TABLES, WAREHOUSE_TABLES
 from tallyhouse.sources.jdbc import SqlDatabase
-from tallyhouse.sources.landing import stream_deliveries
+from tallyhouse.sources.landing import LandingError, stream_deliveries
+from tallyhouse.sources.notices import stream_notices
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.orders import follow_deliveries
+from tallyhouse.streaming.workflow import run_on_notice
 
 _ROLLUPS = {rollup.name: rollup for rollup in ROLLUPS}
 
 _OPTIONS = {
     "--database": {"required": True, "help": "the warehouse's database; created if absent"},
     "--location": {"help": "the database's folder, if it has to be created"},
-    "--incremental": {"action": "store_true", "help": "create target_sales so that small upserts do not rewrite it"},
+    "--incremental": {
+        "action": "store_true",
+        "help": "create target_sales as a view, so that an upsert rewrites only the files that it touches",
+    },
     "--source": {"required": True, "help": "the folder of CSV files"},
     "--curated": {"required": True, "help": "the folder of the curated Parquet layer"},
     "--multiline": {"action": "store_true", "help": "allow line breaks inside quoted fields"},
     "--run-id": {"help": "names the run; repeating a command with the same id does only what is left"},
-    "--expect": {"type": int, "nargs": 3, "default": list(SAMPLE_ROW_COUNTS.values()), "help": "orders, regions, pairs"},
+    "--reconcile": {"action": "store_true", "help": "afterwards, show the control totals of the six tables"},
+    "--expect": {
+        "type": int,
+        "nargs": 3,
+        "default": list(SAMPLE_ROW_COUNTS.values()),
+        "metavar": ("ORDERS", "REGIONS", "PAIRS"),
+        "help": "the expected rows of the order, region, and country and item tables",
+    },
     "--every": {"help": "how often to look for files, such as '1 minute'; by default, stop when none are left"},
-    "--live-totals": {"action": "store_true", "help": "keep both live rollups as well"},
+    "--live-totals": {"action": "store_true", "help": "keep both rollup tables current as well"},
+    "--notices": {"required": True, "help": "the folder in which storage notifications arrive, one JSON file each"},
     "--connection": {"required": True, "type": Path, "help": "a JSON file with the JDBC url and its properties"},
     "--data": {"required": True, "help": "the folder of the extract's Parquet tables"},
     "--output": {"help": "a new folder for the result as Parquet; by default its first rows are shown"},
     "rollup": {"choices": list(_ROLLUPS)},
-    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+    "report": {"choices": sorted(ORDER_REPORTS), "metavar": "report", "help": "one of: %(choices)s"},
+    "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
 }
 _WAREHOUSE = ("--database", "--location", "--incremental")
 _LANDING = ("--source", "--curated", "--multiline")
@@ -60,7 +77,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    given.job(SparkSession.builder.appName("tallyhouse").getOrCreate(), given)
+    try:
+        given.job(SparkSession.builder.appName("tallyhouse").getOrCreate(), given)
+    except LandingError as error:
+        parser.exit(1, f"Nothing was loaded. {error}\n")
 
 
 def _command(name: str, *options: str) -> Callable[[Job], Job]:
@@ -75,16 +95,28 @@ def _warehouse(spark: SparkSession, given: Namespace) -> Warehouse:
     return Warehouse.create(spark, given.database, given.location, incremental=given.incremental)
 
 
+def _deliver(result: DataFrame, given: Namespace) -> None:
+    if given.output:
+        result.write.parquet(given.output)
+    else:
+        result.show(truncate=False)
+
+
 @_command("setup", *_WAREHOUSE)
 def _setup(spark: SparkSession, given: Namespace) -> None:
     """Create the six tables where absent, and list them."""
     table_inventory(_warehouse(spark, given)).show(truncate=False)
 
 
-@_command("run", *_LANDING, *_WAREHOUSE, "--run-id")
+@_command("run", *_LANDING, *_WAREHOUSE, "--run-id", "--reconcile")
 def _run(spark: SparkSession, given: Namespace) -> None:
     """Load the landing folder, then both rollups."""
-    run_workflow(_warehouse(spark, given), given.source, given.curated, given.run_id, given.multiline)
+    warehouse = _warehouse(spark, given)
+    before = warehouse.snapshot()
+    report = run_workflow(warehouse, given.source, given.curated, given.run_id, given.multiline)
+    if given.reconcile and report.load:
+        totals = reconcile_run(read_curated(spark, given.curated), before, warehouse.snapshot())
+        totals.orderBy("table_name").show(truncate=False)
 
 
 @_command("load", *_LANDING, *_WAREHOUSE, "--run-id")
@@ -112,6 +144,21 @@ def _follow(spark: SparkSession, given: Namespace) -> None:
     follow_deliveries(_warehouse(spark, given), records, given.live_totals, given.every).awaitTermination()
 
 
+@_command("follow-notices", "--notices", *_LANDING, *_WAREHOUSE, "--every")
+def _follow_notices(spark: SparkSession, given: Namespace) -> None:
+    """Like run, whenever a storage notification names a CSV file."""
+    warehouse, notices = _warehouse(spark, given), stream_notices(spark, given.notices)
+    run_on_notice(warehouse, notices, given.source, given.curated, given.multiline, given.every).awaitTermination()
+
+
+@_command("run-external", *_LANDING, "--connection")
+def _run_external(spark: SparkSession, given: Namespace) -> None:
+    """Like run, with the six tables in an external SQL database."""
+    database = SqlDatabase(spark, **json.loads(given.connection.read_text()))
+    database.create_tables(*WAREHOUSE_TABLES)
+    run_external_workflow(database, given.source, given.curated, given.multiline)
+
+
 @_command("upsert-stage", *_WAREHOUSE, "--run-id")
 def _upsert_stage(spark: SparkSession, given: Namespace) -> None:
     """Upsert what stage_sales holds into the order table."""
@@ -130,31 +177,32 @@ def _compact(spark: SparkSession, given: Namespace) -> None:
     compact_orders(_warehouse(spark, given))
 
 
+@_command("readmit", *_WAREHOUSE)
+def _readmit(spark: SparkSession, given: Namespace) -> None:
+    """Load the delivered rows that were set aside, where their text can be shortened without loss."""
+    readmit_over_wide_orders(_warehouse(spark, given))
+
+
 @_command("check-counts", *_WAREHOUSE, "--expect")
 def _check_counts(spark: SparkSession, given: Namespace) -> None:
     """Compare the sizes of the three targets with what is expected."""
-    check_row_counts(_warehouse(spark, given).snapshot(), dict(zip(TARGET_TABLES, given.expect))).show(truncate=False)
+    expected = dict(zip(TARGET_TABLES, given.expect))
+    check_row_counts(_warehouse(spark, given).snapshot(), expected).show(truncate=False)
 
 
-@_command("folders", *_WAREHOUSE)
-def _folders(spark: SparkSession, given: Namespace) -> None:
-    """List the data folders in use, for a retention job to spare."""
-    print(*_warehouse(spark, given).snapshot().folders(), sep="\n")
+@_command("paths", *_WAREHOUSE)
+def _paths(spark: SparkSession, given: Namespace) -> None:
+    """List the data folders and files in use, for a retention job to spare."""
+    print(*_warehouse(spark, given).snapshot().paths(), sep="\n")
 
 
-@_command("run-external", *_LANDING, "--connection")
-def _run_external(spark: SparkSession, given: Namespace) -> None:
-    """Like run, with the six tables in an external SQL database."""
-    database = SqlDatabase(spark, **json.loads(given.connection.read_text()))
-    database.create_tables(*WAREHOUSE_TABLES)
-    run_external_workflow(database, given.source, given.curated, given.multiline)
+@_command("report", "report", *_WAREHOUSE, "--output")
+def _report(spark: SparkSession, given: Namespace) -> None:
+    """Run a report or check on the warehouse's order table."""
+    _deliver(ORDER_REPORTS[given.report](_warehouse(spark, given).read(TARGET_SALES)), given)
 
 
-@_command("query", "name", "--data", "--output")
+@_command("query", "query", "--data", "--output")
 def _query(spark: SparkSession, given: Namespace) -> None:
     """Run a check, report or model on an extract, or try a job out on one."""
-    result = QUERIES[given.name](spark, given.data)
-    if given.output:
-        result.write.parquet(given.output)
-    else:
-        result.show(truncate=False)
+    _deliver(QUERIES[given.query](spark, given.data), given)

@@ -8,11 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.history import audit, versions
 from tallyhouse.history.conflicts import conflict_groups
+from tallyhouse.history.readmission import readmit_over_wide_orders
 from tallyhouse.history.rollback import roll_back_deliveries
 from tallyhouse.operators.deliveries import delivered_rows
 from tallyhouse.plans.delivery_load import load_deliveries
-from tallyhouse.schema import TARGET_SALES
-from tallyhouse.sources.extracts import LANDING_ROWS, UPLOADS, WAREHOUSE_ORDERS, read_extracts, scratch_store, trial_store
+from tallyhouse.schema import ORDER_COLUMNS, TARGET_SALES
+from tallyhouse.sources.extracts import (
+    LANDING_ROWS,
+    UPLOADS,
+    WAREHOUSE_ORDERS,
+    read_extracts,
+    scratch_store,
+    trial_store,
+)
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +58,14 @@ def delivery_rollback(
     return roll_back_deliveries(store, landing, uploads, baseline, start, end)
 
 
+def over_wide_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order table after all deliveries are loaded and the set-aside rows that can be shortened follow."""
+    store = trial_store(spark, data_dir, TARGET_SALES)
+    load_deliveries(store, delivered_rows(*read_extracts(spark, data_dir, LANDING_ROWS, UPLOADS)))
+    readmit_over_wide_orders(store)
+    return store.snapshot().read_stored(TARGET_SALES).select(*ORDER_COLUMNS, "source_upload_id", "source_line_no")
+
+
 def delivery_conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of deliveries that share no order with any other group."""
     return conflict_groups(*read_extracts(spark, data_dir, LANDING_ROWS, UPLOADS))

@@ -17,7 +17,9 @@ from tallyhouse.sources.store import TableStore
 
 _VERSION_COLUMNS = {"version_no": "int", "upload_id": "bigint", "valid_from": "timestamp", "valid_to": "timestamp"}
 
-ORDER_VERSIONS = Table("order_versions", {"uuid": "bigint", **_VERSION_COLUMNS, "row_count": "bigint", "total_revenue": MONEY})
+ORDER_VERSIONS = Table(
+    "order_versions", {"uuid": "bigint", **_VERSION_COLUMNS, "row_count": "bigint", "total_revenue": MONEY}
+)
 ORDER_HISTORY = Table("order_history", ORDER_COLUMNS | _VERSION_COLUMNS)
 
 _AS_OF_MEASURES = ("total_revenue", "total_profit", "total_units_sold", "order_count")
@@ -49,7 +51,8 @@ def region_totals_as_of(landing: DataFrame, uploads: DataFrame, baseline: DataFr
     them back on the day it is replaced; the totals are running sums of that. Null amounts count as 0.
     """
     load_days = uploads.where(is_csv()).select(utc_day(F.col("uploaded_at")).alias("as_of_day")).distinct()
-    first_day, last_day = (F.lit(day).cast("date") for day in load_days.agg(F.min("as_of_day"), F.max("as_of_day")).first())
+    span = load_days.agg(F.min("as_of_day"), F.max("as_of_day")).first()
+    first_day, last_day = (F.lit(day).cast("date") for day in span)
     sendings = materialize(
         rows_ever_held(landing, uploads, baseline)
         .groupBy("uuid", *SOURCE_ORDER, "region")
@@ -81,7 +84,11 @@ def _as_versions(sendings: DataFrame, ordering: Ordering) -> DataFrame:
     opening = compared.where(~F.equal_null("content", "earlier_content"))
     numbered = ordering.with_running_sum(opening, "version_no", F.lit(1))
     return ordering.with_next(numbered, "valid_to", F.col("source_uploaded_at")).withColumns(
-        {"upload_id": F.col("source_upload_id"), "valid_from": F.col("source_uploaded_at"), "row_count": F.col("content.row_count")}
+        {
+            "upload_id": F.col("source_upload_id"),
+            "valid_from": F.col("source_uploaded_at"),
+            "row_count": F.col("content.row_count"),
+        }
     )
 
 

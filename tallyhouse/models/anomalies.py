@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import known_date
 from tallyhouse.functions.fields import folded
 from tallyhouse.functions.numbers import ratio
-from tallyhouse.models.lookup import Terms, cell, in_cells, load_model, log_band, model_table, save_model, with_fitted_values
+from tallyhouse.models.lookup import (
+    Terms,
+    cell,
+    in_cells,
+    load_model,
+    log_band,
+    model_table,
+    save_model,
+    with_fitted_values,
+)
 from tallyhouse.operators.ordering import value_positions
 from tallyhouse.operators.skew import join_per_key
 from tallyhouse.sources.scratch import materialize
@@ -70,8 +79,11 @@ def _terms() -> Terms:
     item, priority, units = folded("item_type"), folded("order_priority"), F.col("units_sold")
     price, cost, revenue = F.col("unit_price"), F.col("unit_cost"), F.col("total_revenue")
     sums_that_hold = F.array(
-        revenue == units * price, F.col("total_cost") == units * cost, F.col("total_profit") == revenue - F.col("total_cost")
+        revenue == units * price,
+        F.col("total_cost") == units * cost,
+        F.col("total_profit") == revenue - F.col("total_cost"),
     )
+    days_to_ship = F.datediff(known_date("ship_date"), known_date("order_date"))
     return {
         "rare_item_type": [item],
         "rare_channel_and_priority": [F.array(folded("sales_channel"), priority)],
@@ -79,6 +91,6 @@ def _terms() -> Terms:
         "price_for_item_type": [item, log_band(price, 0.25)],
         "markup_for_item_type": [item, log_band(ratio(price, cost), 0.2)],
         "quantity_for_item_type": [item, F.floor(F.asinh(units))],
-        "shipping_time_for_priority": [priority, F.floor(F.datediff(known_date("ship_date"), known_date("order_date")) / 5)],
+        "shipping_time_for_priority": [priority, F.floor(days_to_ship / 5)],
         "totals_do_not_add_up": [sums_that_hold],
     }

@@ -42,7 +42,8 @@ def forecast_demand(orders: DataFrame, start: date, months: int = 3) -> DataFram
     )
     # Known dates span 1,800 months, which bounds both the market series and the weights made from it.
     market = monthly.where(month < first).groupBy(month).agg(F.sum(units), F.sum("orders")).collect()
-    weights = orders.sparkSession.createDataFrame(_month_weights(np.array(sorted(market), float).reshape(-1, 3), first, months))
+    market_series = np.array(sorted(market), float).reshape(-1, 3)
+    weights = orders.sparkSession.createDataFrame(_month_weights(market_series, first, months))
 
     recency = F.when(month < first, F.pow(F.lit(_MONTHLY_DISCOUNT), first - month))
     series = (
@@ -109,7 +110,8 @@ def _month_weights(market: np.ndarray, first: int, months: int) -> pa.Table:
     likeness = recency * np.exp(_SEASON_SHARPNESS * np.cos((targets[:, None] - past) * np.pi / 6))
     if len(past):
         likeness *= (_market_outlook(past, units, orders * recency, targets) / (likeness @ units))[:, None]
-    return pa.table({"month": np.tile(past, months).astype(int), "target": np.repeat(targets, len(past)), "weight": likeness.ravel()})
+    each_month, each_target = np.tile(past, months).astype(int), np.repeat(targets, len(past))
+    return pa.table({"month": each_month, "target": each_target, "weight": likeness.ravel()})
 
 
 def _market_outlook(past: np.ndarray, units: np.ndarray, evidence: np.ndarray, targets: np.ndarray) -> np.ndarray:

@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio
-from tallyhouse.models.lookup import in_cells, load_model, log_band, model_table, overall_value, save_model, with_fitted_values
+from tallyhouse.models.lookup import (
+    in_cells,
+    load_model,
+    log_band,
+    model_table,
+    overall_value,
+    save_model,
+    with_fitted_values,
+)
 from tallyhouse.sources.store import TableStore
 
 ITEM_TYPE_MODEL = model_table("item_type_model", "string")
@@ -45,7 +53,8 @@ def predict_item_types(store: TableStore, orders: DataFrame) -> DataFrame:
     """Add ``predicted_item_type``, always one that was seen in training. ``item_type`` is left as it is."""
     model, bands = load_model(store, ITEM_TYPE_MODEL), _bands()
     proposal = F.coalesce(*_TERMS, overall_value(model, _COMMONEST))
-    return with_fitted_values(orders.withColumns(bands), model, _TERMS).withColumn("predicted_item_type", proposal).drop(*bands, *_TERMS)
+    with_winners = with_fitted_values(orders.withColumns(bands), model, _TERMS)
+    return with_winners.withColumn("predicted_item_type", proposal).drop(*bands, *_TERMS)
 
 
 def _bands() -> dict[str, Column]:

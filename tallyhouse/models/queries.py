@@ -24,7 +24,8 @@ def ship_delay_model(spark: SparkSession, data_dir: str, holdout_start: date = H
     store, orders = scratch_store(spark), with_order_day(read_extract(spark, data_dir, WAREHOUSE_ORDERS))
     is_recent = F.col("order_day") >= holdout_start
     fit_ship_delay(store, orders.where(~is_recent))
-    return predict_ship_delay(store, orders.where(is_recent).select("uuid", *FACTORS, "order_day", days_to_ship().alias("actual_days")))
+    recent = orders.where(is_recent).select("uuid", *FACTORS, "order_day", days_to_ship().alias("actual_days"))
+    return predict_ship_delay(store, recent)
 
 
 def item_type_imputation(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:

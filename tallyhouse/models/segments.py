@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import join_per_key
@@ -33,54 +33,74 @@ def segment_countries(orders: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     members = cells.select("country", F.lit(0).alias("segment")).distinct()
     sizes = {0: cells.agg(F.sum("count")).first()[0] or 1}
     while True:
-        placed = _with_distances(cells, members, sizes)
+        placed = materialize(_with_distances(join_per_key(cells, members, ["country"]), sizes))
         summary = _summary(placed)
         sizes = {row.nearest: row.orders for row in summary}
-        moved = F.col("nearest")
+        next_segment = F.col("nearest")
 
         misfit = min((row.misfit for row in summary if row.countries > 1), default=None)
         if len(sizes) < segments and misfit and misfit.negated_error < 0:
             founded = min(set(range(segments)) - set(sizes))
             sizes[misfit.nearest] -= misfit.order_count
             sizes[founded] = misfit.order_count
-            moved = F.when(F.col("country") == misfit.country, founded).otherwise(moved)
+            next_segment = F.when(F.col("country") == misfit.country, founded).otherwise(next_segment)
         elif all(row.gain <= TOLERANCE for row in summary):
             return _named(placed)
-        members = placed.select("country", moved.alias("segment"))
+        members = placed.select("country", next_segment.alias("segment"))
 
 
-def _with_distances(cells: DataFrame, members: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+def _with_distances(cells: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
     """Each country's ``distance`` from its own segment, its ``nearest`` segment, and the ``gain`` from moving.
 
     For a mix x and a segment's mix c, the squared distance is x.x - 2 x.c + c.c, of which the first two
     terms need only the item types that the country has.
+
+    Args:
+        cells: The ``count`` of orders by ``country`` and ``item_type``, with the country's ``segment``.
+        sizes: The number of orders in each segment.
     """
+    mixes, mix_norms = _segment_mixes(cells, sizes)
     count, segment = F.col("count"), F.col("segment")
-    placed = join_per_key(cells, members, ["country"])
-    mixes = materialize(
-        placed.groupBy("item_type").agg(
-            *((F.sum(F.when(segment == at, count).otherwise(0)) / size).alias(f"mix_{at}") for at, size in sizes.items())
-        )
-    )
-    norms = mixes.agg(*(F.sum(F.pow(f"mix_{at}", 2)) for at in sizes)).first()
-
-    total = F.sum(count)
-    own_norm = F.sum(F.pow(count, 2)) / F.pow(total, 2)
-    distances = {
-        at: F.abs(F.round(own_norm - 2 * F.sum(count * F.col(f"mix_{at}")) / total + F.lit(norm), _PLACES))
-        for at, norm in zip(sizes, norms)
-    }
-    own = F.coalesce(*(F.when(segment == at, distance) for at, distance in distances.items()))
-    options = [F.struct(distance.alias("distance"), (segment != at).alias("moves"), F.lit(at).alias("at")) for at, distance in distances.items()]
-    best = F.array_min(F.array(*options))
-    return materialize(
-        join_per_key(placed, mixes, ["item_type"])
+    orders = F.sum(count)
+
+    def distance_to(number: int) -> Column:
+        own_norm = F.sum(F.pow(count, 2)) / F.pow(orders, 2)
+        overlap = F.sum(count * F.col(f"mix_{number}")) / orders
+        return F.abs(F.round(own_norm - 2 * overlap + F.lit(mix_norms[number]), _PLACES))
+
+    distances = {number: distance_to(number) for number in sizes}
+    own = F.coalesce(*(F.when(segment == number, distance) for number, distance in distances.items()))
+    # Of two segments that are equally near, a country keeps its own.
+    choices = [
+        F.struct(distance.alias("distance"), (segment != number).alias("moves"), F.lit(number).alias("number"))
+        for number, distance in distances.items()
+    ]
+    best = F.array_min(F.array(*choices))
+    return (
+        join_per_key(cells, mixes, ["item_type"])
         .groupBy("country", segment)
-        .agg(total.alias("order_count"), own.alias("distance"), best["at"].alias("nearest"), (own - best["distance"]).alias("gain"))
+        .agg(
+            orders.alias("order_count"),
+            own.alias("distance"),
+            best["number"].alias("nearest"),
+            (own - best["distance"]).alias("gain"),
+        )
     )
 
 
-def _summary(placed: DataFrame) -> list:
+def _segment_mixes(cells: DataFrame, sizes: Mapping[int, int]) -> tuple[DataFrame, dict[int, float]]:
+    """Each item type's share of each segment, as ``mix_<segment>``, and every segment's sum of squared shares."""
+    shares = [
+        (F.sum(F.when(F.col("segment") == number, F.col("count")).otherwise(0)) / size).alias(f"mix_{number}")
+        for number, size in sizes.items()
+    ]
+    norms = Observation()
+    squares = [F.sum(F.pow(f"mix_{number}", 2)).alias(str(number)) for number in sizes]
+    mixes = materialize(cells.groupBy("item_type").agg(*shares).observe(norms, *squares))
+    return mixes, {number: norms.get.get(str(number)) or 0.0 for number in sizes}
+
+
+def _summary(placed: DataFrame) -> list[Row]:
     """For each segment once countries have moved: its size, its largest ``gain`` and its worst-served country."""
     error = F.col("order_count") * (F.col("distance") - F.col("gain"))
     return (
@@ -97,4 +117,5 @@ def _summary(placed: DataFrame) -> list:
 
 def _named(placed: DataFrame) -> DataFrame:
     names = placed.groupBy("segment").agg(F.min("country").alias("name"))
-    return join_per_key(placed, names, ["segment"]).select("country", "order_count", F.col("name").alias("segment"), "distance")
+    named = join_per_key(placed, names, ["segment"])
+    return named.select("country", "order_count", F.col("name").alias("segment"), "distance")

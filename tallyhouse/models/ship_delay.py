@@ -42,7 +42,10 @@ def fit_ship_delay(store: TableStore, orders: DataFrame) -> None:
         groups = groups.withColumn(term, shrunk_mean if features else F.lit(mean).cast("double"))
         groups = groups.withColumn("unexplained", F.col("unexplained") - F.col("orders") * F.col(term))
 
-    fitted = [F.struct(F.lit(term).alias("term"), cell(features).alias("cell"), F.col(term).alias("value")) for term, features in terms.items()]
+    fitted = [
+        F.struct(F.lit(term).alias("term"), cell(features).alias("cell"), F.col(term).alias("value"))
+        for term, features in terms.items()
+    ]
     save_model(store, SHIP_DELAY_MODEL, groups.select(F.inline(F.array(*fitted))).distinct())
 
 
@@ -50,7 +53,8 @@ def predict_ship_delay(store: TableStore, orders: DataFrame) -> DataFrame:
     """Add ``predicted_days``, which is never null or negative, using the stored model."""
     model, terms = load_model(store, SHIP_DELAY_MODEL), _terms()
     days = sum(map(F.zeroifnull, terms), overall_value(model, _MEAN))
-    return with_fitted_values(orders, model, terms).withColumn("predicted_days", F.greatest(days, F.lit(0.0))).drop(*terms)
+    with_effects = with_fitted_values(orders, model, terms)
+    return with_effects.withColumn("predicted_days", F.greatest(days, F.lit(0.0))).drop(*terms)
 
 
 def _terms() -> Terms:

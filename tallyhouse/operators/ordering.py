@@ -82,8 +82,13 @@ class BlockOrdering(Ordering):
     def _with_neighbour(self, rows: DataFrame, name: str, value: Column, step: int) -> DataFrame:
         neighbour = F.lead(value, step)
         marked = rows.withColumns(
-            {"_inside": neighbour.over(self._window(BLOCK)), "_asks": self._at_edge(step), "_tells": self._at_edge(-step)}
+            {
+                "_inside": neighbour.over(self._window(BLOCK)),
+                "_asks": self._at_edge(step),
+                "_tells": self._at_edge(-step),
+            }
         )
+        # A row whose neighbour lies in another block asks for it, and the row at that block's near end tells.
         across = neighbour.over(self._meeting(F.col("_asks") | F.col("_tells")))
         found = F.when(F.col("_asks"), across).otherwise(F.col("_inside"))
         return marked.withColumn(name, found).drop("_inside", "_asks", "_tells")

@@ -6,13 +6,17 @@ account for a third of a table. An ordinary shuffle join would hand all of that
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot if it holds at least one row in this many, so there are at most this many hot keys.
+# Milder skew is left to Spark's adaptive execution.
 MAX_HOT_KEYS = 1000
+# However many tasks scan a table, their sketches are merged by at most this many.
+_SKETCH_SHARDS = 256
 _SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
@@ -49,15 +53,26 @@ def join_per_key(
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The ``xxhash64`` of every hot key, found with a frequent-items sketch of fixed size."""
-    frequent = F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS})")
-    total, candidates = rows.select(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*"), frequent).first()
-    return [key_hash for key_hash, count in candidates if count > 1 and count * MAX_HOT_KEYS >= total]
+    """The ``xxhash64`` of the hot keys, found in one pass with frequent-items sketches of fixed size."""
+    least_count = F.greatest(F.col("size") / MAX_HOT_KEYS, F.lit(2))
+    shards = (
+        rows.select(F.xxhash64(*keys).alias("key_hash"))
+        .groupBy(sketch_shard())
+        .agg(F.count("*").alias("size"), F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS})").alias("frequent"))
+        .select("size", F.filter("frequent", lambda key: key["count"] >= least_count).alias("hot"))
+        .collect()
+    )
+    counts = sum((Counter(dict(shard.hot)) for shard in shards), Counter())
+    all_rows = sum(shard.size for shard in shards)
+    return [key_hash for key_hash, count in counts.items() if count * MAX_HOT_KEYS >= all_rows]
+
+
+def sketch_shard() -> Column:
+    """A grouping for sketches of a whole table, so that no single task has to merge those of all others."""
+    return F.pmod(F.spark_partition_id(), F.lit(_SKETCH_SHARDS))
 
 
-def _salted(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], hot: list[int]
-) -> tuple[DataFrame, DataFrame]:
+def _salted(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], hot: list[int]) -> tuple[DataFrame, DataFrame]:
     salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.xxhash64(*keys).isin(hot)
     # Unlike a random number, this salt is the same when a lost task runs again.

@@ -15,8 +15,9 @@ from tallyhouse.functions.dates import known_date
 from tallyhouse.functions.numbers import money_sum, sum_or_zero
 from tallyhouse.operators.upsert import SIGN, signed_changes, upsert
 from tallyhouse.schema import ORDER_COLUMNS, TARGET_SALES, Table
+from tallyhouse.sources.parts import Part
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import Part, Snapshot, TableStore, Transaction
+from tallyhouse.sources.store import Snapshot, TableStore, Transaction
 
 ARCHIVE = Table("orders_by_month", ORDER_COLUMNS | {"order_month": "string"})
 UNKNOWN_MONTH = "unknown"

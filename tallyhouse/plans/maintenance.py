@@ -73,7 +73,8 @@ def table_inventory(warehouse: Warehouse) -> DataFrame:
 
     def entry(name: str) -> DataFrame:
         rows = warehouse.spark.table(f"{warehouse.database}.{name}")
-        return _summary(name, rows, F.lit(",".join(rows.columns)).alias("column_names"), F.count("*").alias("row_count"))
+        column_names = F.lit(",".join(rows.columns)).alias("column_names")
+        return _summary(name, rows, column_names, F.count("*").alias("row_count"))
 
     return _together(map(entry, warehouse.sales_tables())).orderBy("table_name")
 

@@ -19,7 +19,15 @@ from tallyhouse.plans.rollup_load import load_rollup, read_rollups, rebuild_roll
 from tallyhouse.plans.triggers import TRIGGERED_RUNS, request_runs
 from tallyhouse.plans.workflow import monthly_batches, run_month_by_month, run_records
 from tallyhouse.quality.runs import audit_states
-from tallyhouse.schema import BY_COUNTRY_ITEM, BY_REGION, ORDER_COLUMNS, STAGE_SALES, TARGET_SALES, TARGET_TABLES, Rollup
+from tallyhouse.schema import (
+    BY_COUNTRY_ITEM,
+    BY_REGION,
+    ORDER_COLUMNS,
+    STAGE_SALES,
+    TARGET_SALES,
+    TARGET_TABLES,
+    Rollup,
+)
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.extracts import (
     EXTRACT_OF,
@@ -35,13 +43,15 @@ from tallyhouse.sources.extracts import (
     trial_warehouse,
 )
 from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six tables of a new warehouse after the extract has moved in and setup has run again."""
-    with trial_warehouse(spark, data_dir) as warehouse:
-        fill_tables(warehouse, {table: read_extract(spark, data_dir, extract) for table, extract in EXTRACT_OF.items()})
-        return table_inventory(warehouse.create(spark, warehouse.database, root=warehouse.root))
+    contents = {table: read_extract(spark, data_dir, extract) for table, extract in EXTRACT_OF.items()}
+    with trial_warehouse(spark, data_dir, incremental=False) as warehouse:
+        fill_tables(warehouse, contents)
+        return table_inventory(Warehouse.create(spark, warehouse.database, root=warehouse.root))
 
 
 def curated_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,12 +17,12 @@ from tallyhouse.schema import OVER_WIDE_ORDERS, STAGE_SALES, TARGET_SALES, Table
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.csv_drop import CsvDrop, read_drop
 from tallyhouse.sources.landing import LandingError, read_landing
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import Part, TableStore, Transaction
+from tallyhouse.sources.parts import Part
+from tallyhouse.sources.store import TableStore, Transaction
 
 log = logging.getLogger(__name__)
 
-UNREADABLE_FILES = Table("unreadable_files", {"file": "string", "names": "array<string>"})
+UNREADABLE_FILES = Table("unreadable_files", {"file": "string", "header": "string"})
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class StagedLoad:
         return self.staged.rows + self.set_aside.rows
 
     def apply(self, transaction: Transaction) -> StagedLoad:
-        transaction.upsert(OVER_WIDE_ORDERS, self.set_aside)
+        transaction.append(OVER_WIDE_ORDERS, self.set_aside)
         transaction.replace(STAGE_SALES, self.staged)
         transaction.upsert(TARGET_SALES, self.staged)
         return self
@@ -86,15 +87,13 @@ def mixed_layout_load(store: TableStore, folder: str, run_id: str | None = None)
     if store.is_done(step):
         return None
     drop = read_drop(store.spark, folder)
-    if drop.lines.isEmpty():
+    if drop.records.isEmpty():
         raise LandingError(f"No readable file in {folder} has a record")
-    records = drop.records().withColumnsRenamed({"file": "source_file", "line_no": "source_line_no"})
-    load, unreadable = side_by_side(
-        store.spark, lambda: _staged(store, materialize(typed(records))), lambda: _unreadable(store, drop)
-    )
+    orders = typed(drop.records).withColumnsRenamed({"file": "source_file", "line_no": "source_line_no"})
+    load, unreadable = side_by_side(store.spark, partial(_staged, store, orders), partial(_unreadable, store, drop))
 
     def apply(transaction: Transaction) -> StagedLoad:
-        transaction.upsert(UNREADABLE_FILES, unreadable)
+        transaction.append(UNREADABLE_FILES, unreadable)
         return load.apply(transaction)
 
     return store.commit(apply, step)
@@ -104,8 +103,8 @@ def read_mixed_layouts(store: TableStore, folder: str) -> DataFrame:
     """The records of a drop as text, without loading them. Unreadable files go to ``unreadable_files``."""
     drop = read_drop(store.spark, folder)
     unreadable = _unreadable(store, drop)
-    store.commit(lambda transaction: transaction.upsert(UNREADABLE_FILES, unreadable))
-    return drop.records()
+    store.commit(lambda transaction: transaction.append(UNREADABLE_FILES, unreadable))
+    return drop.records
 
 
 def upsert_stage(store: TableStore, run_id: str | None = None) -> None:
@@ -115,27 +114,26 @@ def upsert_stage(store: TableStore, run_id: str | None = None) -> None:
     """
 
     def apply(transaction: Transaction) -> None:
-        for staged in transaction.parts(STAGE_SALES):
+        if not transaction.is_empty(STAGE_SALES):
+            (staged,) = transaction.parts(STAGE_SALES)
             transaction.upsert(TARGET_SALES, staged)
 
     store.commit(apply, load_step(run_id))
 
 
 def _staged(store: TableStore, orders: DataFrame) -> StagedLoad:
-    too_wide = over_wide()
-    load = StagedLoad(
-        *side_by_side(
-            store.spark,
-            lambda: store.write(STAGE_SALES, orders.where(~too_wide)),
-            lambda: store.write(OVER_WIDE_ORDERS, orders.where(too_wide)),
-        )
+    staged, set_aside = side_by_side(
+        store.spark,
+        partial(store.write, STAGE_SALES, orders.where(~over_wide())),
+        partial(store.write, OVER_WIDE_ORDERS, orders.where(over_wide())),
     )
+    load = StagedLoad(staged, set_aside)
     log.info("Read %d records: %d staged, %d set aside", load.records_read, load.staged.rows, load.set_aside.rows)
     return load
 
 
 def _unreadable(store: TableStore, drop: CsvDrop) -> Part:
-    listed = store.write(UNREADABLE_FILES, drop.unreadable_files())
+    listed = store.write(UNREADABLE_FILES, drop.unreadable_files)
     if listed.rows:
         log.warning("%d files have no usable header; they are listed in %s", listed.rows, listed.folder)
     return listed

@@ -42,8 +42,9 @@ def request_runs(store: TableStore, notices: DataFrame) -> int:
     A payload that is sent again asks for its runs again. For one request per write, see
     :func:`tallyhouse.streaming.triggers.follow_run_requests`.
     """
+    received_at = F.col("received_at")
     requests = notified_csv_objects(notices).withColumns(
-        {"triggered_at": F.col("received_at"), "run_name": F.concat(F.lit(RUN_NAME_PREFIX), utc_stamp(F.col("received_at")))}
+        {"triggered_at": received_at, "run_name": F.concat(F.lit(RUN_NAME_PREFIX), utc_stamp(received_at))}
     )
     requested = store.commit(lambda transaction: transaction.upsert(TRIGGERED_RUNS, requests)).rows
     log.info("Requested %d runs", requested)

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.fields import content_digest
 from tallyhouse.functions.numbers import as_money, ratio, sum_or_zero
 from tallyhouse.operators.skew import join_per_key
+from tallyhouse.schema import CATEGORY_FIELDS
 from tallyhouse.sources.scratch import materialize
 
-CATEGORY_FIELDS = ("country", "item_type", "sales_channel", "order_priority", "region")
-
 
 def preview_upsert(batch: DataFrame, orders: DataFrame) -> DataFrame:
     """For each ``uuid`` of a typed batch: its ``status``, ``rows_added``, ``rows_deleted`` and ``revenue_change``.
@@ -49,7 +48,8 @@ def category_drift(batch: DataFrame, orders: DataFrame) -> DataFrame:
     either side is empty), the number of ``new_values`` in the batch and the ``new_value_rows`` holding them.
     """
     in_batch, staged, stored = F.col("in_batch"), F.col("staged"), F.col("stored")
-    both = batch.select(*CATEGORY_FIELDS, F.lit(True).alias("in_batch")).union(orders.select(*CATEGORY_FIELDS, F.lit(False)))
+    batch_names, stored_names = batch.select(*CATEGORY_FIELDS), orders.select(*CATEGORY_FIELDS)
+    both = batch_names.withColumn("in_batch", F.lit(True)).union(stored_names.withColumn("in_batch", F.lit(False)))
     values = materialize(
         both.unpivot("in_batch", CATEGORY_FIELDS, "column_name", "value")
         .groupBy("column_name", "value")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import EXPECTED_NAMES, expected_only, split_fields
 from tallyhouse.schema import CSV_HEADERS, Table
-from tallyhouse.sources.csv_drop import CsvDrop, with_header
+from tallyhouse.sources.csv_drop import lines_of_bodies, with_header
 from tallyhouse.sources.store import TableStore
 
 MALFORMED_LINES = Table(
@@ -47,12 +47,16 @@ def check_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_malformed_lines(store: TableStore, drop: CsvDrop) -> int:
+def quarantine_malformed_lines(store: TableStore, files: DataFrame) -> int:
     """Keep in ``malformed_lines`` the records that a lenient read pads or cuts; return how many.
 
     Each has its ``raw_line`` for the sender, with the header's ``expected_fields`` and its own ``found_fields``.
+
+    Args:
+        files: Each ``file`` with its ``body``.
     """
-    counted = drop.lines.select(
+    records = lines_of_bodies(files).where("NOT is_header")
+    counted = records.select(
         "file",
         "line_no",
         F.col("layout.field_count").alias("expected_fields"),

@@ -54,7 +54,11 @@ def inconsistent_amounts(orders: DataFrame) -> DataFrame:
         "profit": ("total_profit", F.col("total_revenue") - F.col("total_cost")),
     }
     checks = [
-        F.struct(F.lit(rule).alias("rule_name"), F.col(stated).alias("stated"), expected.cast(_EXACT_AMOUNT).alias("expected"))
+        F.struct(
+            F.lit(rule).alias("rule_name"),
+            F.col(stated).alias("stated"),
+            expected.cast(_EXACT_AMOUNT).alias("expected"),
+        )
         for rule, (stated, expected) in rules.items()
     ]
     return (

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import over_wide, typed
-from tallyhouse.quality import batches, files, landing, orders
+from tallyhouse.plans.curated import read_curated
+from tallyhouse.plans.workflow import run_records
+from tallyhouse.quality import batches, files, orders, records, uploads
+from tallyhouse.quality.reconciliation import reconcile_run
 from tallyhouse.quality.spellings import spelling_groups
-from tallyhouse.schema import BY_COUNTRY_ITEM
-from tallyhouse.sources.csv_drop import parse_bodies
+from tallyhouse.quality.standard_orders import standardise
+from tallyhouse.schema import BY_COUNTRY_ITEM, TARGET_TABLES
 from tallyhouse.sources.extracts import (
     CSV_FILES,
     LANDING_ROWS,
@@ -20,7 +23,9 @@ from tallyhouse.sources.extracts import (
     read_extract,
     read_extracts,
     scratch_store,
+    trial_store,
 )
+from tallyhouse.sources.scratch import scratch_folder
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +36,7 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of raw files that have more or fewer fields than their header."""
     store = scratch_store(spark)
-    files.quarantine_malformed_lines(store, parse_bodies(_raw_files(spark, data_dir)))
+    files.quarantine_malformed_lines(store, _raw_files(spark, data_dir))
     quarantined = store.read(files.MALFORMED_LINES)
     return quarantined.withColumn("file", F.col("file").cast("bigint")).withColumnRenamed("file", "file_id")
 
@@ -39,29 +44,34 @@ def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fault for which a landed record is quarantined."""
     store = scratch_store(spark)
-    landing.validate_landing(store, read_extract(spark, data_dir, LANDING_ROWS))
-    return landing.read_faults(store)
+    records.validate_landing(store, read_extract(spark, data_dir, LANDING_ROWS))
+    return records.read_faults(store)
 
 
 def landing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, distinct and unusable values of each landed column."""
-    return landing.profile_columns(read_extract(spark, data_dir, LANDING_ROWS))
+    return records.profile_columns(read_extract(spark, data_dir, LANDING_ROWS))
+
+
+def upload_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of faulty records in each upload, with a mark on those too faulty to be chance."""
+    return uploads.upload_quality(*read_extracts(spark, data_dir, LANDING_ROWS, UPLOADS))
 
 
 def resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads whose content was uploaded before."""
-    return landing.resent_uploads(*read_extracts(spark, data_dir, LANDING_ROWS, UPLOADS))
+    return uploads.resent_uploads(*read_extracts(spark, data_dir, LANDING_ROWS, UPLOADS))
 
 
 def late_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each month's deliveries bring the orders of each earlier month."""
-    return landing.late_orders(*read_extracts(spark, data_dir, LANDING_ROWS, UPLOADS))
+    return uploads.late_orders(*read_extracts(spark, data_dir, LANDING_ROWS, UPLOADS))
 
 
 def raw_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed order is new, changed or unchanged, and how it would move revenue."""
-    records, stored = read_extracts(spark, data_dir, LANDING_ROWS, WAREHOUSE_ORDERS)
-    return batches.preview_upsert(typed(records.where(~over_wide())), stored)
+    landing, stored = read_extracts(spark, data_dir, LANDING_ROWS, WAREHOUSE_ORDERS)
+    return batches.preview_upsert(typed(landing.where(~over_wide())), stored)
 
 
 def stage_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +101,8 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stale, missing, doubled and outdated groups of the stored country and item rollup."""
-    return orders.rollup_drift(*read_extracts(spark, data_dir, WAREHOUSE_ORDERS, OLD_COUNTRY_ITEM_TOTALS), BY_COUNTRY_ITEM)
+    stored_orders, stored_totals = read_extracts(spark, data_dir, WAREHOUSE_ORDERS, OLD_COUNTRY_ITEM_TOTALS)
+    return orders.rollup_drift(stored_orders, stored_totals, BY_COUNTRY_ITEM)
 
 
 def country_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,5 +110,18 @@ def country_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling_groups(read_extract(spark, data_dir, WAREHOUSE_ORDERS))
 
 
+def standard_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders with standard spellings, their country's usual region and real dates."""
+    return standardise(read_extract(spark, data_dir, WAREHOUSE_ORDERS))
+
+
+def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The control totals of the six tables after one run on all landed records."""
+    store, curated_folder = trial_store(spark, data_dir, *TARGET_TABLES), scratch_folder(spark, "curated")
+    before = store.snapshot()
+    run_records(store, read_extract(spark, data_dir, LANDING_ROWS), curated_folder)
+    return reconcile_run(read_curated(spark, curated_folder), before, store.snapshot())
+
+
 def _raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_extract(spark, data_dir, CSV_FILES).select(F.col("file_id").alias("file"), "body")

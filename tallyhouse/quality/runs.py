@@ -25,7 +25,8 @@ def audit_states(states: Sequence[Snapshot]) -> DataFrame:
     """
 
     def in_every_state(table: Table) -> DataFrame:
-        return reduce(DataFrame.union, (state.read(table).withColumn("state", F.lit(at)) for at, state in enumerate(states)))
+        numbered = (state.read(table).withColumn("state", F.lit(number)) for number, state in enumerate(states))
+        return reduce(DataFrame.union, numbered)
 
     subtotals = materialize(subtotals_by(in_every_state(TARGET_SALES), ["state", *ROLLUP_KEYS]))
 
@@ -35,7 +36,10 @@ def audit_states(states: Sequence[Snapshot]) -> DataFrame:
         return (
             join_per_key(fresh, stored, fresh.columns, "left", nulls_match=True)
             .groupBy(*rollup.keys)
-            .agg(F.max(F.struct("state", *MEASURE_COLUMNS)).alias("last"), F.count_if(F.isnull("count")).alias("times_outdated"))
+            .agg(
+                F.max(F.struct("state", *MEASURE_COLUMNS)).alias("last"),
+                F.count_if(F.isnull("count")).alias("times_outdated"),
+            )
             .where((F.col("last.state") == len(states) - 1) | (F.col("times_outdated") > 0))
             .select(*rollup.keys, *(f"last.{measure}" for measure in MEASURE_COLUMNS), "times_outdated")
         )

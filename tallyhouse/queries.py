@@ -1,4 +1,4 @@
-"""Every query that runs on an extract, by name."""
+"""The queries by name: those that run on an extract, and those that need nothing but the order table."""
 
 from __future__ import annotations
 
@@ -8,10 +8,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.history import queries as history
+from tallyhouse.models import demand, segments
 from tallyhouse.models import queries as models
 from tallyhouse.plans import queries as plans
+from tallyhouse.quality import orders, spellings, standard_orders
 from tallyhouse.quality import queries as quality
 from tallyhouse.reports import queries as reports
+from tallyhouse.reports import sales, shipping
+from tallyhouse.sketches import distributions
 from tallyhouse.sketches import queries as sketches
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -20,3 +24,23 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+ORDER_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "order_cube": sales.order_cube,
+    "monthly_region_trend": sales.monthly_region_trend,
+    "top_items_per_country": sales.top_items_per_country,
+    "rolling_country_revenue": sales.rolling_country_revenue,
+    "revenue_concentration": sales.revenue_concentration,
+    "price_volume_bridge": sales.price_volume_bridge,
+    "shipping_lead_times": shipping.lead_times,
+    "open_order_backlog": shipping.open_backlog,
+    "uuid_conflict_report": orders.uuid_conflicts,
+    "amount_consistency_check": orders.inconsistent_amounts,
+    "country_region_conflicts": orders.region_conflicts,
+    "price_outliers": orders.price_outliers,
+    "country_spelling_groups": spellings.spelling_groups,
+    "standard_orders": standard_orders.standardise,
+    "approx_order_value_quantiles": distributions.revenue_quantiles,
+    "price_elasticity": demand.price_elasticity,
+    "country_segments": segments.segment_countries,
+}

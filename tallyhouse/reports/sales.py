@@ -63,8 +63,9 @@ def top_items_per_country(orders: DataFrame, count: int = TOP_ITEMS) -> DataFram
     return (
         totals_by(orders, ["country", "item_type"])
         .dropna(subset="total_profit")
-        .select("country", F.row_number().over(by_profit).alias("profit_rank"), "item_type", "total_profit", "total_revenue")
+        .withColumn("profit_rank", F.row_number().over(by_profit))
         .where(F.col("profit_rank") <= count)
+        .select("country", "profit_rank", "item_type", "total_profit", "total_revenue")
         .withColumn("margin", ratio(F.col("total_profit"), F.col("total_revenue")))
     )
 
@@ -127,7 +128,8 @@ def price_volume_bridge(orders: DataFrame) -> DataFrame:
         .agg(F.sum("units_sold").alias("units"), money_sum("total_revenue").alias("revenue"))
     )
     year_before = Window.partitionBy("country", "item_type").orderBy("order_year").rangeBetween(-1, -1)
-    units, old_units, revenue, old_revenue = (F.col(name) for name in ("units", "previous_units", "revenue", "previous_revenue"))
+    units, revenue = F.col("units"), F.col("revenue")
+    old_units, old_revenue = F.col("previous_units"), F.col("previous_revenue")
     return (
         yearly.select(
             "country",

@@ -47,6 +47,8 @@ CSV_HEADERS = {name: header for name, header, _ in _ORDER_FIELDS}
 LANDED_COLUMNS = dict.fromkeys(ORDER_COLUMNS, "string")
 TEXT_WIDTHS = {name: text_width(kind) for name, kind in ORDER_COLUMNS.items() if text_width(kind)}
 NUMBER_COLUMNS = {name: kind for name, kind in ORDER_COLUMNS.items() if name not in TEXT_WIDTHS}
+DATE_FIELDS = ("order_date", "ship_date")
+CATEGORY_FIELDS = tuple(name for name in TEXT_WIDTHS if name not in DATE_FIELDS)
 
 # Where a stored order row came from, as far as the job that loaded it knew.
 SOURCE_COLUMNS = {

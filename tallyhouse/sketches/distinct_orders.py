@@ -29,7 +29,8 @@ def add_to_order_sketches(store: TableStore, orders: DataFrame, run_id: str | No
     load = at_every_level(lambda keys: finest.groupBy(*keys).agg(*_merged()))
 
     def merge(transaction: Transaction) -> None:
-        transaction.replace(ORDER_SKETCHES, transaction.read(ORDER_SKETCHES).unionByName(load).groupBy(*_GROUP).agg(*_merged()))
+        old_and_new = transaction.read(ORDER_SKETCHES).unionByName(load)
+        transaction.replace(ORDER_SKETCHES, old_and_new.groupBy(*_GROUP).agg(*_merged()))
 
     store.commit(merge, run_id and f"{run_id}/order_sketches")
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import sketch_shard
+
 KEY_FIELDS = ("uuid", "country", "item_type", "region")
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 HOT_SHARE = 0.003
 
 # A quantile is off by at most one part in this many of its group's rows.
 _QUANTILE_ACCURACY = 2000
-# However many tasks scan, their sketches are merged into this many lists of frequent values.
-_SHARDS = 256
+# Each shard of the table lists this many of its most frequent values.
 _LISTED_VALUES = 5000
 # What a list leaves out or miscounts is at most this share of its shard's rows, for any one value.
 _COUNT_ERROR = 0.0005
@@ -40,7 +41,7 @@ def hot_keys(orders: DataFrame, share: float = HOT_SHARE) -> DataFrame:
     if share <= _COUNT_ERROR:
         raise ValueError(f"A share of {share} is within the error of the sketch")
     lists = [F.expr(f"approx_top_k(CAST({name} AS string), {_LISTED_VALUES})").alias(name) for name in KEY_FIELDS]
-    shards = orders.groupBy(F.pmod(F.spark_partition_id(), F.lit(_SHARDS))).agg(F.count("*").alias("rows"), *lists)
+    shards = orders.groupBy(sketch_shard()).agg(F.count("*").alias("rows"), *lists)
     # Each shard's size travels with the first entry of its lists, so that the total needs no second pass.
     shard_rows = F.when(F.zeroifnull("pos") == 0, F.col("rows"))
     return (

@@ -46,7 +46,8 @@ def screen_batch(store: TableStore, batch: DataFrame) -> DataFrame:
     blocks = snapshot.note(KNOWN_ORDERS, "blocks")
     if blocks is None:
         raise LookupError(f"{store.root} holds no summary of known orders")
-    all_set = reduce(operator.and_, (F.col(name).bitwiseAND(_bits(word)) == _bits(word) for word, name in enumerate(_WORDS)))
+    has_bits = [F.col(name).bitwiseAND(_bits(word)) == _bits(word) for word, name in enumerate(_WORDS)]
+    all_set = reduce(operator.and_, has_bits)
     return (
         batch.dropna(subset="uuid")
         .groupBy("uuid")
@@ -64,5 +65,9 @@ def _block(blocks: int) -> Column:
 def _bits(word: int) -> Column:
     """The two bits that an order number sets in one word of its block, each chosen by six bits of a hash."""
     choices = F.xxhash64("uuid", F.lit(1))
-    places = (F.shiftright(choices, 12 * word + shift).bitwiseAND(63).cast("int") for shift in (0, 6))
-    return reduce(lambda bits, bit: bits.bitwiseOR(bit), (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places))
+
+    def bit(choice: int) -> Column:
+        place = F.shiftright(choices, 6 * choice).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    return bit(2 * word).bitwiseOR(bit(2 * word + 1))

@@ -24,9 +24,11 @@ def audit_sample(landing: DataFrame, seed: int = 0, one_in: int = ONE_IN) -> Dat
 
     Returns ``upload_id``, ``line_no``, ``country``, the ``country_rows`` and the record's ``weight``.
     """
-    tickets = landing.select(
-        "upload_id", "line_no", non_empty(F.col("country")).alias("country"), F.xxhash64(F.lit(seed), "upload_id", "line_no").alias("ticket")
-    ).withColumn("band", F.shiftright("ticket", 64 - _BAND_BITS))
+    tickets = (
+        landing.select("upload_id", "line_no", non_empty(F.col("country")).alias("country"))
+        .withColumn("ticket", F.xxhash64(F.lit(seed), "upload_id", "line_no"))
+        .withColumn("band", F.shiftright("ticket", 64 - _BAND_BITS))
+    )
 
     in_country, drawn = Window.partitionBy("country"), ceil_div(F.col("country_rows"), one_in)
     in_lower_bands = F.sum("count").over(in_country.orderBy("band")) - F.col("count")

@@ -23,8 +23,9 @@ from tallyhouse.schema import (
     Table,
 )
 from tallyhouse.session import side_by_side
+from tallyhouse.sources.parts import Part
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.store import Part, TableStore
+from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.warehouse import Warehouse
 
 LANDING_ROWS = Table("landing_rows", {"upload_id": "bigint", "line_no": "bigint"} | LANDED_COLUMNS)
@@ -72,7 +73,7 @@ def trial_store(spark: SparkSession, data_dir: str, *tables: Table) -> TableStor
 
 @contextmanager
 def trial_warehouse(
-    spark: SparkSession, data_dir: str, *tables: Table, incremental: bool = False
+    spark: SparkSession, data_dir: str, *tables: Table, incremental: bool = True
 ) -> Iterator[Warehouse]:
     """A :func:`trial_store` with a database of its own, which leaves the catalog when the block ends.
 

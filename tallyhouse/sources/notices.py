@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _RECORD = "s3 struct<bucket: struct<name: string>, object: struct<key: string, sequencer: string>>"
 
 
+def stream_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the notifications that are saved to ``folder``, one per file: ``received_at`` and ``payload``."""
+    files = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
+    return files.select(F.col("_metadata.file_modification_time").alias("received_at"), F.col("value").alias("payload"))
+
+
 def notified_objects(notices: DataFrame) -> DataFrame:
     """One row per entry of a payload's ``Records`` list. Works on batches and on streams.
 

@@ -1,0 +1,132 @@
+"""Parts: Parquet folders that are written once, and of which tables are made up.
+
+An upsert into a large table need not touch most of it. :func:`split_for_upsert` finds, from the key
+columns alone, the files that hold a staged key. Only those are read in full and written again.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.upsert import replaced_rows
+from tallyhouse.schema import Table, frame_type
+from tallyhouse.sources.scratch import materialize
+
+# Up to this size, rewriting a whole table is quicker than searching it.
+SMALL_TABLE_ROWS = 2_000_000
+# Smaller files are rewritten even if they hold no staged key, so that they do not pile up.
+SMALL_FILE_ROWS = 100_000
+
+
+@dataclass(frozen=True)
+class Part:
+    """Written rows.
+
+    Attributes:
+        folder: Where they lie.
+        rows: How many there are.
+        files: The URL-encoded names of the folder's files that still count, or None if all do.
+    """
+
+    folder: str
+    rows: int
+    files: list[str] | None = None
+
+    @property
+    def paths(self) -> list[str]:
+        """The folder, or those of its files that still count."""
+        return [self.folder] if self.files is None else [f"{self.folder}/{unquote(name)}" for name in self.files]
+
+    @property
+    def condition(self) -> str:
+        """SQL that picks the part's rows from its folder. Spark applies it to the listing, not to the rows."""
+        return "true" if self.files is None else f"_metadata.file_name IN ({', '.join(map(sql_text, self.files))})"
+
+
+@dataclass(frozen=True)
+class UpsertScope:
+    """A table's parts, divided by what an upsert does to them.
+
+    Attributes:
+        spared: Files that stay as they are.
+        affected: Files to write again.
+        deleted_keys: Rows whose keys must leave the affected files.
+    """
+
+    spared: list[Part]
+    affected: list[Part]
+    deleted_keys: DataFrame
+
+
+def read_parts(spark: SparkSession, table: Table, parts: Iterable[Part]) -> DataFrame:
+    """The rows of all ``parts``, with the table's optional columns."""
+    filled = [part for part in parts if part.rows]
+    if not filled:
+        return spark.sql(empty_query(table.stored_columns))
+    reader = spark.read.schema(table.schema)
+    scans = [reader.parquet(part.folder).where(part.condition) for part in filled if part.files is not None]
+    if whole_folders := [part.folder for part in filled if part.files is None]:
+        scans.append(reader.parquet(*whole_folders))
+    return reduce(DataFrame.union, scans)
+
+
+def split_for_upsert(table: Table, parts: Sequence[Part], staged: DataFrame) -> UpsertScope:
+    """Find the files of ``parts`` that upserting ``staged`` has to write again.
+
+    Only keys and a number for their file are shuffled. Of the staged keys, only those that the table
+    holds are passed on: they are often few enough to broadcast even when the batch is not.
+    """
+    parts = [part for part in parts if part.rows]
+    if sum(part.rows for part in parts) <= SMALL_TABLE_ROWS:
+        return UpsertScope([], parts, staged)
+
+    def keys_by_file(number: int, part: Part) -> DataFrame:
+        rows = read_parts(staged.sparkSession, table, [part])
+        return rows.select(*table.keys, F.lit(number).alias("part"), F.col("_metadata.file_name").alias("name"))
+
+    stored = reduce(DataFrame.union, (keys_by_file(number, part) for number, part in enumerate(parts)))
+    file_id = F.xxhash64("part", "name").alias("file_id")
+    hits = replaced_rows(stored.select(*table.keys, file_id), staged, table.keys, table.nulls_match)
+    hits = materialize(hits.distinct())
+
+    # Both lists have one entry per file, like the listing that Spark itself keeps for a scan.
+    files = stored.groupBy("part", "name").agg(F.count("*").alias("rows"), file_id).collect()
+    touched = {hit.file_id for hit in hits.select("file_id").distinct().collect()}
+
+    def stays(file: Row) -> bool:
+        return file.file_id not in touched and file.rows >= SMALL_FILE_ROWS
+
+    spared = _narrowed(parts, [file for file in files if stays(file)])
+    affected = _narrowed(parts, [file for file in files if not stays(file)])
+    return UpsertScope(spared, affected, hits)
+
+
+def empty_query(columns: Mapping[str, str]) -> str:
+    """SQL for no rows of the given columns and types."""
+    nulls = ", ".join(f"CAST(NULL AS {frame_type(sql_type)}) AS {name}" for name, sql_type in columns.items())
+    return f"SELECT {nulls} WHERE false"
+
+
+def sql_text(text: str) -> str:
+    """Text as a Spark SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _narrowed(parts: Sequence[Part], files: Iterable[Row]) -> list[Part]:
+    """The parts, cut down to the given files. A part with none of them is left out."""
+    by_part = defaultdict(list)
+    for file in files:
+        by_part[file.part].append(file)
+
+    def narrow(part: Part, chosen: list[Row]) -> Part:
+        rows = sum(file.rows for file in chosen)
+        return part if rows == part.rows else Part(part.folder, rows, sorted(file.name for file in chosen))
+
+    return [narrow(parts[number], chosen) for number, chosen in sorted(by_part.items())]

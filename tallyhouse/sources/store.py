@@ -4,7 +4,7 @@ Overwriting a Parquet folder loses the old rows if the job fails halfway. Here e
 to a new folder, and one small numbered file then says which folders are current::
 
     <root>/<table>/<id>/part-*.parquet     never changed once written
-    <root>/_versions/0000000007.json       the current folders of every table
+    <root>/_versions/0000000007.json       the current parts of every table
 
 Creating that file is the commit. So several tables can change together, readers keep a stable
 view while jobs run, and a job that fails changes nothing. No data is ever deleted.
@@ -18,7 +18,6 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 from typing import TypeVar
 from urllib.parse import quote
 
@@ -26,45 +25,51 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import conform
-from tallyhouse.operators.upsert import upsert
-from tallyhouse.schema import Table, frame_type
+from tallyhouse.operators.upsert import kept_rows
+from tallyhouse.schema import Table
+from tallyhouse.sources.parts import SMALL_FILE_ROWS, Part, read_parts, split_for_upsert
 from tallyhouse.sources.small_files import SmallFiles
 
 log = logging.getLogger(__name__)
 T = TypeVar("T")
 
-# Recent rows are kept apart only while their keys are few enough to broadcast to every reader.
-MAX_RECENT_ROWS = 2_000_000
-MAX_RECENT_SHARE = 0.1
+# Small appended parts are merged into one when there are more than this many.
+MAX_SMALL_PARTS = 16
 
 _MAX_ATTEMPTS = 50
 
 
 @dataclass(frozen=True)
-class Part:
-    """A written Parquet folder and the number of rows in it."""
+class Contents:
+    """What a table holds: its parts, and facts that jobs have noted about exactly these rows."""
 
-    folder: str
-    rows: int
+    parts: list[Part] = field(default_factory=list)
     notes: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a store: the parts of each table, and the step that made it."""
+    """One state of a store: the contents of each table, and the step that made it."""
 
     number: int = 0
-    tables: dict[str, list[Part]] = field(default_factory=dict)
+    tables: dict[str, Contents] = field(default_factory=dict)
     step: str | None = None
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), indent=1)
+
+    @classmethod
+    def from_json(cls, text: str) -> Version:
+        stored = json.loads(text)
+        tables = {
+            name: Contents([Part(**part) for part in contents["parts"]], contents["notes"])
+            for name, contents in stored["tables"].items()
+        }
+        return cls(stored["number"], tables, stored["step"])
 
-class TableStore:
-    """A set of tables under one folder.
 
-    A small upsert into a large table does not rewrite the table. The batch is merged into a
-    second, small part, which readers upsert on the fly. Only when that part outgrows
-    :meth:`room_for_recent_rows` are the two rewritten as one.
-    """
+class TableStore:
+    """A set of tables under one folder. Jobs change them through :meth:`commit`."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -73,7 +78,7 @@ class TableStore:
 
     def snapshot(self) -> Snapshot:
         """All tables as they are now."""
-        return Snapshot(self, self._version())
+        return Snapshot(self, self._latest_version())
 
     def snapshots_after(self, earlier: Snapshot) -> list[Snapshot]:
         """Every state published since an ``earlier`` one, oldest first."""
@@ -84,6 +89,13 @@ class TableStore:
         """The current rows of one table."""
         return self.snapshot().read(table)
 
+    def read_parts(self, table: Table, *parts: Part) -> DataFrame:
+        """The rows of written parts, whether or not they have been committed."""
+        return read_parts(self.spark, table, parts)
+
+    def new_folder(self, table: Table) -> str:
+        return f"{self.root}/{table.name}/{uuid.uuid4().hex}"
+
     def write(self, table: Table, rows: DataFrame) -> Part:
         """Write rows in the layout of ``table``. Nobody sees them until a commit uses the part."""
         folder, written = self.new_folder(table), Observation()
@@ -94,38 +106,34 @@ class TableStore:
         """Like :meth:`write`, but in one pass make a part for each of the few plain labels in ``column``."""
         folder = self.new_folder(table)
         # Spark leaves a partitioning column out of the files, so a copy of it takes that role.
-        conform(rows, table).withColumn(f"by_{column}", F.col(column)).write.parquet(folder, partitionBy=f"by_{column}")
+        split_by = f"by_{column}"
+        conform(rows, table).withColumn(split_by, F.col(column)).write.parquet(folder, partitionBy=split_by)
         sizes = self.spark.read.schema(table.schema).parquet(folder).groupBy(column).count().collect()
-        return {label: Part(f"{folder}/by_{column}={label}", size) for label, size in sorted(sizes)}
+        return {label: Part(f"{folder}/{split_by}={label}", size) for label, size in sorted(sizes)}
 
-    def read_parts(self, table: Table, *parts: Part) -> DataFrame:
-        """The rows that result from upserting ``parts`` in turn, optional columns included."""
-        folders = [part.folder for part in parts if part.rows]
-        if not folders:
-            nulls = [F.lit(None).cast(frame_type(kind)).alias(name) for name, kind in table.stored_columns.items()]
-            return self.spark.range(0).select(*nulls).where(F.lit(False))
-        reader = self.spark.read.schema(table.schema)
-        if not table.keys:
-            return reader.parquet(*folders)
-        return reduce(lambda old, new: upsert(old, new, table.keys, table.nulls_match), map(reader.parquet, folders))
-
-    def room_for_recent_rows(self, table: Table, settled: Part) -> float:
-        """How many upserted rows may wait beside the ``settled`` part before the table is rewritten."""
-        return min(MAX_RECENT_ROWS, MAX_RECENT_SHARE * settled.rows)
+    def write_upserted(self, table: Table, parts: Sequence[Part], batch: Part) -> list[Part]:
+        """The parts that a table has after upserting ``batch`` into its present ``parts``.
 
-    def new_folder(self, table: Table) -> str:
-        return f"{self.root}/{table.name}/{uuid.uuid4().hex}"
+        Files without a staged key stay where they are, and so does the batch. All that is written is
+        the remainder of the files that lose a row.
+        """
+        scope = split_for_upsert(table, parts, self.read_parts(table, batch))
+        if not scope.affected:
+            return [*scope.spared, batch]
+        affected = self.read_parts(table, *scope.affected)
+        remainder = self.write(table, kept_rows(affected, scope.deleted_keys, table.keys, table.nulls_match))
+        return [*scope.spared, remainder, batch]
 
     def commit(self, change: Callable[[Transaction], T], step: str | None = None) -> T | None:
         """Run ``change``, publish everything that it did at once, and return its result.
 
-        If another job has meanwhile changed a table that ``change`` read or wrote, ``change`` runs
+        If another job has meanwhile changed a table that ``change`` built on, ``change`` runs
         again on the newer state. A named ``step`` is committed at most once in the life of the
         store; repeating it does nothing and returns None.
         """
         transaction = result = None
         for _ in range(_MAX_ATTEMPTS):
-            latest = self._version()
+            latest = self._latest_version()
             if self._includes(latest, step):
                 log.info("Step %s is already done", step)
                 return None
@@ -134,33 +142,39 @@ class TableStore:
                 result = change(transaction)
                 if step is None and not transaction.has_changes():
                     return result
-            if latest.step and not self._files.exists(_step_file(latest.step)):
-                self._files.create(_step_file(latest.step), "")
+            self._file_step_of(latest)
             version = transaction.on_top_of(latest, step)
-            if self._files.create(_version_file(version.number), json.dumps(asdict(version), indent=1)):
+            if self._files.create(_version_file(version.number), version.to_json()):
                 return result
         raise RuntimeError(f"Other jobs kept changing {self.root}; gave up after {_MAX_ATTEMPTS} attempts")
 
     def publish(self, written: Mapping[Table, Part]) -> None:
         """Make each written part the whole contents of its table, in one commit."""
-        self.commit(lambda transaction: [transaction.replace(table, part) for table, part in written.items()])
+
+        def replace_all(transaction: Transaction) -> None:
+            for table, part in written.items():
+                transaction.replace(table, part)
+
+        self.commit(replace_all)
 
     def is_done(self, step: str | None) -> bool:
         """Whether ``step`` has been committed."""
-        return self._includes(self._version(), step)
+        return self._includes(self._latest_version(), step)
 
     def _includes(self, latest: Version, step: str | None) -> bool:
-        # A version names its own step, and whoever commits next first files that name for good.
         return step is not None and (latest.step == step or self._files.exists(_step_file(step)))
 
-    def _version(self, number: int | None = None) -> Version:
-        if number is None:
-            number = self._latest_number()
-        if number == 0:
-            return Version()
-        stored = json.loads(self._files.read(_version_file(number)))
-        tables = {name: [Part(**part) for part in parts] for name, parts in stored["tables"].items()}
-        return Version(number, tables, stored["step"])
+    def _file_step_of(self, latest: Version) -> None:
+        """Only the latest version is asked for its step, so that step is filed before another version follows."""
+        if latest.step and not self._files.exists(_step_file(latest.step)):
+            self._files.create(_step_file(latest.step), "")
+
+    def _latest_version(self) -> Version:
+        number = self._latest_number()
+        return self._version(number) if number else Version()
+
+    def _version(self, number: int) -> Version:
+        return Version.from_json(self._files.read(_version_file(number)))
 
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so a binary search finds the last without listing them."""
@@ -181,13 +195,15 @@ class Snapshot:
         self.store = store
         self.version = version
 
+    def contents(self, table: Table) -> Contents:
+        return self.version.tables.get(table.name, Contents())
+
     def parts(self, table: Table) -> list[Part]:
-        return self.version.tables.get(table.name, [])
+        return self.contents(table).parts
 
     def note(self, table: Table, name: str) -> int | None:
         """What :meth:`Transaction.set_note` recorded about the table, unless its rows have changed since."""
-        parts = self.parts(table)
-        return parts[-1].notes.get(name) if parts else None
+        return self.contents(table).notes.get(name)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. A table that was never written is empty."""
@@ -200,9 +216,10 @@ class Snapshot:
     def is_empty(self, table: Table) -> bool:
         return not any(part.rows for part in self.parts(table))
 
-    def folders(self) -> list[str]:
-        """Every folder that this state reads from. A retention job must leave these alone."""
-        return sorted({part.folder for parts in self.version.tables.values() for part in parts})
+    def paths(self) -> list[str]:
+        """Every folder and file that this state reads from. A retention job must leave these alone."""
+        parts = (part for contents in self.version.tables.values() for part in contents.parts)
+        return sorted({path for part in parts for path in part.paths})
 
 
 class Transaction(Snapshot):
@@ -211,7 +228,11 @@ class Transaction(Snapshot):
     def __init__(self, store: TableStore, version: Version) -> None:
         super().__init__(store, version)
         self._used: set[str] = set()
-        self._tables: dict[str, list[Part]] = {}
+        self._changed: dict[str, Contents] = {}
+
+    def contents(self, table: Table) -> Contents:
+        self._used.add(table.name)
+        return self._changed.get(table.name, super().contents(table))
 
     def replace(self, table: Table, rows: DataFrame | Part) -> Part:
         """Make ``rows`` the table's only contents."""
@@ -220,44 +241,44 @@ class Transaction(Snapshot):
         return part
 
     def upsert(self, table: Table, rows: DataFrame | Part) -> Part:
-        """Upsert ``rows`` by the table's keys. If it has none, they are appended."""
+        """Delete the table's rows whose keys ``rows`` have, and add all of ``rows``."""
         batch = self._written(table, rows)
         if batch.rows:
-            settled, *recent = *self.parts(table), batch
-            if sum(part.rows for part in recent) > self.store.room_for_recent_rows(table, settled):
-                settled, recent = self._merged(table, settled, *recent), []
-            elif len(recent) > 1:
-                recent = [self._merged(table, *recent)]
-            self.set_parts(table, [settled, *recent])
+            self.set_parts(table, self.store.write_upserted(table, self.parts(table), batch))
         return batch
 
-    def parts(self, table: Table) -> list[Part]:
-        self._used.add(table.name)
-        return self._tables.get(table.name, super().parts(table))
+    def append(self, table: Table, rows: DataFrame | Part) -> Part:
+        """Add ``rows`` to the table."""
+        added = self._written(table, rows)
+        if added.rows:
+            parts = [*self.parts(table), added]
+            small = [part for part in parts if part.rows < SMALL_FILE_ROWS]
+            if len(small) > MAX_SMALL_PARTS:
+                merged = self.store.write(table, self.store.read_parts(table, *small))
+                parts = [*(part for part in parts if part not in small), merged]
+            self.set_parts(table, parts)
+        return added
 
     def set_parts(self, table: Table, parts: Sequence[Part]) -> None:
-        self._tables[table.name] = list(parts)
+        self._changed[table.name] = Contents(list(parts))
 
     def set_note(self, table: Table, name: str, value: int) -> None:
         """Record a fact about the table's present rows. Any later change to them discards it."""
-        *earlier, last = self.parts(table) or [Part(self.store.new_folder(table), 0)]
-        self.set_parts(table, [*earlier, Part(last.folder, last.rows, last.notes | {name: value})])
+        contents = self.contents(table)
+        self._changed[table.name] = Contents(contents.parts, contents.notes | {name: value})
 
     def has_changes(self) -> bool:
-        return bool(self._tables)
+        return bool(self._changed)
 
     def is_outdated_by(self, latest: Version) -> bool:
         return any(latest.tables.get(name) != self.version.tables.get(name) for name in self._used)
 
     def on_top_of(self, latest: Version, step: str | None) -> Version:
-        return Version(latest.number + 1, latest.tables | self._tables, step)
+        return Version(latest.number + 1, latest.tables | self._changed, step)
 
     def _written(self, table: Table, rows: DataFrame | Part) -> Part:
         return rows if isinstance(rows, Part) else self.store.write(table, rows)
 
-    def _merged(self, table: Table, *parts: Part) -> Part:
-        return self.store.write(table, self.store.read_parts(table, *parts))
-
 
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"

@@ -11,8 +11,10 @@ from typing import TypeVar
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.schema import TARGET_SALES, WAREHOUSE_TABLES, Table, ddl, frame_type
-from tallyhouse.sources.store import Part, TableStore, Transaction
+from tallyhouse.operators.upsert import upsert
+from tallyhouse.schema import TARGET_SALES, WAREHOUSE_TABLES, Table, ddl
+from tallyhouse.sources.parts import Part, empty_query, sql_text
+from tallyhouse.sources.store import TableStore, Transaction
 
 T = TypeVar("T")
 
@@ -23,8 +25,8 @@ class Warehouse(TableStore):
     After each commit the catalog is pointed at the new folders. Change the tables through jobs, not with SQL.
 
     A catalog table is a single folder, so upserting into one rewrites it. That suits the stages and the
-    rollups. For an order table that is much larger than its batches, create the warehouse as
-    ``incremental``: ``target_sales`` is then a view, and a small upsert writes only its own rows.
+    rollups. For a large order table, create the warehouse as ``incremental``: ``target_sales`` is then a
+    view of several folders, and an upsert rewrites only the files that hold a replaced order.
 
     Args:
         database: An existing database; see :meth:`create`.
@@ -34,7 +36,8 @@ class Warehouse(TableStore):
     def __init__(self, spark: SparkSession, database: str, root: str | None = None) -> None:
         self.database = _checked(database)
         super().__init__(spark, root or f"{_database_location(spark, database)}/tallyhouse")
-        self._views = {view.viewName for view in spark.sql(f"SHOW VIEWS IN {database}").collect() if not view.isTemporary}
+        views = spark.sql(f"SHOW VIEWS IN {database}").collect()
+        self._views = {view.viewName for view in views if not view.isTemporary}
         self._shown: dict[Table, list[Part]] = {}
         self._catalog_lock = threading.Lock()
 
@@ -51,7 +54,7 @@ class Warehouse(TableStore):
 
         If the catalog has been lost but the data has not, the tables come back with their rows.
         """
-        place = f"LOCATION {_quoted(location)}" if location else ""
+        place = f"LOCATION {sql_text(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_checked(database)} {place}")
         warehouse = cls(spark, database, root)
         warehouse._create_tables(incremental)
@@ -63,9 +66,10 @@ class Warehouse(TableStore):
         listed = tables.where(~F.col("isTemporary") & F.col("tableName").like("%sales%"))
         return sorted(table.tableName for table in listed.collect())
 
-    def room_for_recent_rows(self, table: Table, settled: Part) -> float:
-        is_one_folder = table in WAREHOUSE_TABLES and table.name not in self._views
-        return 0 if is_one_folder else super().room_for_recent_rows(table, settled)
+    def write_upserted(self, table: Table, parts: Sequence[Part], batch: Part) -> list[Part]:
+        if not (self._is_one_folder(table) and any(part.rows for part in parts)):
+            return super().write_upserted(table, parts, batch)
+        return [self.write(table, upsert(self.read_parts(table, *parts), self.read_parts(table, batch), table.keys))]
 
     def commit(self, change: Callable[[Transaction], T], step: str | None = None) -> T | None:
         result = super().commit(change, step)
@@ -82,6 +86,9 @@ class Warehouse(TableStore):
                         self.spark.sql(self._repointing(table, parts))
                 self._shown = current
 
+    def _is_one_folder(self, table: Table) -> bool:
+        return table in WAREHOUSE_TABLES and table.name not in self._views
+
     def _create_tables(self, incremental: bool) -> None:
         existing = set(self.sales_tables())
         if incremental and TARGET_SALES.name not in existing:
@@ -93,7 +100,7 @@ class Warehouse(TableStore):
                 if not parts:
                     first = self._existing_part(table) if table.name in existing else Part(self.new_folder(table), 0)
                     transaction.replace(table, first)
-                elif len(parts) > 1 and table.name not in self._views:
+                elif len(parts) > 1 and self._is_one_folder(table):
                     transaction.replace(table, transaction.read_stored(table))
 
         super().commit(prepare)
@@ -121,30 +128,28 @@ class Warehouse(TableStore):
     def _creation(self, table: Table, parts: Sequence[Part]) -> str:
         name = f"{self.database}.{table.name}"
         if table.name in self._views:
-            return f"CREATE VIEW IF NOT EXISTS {name} AS {_upsert_query(table, parts)}"
+            return f"CREATE VIEW IF NOT EXISTS {name} AS {_view_query(table, parts)}"
         return f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.columns)}) USING parquet LOCATION {_location(parts)}"
 
     def _repointing(self, table: Table, parts: Sequence[Part]) -> str:
         name = f"{self.database}.{table.name}"
         if table.name in self._views:
-            return f"ALTER VIEW {name} AS {_upsert_query(table, parts)}"
+            return f"ALTER VIEW {name} AS {_view_query(table, parts)}"
         return f"ALTER TABLE {name} SET LOCATION {_location(parts)}"
 
 
-def _upsert_query(table: Table, parts: Sequence[Part]) -> str:
-    """SQL for the rows that result from upserting ``parts`` in turn."""
-    nulls = ", ".join(f"CAST(NULL AS {frame_type(sql_type)}) AS {name}" for name, sql_type in table.columns.items())
-    query = f"SELECT {nulls} WHERE false"
-    for part in parts:
-        if part.rows:
-            newer = f"SELECT {', '.join(table.columns)} FROM parquet.`{part.folder.replace('`', '``')}`"
-            query = f"SELECT * FROM ({query}) ANTI JOIN ({newer}) USING ({', '.join(table.keys)}) UNION ALL {newer}"
-    return query
+def _view_query(table: Table, parts: Sequence[Part]) -> str:
+    scans = [
+        f"SELECT {', '.join(table.columns)} FROM parquet.`{part.folder.replace('`', '``')}` WHERE {part.condition}"
+        for part in parts
+        if part.rows
+    ]
+    return " UNION ALL ".join(scans) or empty_query(table.columns)
 
 
 def _location(parts: Sequence[Part]) -> str:
     (only,) = parts
-    return _quoted(only.folder)
+    return sql_text(only.folder)
 
 
 def _database_location(spark: SparkSession, database: str) -> str:
@@ -155,7 +160,3 @@ def _checked(database: str) -> str:
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"A database name may hold only letters, digits and underscores: {database!r}")
     return database
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -47,7 +47,13 @@ UPLOAD_SLOTS = Table(
 # Uploads, and notices (which have no upload_id), by key and quarter of an hour.
 TRIGGER_EVENTS = Table(
     "trigger_events",
-    {"object_key": "string", "slot": "timestamp", "happened_at": "timestamp", "upload_id": "bigint", "notified_at": "timestamp"},
+    {
+        "object_key": "string",
+        "slot": "timestamp",
+        "happened_at": "timestamp",
+        "upload_id": "bigint",
+        "notified_at": "timestamp",
+    },
     keys=("object_key", "slot"),
 )
 
@@ -93,7 +99,8 @@ def read_upload_bursts(store: TableStore) -> DataFrame:
     """One row per run of writes to a key that are at most five minutes apart; only its last upload needs a load."""
     # However often a file is rewritten, this window holds at most one row per five minutes.
     by_slot = Window.partitionBy("object_key").orderBy("slot")
-    after_a_gap = F.col("first_uploaded_at") > seconds_later(F.lag("last_uploaded_at").over(by_slot), BURST_GAP_SECONDS)
+    previous_upload = F.lag("last_uploaded_at").over(by_slot)
+    after_a_gap = F.col("first_uploaded_at") > seconds_later(previous_upload, BURST_GAP_SECONDS)
     return (
         store.read(UPLOAD_SLOTS)
         .withColumn("after_a_gap", after_a_gap)
@@ -109,7 +116,9 @@ def read_upload_bursts(store: TableStore) -> DataFrame:
     )
 
 
-def follow_missed_triggers(store: TableStore, uploads: DataFrame, notices: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_missed_triggers(
+    store: TableStore, uploads: DataFrame, notices: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Match a stream of uploads with a stream of notices, for :func:`read_missed_triggers`.
 
     A notice answers the uploads of its key from the 15 minutes before it. It is filed under its own quarter
@@ -117,9 +126,12 @@ def follow_missed_triggers(store: TableStore, uploads: DataFrame, notices: DataF
     only the quarters that it adds to. Unlike a join of the two streams, this needs no watermark and never
     pairs every upload of a busy key with every notice.
     """
-    happened_at = F.col("happened_at")
-    slot = slot_start(happened_at, ANSWER_WITHIN_SECONDS)
-    sent = uploads.where(is_csv()).select("object_key", F.col("uploaded_at").alias("happened_at"), "upload_id").withColumn("slot", slot)
+    slot = slot_start(F.col("happened_at"), ANSWER_WITHIN_SECONDS)
+    sent = (
+        uploads.where(is_csv())
+        .select("object_key", F.col("uploaded_at").alias("happened_at"), "upload_id")
+        .withColumn("slot", slot)
+    )
     told = (
         notified_objects(notices)
         .where(is_csv())
@@ -129,17 +141,19 @@ def follow_missed_triggers(store: TableStore, uploads: DataFrame, notices: DataF
 
     def prepare(batch: DataFrame) -> Change:
         seen = Observation()
-        arrived = materialize(batch.observe(seen, F.unix_micros(F.min("slot")).alias("earliest")))
-        earliest = F.timestamp_micros(F.lit(seen.get["earliest"]).cast("bigint"))
+        # Notices of one key and instant answer the same uploads, so one of them is enough.
+        arrived = materialize(batch.distinct().observe(seen, F.unix_micros(F.min("slot")).alias("earliest")))
+        earliest = F.timestamp_micros(F.lit(seen.get.get("earliest")).cast("bigint"))
 
         def rework(transaction: Transaction) -> None:
             stored = transaction.read(TRIGGER_EVENTS).where(F.col("slot") >= earliest).select(*arrived.columns)
-            events = replaced_rows(stored, arrived, TRIGGER_EVENTS.keys).union(arrived)
-            transaction.upsert(TRIGGER_EVENTS, _with_answers(events))
+            same_slots = replaced_rows(stored, arrived, TRIGGER_EVENTS.keys)
+            transaction.upsert(TRIGGER_EVENTS, _with_answers(same_slots.union(arrived)))
 
         return rework
 
-    return commit_each_batch(sent.unionByName(told, allowMissingColumns=True), store, TRIGGER_EVENTS.name, prepare, every)
+    events = sent.unionByName(told, allowMissingColumns=True)
+    return commit_each_batch(events, store, TRIGGER_EVENTS.name, prepare, every)
 
 
 def read_missed_triggers(store: TableStore) -> DataFrame:
@@ -147,7 +161,8 @@ def read_missed_triggers(store: TableStore) -> DataFrame:
     return (
         store.read(TRIGGER_EVENTS)
         .dropna(subset="upload_id")
-        .select("upload_id", "object_key", F.col("happened_at").alias("uploaded_at"), "notified_at", F.isnull("notified_at").alias("missed"))
+        .select("upload_id", "object_key", F.col("happened_at").alias("uploaded_at"), "notified_at")
+        .withColumn("missed", F.isnull("notified_at"))
     )
 
 
@@ -155,4 +170,5 @@ def _with_answers(events: DataFrame) -> DataFrame:
     happened_at = F.col("happened_at")
     from_now_on = Window.partitionBy(*TRIGGER_EVENTS.keys).orderBy(happened_at.desc())
     next_notice = F.min(F.when(F.isnull("upload_id"), happened_at)).over(from_now_on)
-    return events.withColumn("notified_at", F.when(next_notice <= seconds_later(happened_at, ANSWER_WITHIN_SECONDS), next_notice))
+    is_in_time = next_notice <= seconds_later(happened_at, ANSWER_WITHIN_SECONDS)
+    return events.withColumn("notified_at", F.when(is_in_time, next_notice))

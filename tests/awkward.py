@@ -149,4 +149,4 @@ def _csv_body(draw: random.Random) -> str:
     for _ in range(draw.randrange(3)):
         lines.insert(draw.randrange(len(lines) + 1), draw.choice(["", "  "]))
     ending = draw.choice(["\n", "\r\n"])
-    return draw.choice(["", "﻿"]) + ending.join(lines) + draw.choice(["", ending])
+    return draw.choice(["", "\ufeff"]) + ending.join(lines) + draw.choice(["", ending])

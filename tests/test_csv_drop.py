@@ -22,7 +22,7 @@ def file_name(path_column: str):
 
 
 def test_quoting_and_line_numbers(spark, tmp_path):
-    lines = ["﻿", HEADER, r'1,"a, \"b\""', "  ", '2,"3/4"" pipe"', '3,""', "4, spaced ", "5"]
+    lines = ["\ufeff", HEADER, r'1,"a, \"b\""', "  ", '2,"3/4"" pipe"', '3,""', "4, spaced ", "5"]
     (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode())
     assert bag(read_drop(spark, str(tmp_path)).records(), "line_no", "uuid", "country") == Counter(
         [(3, "1", 'a, "b"'), (5, "2", '"3/4"" pipe"'), (6, "3", None), (7, "4", " spaced "), (8, "5", None)]

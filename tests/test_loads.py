@@ -65,7 +65,7 @@ def test_a_load_fills_every_layer(spark, warehouse, landing, curated):
 
 def test_columns_are_found_by_name(store, landing, curated):
     names = ["note", *reversed(HEADER.upper().split(","))]
-    (landing / "a.csv").write_bytes(f"﻿{','.join(names)}\r\nhello{',' * 13}\"Velkia, Free\",7\r\n".encode())
+    (landing / "a.csv").write_bytes(f"\ufeff{','.join(names)}\r\nhello{',' * 13}\"Velkia, Free\",7\r\n".encode())
     raw_load(store, str(landing), curated)
     assert bag(store.read(TARGET_SALES), "uuid", "country") == Counter([(7, "Velkia, Free")])
 
