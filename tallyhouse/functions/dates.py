@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import floor_div
 
-_YEAR = "(19[5-9][0-9]|20[0-9][0-9])"
-_MONTH_DAY_YEAR = rf"\A([0-9][0-9]?)/([0-9][0-9]?)/{_YEAR}\z"
-_YEAR_MONTH_DAY = rf"\A{_YEAR}-[0-9][0-9]-[0-9][0-9]\z"
+_YEAR = r"(?:19[5-9]|20\d)\d"
+_MONTH_DAY_YEAR = rf"\A\d\d?/\d\d?/{_YEAR}\z"
+_YEAR_MONTH_DAY = rf"\A{_YEAR}-\d\d-\d\d\z"
 
 _MICROS_PER_SECOND = 1_000_000
 _SECONDS_PER_DAY = 86_400
@@ -22,7 +22,8 @@ def known_date(column: str) -> Column:
     of 1950 to 2099. The range rules out placeholders such as 1/1/1900 and 12/31/9999.
     """
     text = F.col(column)
-    reordered = F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2")
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    reordered = F.concat(F.substring_index(text, "/", -1), F.lit("-"), month_and_day)
     year_first = F.when(text.rlike(_MONTH_DAY_YEAR), reordered).when(text.rlike(_YEAR_MONTH_DAY), text)
     return year_first.try_cast("date")
 

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.schema import MONEY
 
-_WHOLE_NUMBER = r"\A\s*+[+-]?[0-9]++\s*+\z"
-_WITH_FRACTION = r"\A\s*+(?<sign>[+-]?)(?<whole>[0-9]*+)\.[0-9]*+\s*+\z"
-_MANTISSA = r"\A\s*+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_PLAIN_DECIMAL = _MANTISSA + r"\s*+\z"
-_SCIENTIFIC = _MANTISSA + r"[eE][+-]?[0-9]++\s*+\z"
+# Nearly every value has no sign, space or exponent. These two tell so several times faster than the full forms.
+_ONLY_DIGITS = r"\A\d+\z"
+_ONLY_DIGITS_AND_POINTS = r"\A[0-9.]+\z"
+_INTEGER = r"\A\s*+(?<sign>[+-]?)(?=[0-9.])(?<whole>[0-9]*+)(?:\.[0-9]*+)?\s*+\z"
+_MANTISSA = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
+# A cast would expand '1e-999999999' digit by digit, so exponents of over five digits never reach one.
+_DECIMAL = rf"\A\s*+[+-]?{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,5}})?\s*+\z"
+_NEXT_TO_NOTHING = rf"\A\s*+[+-]?(?:(?![0.]*+[1-9]){_MANTISSA}[eE][+-]?|{_MANTISSA}[eE]-0*+[0-9]{{5}})[0-9]++\s*+\z"
 
 _MONEY_LIMIT = 10**16
 
@@ -25,9 +28,8 @@ def parse_integer(text: Column, sql_type: str) -> Column:
 
     Surrounding ASCII white space is ignored. Exponents and values out of range give null.
     """
-    without_fraction = F.regexp_replace(text, _WITH_FRACTION, "${sign}0${whole}")
-    digits = F.when(text.rlike(_WHOLE_NUMBER), text).when(text.rlike(_WITH_FRACTION), without_fraction)
-    return digits.try_cast(sql_type)
+    without_fraction = F.regexp_replace(text, _INTEGER, "${sign}0${whole}")
+    return F.when(text.rlike(_ONLY_DIGITS), text).when(text.rlike(_INTEGER), without_fraction).try_cast(sql_type)
 
 
 def parse_amount(text: Column, sql_type: str) -> Column:
@@ -35,10 +37,12 @@ def parse_amount(text: Column, sql_type: str) -> Column:
 
     Surrounding ASCII white space is ignored. Other text and values out of range give null.
     """
-    # Casting '1e-999999999' would expand it digit by digit, so extreme exponents are settled first.
-    size = F.abs(text.try_cast("double"))
-    tamed = F.when(size < 0.001, "0").when(size < _MONEY_LIMIT, text)
-    return F.when(text.rlike(_PLAIN_DECIMAL), text).when(text.rlike(_SCIENTIFIC), tamed).try_cast(sql_type)
+    castable = (
+        F.when(text.rlike(_ONLY_DIGITS_AND_POINTS), text)
+        .when(text.rlike(_NEXT_TO_NOTHING), "0")
+        .when(text.rlike(_DECIMAL), text)
+    )
+    return castable.try_cast(sql_type)
 
 
 def as_money(amount: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import over_wide, typed
 from tallyhouse.functions.numbers import sum_or_zero
-from tallyhouse.operators.deliveries import UPLOAD_ORDER, is_csv
+from tallyhouse.operators.deliveries import SOURCE_ORDER, UPLOAD_ORDER, is_csv, loadable_rows
 from tallyhouse.operators.ordering import BlockOrdering, Ordering, in_sequence
 from tallyhouse.operators.skew import join_per_key
 from tallyhouse.operators.upsert import latest_rows
@@ -59,6 +59,36 @@ def load_audit(landing: DataFrame, uploads: DataFrame, baseline: DataFrame) -> D
     return sized.where(F.col("upload_id").isNotNull()).select(*figures.drop("uploaded_at").columns, "target_rows")
 
 
+def delivery_survival(landing: DataFrame, uploads: DataFrame) -> DataFrame:
+    """How much of each delivery the order table still holds, once all have been upserted in turn.
+
+    Returns ``upload_id``, ``object_key``, ``rows_loaded``, ``rows_current`` and, if none is current, the time
+    since which that is so as ``obsolete_since``. The table can be rebuilt without the obsolete files.
+    """
+    rows, replaced_at = F.col("count"), F.col("replaced_at")
+
+    def with_replacement(held: DataFrame, ordering: Ordering) -> DataFrame:
+        return ordering.with_next(held, "replaced_at", F.when(F.col("uuid").isNotNull(), F.col("source_uploaded_at")))
+
+    holdings = loadable_rows(landing, uploads).groupBy("uuid", *SOURCE_ORDER).count()
+    figures = (
+        in_sequence(holdings, ["uuid"], SOURCE_ORDER, with_replacement)
+        .groupBy(F.col("source_upload_id").alias("upload_id"))
+        .agg(
+            F.sum(rows).alias("rows_loaded"),
+            F.sum(F.when(replaced_at.isNull(), rows)).alias("rows_current"),
+            F.max(replaced_at).alias("replaced_at"),
+        )
+    )
+    obsolete_since = F.when(F.isnull("rows_current"), F.coalesce(replaced_at, "uploaded_at"))
+    return (
+        uploads.where(is_csv())
+        .join(figures, "upload_id", "left")
+        .select("upload_id", "object_key", "rows_loaded", "rows_current", obsolete_since.alias("obsolete_since"))
+        .fillna(0, ["rows_loaded", "rows_current"])
+    )
+
+
 def triggered_reloads(landing: DataFrame, uploads: DataFrame) -> DataFrame:
     """The order table that results if every ``.csv`` upload triggers a load of the whole landing folder.
 

@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.history import audit, versions
 from tallyhouse.history.conflicts import conflict_groups
+from tallyhouse.history.overlaps import run_overlaps
 from tallyhouse.history.readmission import readmit_over_wide_orders
 from tallyhouse.history.rollback import roll_back_deliveries
 from tallyhouse.operators.deliveries import delivered_rows
 from tallyhouse.plans.delivery_load import load_deliveries
+from tallyhouse.plans.triggers import triggered_runs
 from tallyhouse.schema import ORDER_COLUMNS, TARGET_SALES
 from tallyhouse.sources.extracts import (
     LANDING_ROWS,
+    UPLOAD_NOTICES,
     UPLOADS,
     WAREHOUSE_ORDERS,
+    read_extract,
     read_extracts,
     scratch_store,
     trial_store,
@@ -28,6 +32,16 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.load_audit(*read_extracts(spark, data_dir, LANDING_ROWS, UPLOADS, WAREHOUSE_ORDERS))
 
 
+def delivery_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each delivery's rows are still current, and since when none is."""
+    return audit.delivery_survival(*read_extracts(spark, data_dir, LANDING_ROWS, UPLOADS))
+
+
+def run_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's triggered runs would share a name with another, or overlap with one."""
+    return run_overlaps(triggered_runs(read_extract(spark, data_dir, UPLOAD_NOTICES)))
+
+
 def triggered_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed rows that remain if every CSV upload triggers a reload of the whole folder."""
     return audit.triggered_reloads(*read_extracts(spark, data_dir, LANDING_ROWS, UPLOADS))

@@ -8,22 +8,13 @@ sum of its surprises, so the largest of them says why it stands out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import known_date
 from tallyhouse.functions.fields import folded
 from tallyhouse.functions.numbers import ratio
-from tallyhouse.models.lookup import (
-    Terms,
-    cell,
-    in_cells,
-    load_model,
-    log_band,
-    model_table,
-    save_model,
-    with_fitted_values,
-)
+from tallyhouse.models.lookup import cell, in_cells, load_model, log_band, model_table, save_model, with_fitted_values
 from tallyhouse.operators.ordering import value_positions
 from tallyhouse.operators.skew import join_per_key
 from tallyhouse.sources.scratch import materialize
@@ -31,6 +22,17 @@ from tallyhouse.sources.store import TableStore
 
 ANOMALY_MODEL = model_table("order_anomaly_model", "double")
 
+# The features of each term: its context, if any, and then the value that is judged.
+_TERMS = {
+    "rare_item_type": ["item_name"],
+    "rare_channel_and_priority": ["channel_and_priority"],
+    "region_for_country": ["country_name", "region_name"],
+    "price_for_item_type": ["item_name", "price_band"],
+    "markup_for_item_type": ["item_name", "markup_band"],
+    "quantity_for_item_type": ["item_name", "quantity_band"],
+    "shipping_time_for_priority": ["priority_name", "shipping_band"],
+    "totals_do_not_add_up": ["sums_that_hold"],
+}
 # A value that was never seen is treated as if it had been seen this often.
 _UNSEEN_COUNT = 0.5
 
@@ -38,7 +40,7 @@ _UNSEEN_COUNT = 0.5
 def fit_ordinary_orders(store: TableStore, orders: DataFrame) -> None:
     """Learn from ``orders`` what is ordinary, and store the model."""
     counts = materialize(
-        in_cells(orders, _terms())
+        in_cells(orders.withColumns(_features()), _TERMS)
         .groupBy("term", "cell")
         .count()
         .withColumn("context", F.slice("cell", 1, F.size("cell") - 1))
@@ -58,13 +60,13 @@ def rank_unusual_orders(store: TableStore, batch: DataFrame) -> DataFrame:
 
     Rank 1 is the most unusual row; equal scores share a rank.
     """
-    model, terms = load_model(store, ANOMALY_MODEL), _terms()
+    model = load_model(store, ANOMALY_MODEL)
     if_unseen = dict(model.where(F.size("cell") == 0).select("term", "value").collect())
-    surprises = {term: F.coalesce(term, F.lit(if_unseen[term])) for term in terms}
+    surprises = {term: F.coalesce(term, F.lit(if_unseen[term])) for term in _TERMS}
     reasons = [F.struct(surprise.alias("surprise"), F.lit(term).alias("term")) for term, surprise in surprises.items()]
     score = F.round(sum(surprises.values()), 6)
     scored = materialize(
-        with_fitted_values(batch, model, terms).select(
+        with_fitted_values(batch.withColumns(_features()), model, _TERMS).select(
             *batch.columns,
             score.alias("anomaly_score"),
             F.when(score > 0, F.greatest(*reasons)["term"]).alias("main_reason"),
@@ -74,23 +76,21 @@ def rank_unusual_orders(store: TableStore, batch: DataFrame) -> DataFrame:
     return join_per_key(scored, ranks, ["negated"]).drop("negated")
 
 
-def _terms() -> Terms:
-    """The features of each term: its context, if any, and then the value that is judged."""
-    item, priority, units = folded("item_type"), folded("order_priority"), F.col("units_sold")
-    price, cost, revenue = F.col("unit_price"), F.col("unit_cost"), F.col("total_revenue")
-    sums_that_hold = F.array(
-        revenue == units * price,
-        F.col("total_cost") == units * cost,
-        F.col("total_profit") == revenue - F.col("total_cost"),
-    )
-    days_to_ship = F.datediff(known_date("ship_date"), known_date("order_date"))
+def _features() -> dict[str, Column]:
+    units, price, cost, revenue = map(F.col, ("units_sold", "unit_price", "unit_cost", "total_revenue"))
     return {
-        "rare_item_type": [item],
-        "rare_channel_and_priority": [F.array(folded("sales_channel"), priority)],
-        "region_for_country": [folded("country"), folded("region")],
-        "price_for_item_type": [item, log_band(price, 0.25)],
-        "markup_for_item_type": [item, log_band(ratio(price, cost), 0.2)],
-        "quantity_for_item_type": [item, F.floor(F.asinh(units))],
-        "shipping_time_for_priority": [priority, F.floor(days_to_ship / 5)],
-        "totals_do_not_add_up": [sums_that_hold],
+        "item_name": folded("item_type"),
+        "country_name": folded("country"),
+        "region_name": folded("region"),
+        "priority_name": folded("order_priority"),
+        "channel_and_priority": F.array(folded("sales_channel"), folded("order_priority")),
+        "price_band": log_band(price, 0.25),
+        "markup_band": log_band(ratio(price, cost), 0.2),
+        "quantity_band": F.floor(F.asinh(units)),
+        "shipping_band": F.floor(F.datediff(known_date("ship_date"), known_date("order_date")) / 5),
+        "sums_that_hold": F.array(
+            revenue == units * price,
+            F.col("total_cost") == units * cost,
+            F.col("total_profit") == revenue - F.col("total_cost"),
+        ),
     }

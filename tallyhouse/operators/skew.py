@@ -1,4 +1,4 @@
-"""A join that stays balanced when a few keys hold a large share of the rows.
+"""Operations that stay balanced when a few keys hold a large share of the rows.
 
 Placeholder order numbers, null keys, one very large file or one dominant country can each
 account for a third of a table. An ordinary shuffle join would hand all of that to one task.
@@ -19,6 +19,7 @@ MAX_HOT_KEYS = 1000
 _SKETCH_SHARDS = 256
 _SALTS_PER_PARTITION = 4
 _SALT = "_salt"
+_COPIES_PER_RUN = 100_000
 
 
 def join_per_key(
@@ -52,6 +53,23 @@ def join_per_key(
     return rows.join(per_key.withColumnsRenamed(other), same_key, how).select(*columns)
 
 
+def repeated(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its ``copies`` column says, without that column.
+
+    A row's copies are cut into runs, which are dealt out to all tasks before they are spelled out.
+    """
+    run_starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(_COPIES_PER_RUN))
+    run_length = F.least(F.col(copies) - F.col("_start"), F.lit(_COPIES_PER_RUN))
+    return (
+        rows.where(F.col(copies) > 0)
+        .withColumn("_start", F.explode(run_starts))
+        # Left to itself, Spark would judge the runs by their size in bytes and merge them into one task again.
+        .repartition(_shuffle_partitions(rows), *rows.columns, "_start")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), run_length)))
+        .drop(copies, "_start", "_copy")
+    )
+
+
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The ``xxhash64`` of the hot keys, found in one pass with frequent-items sketches of fixed size."""
     least_count = F.greatest(F.col("size") / MAX_HOT_KEYS, F.lit(2))
@@ -73,11 +91,10 @@ def sketch_shard() -> Column:
 
 
 def _salted(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], hot: list[int]) -> tuple[DataFrame, DataFrame]:
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * _shuffle_partitions(rows)
     is_hot = F.xxhash64(*keys).isin(hot)
-    # Unlike a random number, this salt is the same when a lost task runs again.
-    # The partition number keeps exact copies of one row from all meeting in one task.
-    own_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    # A salt per input partition needs no column to be read, parts exact copies, and is the same when a task reruns.
+    own_salt = F.pmod(F.spark_partition_id(), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (
         rows.withColumn(_SALT, F.when(is_hot, own_salt).otherwise(0)),
@@ -85,6 +102,10 @@ def _salted(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], hot: list[
     )
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate for ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import join_per_key
+from tallyhouse.operators.skew import join_per_key, repeated
 
 SIGN = "sign"
 
@@ -54,6 +54,20 @@ def change_feed(target: DataFrame, stage: DataFrame, keys: Sequence[str]) -> Dat
     )
 
 
+def stage_from_feed(copy: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows to upsert into a ``copy`` of the target so that it follows one or more successive change feeds.
+
+    Only the copy's rows of the feed's keys are compared. If the feed deletes a row that the copy lacks,
+    the copy has missed a feed or taken one twice, and the job that reads the result fails.
+    """
+    copies = F.col("copies")
+    held = replaced_rows(copy, feed, keys).withColumn("copies", F.lit(1))
+    signed = feed.select(*copy.columns, F.when(F.col("change_type") == "delete", -copies).otherwise(copies))
+    out_of_step = F.raise_error(F.lit("The change feed deletes a row that this copy does not hold"))
+    remaining = F.when(F.sum(copies) < 0, out_of_step).otherwise(F.sum(copies))
+    return repeated(held.union(signed).groupBy(*copy.columns).agg(remaining.alias("copies")), "copies")
+
+
 def latest_rows(rows: DataFrame, key: str, version: Column) -> DataFrame:
     """What is left after upserting each ``version`` of ``rows`` in turn, computed in one step.
 

@@ -29,7 +29,7 @@ def create_archive(store: TableStore, orders: DataFrame) -> None:
     store.commit(lambda transaction: transaction.set_parts(ARCHIVE, months))
 
 
-def refresh_archive(store: TableStore, stage: DataFrame) -> DataFrame:
+def refresh_archive(store: TableStore, stage: DataFrame, run_id: str | None = None) -> DataFrame | None:
     """Upsert ``stage`` by ``uuid`` in one commit, rewriting only the months that lose or gain a row.
 
     A corrected order leaves its old month for its new one. A month left without rows leaves the archive.
@@ -37,6 +37,7 @@ def refresh_archive(store: TableStore, stage: DataFrame) -> DataFrame:
     Returns:
         For every ``order_month`` with rows before or after: ``rows_before``, ``rows_deleted``,
         ``rows_added``, ``rows_after``, ``revenue_after`` and whether it was ``rewritten``.
+        None if the run ``run_id`` had refreshed the archive already.
     """
     staged = _with_month(stage)
 
@@ -49,7 +50,7 @@ def refresh_archive(store: TableStore, stage: DataFrame) -> DataFrame:
         transaction.set_parts(ARCHIVE, [part for month, part in folders.items() if month not in touched] + rewritten)
         return _report(before, changes, transaction.read(ARCHIVE))
 
-    return store.commit(apply)
+    return store.commit(apply, run_id and f"{run_id}/{ARCHIVE.name}")
 
 
 def month_folders(snapshot: Snapshot) -> dict[str, Part]:

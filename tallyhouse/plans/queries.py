@@ -15,6 +15,7 @@ from tallyhouse.plans.delivery_load import load_deliveries, run_deliveries
 from tallyhouse.plans.live_totals import upsert_and_update_rollup
 from tallyhouse.plans.maintenance import check_row_counts, compact_orders, fill_tables, table_inventory
 from tallyhouse.plans.raw_load import upsert_stage
+from tallyhouse.plans.replica import apply_change_feed
 from tallyhouse.plans.rollup_load import load_rollup, read_rollups, rebuild_rollups
 from tallyhouse.plans.triggers import TRIGGERED_RUNS, request_runs
 from tallyhouse.plans.workflow import monthly_batches, run_month_by_month, run_records
@@ -42,7 +43,7 @@ from tallyhouse.sources.extracts import (
     trial_store,
     trial_warehouse,
 )
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -120,6 +121,13 @@ def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_feed(*read_extracts(spark, data_dir, WAREHOUSE_ORDERS, STAGED_ORDERS), TARGET_SALES.keys)
 
 
+def replica_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the order table after it has followed the staged batch's change feed, without seeing the batch."""
+    replica = trial_store(spark, data_dir, TARGET_SALES)
+    apply_change_feed(replica, materialize(upsert_change_feed(spark, data_dir)))
+    return replica.read(TARGET_SALES)
+
+
 def incremental_rollup_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country and item groups that the staged batch touches, with their totals afterwards."""
     store = trial_store(spark, data_dir, TARGET_SALES)

@@ -6,6 +6,7 @@ A load reloads ``stage_sales``, sets over-wide rows aside and upserts ``target_s
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.fields import over_wide, typed
 from tallyhouse.plans.curated import publish_curated
+from tallyhouse.quality.limits import DEFAULT_LIMITS, check_limits
 from tallyhouse.schema import OVER_WIDE_ORDERS, STAGE_SALES, TARGET_SALES, Table
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.csv_drop import CsvDrop, read_drop
@@ -47,6 +49,9 @@ def raw_load(
     store: TableStore, source_folder: str, curated_folder: str, run_id: str | None = None, multiline: bool = False
 ) -> StagedLoad | None:
     """Load every file of ``source_folder`` as one batch; see :func:`load_records`."""
+    if store.is_done(load_step(run_id)):
+        # The folder may have been emptied since, so it is not even listed.
+        return None
     return load_records(store, read_landing(store.spark, source_folder, multiline), curated_folder, run_id)
 
 
@@ -70,23 +75,54 @@ def load_records(
     return store.commit(_staged(store, curated).apply, step)
 
 
+def load_within_limits(
+    store: TableStore,
+    records: DataFrame,
+    curated_folder: str,
+    run_id: str | None = None,
+    limits: Mapping[str, float] = DEFAULT_LIMITS,
+) -> StagedLoad | None:
+    """Like :func:`load_records`, but only if the batch passes :func:`~tallyhouse.quality.limits.check_limits`.
+
+    Raises:
+        LandingError: If it does not. The warehouse is unchanged, and the curated layer holds the batch to look at.
+    """
+    step = load_step(run_id)
+    if store.is_done(step):
+        return None
+    curated, _ = publish_curated(records, curated_folder)
+
+    def apply(transaction: Transaction) -> StagedLoad:
+        if broken := check_limits(curated, transaction.read(TARGET_SALES), limits).where("NOT passed").collect():
+            found = ", ".join(f"{rule.rule_name} is {rule.share:.1%}, over {rule.max_share:.1%}" for rule in broken)
+            raise LandingError(f"The batch breaks its limits: {found}")
+        return _staged(store, curated).apply(transaction)
+
+    return store.commit(apply, step)
+
+
 def load_step(run_id: str | None) -> str | None:
     """The name under which a run's load is recorded as done."""
     return run_id and f"{run_id}/orders"
 
 
-def mixed_layout_load(store: TableStore, folder: str, run_id: str | None = None) -> StagedLoad | None:
+def mixed_layout_load(
+    store: TableStore, folder: str, run_id: str | None = None, separators: str = ","
+) -> StagedLoad | None:
     """Load a drop of CSV files with differing headers as one batch, keeping each row's file and line.
 
     Files without a usable header are listed in ``unreadable_files`` instead of being misread.
 
+    Args:
+        separators: The characters that may separate a file's fields, such as ``",;"``.
+
     Raises:
         LandingError: If no readable file has a record. Nothing is written.
     """
     step = load_step(run_id)
     if store.is_done(step):
         return None
-    drop = read_drop(store.spark, folder)
+    drop = read_drop(store.spark, folder, separators)
     if drop.records.isEmpty():
         raise LandingError(f"No readable file in {folder} has a record")
     orders = typed(drop.records).withColumnsRenamed({"file": "source_file", "line_no": "source_line_no"})

@@ -36,16 +36,20 @@ def notified_csv_objects(notices: DataFrame) -> DataFrame:
     return notified_objects(notices).where(F.col("bucket").isNotNull() & is_csv())
 
 
+def triggered_runs(notices: DataFrame) -> DataFrame:
+    """A run for each CSV object that ``notices`` name, called after the UTC second of its notice."""
+    received_at = F.col("received_at")
+    return notified_csv_objects(notices).withColumns(
+        {"triggered_at": received_at, "run_name": F.concat(F.lit(RUN_NAME_PREFIX), utc_stamp(received_at))}
+    )
+
+
 def request_runs(store: TableStore, notices: DataFrame) -> int:
     """Add a request to ``triggered_runs`` for each CSV object that ``notices`` name; return how many.
 
     A payload that is sent again asks for its runs again. For one request per write, see
     :func:`tallyhouse.streaming.triggers.follow_run_requests`.
     """
-    received_at = F.col("received_at")
-    requests = notified_csv_objects(notices).withColumns(
-        {"triggered_at": received_at, "run_name": F.concat(F.lit(RUN_NAME_PREFIX), utc_stamp(received_at))}
-    )
-    requested = store.commit(lambda transaction: transaction.upsert(TRIGGERED_RUNS, requests)).rows
+    requested = store.commit(lambda transaction: transaction.upsert(TRIGGERED_RUNS, triggered_runs(notices))).rows
     log.info("Requested %d runs", requested)
     return requested

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import utc_month
 from tallyhouse.functions.fields import over_wide
 from tallyhouse.operators.deliveries import delivered_records
-from tallyhouse.plans.raw_load import StagedLoad, load_records, load_step, raw_load
+from tallyhouse.plans.raw_load import StagedLoad, load_records, raw_load
 from tallyhouse.plans.rollup_load import load_rollup
 from tallyhouse.schema import ROLLUPS
 from tallyhouse.session import side_by_side
@@ -36,9 +36,7 @@ def run_workflow(
     records the id in the very commit that changes its tables, so calling again with the same id does
     just what is left, wherever the earlier attempt stopped.
     """
-    loaded_before = store.is_done(load_step(run_id))
-    load = None if loaded_before else raw_load(store, source_folder, curated_folder, run_id, multiline)
-    return RunReport(load, _load_rollups(store, run_id))
+    return RunReport(raw_load(store, source_folder, curated_folder, run_id, multiline), _load_rollups(store, run_id))
 
 
 def run_records(store: TableStore, records: DataFrame, curated_folder: str, run_id: str | None = None) -> RunReport:

@@ -60,7 +60,7 @@ def quarantine_malformed_lines(store: TableStore, files: DataFrame) -> int:
         "file",
         "line_no",
         F.col("layout.field_count").alias("expected_fields"),
-        F.size(split_fields(F.col("line"))).alias("found_fields"),
+        F.size(split_fields(F.col("line"), F.col("separator"))).alias("found_fields"),
         F.col("line").alias("raw_line"),
     )
     malformed = counted.where(F.col("found_fields") != F.col("expected_fields"))

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.fields import over_wide, typed
 from tallyhouse.plans.curated import read_curated
 from tallyhouse.plans.workflow import run_records
-from tallyhouse.quality import batches, files, orders, records, uploads
+from tallyhouse.quality import batches, corrections, files, orders, records, uploads
+from tallyhouse.quality.limits import check_limits
 from tallyhouse.quality.reconciliation import reconcile_run
 from tallyhouse.quality.spellings import spelling_groups
 from tallyhouse.quality.standard_orders import standardise
 from tallyhouse.schema import BY_COUNTRY_ITEM, TARGET_TABLES
+from tallyhouse.sources.csv_drop import records_of_bodies
 from tallyhouse.sources.extracts import (
     CSV_FILES,
     LANDING_ROWS,
@@ -41,6 +43,13 @@ def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined.withColumn("file", F.col("file").cast("bigint")).withColumnRenamed("file", "file_id")
 
 
+def semicolon_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that a load of the raw files gains by allowing semicolons as well as commas to separate fields."""
+    candidates = _raw_files(spark, data_dir).where(F.col("body").contains(";"))
+    gained = records_of_bodies(candidates, separators=",;").where(F.col("separator") == ";")
+    return gained.drop("separator").withColumnRenamed("file", "file_id")
+
+
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fault for which a landed record is quarantined."""
     store = scratch_store(spark)
@@ -48,6 +57,11 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.read_faults(store)
 
 
+def faulty_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined values grouped by what they look like, with the rows that each habit costs."""
+    return records.fault_shapes(landing_quarantine(spark, data_dir))
+
+
 def landing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, distinct and unusable values of each landed column."""
     return records.profile_columns(read_extract(spark, data_dir, LANDING_ROWS))
@@ -74,6 +88,22 @@ def raw_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.preview_upsert(typed(landing.where(~over_wide())), stored)
 
 
+def load_limit_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the landing, as one batch, stays within the limits for an unattended load."""
+    landing, stored = read_extracts(spark, data_dir, LANDING_ROWS, WAREHOUSE_ORDERS)
+    return check_limits(typed(landing), stored)
+
+
+def region_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the staged batch's new, corrected and moved orders change each region's revenue."""
+    return corrections.revenue_roll_forward(*read_extracts(spark, data_dir, STAGED_ORDERS, WAREHOUSE_ORDERS))
+
+
+def correction_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields the staged batch changes, fills and empties in the orders that it sends again."""
+    return corrections.corrected_fields(*read_extracts(spark, data_dir, STAGED_ORDERS, WAREHOUSE_ORDERS))
+
+
 def stage_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the staged batch's categories depart from the order table's."""
     return batches.category_drift(*read_extracts(spark, data_dir, STAGED_ORDERS, WAREHOUSE_ORDERS))

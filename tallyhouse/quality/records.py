@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import known_date
-from tallyhouse.functions.fields import non_empty, typed, typed_value
+from tallyhouse.functions.fields import non_empty, typed_value
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.schema import DATE_FIELDS, LANDED_COLUMNS, NUMBER_COLUMNS, ORDER_COLUMNS, TEXT_WIDTHS, Table
 from tallyhouse.sources.store import TableStore, Transaction
 
+log = logging.getLogger(__name__)
+
 _RECORD_ID = {"upload_id": "bigint", "line_no": "bigint"}
 
 ACCEPTED_RECORDS = Table("accepted_records", _RECORD_ID | ORDER_COLUMNS)
@@ -30,15 +34,17 @@ def validate_landing(store: TableStore, landing: DataFrame) -> None:
     A record is quarantined for a ``missing_key``, a ``bad_number``, text that is ``too_wide`` or a
     ``bad_date``. Other missing values are no fault. Both tables are replaced in one commit.
     """
-    faulty = F.size("faults") > 0
-    as_landed = F.map_from_arrays(F.lit(list(ORDER_COLUMNS)), F.array(*map(_landed, ORDER_COLUMNS)))
-    checked = with_faults(landing).withColumns(
-        {
-            "as_landed": F.when(faulty, as_landed),
-            "outcome": F.when(faulty, QUARANTINED_RECORDS.name).otherwise(ACCEPTED_RECORDS.name),
-        }
+    faulty, outcomes = F.col("faults").isNotNull(), Observation()
+    as_landed = F.map_from_arrays(F.lit(list(ORDER_COLUMNS)), F.array(*ORDER_COLUMNS))
+    checked = (
+        with_faults(landing)
+        .observe(outcomes, F.count_if(~faulty).alias("accepted"), F.count_if(faulty).alias("quarantined"))
+        .withColumn("as_landed", F.when(faulty, as_landed))
+        .withColumn("outcome", F.when(faulty, QUARANTINED_RECORDS.name).otherwise(ACCEPTED_RECORDS.name))
+        .withColumns({name: _typed(name) for name in ORDER_COLUMNS})
     )
     written = store.write_split(_CHECKED_RECORDS, checked, "outcome")
+    log.info("Checked the landed records: %s", outcomes.get)
 
     def publish(transaction: Transaction) -> None:
         for table in (ACCEPTED_RECORDS, QUARANTINED_RECORDS):
@@ -48,16 +54,20 @@ def validate_landing(store: TableStore, landing: DataFrame) -> None:
 
 
 def with_faults(landing: DataFrame) -> DataFrame:
-    """The records, typed, with their text as ``landed_<field>`` and the list of their ``faults``."""
-    checks = {"uuid:missing_key": non_empty(_landed("uuid")).isNull()}
+    """Add to each record its numbers as ``typed_<field>``, and the list of its ``faults``, null if it has none."""
+    checks = {"uuid:missing_key": non_empty(F.col("uuid")).isNull()}
     for name in ORDER_COLUMNS:
         reason = "bad_number" if name in NUMBER_COLUMNS else "too_wide"
-        checks[f"{name}:{reason}"] = _is_unusable(name, _landed(name), F.col(name))
+        checks[f"{name}:{reason}"] = _is_unusable(name, F.col(name), _typed(name))
     for name in DATE_FIELDS:
-        checks[f"{name}:bad_date"] = F.col(name).isNotNull() & known_date(name).isNull()
-    faults = F.array_compact(F.array(*(F.when(failed, fault) for fault, failed in checks.items())))
-    both_forms = typed(landing.withColumns({f"landed_{name}": F.col(name) for name in ORDER_COLUMNS}))
-    return both_forms.withColumn("faults", faults)
+        checks[f"{name}:bad_date"] = (F.col(name) != "") & known_date(name).isNull()
+    # Unlike array_compact, concat_ws leaves out the checks that passed without leaving generated code.
+    listed = F.concat_ws(",", *(F.when(failed, fault) for fault, failed in checks.items()))
+    return (
+        landing.withColumns({f"typed_{name}": typed_value(name, F.col(name)) for name in NUMBER_COLUMNS})
+        .withColumn("faults", listed)
+        .withColumn("faults", F.split(non_empty(F.col("faults")), ","))
+    )
 
 
 def read_faults(store: TableStore) -> DataFrame:
@@ -75,6 +85,29 @@ def read_faults(store: TableStore) -> DataFrame:
     )
 
 
+def fault_shapes(faults: DataFrame) -> DataFrame:
+    """Group the faults of :func:`read_faults` by what their values look like, to show which habits cost most rows.
+
+    A value's ``shape`` has ``a`` for each run of ASCII letters and ``9`` for each run of digits, so ``$1,250`` is
+    ``$9,9``. In dates every digit is a ``9``, since the length of each part tells the format.
+
+    Returns for each ``column_name``, ``reason`` and ``shape`` the ``row_count``, the number of ``distinct_values``
+    and the ``commonest_value``, ties going to the first by code point.
+    """
+    digits = F.when(F.col("column_name").isin(*DATE_FIELDS), "[0-9]").otherwise("[0-9]+")
+    shape = F.regexp_replace(F.regexp_replace("raw_value", "[A-Za-z]+", "a"), digits, "9")
+    return (
+        faults.groupBy("column_name", "reason", "raw_value")
+        .count()
+        .groupBy("column_name", "reason", shape.alias("shape"))
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count("raw_value").alias("distinct_values"),
+            F.min(F.struct(-F.col("count"), "raw_value"))["raw_value"].alias("commonest_value"),
+        )
+    )
+
+
 def profile_columns(landing: DataFrame) -> DataFrame:
     """One row per order field: how many values are missing, distinct and unusable, and the longest.
 
@@ -106,8 +139,9 @@ def profile_columns(landing: DataFrame) -> DataFrame:
 def _is_unusable(name: str, text: Column, as_typed: Column) -> Column:
     if name in NUMBER_COLUMNS:
         return (text != "") & as_typed.isNull()
-    return F.length(text) > TEXT_WIDTHS[name]
+    return (F.octet_length(text) > TEXT_WIDTHS[name]) & (F.length(text) > TEXT_WIDTHS[name])
 
 
-def _landed(name: str) -> Column:
-    return F.col(f"landed_{name}")
+def _typed(name: str) -> Column:
+    """The typed value of a field, on rows from :func:`with_faults`."""
+    return F.col(f"typed_{name}") if name in NUMBER_COLUMNS else non_empty(F.col(name))

@@ -1,12 +1,14 @@
 -- uses: csv_lines, csv_headers
 WITH checked AS (
     SELECT file_id, names, [lower(name) FOR name IN expected] AS lowered,
-           coalesce(array_to_string([name FOR name IN expected IF NOT list_contains(names, lower(name))], ','), '') AS missing_columns,
+           coalesce(array_to_string([name FOR name IN expected IF NOT list_contains(names, lower(name))], ','), '')
+               AS missing_columns,
            (SELECT count(*) FROM csv_lines l WHERE l.file_id = h.file_id AND NOT is_header) AS record_count
     FROM csv_headers h
 ),
 counted AS (
-    SELECT *, CAST(len([name FOR name IN names IF NOT list_contains(lowered, name)]) AS INT) AS extra_columns FROM checked
+    SELECT *, CAST(len([name FOR name IN names IF NOT list_contains(lowered, name)]) AS INT) AS extra_columns
+    FROM checked
 )
 SELECT file_id,
        CASE WHEN len(names) = 0 THEN 'empty'

@@ -1,6 +1,7 @@
 WITH fresh AS (
     SELECT country, item_type, count(*) AS orders, sum(total_revenue) AS revenue,
-           [sum(total_revenue), sum(total_cost), sum(total_profit), CAST(sum(units_sold) AS BIGINT), count(*)] AS measures
+           [sum(total_revenue), sum(total_cost), sum(total_profit), CAST(sum(units_sold) AS BIGINT), count(*)]
+               AS measures
     FROM warehouse_orders
     GROUP BY country, item_type
 ),

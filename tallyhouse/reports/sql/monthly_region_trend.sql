@@ -13,6 +13,7 @@ WITH monthly AS (
 SELECT m.*,
        max(e.total_revenue) FILTER (date_diff('month', e.order_month, m.order_month) = 1) AS previous_month_revenue,
        max(e.total_revenue) FILTER (date_diff('month', e.order_month, m.order_month) = 12) AS previous_year_revenue,
-       CAST(sum(e.total_revenue) FILTER (year(e.order_month) = year(m.order_month)) AS DECIMAL(18, 2)) AS year_to_date_revenue
+       CAST(sum(e.total_revenue) FILTER (year(e.order_month) = year(m.order_month)) AS DECIMAL(18, 2))
+           AS year_to_date_revenue
 FROM monthly m JOIN monthly e ON e.region IS NOT DISTINCT FROM m.region AND e.order_month <= m.order_month
 GROUP BY ALL

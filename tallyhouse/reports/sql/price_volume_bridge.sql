@@ -7,7 +7,8 @@ WITH yearly AS (
     GROUP BY ALL
     HAVING sum(units_sold) > 0
 )
-SELECT y.country, y.item_type, y.order_year, y.units, p.units AS previous_units, y.revenue, p.revenue AS previous_revenue,
+SELECT y.country, y.item_type, y.order_year, y.units, p.units AS previous_units,
+       y.revenue, p.revenue AS previous_revenue,
        CAST((y.units - p.units) * p.revenue AS DOUBLE) / p.units AS volume_effect,
        CAST(y.revenue * p.units - p.revenue * y.units AS DOUBLE) / p.units AS price_effect
 FROM yearly y

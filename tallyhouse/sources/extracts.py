@@ -55,6 +55,11 @@ def read_extracts(spark: SparkSession, data_dir: str, *extracts: Table) -> list[
     return [read_extract(spark, data_dir, extract) for extract in extracts]
 
 
+def stream_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the upload log, as Parquet files in the layout of the ``uploads`` extract appear in ``folder``."""
+    return spark.readStream.schema(UPLOADS.schema).parquet(folder)
+
+
 def scratch_store(spark: SparkSession) -> TableStore:
     """A new, empty store in scratch space."""
     return TableStore(spark, scratch_folder(spark, "store"))

@@ -21,8 +21,6 @@ from tallyhouse.sources.scratch import materialize
 
 # Up to this size, rewriting a whole table is quicker than searching it.
 SMALL_TABLE_ROWS = 2_000_000
-# Smaller files are rewritten even if they hold no staged key, so that they do not pile up.
-SMALL_FILE_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -99,12 +97,8 @@ def split_for_upsert(table: Table, parts: Sequence[Part], staged: DataFrame) ->
     # Both lists have one entry per file, like the listing that Spark itself keeps for a scan.
     files = stored.groupBy("part", "name").agg(F.count("*").alias("rows"), file_id).collect()
     touched = {hit.file_id for hit in hits.select("file_id").distinct().collect()}
-
-    def stays(file: Row) -> bool:
-        return file.file_id not in touched and file.rows >= SMALL_FILE_ROWS
-
-    spared = _narrowed(parts, [file for file in files if stays(file)])
-    affected = _narrowed(parts, [file for file in files if not stays(file)])
+    spared = _narrowed(parts, [file for file in files if file.file_id not in touched])
+    affected = _narrowed(parts, [file for file in files if file.file_id in touched])
     return UpsertScope(spared, affected, hits)
 
 

@@ -1,7 +1,7 @@
 """Working space for intermediate results, on storage that outlives any executor.
 
-Everything goes under the folder that the cluster names in ``spark.checkpoint.dir``. Results that
-are returned lazily still read from there, so expiring old contents is left to that folder's owner.
+Everything goes under the folder that the cluster names in ``spark.checkpoint.dir``. Results that are
+returned lazily still read from there, so scratch is kept unless it is made inside :func:`temporary_scratch`.
 """
 
 from __future__ import annotations
@@ -9,13 +9,21 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.small_files import file_system_and_path
+
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared checkpoint folder."""
-    return f"{_shared_root(spark).rstrip('/')}/tallyhouse/{label}-{uuid.uuid4().hex}"
+    parent = _temporary_folder.get() or f"{_shared_root(spark).rstrip('/')}/tallyhouse"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -29,6 +37,22 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch into a new folder of its own, and remove that folder when the block ends.
+
+    What the block committed to a store stays. DataFrames that it made cannot be read afterwards.
+    """
+    own_folder = scratch_folder(spark, "job")
+    outer = _temporary_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(outer)
+        file_system, path = file_system_and_path(spark, own_folder)
+        file_system.delete(path, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():

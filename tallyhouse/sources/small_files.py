@@ -6,16 +6,24 @@ import os
 import uuid
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def file_system_and_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that Spark uses for ``location``, and the location's full path on it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(path)
+
+
 class SmallFiles:
     """Write-once text files under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.folder: str = self._fs.makeQualified(self._path(folder)).toString()
+        self._fs, full_path = file_system_and_path(spark, folder)
+        self.folder: str = full_path.toString()
 
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(self.folder, name))

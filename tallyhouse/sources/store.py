@@ -27,14 +27,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.fields import conform
 from tallyhouse.operators.upsert import kept_rows
 from tallyhouse.schema import Table
-from tallyhouse.sources.parts import SMALL_FILE_ROWS, Part, read_parts, split_for_upsert
+from tallyhouse.sources.parts import Part, read_parts, split_for_upsert
 from tallyhouse.sources.small_files import SmallFiles
 
 log = logging.getLogger(__name__)
 T = TypeVar("T")
 
-# Small appended parts are merged into one when there are more than this many.
-MAX_SMALL_PARTS = 16
+# When upserts or appends leave a table with more folders than this, the smaller half are merged into one.
+MAX_PARTS = 32
 
 _MAX_ATTEMPTS = 50
 
@@ -99,7 +99,7 @@ class TableStore:
     def write(self, table: Table, rows: DataFrame) -> Part:
         """Write rows in the layout of ``table``. Nobody sees them until a commit uses the part."""
         folder, written = self.new_folder(table), Observation()
-        conform(rows, table).observe(written, F.count("*").alias("rows")).write.parquet(folder)
+        conform(rows.observe(written, F.count("*").alias("rows")), table).write.parquet(folder)
         return Part(folder, written.get["rows"])
 
     def write_split(self, table: Table, rows: DataFrame, column: str) -> dict[str, Part]:
@@ -244,19 +244,14 @@ class Transaction(Snapshot):
         """Delete the table's rows whose keys ``rows`` have, and add all of ``rows``."""
         batch = self._written(table, rows)
         if batch.rows:
-            self.set_parts(table, self.store.write_upserted(table, self.parts(table), batch))
+            self._set_few_parts(table, self.store.write_upserted(table, self.parts(table), batch))
         return batch
 
     def append(self, table: Table, rows: DataFrame | Part) -> Part:
         """Add ``rows`` to the table."""
         added = self._written(table, rows)
         if added.rows:
-            parts = [*self.parts(table), added]
-            small = [part for part in parts if part.rows < SMALL_FILE_ROWS]
-            if len(small) > MAX_SMALL_PARTS:
-                merged = self.store.write(table, self.store.read_parts(table, *small))
-                parts = [*(part for part in parts if part not in small), merged]
-            self.set_parts(table, parts)
+            self._set_few_parts(table, [*self.parts(table), added])
         return added
 
     def set_parts(self, table: Table, parts: Sequence[Part]) -> None:
@@ -276,6 +271,13 @@ class Transaction(Snapshot):
     def on_top_of(self, latest: Version, step: str | None) -> Version:
         return Version(latest.number + 1, latest.tables | self._changed, step)
 
+    def _set_few_parts(self, table: Table, parts: Sequence[Part]) -> None:
+        if len(parts) > MAX_PARTS:
+            by_size = sorted(parts, key=lambda part: part.rows)
+            small, large = by_size[: MAX_PARTS // 2], by_size[MAX_PARTS // 2 :]
+            parts = [*large, self.store.write(table, self.store.read_parts(table, *small))]
+        self.set_parts(table, parts)
+
     def _written(self, table: Table, rows: DataFrame | Part) -> Part:
         return rows if isinstance(rows, Part) else self.store.write(table, rows)
 

@@ -7,7 +7,8 @@ WITH RECURSIVE spellings AS (
 ),
 shortened AS (
     SELECT country, name,
-           CASE WHEN length(name) >= 5 THEN [name[:place - 1] || name[place + 1:] FOR place IN range(1, length(name) + 1)] END AS less_one
+           CASE WHEN length(name) >= 5
+                THEN [name[:place - 1] || name[place + 1:] FOR place IN range(1, length(name) + 1)] END AS less_one
     FROM spellings
 ),
 links AS (

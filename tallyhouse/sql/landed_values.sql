@@ -3,7 +3,8 @@
 SELECT upload_id, line_no, column_name, nullif(landed.text, '') AS raw_value,
        raw_value IS NOT NULL AND typed.text IS NULL AS bad_number,
        coalesce(length(raw_value) > width, false) AS too_wide
-FROM (FROM landing_rows UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (upload_id, line_no))))) landed
+FROM (FROM landing_rows
+      UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (upload_id, line_no))))) landed
 JOIN (
     FROM (SELECT upload_id, line_no, CAST(COLUMNS(* EXCLUDE (upload_id, line_no)) AS VARCHAR) FROM typed_landing)
     UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (upload_id, line_no))))

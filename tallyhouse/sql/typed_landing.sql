@@ -13,7 +13,8 @@ FROM (
            try_cast(COLUMNS('^total_') AS DECIMAL(15, 2))
     FROM (
         SELECT upload_id, line_no, country, item_type, sales_channel, order_priority, order_date, region, ship_date,
-               CASE WHEN regexp_full_match(COLUMNS('^(uuid|units_sold)$'), '[\s\v]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]*)[\s\v]*')
+               CASE WHEN regexp_full_match(COLUMNS('^(uuid|units_sold)$'),
+                                           '[\s\v]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]*)[\s\v]*')
                     THEN regexp_replace(COLUMNS('^(uuid|units_sold)$'), '(?s)^[\s\v]*([+-]?)([0-9]*).*', '\10\2') END,
                nullif(regexp_extract(COLUMNS('^(unit|total)_'),
                                      '^[\s\v]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\s\v]*$', 1), '')
