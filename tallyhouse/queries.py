@@ -1,22 +1,40 @@
-"""The queries by name: those that run on an extract, and those that need nothing but the order table."""
+"""Everything that gives a result, by name and by what it needs: an extract, the order table, a batch or a store."""
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from operator import methodcaller
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.history import queries as history
-from tallyhouse.models import demand, segments
+from tallyhouse.history.versions import ORDER_HISTORY, ORDER_VERSIONS
+from tallyhouse.models import anomalies, demand, item_types, segments, ship_delay
 from tallyhouse.models import queries as models
+from tallyhouse.operators.upsert import change_feed
 from tallyhouse.plans import queries as plans
-from tallyhouse.quality import orders, spellings, standard_orders
+from tallyhouse.plans.archive import ARCHIVE
+from tallyhouse.plans.raw_load import UNREADABLE_FILES
+from tallyhouse.quality import batches, corrections, orders, records, spellings, standard_orders
 from tallyhouse.quality import queries as quality
 from tallyhouse.reports import queries as reports
 from tallyhouse.reports import sales, shipping
-from tallyhouse.sketches import distributions
+from tallyhouse.schema import OVER_WIDE_ORDERS, TARGET_SALES, WAREHOUSE_TABLES
+from tallyhouse.sketches import distributions, known_orders
 from tallyhouse.sketches import queries as sketches
+from tallyhouse.sources.store import TableStore
+from tallyhouse.streaming import triggers
+from tallyhouse.streaming.orders import HOURLY_INTAKE
+
+
+class Model(NamedTuple):
+    """How to fit a model to orders and store it, and how to apply the stored one to a batch."""
+
+    fit: Callable[[TableStore, DataFrame], None]
+    score: Callable[[TableStore, DataFrame], DataFrame]
+
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -44,3 +62,38 @@ ORDER_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "price_elasticity": demand.price_elasticity,
     "country_segments": segments.segment_countries,
 }
+
+# Each takes a typed batch, then the order table.
+BATCH_REPORTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
+    "raw_load_preview": batches.preview_upsert,
+    "stage_drift_check": batches.category_drift,
+    "region_roll_forward": corrections.revenue_roll_forward,
+    "correction_field_report": corrections.corrected_fields,
+    "upsert_change_feed": lambda batch, stored: change_feed(stored, batch, TARGET_SALES.keys),
+}
+
+MODELS = {
+    "ship_delay": Model(ship_delay.fit_ship_delay, ship_delay.predict_ship_delay),
+    "item_type": Model(item_types.fit_item_types, item_types.predict_item_types),
+    "anomalies": Model(anomalies.fit_ordinary_orders, anomalies.rank_unusual_orders),
+    "known_orders": Model(known_orders.summarise_known_orders, known_orders.screen_batch),
+}
+
+_KEPT_TABLES = (
+    *WAREHOUSE_TABLES,
+    OVER_WIDE_ORDERS,
+    UNREADABLE_FILES,
+    records.ACCEPTED_RECORDS,
+    records.QUARANTINED_RECORDS,
+    ARCHIVE,
+    ORDER_VERSIONS,
+    ORDER_HISTORY,
+    HOURLY_INTAKE,
+    triggers.RUN_REQUESTS,
+)
+STORED_RESULTS: dict[str, Callable[[TableStore], DataFrame]] = {
+    **{table.name: methodcaller("read", table) for table in _KEPT_TABLES},
+    "faults": records.read_faults,
+    "upload_bursts": triggers.read_upload_bursts,
+    "missed_triggers": triggers.read_missed_triggers,
+}
