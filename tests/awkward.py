@@ -59,7 +59,10 @@ def write_awkward_extract(folder: Path, seed: int = 0) -> str:
             extracts.UPLOADS: uploads,
             extracts.LANDING_ROWS: _landing_rows(draw, uploads, stored),
             extracts.UPLOAD_NOTICES: _notices(draw, uploads),
-            extracts.CSV_FILES: [(number - 3, draw.choice(KEYS), _csv_body(draw)) for number in range(60)],
+            extracts.CSV_FILES: [
+                (number - 3, draw.choice(KEYS), _csv_body(draw, separator))
+                for number, separator in enumerate("," * 60 + ";" * 15)
+            ],
         },
     )
 
@@ -96,7 +99,8 @@ def _uploads(draw: random.Random) -> list[tuple]:
     """Uploads around the ends of months, with equal times and gaps of exactly five minutes."""
     ids = draw.sample(range(-5, 200), 70)
     offsets = [-1e-6, 0, 0, 300, 600, 600.000001, 900.000002, 1200, 4000]
-    return [(number, draw.choice(KEYS), at(days=draw.choice([0, 1, 31, 40, 59]), seconds=draw.choice(offsets))) for number in ids]
+    days = [0, 1, 31, 40, 59]
+    return [(number, draw.choice(KEYS), at(days=draw.choice(days), seconds=draw.choice(offsets))) for number in ids]
 
 
 def _landing_rows(draw: random.Random, uploads: list[tuple], stored: list[dict]) -> list[dict]:
@@ -123,14 +127,15 @@ def _notices(draw: random.Random, uploads: list[tuple]) -> list[tuple]:
 
     notices = []
     for number, (_, key, uploaded_at) in enumerate(draw.choices(uploads, k=70)):
-        text = json.dumps({"Records": [entry(key) for _ in range(draw.choice([0, 1, 1, 1, 3]))]}, indent=draw.choice([None, 1]))
+        entries = [entry(key) for _ in range(draw.choice([0, 1, 1, 1, 3]))]
+        text = json.dumps({"Records": entries}, indent=draw.choice([None, 1]))
         broken = [text[:-1], text + "}", text + " x", text.replace('"', "'"), f"[{text}]", '{"Event": "Test"}', ""]
         delay = timedelta(seconds=draw.choice([-1e-6, 0, 0.5, 900, 900.000001, 7200]))
         notices.append((number, uploaded_at + delay, text if draw.random() < 0.75 else draw.choice(broken)))
     return notices
 
 
-def _csv_body(draw: random.Random) -> str:
+def _csv_body(draw: random.Random, separator: str) -> str:
     def written(value: str | None) -> str:
         value = (value or "").replace("\n", " ").replace("\\", "/")
         needs_quotes = "," in value or '"' in value or draw.random() < 0.1
@@ -138,13 +143,15 @@ def _csv_body(draw: random.Random) -> str:
 
     standard = list(CSV_HEADERS)
     shuffled = draw.sample(standard, len(standard))
-    columns = draw.choice([standard, standard, shuffled, ["note", *shuffled, "note"], shuffled[2:], [*standard, "region"]])
+    unreadable = [shuffled[2:], [*standard, "region"]]
+    columns = draw.choice([standard, standard, shuffled, ["note", *shuffled, "note"], *unreadable])
     spelled = draw.choice([str, str, str.upper, '"{}"'.format, str, str, "{} ".format])
-    lines = [",".join(spelled(CSV_HEADERS.get(name, name)) for name in columns)]
+    lines = [separator.join(spelled(CSV_HEADERS.get(name, name)) for name in columns)]
     for _ in range(draw.randrange(8)):
         record = _dirty_record(draw)
         fields = [written(record.get(name)) for name in columns]
-        lines += [",".join(draw.choice([fields, fields, fields, fields[:5], [*fields, ""], ["\t"]]))] * draw.choice([1, 1, 2])
+        fields = draw.choice([fields, fields, fields, fields[:5], [*fields, ""], ["\t"]])
+        lines += [separator.join(fields)] * draw.choice([1, 1, 2])
     lines = draw.choice([lines] * 10 + [[], ["Dear team,", "see attached"], [*lines, lines[0]]])
     for _ in range(draw.randrange(3)):
         lines.insert(draw.randrange(len(lines) + 1), draw.choice(["", "  "]))

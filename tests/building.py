@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
@@ -12,8 +13,11 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.schema import CSV_HEADERS, ORDER_COLUMNS, frame_type
+from tallyhouse.schema import CSV_HEADERS, ORDER_COLUMNS, TARGET_SALES, frame_type
+from tallyhouse.sources.parts import Part
+from tallyhouse.sources.store import TableStore
 
 HEADER = ",".join(CSV_HEADERS.values())
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -44,6 +48,22 @@ def orders(spark: SparkSession, *rows: Mapping[str, object] | tuple) -> DataFram
     return frame(spark, ORDER_COLUMNS, rows)
 
 
+def delivery(spark: SparkSession, number: int, *rows: Mapping[str, object] | tuple) -> DataFrame:
+    """:func:`orders` rows of the upload ``number``, which came that many days after New Year."""
+    sources = {"source_uploaded_at": F.lit(at(days=number)), "source_upload_id": F.lit(number).cast("bigint")}
+    return orders(spark, *rows).withColumns(sources)
+
+
+def upsert_orders(store: TableStore, *rows: Mapping[str, object] | tuple, step: str | None = None) -> Part | None:
+    return store.commit(lambda transaction: transaction.upsert(TARGET_SALES, orders(store.spark, *rows)), step)
+
+
+def payload(key: str, sequencer: str | None = None) -> str:
+    """A storage notification of one write to ``key``."""
+    target = {"key": key} | ({"sequencer": sequencer} if sequencer else {})
+    return json.dumps({"Records": [{"s3": {"bucket": {"name": "drop"}, "object": target}}]})
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """How often each combination of ``columns`` (by default all) occurs."""
     table = rows.select(*(columns or rows.columns)).toArrow()

@@ -46,7 +46,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, may_be_empty:
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    types = ["timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types]
+    return list(zip(table.column_names, types))
 
 
 def _tuples(table: pa.Table, names: list[str]) -> list[tuple]:

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.operators import ordering
 from tallyhouse.session import local_session
+from tallyhouse.sources import parts
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_extract
@@ -28,9 +29,8 @@ UNLIKE_SETTINGS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
-    session = local_session(
-        8, "6g", {"spark.checkpoint.dir": str(folder / "checkpoints"), "spark.sql.warehouse.dir": str(folder / "catalog")}
-    )
+    places = {"spark.checkpoint.dir": str(folder / "checkpoints"), "spark.sql.warehouse.dir": str(folder / "catalog")}
+    session = local_session(8, "6g", places)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -38,6 +38,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 3)
+    monkeypatch.setattr(parts, "SMALL_TABLE_ROWS", 0)
     with settings(spark, UNLIKE_SETTINGS):
         yield
 
@@ -69,3 +70,14 @@ def store(spark: SparkSession, tmp_path: Path) -> TableStore:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse.create(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def landing(tmp_path: Path) -> Path:
+    (tmp_path / "landing").mkdir()
+    return tmp_path / "landing"
+
+
+@pytest.fixture
+def curated(tmp_path: Path) -> str:
+    return str(tmp_path / "curated")

@@ -24,7 +24,7 @@ def file_name(path_column: str):
 def test_quoting_and_line_numbers(spark, tmp_path):
     lines = ["\ufeff", HEADER, r'1,"a, \"b\""', "  ", '2,"3/4"" pipe"', '3,""', "4, spaced ", "5"]
     (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode())
-    assert bag(read_drop(spark, str(tmp_path)).records(), "line_no", "uuid", "country") == Counter(
+    assert bag(read_drop(spark, str(tmp_path)).records, "line_no", "uuid", "country") == Counter(
         [(3, "1", 'a, "b"'), (5, "2", '"3/4"" pipe"'), (6, "3", None), (7, "4", " spaced "), (8, "5", None)]
     )
 
@@ -34,11 +34,25 @@ def test_files_read_in_splits_give_the_same_records(spark, tmp_path, awkward_ext
     for file in read_extract(spark, awkward_extract, CSV_FILES).collect():
         (tmp_path / str(file.file_id)).write_bytes(file.body.encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        records = read_drop(spark, str(tmp_path), whole_file_bytes).records()
+        records = read_drop(spark, str(tmp_path), whole_file_bytes=whole_file_bytes).records
         numbered = records.select(file_name("file").cast("bigint").alias("file_id"), "line_no", *ORDER_COLUMNS)
         assert_matches_sql(numbered, with_shared_subqueries("-- uses: csv_fields\nFROM csv_fields"), awkward_extract)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 1000])
+def test_each_header_picks_its_files_separator(spark, tmp_path, whole_file_bytes):
+    for name, separator in {"comma.gz.csv": ",", "semicolon": ";", "bar": "|", "tab": "\t"}.items():
+        record = separator.join(["7", '"a,;|b"', "Tea"])
+        (tmp_path / name).write_text(f"{HEADER.replace(',', separator)}\n{record}\n8{separator}plain")
+    records = read_drop(spark, str(tmp_path), ",;|\t", whole_file_bytes).records
+    assert bag(records, "uuid", "country", "item_type") == {("7", "a,;|b", "Tea"): 4, ("8", "plain", None): 4}
+
+
+def test_a_letter_cannot_be_a_separator(spark, tmp_path):
+    with pytest.raises(ValueError, match="cannot separate"):
+        read_drop(spark, str(write_csv(tmp_path / "a.csv", (1,)).parent), ",x")
+
+
 def test_a_mixed_load_keeps_what_it_cannot_use(store, tmp_path):
     drop = write_csv(tmp_path / "the drop" / "standard.csv", (1, "Velkia"), (2, "x" * 101)).parent
     (drop / "swapped é.txt").write_text(HEADER.replace("uuid,Country", "COUNTRY,uuid") + "\nOrnbia,3")
@@ -49,7 +63,8 @@ def test_a_mixed_load_keeps_what_it_cannot_use(store, tmp_path):
     loaded = store.snapshot().read_stored(TARGET_SALES)
     assert bag(loaded, "uuid", "country", "source_line_no") == Counter([(1, "Velkia", 2), (3, "Ornbia", 2)])
     assert bag(store.read(OVER_WIDE_ORDERS), "uuid") == Counter([(2,)])
-    assert bag(store.read(UNREADABLE_FILES).select(file_name("file").alias("name"))) == Counter(zip(["semicolons.csv", "empty.csv"]))
+    unreadable = store.read(UNREADABLE_FILES).select(file_name("file").alias("name"))
+    assert bag(unreadable) == Counter(zip(["semicolons.csv", "empty.csv"]))
 
 
 def test_a_drop_without_records_fails_before_any_write(store, tmp_path):

@@ -4,54 +4,24 @@ from __future__ import annotations
 
 import threading
 from collections import Counter
-from functools import partial
-from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
-from tallyhouse.cli import main
-from tallyhouse.history.rollback import roll_back_deliveries
-from tallyhouse.history.versions import ORDER_HISTORY, record_order_history
-from tallyhouse.operators.deliveries import delivered_rows
-from tallyhouse.operators.totals import totals_by
 from tallyhouse.plans import workflow
-from tallyhouse.plans.archive import ARCHIVE, create_archive, month_folders, refresh_archive
 from tallyhouse.plans.curated import read_curated
-from tallyhouse.plans.delivery_load import load_deliveries, run_deliveries
-from tallyhouse.plans.live_totals import LIVE_TOTALS, upsert_and_update_rollup
-from tallyhouse.plans.maintenance import compact_orders, fill_tables
-from tallyhouse.plans.raw_load import raw_load, upsert_stage
+from tallyhouse.plans.maintenance import fill_tables
+from tallyhouse.plans.raw_load import load_within_limits, raw_load, upsert_stage
 from tallyhouse.plans.rollup_load import load_rollup, rebuild_rollups
 from tallyhouse.plans.workflow import run_workflow
-from tallyhouse.quality.landing import ACCEPTED_RECORDS, QUARANTINED_RECORDS, validate_landing
-from tallyhouse.quality.runs import audit_states
-from tallyhouse.schema import BY_COUNTRY_ITEM, BY_REGION, OVER_WIDE_ORDERS, STAGE_SALES, TARGET_SALES, WAREHOUSE_TABLES
-from tallyhouse.session import side_by_side
-from tallyhouse.sources.extracts import LANDING_ROWS, UPLOADS, WAREHOUSE_ORDERS, read_extract, read_extracts, trial_store
-from tallyhouse.sources.landing import LandingError
+from tallyhouse.schema import BY_REGION, OVER_WIDE_ORDERS, STAGE_SALES, TARGET_SALES, WAREHOUSE_TABLES
+from tallyhouse.sources.landing import LandingError, read_landing
 from tallyhouse.sources.warehouse import Warehouse
-from tests.building import HEADER, at, bag, frame, orders, write_csv
-
-
-@pytest.fixture
-def landing(tmp_path: Path) -> Path:
-    (tmp_path / "landing").mkdir()
-    return tmp_path / "landing"
-
-
-@pytest.fixture
-def curated(tmp_path: Path) -> str:
-    return str(tmp_path / "curated")
-
-
-def delivery(spark, number, *rows):
-    sources = {"source_uploaded_at": F.lit(at(days=number)), "source_upload_id": F.lit(number).cast("bigint")}
-    return orders(spark, *rows).withColumns(sources)
+from tests.building import HEADER, bag, orders, write_csv
 
 
 def test_a_load_fills_every_layer(spark, warehouse, landing, curated):
-    fill_tables(warehouse, {STAGE_SALES: orders(spark, (2, "leftover")), TARGET_SALES: orders(spark, (1, "old"), (2, "old"))})
+    stored = orders(spark, (1, "old"), (2, "old"))
+    fill_tables(warehouse, {STAGE_SALES: orders(spark, (2, "leftover")), TARGET_SALES: stored})
     write_csv(landing / "a.csv", (" 1 ", "new"), (2, "x" * 101))
     write_csv(landing / "b.txt", ("N/A", "keyless"))
     load = raw_load(warehouse, str(landing), curated)
@@ -149,113 +119,22 @@ def test_upserting_the_stage_leaves_it_alone_and_can_be_made_once_only(spark, st
     assert bag(store.read(STAGE_SALES)) == bag(store.read(TARGET_SALES)) == bag(staged)
 
 
-def test_overlapping_runs_never_show_readers_a_torn_state(spark, warehouse):
-    before, finished, seen = warehouse.snapshot(), threading.Event(), []
+def test_a_resumed_run_does_not_need_its_landing_any_more(store, landing, curated):
+    write_csv(landing / "a.csv", (1,))
+    raw_load(store, str(landing), curated, "nightly")
+    assert run_workflow(store, str(landing / "gone"), curated, "nightly").groups == {"region": 1, "country_item": 1}
+
+
+def test_a_batch_that_breaks_a_limit_is_refused_until_the_limit_is_raised(spark, store, landing, curated):
+    def load(max_share):
+        return load_within_limits(store, read_landing(spark, str(landing)), curated, "one", {"rows_lost": max_share})
+
+    fill_tables(store, {TARGET_SALES: orders(spark, (0, "a"), (0, "b"), (0, "c"), (1, "d"))})
+    write_csv(landing / "a.csv", (0, "placeholder"))
+    with pytest.raises(LandingError, match="rows_lost is 50.0%, over 49.0%"):
+        load(0.49)
+    assert store.read(TARGET_SALES).count() == 4 and store.snapshot().is_empty(STAGE_SALES)
 
-    def run(number):
-        rows = delivery(spark, number, {"uuid": 0, "country": f"run {number}", "region": "North"}, {"region": "North"})
-        run_deliveries(Warehouse(spark, warehouse.database), rows, f"run {number}")
-
-    def run_all():
-        try:
-            side_by_side(spark, *(partial(run, number) for number in (3, 1, 2, 3)))
-        finally:
-            finished.set()
-
-    def keep_reading():
-        while not finished.is_set():
-            state = warehouse.snapshot()
-            seen.append((state.read(TARGET_SALES).count(), sum(row.order_count for row in state.read(BY_REGION.target).collect())))
-
-    side_by_side(spark, run_all, keep_reading)
-    assert all(rows == counted for rows, counted in seen)
-    assert bag(spark.table(f"{warehouse.database}.target_sales"), "country") == {("run 3",): 1, (None,): 3}
-    assert set(bag(audit_states(warehouse.snapshots_after(before)), "times_outdated")) == {(0,)}
-
-
-def test_the_audit_notices_totals_that_lag_behind(spark, store):
-    before = store.snapshot()
-    fill_tables(store, {TARGET_SALES: orders(spark, (1, "Velkia"))})
-    load_rollup(store, BY_REGION)
-    audit = audit_states(store.snapshots_after(before))
-    assert bag(audit, "rollup_name", "times_outdated") == Counter([("region", 1), ("country_item", 2)])
-
-
-def test_live_totals_equal_fresh_ones_after_any_upsert(spark, store):
-    def order(uuid, country, revenue):
-        return {"uuid": uuid, "country": country, "total_revenue": revenue}
-
-    fill_tables(store, {TARGET_SALES: orders(spark, order(1, "a", 5), order(2, "a", None), order(3, "b", 1), order(4, None, 2))})
-    # Group a loses its only amount, b its only row, and the null group's amounts cancel out.
-    upsert_and_update_rollup(store, orders(spark, order(1, "c", 5), order(3, None, -2)), BY_COUNTRY_ITEM)
-    live = store.read(LIVE_TOTALS[BY_COUNTRY_ITEM])
-    assert bag(live, "country", "total_revenue") == Counter([("a", None), ("c", 5), (None, 0)])
-
-    store.commit(lambda transaction: transaction.upsert(TARGET_SALES, orders(spark, order(9, "unannounced", 1))))
-    upsert_and_update_rollup(store, orders(spark, order(None, None, 1)), BY_COUNTRY_ITEM)
-    fresh = totals_by(store.read(TARGET_SALES), BY_COUNTRY_ITEM.keys)
-    assert bag(store.read(LIVE_TOTALS[BY_COUNTRY_ITEM]), *fresh.columns) == bag(fresh)
-
-
-def test_rollbacks_leave_the_table_as_if_the_deliveries_had_never_come(spark, awkward_extract):
-    records, uploads, baseline = read_extracts(spark, awkward_extract, LANDING_ROWS, UPLOADS, WAREHOUSE_ORDERS)
-    repaired, spared = (trial_store(spark, awkward_extract, TARGET_SALES) for _ in range(2))
-    load_deliveries(repaired, delivered_rows(records, uploads))
-    roll_back_deliveries(repaired, records, uploads, baseline, at(days=31), at(days=59))
-    roll_back_deliveries(repaired, records, uploads, baseline, at(days=59), at(days=90))
-    load_deliveries(spared, delivered_rows(records, uploads.where(F.col("uploaded_at") < at(days=31))))
-    assert bag(repaired.snapshot().read_stored(TARGET_SALES)) == bag(spared.snapshot().read_stored(TARGET_SALES))
-
-
-def test_history_holds_the_full_rows_of_each_version(spark, store):
-    records = frame(spark, LANDING_ROWS.columns, [(1, 1, "7", "old"), (2, 1, "7", "new"), (2, 2, "7", "new"), (3, 1, "7", "old")])
-    uploads = frame(spark, UPLOADS.columns, [(number, "a.csv", at(days=number)) for number in (1, 2, 3)])
-    record_order_history(store, records, uploads, orders(spark, (7, "old")))
-    assert bag(store.read(ORDER_HISTORY), "version_no", "country", "valid_from", "valid_to") == {
-        (1, "old", None, at(days=2)): 1,
-        (2, "new", at(days=2), at(days=3)): 2,
-        (3, "old", at(days=3), None): 1,
-    }
-
-
-def test_an_archive_refresh_rewrites_only_the_months_it_touches(spark, store):
-    def dated(*pairs):
-        return orders(spark, *({"uuid": uuid, "order_date": day} for uuid, day in pairs))
-
-    create_archive(store, dated((1, "1/5/2024"), (2, "2/5/2024"), (3, "3/5/2024"), (4, "soon")))
-    before = month_folders(store.snapshot())
-    refresh_archive(store, dated((2, "2024-03-09")))
-    after = month_folders(store.snapshot())
-
-    assert {month: part == before[month] for month, part in after.items()} == {"2024-01": True, "2024-03": False, "unknown": True}
-    assert bag(spark.read.parquet(after["2024-03"].folder), "uuid") == Counter(zip([2, 3]))
-    assert bag(store.read(ARCHIVE), "uuid") == Counter(zip([1, 2, 3, 4]))
-
-
-def test_compaction_removes_only_exact_repeats(spark, warehouse):
-    fill_tables(warehouse, {TARGET_SALES: orders(spark, (1, "a"), (1, "a"), (1, "a "), (None,), (None,), (None,))})
-    assert [compact_orders(warehouse)[1] for _ in range(2)] == [3, 0]
-    assert bag(spark.table(f"{warehouse.database}.target_sales")) == bag(orders(spark, (1, "a"), (1, "a "), (None,)))
-
-
-def test_every_record_is_either_accepted_or_quarantined(spark, store, awkward_extract):
-    records = read_extract(spark, awkward_extract, LANDING_ROWS)
-    validate_landing(store, records)
-    accepted, quarantined = (bag(store.read(table), "upload_id", "line_no") for table in (ACCEPTED_RECORDS, QUARANTINED_RECORDS))
-    assert accepted and quarantined
-    assert accepted + quarantined == bag(records, "upload_id", "line_no")
-    assert store.read(ACCEPTED_RECORDS).where(F.isnull("uuid")).isEmpty()
-
-
-def test_the_command_line(spark, tmp_path, landing, curated, small_extract, capsys):
-    write_csv(landing / "a.csv", *[{"uuid": 1, "region": "North"}] * 2)
-    database = ["--database", "from_the_command_line", "--location", str(tmp_path / "warehouse")]
-    main(["run", "--source", str(landing), "--curated", curated, *database])
-    main(["compact", *database])
-    main(["rollup", "region", *database])
-    main(["check-counts", "--expect", "1", "1", "2", *database])
-    assert capsys.readouterr().out.count("true") == 2
-    assert spark.table("from_the_command_line.target_sales_by_region").first().order_count == 1
-
-    main(["query", "region_totals", "--data", small_extract, "--output", str(tmp_path / "totals")])
-    assert spark.read.parquet(str(tmp_path / "totals")).columns == list(BY_REGION.target.columns)
+    assert load(0.5).staged.rows == 1
+    assert load(0.5) is None
+    assert bag(store.read(TARGET_SALES), "country") == Counter(zip(["placeholder", "d"]))

@@ -45,7 +45,8 @@ def test_ship_delays_beat_group_means(spark, small_extract):
     def error(rows):
         return fmean(abs(actual - predicted) for *_, actual, predicted in rows if actual is not None)
 
-    assert error(queries.ship_delay_model(spark, small_extract).collect()) <= error(sql_rows(small_extract, RECENT_ORDERS_WITH_GROUP_MEANS))
+    rival = sql_rows(small_extract, RECENT_ORDERS_WITH_GROUP_MEANS)
+    assert error(queries.ship_delay_model(spark, small_extract).collect()) <= error(rival)
 
 
 def test_a_stored_model_scores_values_that_it_never_saw(spark, store):
@@ -62,7 +63,8 @@ def test_fitting_needs_something_to_learn(spark, store, fit):
 
 def test_every_other_order_gets_a_known_item_type(spark, any_extract):
     proposed = queries.item_type_imputation(spark, any_extract).collect()
-    rows = sql_rows(any_extract, f"-- uses: dated_orders\nSELECT uuid, country, unit_price, unit_cost, item_type, {TEACHES} FROM dated_orders")
+    fields = "uuid, country, unit_price, unit_cost, item_type"
+    rows = sql_rows(any_extract, f"-- uses: dated_orders\nSELECT {fields}, {TEACHES} FROM dated_orders")
     assert Counter(row[:-1] for row in proposed) == Counter(row[:-1] for row in rows if not row[-1])
     assert {row.predicted_item_type for row in proposed} <= {item_type for *_, item_type, teaches in rows if teaches}
 
@@ -75,7 +77,11 @@ def test_item_types_beat_the_nearest_median_price(spark, small_extract):
         GROUP BY item_type QUALIFY count(*) >= 0.01 * sum(count(*)) OVER ()""",
     )
     checkable = queries.item_type_imputation(spark, small_extract).dropna(subset=["item_type", "unit_price"]).collect()
-    rival = fmean(min((abs(row.unit_price - price), name) for name, price in medians)[1] == row.item_type for row in checkable)
+
+    def nearest(row):
+        return min((abs(row.unit_price - price), name) for name, price in medians)[1]
+
+    rival = fmean(nearest(row) == row.item_type for row in checkable)
     assert fmean(row.predicted_item_type == row.item_type for row in checkable) >= max(rival, 0.9)
 
 
@@ -110,7 +116,8 @@ def test_no_history_gives_no_forecast(spark):
 
 def test_elasticity_of_exact_and_degenerate_groups(spark):
     sales = {"halving": [(1, 8), (2, 4), (4, 2)], "steady": [(1, 5), (3, 5)], "one price": [(2, 1), (2, 9), (0, 3)]}
-    rows = orders(spark, *({"item_type": item, "unit_price": price, "units_sold": units} for item in sales for price, units in sales[item]))
+    fields = ("item_type", "unit_price", "units_sold")
+    rows = orders(spark, *(dict(zip(fields, (item, *sale))) for item in sales for sale in sales[item]))
     assert {row.item_type: row[3:] for row in price_elasticity(rows).collect()} == {
         "halving": pytest.approx((-1, math.log(8), 1)),
         "steady": pytest.approx((0, math.log(5), None)),
@@ -150,4 +157,5 @@ def test_orders_that_are_odd_only_in_combination_rank_first(spark, store):
     lamp = {"country": "Ornbia", "region": "South", "item_type": "Lamps", "unit_price": 500}
     fit_ordinary_orders(store, orders(spark, *[tea, lamp] * 50))
     ranked = rank_unusual_orders(store, orders(spark, tea, lamp, tea | {"unit_price": 500}, tea | {"region": "South"}))
-    assert bag(ranked, "review_rank", "main_reason") == {(1, "price_for_item_type"): 1, (1, "region_for_country"): 1, (3, None): 2}
+    reasons = bag(ranked, "review_rank", "main_reason")
+    assert reasons == {(1, "price_for_item_type"): 1, (1, "region_for_country"): 1, (3, None): 2}

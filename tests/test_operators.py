@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import linked_groups
 from tallyhouse.operators.ordering import BLOCK, BlockOrdering, in_sequence, value_positions
-from tallyhouse.operators.skew import join_per_key
+from tallyhouse.operators.skew import join_per_key, repeated
 from tallyhouse.operators.totals import totals_by
-from tallyhouse.operators.upsert import change_feed, latest_rows, upsert
+from tallyhouse.operators.upsert import change_feed, latest_rows, stage_from_feed, upsert
 from tests.building import bag, final_plan, frame, orders
 
 KEYED = {"a": "int", "b": "string", "value": "int"}
@@ -39,6 +39,9 @@ def test_upsert_and_its_change_feed(spark, target, stage):
         copy[tuple(row)] += copies if change_type == "insert" else -copies
     assert copy == after
 
+    followed = stage_from_feed(frames[0], change_feed(*frames, ["a", "b"]), ["a", "b"])
+    assert Counter(python_upsert(target, list(map(tuple, followed.collect())))) == after
+
 
 def test_upsert_is_not_a_merge(spark):
     target = orders(spark, (1, "old"), (2, "kept"), (None, "old"), (3, "old"), (3, "older"))
@@ -48,7 +51,8 @@ def test_upsert_is_not_a_merge(spark):
     assert bag(once, "uuid", "country") == Counter(
         [(1, None), (2, "kept"), (3, "new"), (3, "new"), (9, "new"), (None, "old"), (None, "new")]
     )
-    assert bag(upsert(once, stage, ["uuid"]), "uuid", "country") == bag(once, "uuid", "country") + Counter([(None, "new")])
+    twice = upsert(once, stage, ["uuid"])
+    assert bag(twice, "uuid", "country") == bag(once, "uuid", "country") + Counter([(None, "new")])
 
 
 def test_null_keys_match_on_request(spark):
@@ -63,7 +67,8 @@ def test_latest_rows_keep_ties_and_null_keys(spark):
 
 def test_totals_skip_nulls_and_count_rows(spark):
     rows = orders(spark, {"region": "a"}, {"total_revenue": 1, "uuid": 7}, {"total_revenue": 2, "uuid": 7})
-    assert bag(totals_by(rows, ["region"]), "region", "total_revenue", "order_count") == Counter([("a", None, 1), (None, 3, 2)])
+    totals = bag(totals_by(rows, ["region"]), "region", "total_revenue", "order_count")
+    assert totals == Counter([("a", None, 1), (None, 3, 2)])
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -72,10 +77,12 @@ def test_totals_skip_nulls_and_count_rows(spark):
 def test_a_hot_key_is_spread_over_all_tasks(spark, hot_key, are_copies):
     number = F.col("id")
     key = F.when(number % 2 == 0, F.lit(hot_key)).otherwise(number)
-    rows = spark.range(64_000, numPartitions=64).select(key.alias("key"), (key if are_copies else number).alias("payload"))
-    joined = join_per_key(rows, spark.range(64_000).select(number.alias("key"), (number + 1).alias("found")), ["key"], "left")
+    rows = spark.range(64_000, numPartitions=64).select(key, key if are_copies else number).toDF("key", "payload")
+    per_key = spark.range(64_000).select(number, number + 1).toDF("key", "found")
+    joined = join_per_key(rows, per_key, ["key"], "left")
 
-    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count("found").alias("found")).collect()
+    counts = F.count("*").alias("rows"), F.count("found").alias("found")
+    per_task = joined.groupBy(F.spark_partition_id()).agg(*counts).collect()
     assert sum(task.rows for task in per_task) == 64_000
     assert sum(task.found for task in per_task) == (32_000 if hot_key is None else 64_000)
     assert max(task.rows for task in per_task) < 64_000 / 4
@@ -84,11 +91,20 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, hot_key, are_copies):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, how):
-    rows = frame(spark, KEYED, [(key, "x", value) for key in (None, 0, 1) for value in range(40)] + [(2, "y", 0), (3, "y", 0)])
+    hot = [(key, "x", value) for key in (None, 0, 1) for value in range(40)]
+    rows = frame(spark, KEYED, [*hot, (2, "y", 0), (3, "y", 0)]).repartition(5)
     per_key = frame(spark, {"a": "int", "found": "string"}, [(None, "null"), (0, "hot"), (2, "cold"), (9, "unused")])
     assert bag(join_per_key(rows, per_key, ["a"], how)) == bag(rows.join(per_key, "a", how))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_many_copies_of_one_row_are_spelled_out_by_several_tasks(spark):
+    copies = repeated(frame(spark, KEYED, [(1, "many", 2_000_001), (2, "none", 0), (None, "two", 2)]), "value")
+    per_task = copies.groupBy("b", F.spark_partition_id()).count()
+    assert bag(per_task.groupBy("b").sum("count")) == Counter([("many", 2_000_001), ("two", 2)])
+    assert per_task.agg(F.max("count")).first()[0] < 1_000_000
+
+
 def test_a_small_side_is_broadcast_and_the_large_one_stays_put(spark):
     plan = final_plan(upsert(spark.range(1000), spark.range(10), ["id"]))
     assert "BroadcastHashJoin" in plan
@@ -111,8 +127,10 @@ def test_neighbours_and_running_sums_do_not_depend_on_group_length(spark):
         members = list(members)
         values = [value for *_, value in members]
         sums = list(accumulate(value or 0 for value in values))
-        expected += [(*row, *found, sums[-1]) for row, *found in zip(members, [None, *values], [*values[1:], None], sums)]
-    assert bag(in_sequence(frame(spark, KEYED, draw.sample(rows, len(rows))), ["a"], ["b"], compute)) == Counter(expected)
+        with_neighbours = zip(members, [None, *values], [*values[1:], None], sums)
+        expected += [(*row, *found, sums[-1]) for row, *found in with_neighbours]
+    shuffled = frame(spark, KEYED, draw.sample(rows, len(rows)))
+    assert bag(in_sequence(shuffled, ["a"], ["b"], compute)) == Counter(expected)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -134,4 +152,5 @@ def test_groups_follow_long_chains_and_large_stars(spark):
     holdings = [(member, link) for place, member in enumerate(chain) for link in (place, place + 1)]
     holdings += [(member, -1) for member in range(1000, 1300)] + [(2000, -2), (2001, None), (2002, None)]
     groups = linked_groups(frame(spark, {"member": "int", "link": "int"}, holdings), "member", "link", "head")
-    assert bag(groups) == Counter([(member, 1) for member in range(2, 501)] + [(member, 1000) for member in range(1001, 1300)])
+    heads = dict.fromkeys(range(2, 501), 1) | dict.fromkeys(range(1001, 1300), 1000)
+    assert bag(groups) == Counter(heads.items())

@@ -43,14 +43,16 @@ def test_later_loads_merge_into_the_sketches(spark, store):
 
 
 def test_quantiles_are_revenues_within_half_a_percent_of_their_rank(spark, any_extract):
-    exact = "SELECT region, item_type, list_sort(list(total_revenue)) FROM warehouse_orders WHERE total_revenue NOT NULL GROUP BY ALL"
+    exact = """SELECT region, item_type, list_sort(list(total_revenue))
+        FROM warehouse_orders WHERE total_revenue NOT NULL GROUP BY ALL"""
     revenues = {row[:2]: row[2] for row in sql_rows(any_extract, exact)}
     estimates = queries.approx_order_value_quantiles(spark, any_extract).collect()
     assert Counter(row[:3] for row in estimates) == Counter((*group, len(values)) for group, values in revenues.items())
     for row in estimates:
         assert row.p50 <= row.p90 <= row.p99
         for estimate, quantile in [(row.p50, 0.5), (row.p90, 0.9), (row.p99, 0.99)]:
-            first, last = math.floor((quantile - 0.005) * row.value_count), math.ceil((quantile + 0.005) * row.value_count) + 1
+            first = math.floor((quantile - 0.005) * row.value_count)
+            last = math.ceil((quantile + 0.005) * row.value_count) + 1
             assert estimate in revenues[row[:2]][max(first - 1, 0) : last]
 
 
@@ -77,14 +79,16 @@ def test_no_known_order_is_taken_for_new(spark, any_extract):
     )
     screened = queries.approx_known_orders(spark, any_extract).collect()
     assert Counter(row[:2] for row in screened) == Counter(row[:2] for row in exact)
-    flagged, known = {row.uuid for row in screened if row.maybe_known}, {uuid for uuid, _, is_known in exact if is_known}
+    flagged = {row.uuid for row in screened if row.maybe_known}
+    known = {uuid for uuid, _, is_known in exact if is_known}
     assert known <= flagged
     assert len(flagged - known) <= 0.01 * (len(exact) - len(known)) + 1
 
 
 def test_the_filter_is_small_and_rarely_wrong(spark, store):
     summarise_known_orders(store, spark.range(400_000).toDF("uuid"))
-    assert sum(os.path.getsize(file.removeprefix("file:")) for file in store.read(KNOWN_ORDERS).inputFiles()) < 3 * 400_000
+    files = store.read(KNOWN_ORDERS).inputFiles()
+    assert sum(os.path.getsize(file.removeprefix("file:")) for file in files) < 3 * 400_000
     assert screen_batch(store, spark.range(400_000, 500_000).toDF("uuid")).where("maybe_known").count() < 300
 
 
@@ -96,7 +100,8 @@ def test_screening_needs_a_summary(spark, store):
 def test_the_sample_is_each_countrys_lowest_tickets(spark, any_extract):
     records = read_extract(spark, any_extract, LANDING_ROWS)
     by_country = {}
-    for row in sorted(records.select(F.xxhash64(F.lit(0), "upload_id", "line_no"), "upload_id", "line_no", "country").collect()):
+    tickets = records.select(F.xxhash64(F.lit(0), "upload_id", "line_no"), "upload_id", "line_no", "country")
+    for row in sorted(tickets.collect()):
         by_country.setdefault(row.country or None, []).append(row[1:3])
     expected = Counter()
     for country, ids in by_country.items():
@@ -106,7 +111,7 @@ def test_the_sample_is_each_countrys_lowest_tickets(spark, any_extract):
 
 
 def test_the_sample_is_even_and_depends_on_the_seed_alone(spark):
-    records = spark.range(200_001).select(F.col("id").alias("upload_id"), F.lit(1).alias("line_no"), F.lit("").alias("country"))
+    records = spark.range(200_001).select("id", F.lit(1), F.lit("")).toDF("upload_id", "line_no", "country")
     drawn = bag(audit_sample(records, seed=1), "upload_id")
     assert len(drawn) == 2001
     assert max(abs(upload_id / 200_001 - place / 2001) for place, (upload_id,) in enumerate(sorted(drawn))) < 0.04

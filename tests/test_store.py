@@ -2,28 +2,23 @@
 
 from __future__ import annotations
 
-import uuid
 from collections import Counter
 from functools import partial
+from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.plans.maintenance import fill_tables
-from tallyhouse.schema import BY_REGION, STAGE_SALES, TARGET_SALES, WAREHOUSE_TABLES, Table, ddl
+from tallyhouse.schema import STAGE_SALES, TARGET_SALES, Table
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import Part, TableStore
-from tallyhouse.sources.warehouse import Warehouse
-from tests.building import bag, orders
+from tallyhouse.sources.parts import Part
+from tallyhouse.sources.scratch import materialize, temporary_scratch
+from tallyhouse.sources.store import TableStore
+from tests.building import bag, orders, upsert_orders
 
 COUNTER = Table("counter", {"value": "bigint"})
 
 
-def upsert_orders(store, *rows, step=None):
-    return store.commit(lambda transaction: transaction.upsert(TARGET_SALES, orders(store.spark, *rows)), step)
-
-
 def test_an_unwritten_table_is_empty(store):
     assert store.read(TARGET_SALES).columns == list(TARGET_SALES.columns)
     assert store.read(TARGET_SALES).isEmpty()
@@ -49,7 +44,7 @@ def test_readers_keep_their_view(store):
     upsert_orders(store, (1, "new"))
     assert reader.first().country == "old"
     assert [state.read(TARGET_SALES).first().country for state in store.snapshots_after(earlier)] == ["new"]
-    assert not set(earlier.folders()) & set(store.snapshot().folders())
+    assert not set(earlier.paths()) & set(store.snapshot().paths())
 
 
 def test_a_step_happens_once_however_long_ago(spark, store):
@@ -84,17 +79,37 @@ def test_racing_commits_lose_no_update(spark, store):
     assert len(store.snapshot().parts(COUNTER)) == store.snapshot().version.number == 30
 
 
-def test_small_upserts_leave_the_bulk_of_a_table_in_place(store):
-    upsert_orders(store, *((number, "old") for number in range(40)), (None, "old"))
-    (bulk,) = store.snapshot().parts(TARGET_SALES)
-    upsert_orders(store, (1, "first"), (None, "first"))
-    upsert_orders(store, (1, "second"))
+@pytest.mark.usefixtures("as_if_large")
+def test_an_upsert_rewrites_only_the_files_that_lose_a_row(store):
+    bulk = upsert_orders(store, *((number, "old") for number in range(39)), (None, "old"))
+    assert len(store.read(TARGET_SALES).inputFiles()) == 8
+    upsert_orders(store, (99, "new"), (None, "new"))
     assert store.snapshot().parts(TARGET_SALES)[0] == bulk
-    assert bag(store.read(TARGET_SALES), "country") == {("old",): 40, ("first",): 1, ("second",): 1}
 
-    upsert_orders(store, (2, "third"), (3, "third"), (99, "third"))
-    assert [part.rows for part in store.snapshot().parts(TARGET_SALES)] == [43]
-    assert bag(store.read(TARGET_SALES), "country") == {("old",): 38, ("first",): 1, ("second",): 1, ("third",): 3}
+    upsert_orders(store, (1, "first"))
+    upsert_orders(store, (1, "second"), (20, "second"))
+    spared = store.snapshot().parts(TARGET_SALES)[0]
+    assert (spared.folder, len(spared.files), spared.rows) == (bulk.folder, 6, 30)
+    assert bag(store.read(TARGET_SALES), "country") == {("old",): 38, ("new",): 2, ("second",): 2}
+    assert store.spark.read.parquet(*store.snapshot().paths()).count() == 42
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_upserting_the_same_files_twice_adds_their_keyless_rows_twice(store):
+    batch = upsert_orders(store, (None, "keyless"))
+    store.commit(lambda transaction: transaction.upsert(TARGET_SALES, batch))
+    assert bag(store.read(TARGET_SALES), "country") == {("keyless",): 2}
+
+
+def test_a_table_stays_a_short_list_of_folders(spark, store, monkeypatch):
+    def append(size):
+        return store.commit(lambda transaction: transaction.append(COUNTER, spark.range(size).toDF("value")))
+
+    monkeypatch.setattr("tallyhouse.sources.store.MAX_PARTS", 4)
+    bulk, *_ = map(append, [100, 1, 1, 1, 1, 1])
+    parts = store.snapshot().parts(COUNTER)
+    assert len(parts) == 4 and bulk in parts
+    assert store.read(COUNTER).count() == 105
 
 
 def test_a_note_lasts_until_the_rows_change(store):
@@ -110,52 +125,15 @@ def test_scratch_lies_in_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
-def test_the_catalog_declares_six_tables_with_their_widths(spark, warehouse):
-    assert warehouse.sales_tables() == sorted(table.name for table in WAREHOUSE_TABLES)
-    for table in WAREHOUSE_TABLES:
-        declared = spark.sql(f"DESCRIBE {warehouse.database}.{table.name}").select("col_name", "data_type")
-        assert list(map(tuple, declared.collect())) == list(table.columns.items())
-
-
-def test_the_catalog_follows_commits(spark, warehouse):
-    upsert_orders(warehouse, *zip(range(40)))
-    upsert_orders(Warehouse(spark, warehouse.database), (99,))
-    assert spark.table(f"{warehouse.database}.target_sales").count() == 41
-
-
-def test_an_incremental_warehouse_shows_small_upserts_without_rewriting(spark, tmp_path):
-    created = Warehouse.create(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "it's here"), incremental=True)
-    in_catalog = partial(spark.table, f"{created.database}.target_sales")
-    assert in_catalog().isEmpty()
-    upsert_orders(created, *((number, "old") for number in range(40)), (None, "old"))
-    upsert_orders(Warehouse(spark, created.database), (1, "new"), (None, "new"))
-
-    assert [part.rows for part in created.snapshot().parts(TARGET_SALES)] == [41, 2]
-    assert in_catalog().dtypes == created.read(TARGET_SALES).dtypes
-    assert bag(in_catalog()) == bag(created.read(TARGET_SALES))
-
-    as_plain_tables = Warehouse.create(spark, f"{created.database}_again", str(tmp_path / "it's here"))
-    assert bag(spark.table(f"{as_plain_tables.database}.target_sales")) == bag(in_catalog())
-
-
-def test_setup_takes_over_existing_tables_with_their_rows(spark, tmp_path):
-    database = f"test_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}/old warehouse'")
-    spark.sql(f"CREATE TABLE {database}.target_sales ({ddl(TARGET_SALES.columns)}) USING parquet")
-    orders(spark, (1, "theirs")).write.insertInto(f"{database}.target_sales")
-    upsert_orders(Warehouse.create(spark, database), (2, "ours"))
-    assert bag(spark.table(f"{database}.target_sales"), "country") == Counter([("theirs",), ("ours",)])
-
-
-def test_setup_refuses_an_existing_table_of_another_shape(spark, tmp_path):
-    database = f"test_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}'")
-    spark.range(1).select(F.lit("x").alias("region")).write.saveAsTable(f"{database}.{BY_REGION.target.name}")
-    with pytest.raises(ValueError, match="target_sales_by_region exists"):
-        Warehouse.create(spark, database)
-    assert spark.table(f"{database}.{BY_REGION.target.name}").count() == 1
-
+def test_temporary_scratch_removes_only_what_its_block_made(spark, store):
+    def written():
+        (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
+        return Path(file.removeprefix("file:"))
 
-def test_database_names_cannot_carry_sql(spark):
-    with pytest.raises(ValueError, match="database name"):
-        Warehouse.create(spark, "sales; DROP TABLE x")
+    before = written()
+    with pytest.raises(InterruptedError), temporary_scratch(spark):
+        inside = [written(), *side_by_side(spark, written)]
+        fill_tables(store, {TARGET_SALES: materialize(orders(spark, (1,)))})
+        raise InterruptedError
+    assert [file.exists() for file in (before, *inside, written())] == [True, False, False, True]
+    assert store.read(TARGET_SALES).count() == 1

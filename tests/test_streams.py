@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.plans.live_totals import read_live_totals
 from tallyhouse.plans.maintenance import fill_tables
-from tallyhouse.schema import LANDED_COLUMNS, OVER_WIDE_ORDERS, TARGET_SALES, Table
+from tallyhouse.plans.rollup_load import read_rollups
+from tallyhouse.schema import BY_REGION, LANDED_COLUMNS, OVER_WIDE_ORDERS, TARGET_SALES, Table
 from tallyhouse.sources.extracts import UPLOAD_NOTICES, UPLOADS
 from tallyhouse.sources.landing import stream_deliveries
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming import triggers
 from tallyhouse.streaming.orders import HOURLY_INTAKE, follow_deliveries, follow_hourly_intake
-from tests.building import at, bag, frame, orders, write_csv
+from tallyhouse.streaming.workflow import run_on_notice
+from tests.building import at, bag, frame, orders, payload, write_csv
 
 TIMED_RECORDS = Table("timed_records", {"source_uploaded_at": "timestamp"} | LANDED_COLUMNS)
 
@@ -44,12 +46,12 @@ class Inbox:
 
 
 def land(folder: Path, number: int, *records, name: str = "export.csv") -> None:
-    write_csv(folder / f"{int(at(days=number).timestamp() * 1e6)}_{number}_{name}", *records)
+    micros = int(at(days=number).timestamp()) * 10**6
+    write_csv(folder / f"at{micros}_id{number}_{name}", *records)
 
 
 def notice(number: int, seconds: float, key: str, sequencer: str | None = None) -> tuple:
-    target = f'"key": "{key}"' + (f', "sequencer": "{sequencer}"' if sequencer else "")
-    return number, at(seconds=seconds), '{"Records": [{"s3": {"bucket": {"name": "drop"}, "object": {' + target + "}}}]}"
+    return number, at(seconds=seconds), payload(key, sequencer)
 
 
 def die_after_first_commit(follow, store, *streams) -> None:
@@ -75,26 +77,45 @@ def test_deliveries_load_once_and_the_newest_wins(spark, store, tmp_path):
     expected = {"newest": 2, "stored": 1, "late": 1, "keyless": 1}
     assert {country: rows for (country,), rows in bag(store.read(TARGET_SALES), "country").items()} == expected
     assert store.read(OVER_WIDE_ORDERS).count() == 1
-    assert bag(read_live_totals(store.snapshot()), "country", "order_count") == Counter([*expected.items(), (None, 5)])
+    assert bag(read_rollups(store.snapshot()), "country", "order_count") == Counter([*expected.items(), (None, 5)])
 
 
-def test_a_small_delivery_in_order_neither_reads_nor_rewrites_the_table(spark, store, tmp_path, monkeypatch):
-    fill_tables(store, {TARGET_SALES: orders(spark, *zip(range(100)))})
-    (bulk,), read_parts, parts_read = store.snapshot().parts(TARGET_SALES), store.read_parts, []
-    monkeypatch.setattr(store, "read_parts", lambda table, *parts: parts_read.extend(parts) or read_parts(table, *parts))
+@pytest.mark.usefixtures("as_if_large")
+def test_small_deliveries_leave_the_bulk_of_the_table_and_no_scratch_behind(spark, store, landing):
+    fill_tables(store, {TARGET_SALES: orders(spark, *zip(range(80)))})
+    (bulk,), scratch = store.snapshot().parts(TARGET_SALES), Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(scratch.glob("tallyhouse/*"))
     for number in (1, 2):
-        parts_read.clear()
-        land(tmp_path / "inbox", number, (7, f"delivery {number}"))
-        follow_deliveries(store, stream_deliveries(spark, str(tmp_path / "inbox"))).awaitTermination()
+        land(landing, number, (7, f"delivery {number}"))
+        follow_deliveries(store, stream_deliveries(spark, str(landing))).awaitTermination()
 
-    assert bulk not in parts_read and store.snapshot().parts(TARGET_SALES)[0] == bulk
-    assert bag(store.read(TARGET_SALES), "country") == {(None,): 99, ("delivery 2",): 1}
+    spared = store.snapshot().parts(TARGET_SALES)[0]
+    assert (spared.folder, spared.rows) == (bulk.folder, 70)
+    assert bag(store.read(TARGET_SALES), "country") == {(None,): 79, ("delivery 2",): 1}
+    assert set(scratch.glob("tallyhouse/*")) == scratch_before
 
 
-def test_a_file_without_its_upload_time_stops_the_stream(spark, store, tmp_path):
-    write_csv(tmp_path / "inbox" / "export.csv", (1,))
-    with pytest.raises(StreamingQueryException, match="export.csv is not named"):
-        follow_deliveries(store, stream_deliveries(spark, str(tmp_path / "inbox"))).awaitTermination()
+def test_files_without_a_time_in_their_name_count_from_their_modification(spark, store, landing):
+    for name, day in [("newer", 30), ("older", 1)]:
+        os.utime(write_csv(landing / f"{name}.csv", (1, name), ("", name)), (0, at(days=day).timestamp()))
+        follow_deliveries(store, stream_deliveries(spark, str(landing))).awaitTermination()
+    assert bag(store.read(TARGET_SALES), "uuid", "country") == Counter([(1, "newer"), (None, "newer"), (None, "older")])
+
+
+def test_notices_reload_a_file_that_is_overwritten_in_place(spark, store, tmp_path, landing, curated):
+    def follow(into, notices):
+        return run_on_notice(into, notices, str(landing), curated)
+
+    inbox = Inbox(spark, tmp_path, UPLOAD_NOTICES)
+    write_csv(landing / "latest.csv", (1, "first"), ("", "keyless"))
+    die_after_first_commit(follow, store, inbox.with_new(notice(1, 0, "latest.csv")))
+    write_csv(landing / "latest.csv", (1, "second"))
+    follow(store, inbox.with_new(notice(2, 9, "notes.txt"))).awaitTermination()
+    assert bag(store.read(TARGET_SALES), "country") == Counter(zip(["first", "keyless"]))
+    assert bag(store.read(BY_REGION.target), "order_count") == {(2,): 1}
+
+    follow(store, inbox.with_new(notice(3, 10, "latest.csv"))).awaitTermination()
+    assert bag(store.read(TARGET_SALES), "country") == Counter(zip(["second", "keyless"]))
 
 
 def test_intake_counts_late_records_and_nothing_twice(spark, store, tmp_path):
@@ -108,15 +129,20 @@ def test_each_write_is_requested_once(spark, store, tmp_path):
     inbox = Inbox(spark, tmp_path, UPLOAD_NOTICES)
     first = inbox.with_new(notice(1, 9e6, "a.csv", "0A"), notice(2, 5, "a.csv"), notice(3, 5, "a.txt"))
     die_after_first_commit(triggers.follow_run_requests, store, first)
-    triggers.follow_run_requests(store, inbox.with_new(notice(4, 1, "a.csv", "0A"), notice(5, 6, "a.csv"))).awaitTermination()
+    again = inbox.with_new(notice(4, 1, "a.csv", "0A"), notice(5, 6, "a.csv"))
+    triggers.follow_run_requests(store, again).awaitTermination()
     assert bag(store.read(triggers.RUN_REQUESTS)) == Counter(
-        [("drop", "a.csv", "0A", at(seconds=1), at(seconds=9e6), 2), ("drop", "a.csv", None, at(seconds=5), at(seconds=6), 2)]
+        [
+            ("drop", "a.csv", "0A", at(seconds=1), at(seconds=9e6), 2),
+            ("drop", "a.csv", None, at(seconds=5), at(seconds=6), 2),
+        ]
     )
 
 
 def test_a_late_upload_joins_two_bursts(spark, store, tmp_path):
     inbox = Inbox(spark, tmp_path, UPLOADS)
-    triggers.follow_upload_bursts(store, inbox.with_new((1, "a.csv", at()), (2, "a.csv", at(seconds=600)))).awaitTermination()
+    apart = inbox.with_new((1, "a.csv", at()), (2, "a.csv", at(seconds=600)))
+    triggers.follow_upload_bursts(store, apart).awaitTermination()
     assert triggers.read_upload_bursts(store).count() == 2
     triggers.follow_upload_bursts(store, inbox.with_new((3, "a.csv", at(seconds=300)))).awaitTermination()
     assert bag(triggers.read_upload_bursts(store)) == Counter([("a.csv", at(), at(seconds=600), 3, 2)])
@@ -124,11 +150,17 @@ def test_a_late_upload_joins_two_bursts(spark, store, tmp_path):
 
 def test_an_upload_and_its_notice_may_arrive_in_either_order(spark, store, tmp_path):
     uploads, notices = Inbox(spark, tmp_path, UPLOADS), Inbox(spark, tmp_path, UPLOAD_NOTICES)
-    first = uploads.with_new((1, "a.csv", at(seconds=899)), (3, "c.csv", at())), notices.with_new(notice(1, 10, "b.csv"))
+    first = (
+        uploads.with_new((1, "a.csv", at(seconds=899)), (3, "c.csv", at())),
+        notices.with_new(notice(1, 10, "b.csv")),
+    )
     die_after_first_commit(triggers.follow_missed_triggers, store, *first)
     assert bag(triggers.read_missed_triggers(store), "missed") == {(True,): 2}
 
-    late = uploads.with_new((2, "b.csv", at(seconds=10))), notices.with_new(notice(2, 1799, "a.csv"), notice(3, 901, "c.csv"))
+    late = (
+        uploads.with_new((2, "b.csv", at(seconds=10))),
+        notices.with_new(notice(2, 1799, "a.csv"), notice(3, 901, "c.csv")),
+    )
     triggers.follow_missed_triggers(store, *late).awaitTermination()
     assert bag(triggers.read_missed_triggers(store), "upload_id", "notified_at", "missed") == Counter(
         [(1, at(seconds=1799), False), (2, at(seconds=10), False), (3, None, True)]

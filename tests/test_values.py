@@ -35,11 +35,15 @@ NUMBERS = [
     ("0e99", None, None, "0.00"),
     ("1e-999999999", None, None, "0.00"),
     ("1e2147483647", None, None, None),
+    ("-0.0e+999999999999", None, None, "0.00"),
+    ("12E-00000001", None, None, "1.20"),
+    ("1" + "0" * 60 + "e-60", None, None, "1.00"),
     ("99999999.995", 99999999, 99999999, None),
     ("2147483648", None, 2147483648, None),
     ("9007199254740993.9", None, 9007199254740993, None),
     ("-9223372036854775808", None, -(2**63), None),
     ("9223372036854775808", None, None, None),
+    *((text, None, None, None) for text in ["1.2.3", "..", "e5", ".e5", "1e", "--1", "1 2"]),
     *((text, None, None, None) for text in [None, "", " ", "-", "1,000", "NaN", "$5", "1d", "٧", "\xa07", "7\x01"]),
 ]
 
@@ -78,7 +82,8 @@ def test_dates(spark):
         "1/1/1950": date(1950, 1, 1),
         "12/31/2099": date(2099, 12, 31),
     }
-    unknown = ["2/29/2023", "13/1/2023", "0/1/2023", "2023-1-5", "1/5/23", "1/5/2023\n", " 1/5/2023", "1/1/2100", "", None]
+    impossible = ["2/29/2023", "13/1/2023", "0/1/2023", "1/1/2100"]
+    unknown = [*impossible, "2023-1-5", "1/5/23", "1/5/2023\n", " 1/5/2023", "١/5/2023", "", None]
     texts = frame(spark, {"text": "string"}, zip([*known, *unknown]))
     assert dict(texts.select("text", known_date("text")).collect()) == known | dict.fromkeys(unknown)
 
@@ -86,7 +91,8 @@ def test_dates(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_instants_are_placed_in_utc_whatever_the_session_says(spark):
     # The second instant's UTC clock time does not exist in the session's zone, whose clocks go forward that night.
-    instants = [datetime(*parts, tzinfo=timezone.utc) for parts in [(1969, 12, 31, 23, 59, 59, 999999), (2025, 3, 9, 2, 30)]]
+    clocks = [(1969, 12, 31, 23, 59, 59, 999999), (2025, 3, 9, 2, 30)]
+    instants = [datetime(*clock, tzinfo=timezone.utc) for clock in clocks]
     instant = F.col("instant")
     placed = frame(spark, {"instant": "timestamp"}, zip(instants)).select(
         utc_day(instant).alias("day"), slot_start(instant, 3600).alias("hour"), utc_stamp(instant).alias("stamp")
