@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import utc_month
 from tallyhouse.functions.fields import over_wide
 from tallyhouse.operators.deliveries import delivered_records
 from tallyhouse.plans.raw_load import StagedLoad, load_records, raw_load
-from tallyhouse.plans.rollup_load import load_rollup
+from tallyhouse.plans.rollup_load import SharedScan, load_rollup
 from tallyhouse.schema import ROLLUPS
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize
@@ -67,5 +67,6 @@ def monthly_batches(landing: DataFrame, uploads: DataFrame) -> dict[str, DataFra
 
 
 def _load_rollups(store: TableStore, run_id: str | None) -> dict[str, int | None]:
-    groups = side_by_side(store.spark, *(partial(load_rollup, store, rollup, run_id) for rollup in ROLLUPS))
+    scan = SharedScan()
+    groups = side_by_side(store.spark, *(partial(load_rollup, store, rollup, run_id, scan) for rollup in ROLLUPS))
     return {rollup.name: count for rollup, count in zip(ROLLUPS, groups)}

@@ -11,12 +11,12 @@ from tallyhouse.plans import workflow
 from tallyhouse.plans.curated import read_curated
 from tallyhouse.plans.maintenance import fill_tables
 from tallyhouse.plans.raw_load import load_within_limits, raw_load, upsert_stage
-from tallyhouse.plans.rollup_load import load_rollup, rebuild_rollups
+from tallyhouse.plans.rollup_load import SharedScan, load_rollup, rebuild_rollups
 from tallyhouse.plans.workflow import run_workflow
-from tallyhouse.schema import BY_REGION, OVER_WIDE_ORDERS, STAGE_SALES, TARGET_SALES, WAREHOUSE_TABLES
+from tallyhouse.schema import BY_REGION, OVER_WIDE_ORDERS, ROLLUPS, STAGE_SALES, TARGET_SALES, WAREHOUSE_TABLES
 from tallyhouse.sources.landing import LandingError, read_landing
 from tallyhouse.sources.warehouse import Warehouse
-from tests.building import HEADER, bag, orders, write_csv
+from tests.building import HEADER, bag, orders, upsert_orders, write_csv
 
 
 def test_a_load_fills_every_layer(spark, warehouse, landing, curated):
@@ -90,12 +90,21 @@ def test_the_rollups_run_at_the_same_time(store, landing, curated, monkeypatch):
     assert sorted(run_workflow(store, str(landing), curated).groups.values()) == [0, 1]
 
 
+def test_the_rollups_share_a_scan_until_the_orders_change(store):
+    scan = SharedScan()
+    upsert_orders(store, (1,))
+    by_region, by_country_item = (scan.totals(store.snapshot(), rollup) for rollup in ROLLUPS)
+    assert by_region.inputFiles() == by_country_item.inputFiles() != store.read(TARGET_SALES).inputFiles()
+    upsert_orders(store, (2,))
+    assert scan.totals(store.snapshot(), BY_REGION).first().order_count == 2
+
+
 def test_a_run_stopped_twice_ends_like_an_uninterrupted_one(spark, store, warehouse, landing, curated, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
-    def region_only(store, rollup, run_id):
-        return load_rollup(store, rollup, run_id) if rollup is BY_REGION else stop()
+    def region_only(store, rollup, *rest):
+        return load_rollup(store, rollup, *rest) if rollup is BY_REGION else stop()
 
     write_csv(landing / "a.csv", (1, "Velkia"), ("", "keyless"))
     # The first stop comes after the load's commit, but before the catalog or the caller hear of it.
