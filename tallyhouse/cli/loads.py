@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 from tallyhouse.cli.command import DATA, LANDING, RUN_ID, SOURCE, WAREHOUSE, choice, command, open_warehouse, option
 from tallyhouse.operators.deliveries import delivered_rows
 from tallyhouse.plans import raw_load
-from tallyhouse.plans.curated import read_curated
 from tallyhouse.plans.delivery_load import load_deliveries
 from tallyhouse.plans.external import run_external_workflow
 from tallyhouse.plans.maintenance import fill_tables, table_inventory
@@ -23,7 +22,6 @@ from tallyhouse.quality.reconciliation import reconcile_run
 from tallyhouse.schema import ROLLUPS, WAREHOUSE_TABLES
 from tallyhouse.sources.extracts import EXTRACT_OF, LANDING_ROWS, UPLOADS, read_extract, read_extracts
 from tallyhouse.sources.jdbc import SqlDatabase
-from tallyhouse.sources.landing import read_landing
 
 _ROLLUPS = {rollup.name: rollup for rollup in ROLLUPS}
 
@@ -35,6 +33,10 @@ def _limit(text: str) -> tuple[str, float]:
     return rule, float(share)
 
 
+def _limits(given: Namespace) -> dict[str, float] | None:
+    return None if given.limits is None else DEFAULT_LIMITS | dict(given.limits)
+
+
 _LIMITS = option(
     "--limits",
     f"refuse a batch that breaks a limit; give any that differ from these: {DEFAULT_LIMITS}",
@@ -61,26 +63,21 @@ def move_in(spark: SparkSession, given: Namespace) -> None:
     fill_tables(open_warehouse(spark, given), contents)
 
 
-@command("run", *LANDING, *WAREHOUSE, RUN_ID, _RECONCILE)
+@command("run", *LANDING, *WAREHOUSE, RUN_ID, _LIMITS, _RECONCILE)
 def run(spark: SparkSession, given: Namespace) -> None:
     """Load the landing folder, then both rollups."""
     warehouse = open_warehouse(spark, given)
     before = warehouse.snapshot()
-    report = run_workflow(warehouse, given.source, given.curated, given.run_id, given.multiline)
+    report = run_workflow(warehouse, given.source, given.curated, given.run_id, given.multiline, _limits(given))
     if given.reconcile and report.load:
-        totals = reconcile_run(read_curated(spark, given.curated), before, warehouse.snapshot())
-        totals.orderBy("table_name").show(truncate=False)
+        reconcile_run(before, warehouse.snapshot()).orderBy("table_name").show(truncate=False)
 
 
 @command("load", *LANDING, *WAREHOUSE, RUN_ID, _LIMITS)
 def load(spark: SparkSession, given: Namespace) -> None:
     """Load the landing folder into the order table."""
     warehouse = open_warehouse(spark, given)
-    if given.limits is None:
-        raw_load.raw_load(warehouse, given.source, given.curated, given.run_id, given.multiline)
-    else:
-        records, limits = read_landing(spark, given.source, given.multiline), DEFAULT_LIMITS | dict(given.limits)
-        raw_load.load_within_limits(warehouse, records, given.curated, given.run_id, limits)
+    raw_load.raw_load(warehouse, given.source, given.curated, given.run_id, given.multiline, _limits(given))
 
 
 @command("rollup", choice("rollup", _ROLLUPS), *WAREHOUSE, RUN_ID)

@@ -31,7 +31,7 @@ def forecast_demand(orders: DataFrame, start: date, months: int = 3) -> DataFram
     each region gets its usual share of the item type. Large series move towards their own seasonal share.
 
     Returns ``region``, ``item_type``, ``forecast_month`` and ``forecast_units``, with the ``actual_units``
-    and ``last_year_units`` to judge it by. Only orders with a known date and positive units count.
+    and ``last_year_units`` to hold it against. Only orders with a known date and positive units count.
     """
     first = start.year * 12 + start.month - 1
     month, target, units = F.col("month"), F.col("target"), F.col("units")

@@ -63,7 +63,7 @@ def repeated(rows: DataFrame, copies: str) -> DataFrame:
     return (
         rows.where(F.col(copies) > 0)
         .withColumn("_start", F.explode(run_starts))
-        # Left to itself, Spark would judge the runs by their size in bytes and merge them into one task again.
+        # Left to itself, Spark would weigh the runs in bytes and merge them into one task again.
         .repartition(_shuffle_partitions(rows), *rows.columns, "_start")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), run_length)))
         .drop(copies, "_start", "_copy")

@@ -13,18 +13,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.fields import over_wide, typed
-from tallyhouse.plans.curated import publish_curated
-from tallyhouse.quality.limits import DEFAULT_LIMITS, check_limits
-from tallyhouse.schema import OVER_WIDE_ORDERS, STAGE_SALES, TARGET_SALES, Table
+from tallyhouse.plans.curated import publish_curated, publish_landing
+from tallyhouse.quality.limits import check_limits
+from tallyhouse.schema import CURATED_ORDERS, OVER_WIDE_ORDERS, STAGE_SALES, TARGET_SALES, Table
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.csv_drop import CsvDrop, read_drop
-from tallyhouse.sources.landing import LandingError, read_landing
+from tallyhouse.sources.landing import LandingError
 from tallyhouse.sources.parts import Part
 from tallyhouse.sources.store import TableStore, Transaction
 
 log = logging.getLogger(__name__)
 
 UNREADABLE_FILES = Table("unreadable_files", {"file": "string", "header": "string"})
+UNREADABLE_LINES = Table("unreadable_lines", {"file": "string", "line_no": "bigint", "line": "string"})
 
 
 @dataclass(frozen=True)
@@ -46,59 +47,39 @@ class StagedLoad:
 
 
 def raw_load(
-    store: TableStore, source_folder: str, curated_folder: str, run_id: str | None = None, multiline: bool = False
-) -> StagedLoad | None:
-    """Load every file of ``source_folder`` as one batch; see :func:`load_records`."""
-    if store.is_done(load_step(run_id)):
-        # The folder may have been emptied since, so it is not even listed.
-        return None
-    return load_records(store, read_landing(store.spark, source_folder, multiline), curated_folder, run_id)
-
-
-def load_records(
-    store: TableStore, records: DataFrame, curated_folder: str, run_id: str | None = None
+    store: TableStore,
+    source_folder: str,
+    curated_folder: str,
+    run_id: str | None = None,
+    multiline: bool = False,
+    limits: Mapping[str, float] | None = None,
 ) -> StagedLoad | None:
-    """Publish all-text ``records`` as the curated layer, stage them and upsert them by ``uuid``.
+    """Publish every file of ``source_folder`` as the curated layer, then stage and upsert it as one batch.
 
     The text is parsed once; everything after that reads the curated Parquet copy.
 
+    Args:
+        limits: If given, the batch is loaded only if it passes :func:`~tallyhouse.quality.limits.check_limits`.
+            One that does not stays in the curated folder, to be looked at.
+
     Returns:
         What was loaded, or None if the run ``run_id`` had loaded already.
 
     Raises:
-        LandingError: If there is no record. Nothing is written.
+        LandingError: If there is no record, a column is missing or a limit is broken.
     """
-    step = load_step(run_id)
-    if store.is_done(step):
+    if store.is_done(load_step(run_id)):
         return None
-    curated, _ = publish_curated(records, curated_folder)
-    return store.commit(_staged(store, curated).apply, step)
+    return _load_curated(store, publish_landing(store.spark, source_folder, curated_folder, multiline), run_id, limits)
 
 
-def load_within_limits(
-    store: TableStore,
-    records: DataFrame,
-    curated_folder: str,
-    run_id: str | None = None,
-    limits: Mapping[str, float] = DEFAULT_LIMITS,
+def load_records(
+    store: TableStore, records: DataFrame, curated_folder: str, run_id: str | None = None
 ) -> StagedLoad | None:
-    """Like :func:`load_records`, but only if the batch passes :func:`~tallyhouse.quality.limits.check_limits`.
-
-    Raises:
-        LandingError: If it does not. The warehouse is unchanged, and the curated layer holds the batch to look at.
-    """
-    step = load_step(run_id)
-    if store.is_done(step):
+    """Like :func:`raw_load`, for all-text records that have been read already."""
+    if store.is_done(load_step(run_id)):
         return None
-    curated, _ = publish_curated(records, curated_folder)
-
-    def apply(transaction: Transaction) -> StagedLoad:
-        if broken := check_limits(curated, transaction.read(TARGET_SALES), limits).where("NOT passed").collect():
-            found = ", ".join(f"{rule.rule_name} is {rule.share:.1%}, over {rule.max_share:.1%}" for rule in broken)
-            raise LandingError(f"The batch breaks its limits: {found}")
-        return _staged(store, curated).apply(transaction)
-
-    return store.commit(apply, step)
+    return _load_curated(store, publish_curated(records, curated_folder), run_id)
 
 
 def load_step(run_id: str | None) -> str | None:
@@ -111,7 +92,8 @@ def mixed_layout_load(
 ) -> StagedLoad | None:
     """Load a drop of CSV files with differing headers as one batch, keeping each row's file and line.
 
-    Files without a usable header are listed in ``unreadable_files`` instead of being misread.
+    Files without a usable header are listed in ``unreadable_files`` instead of being misread, and their text
+    is kept in ``unreadable_lines`` in case the sender overwrites them.
 
     Args:
         separators: The characters that may separate a file's fields, such as ``",;"``.
@@ -126,10 +108,16 @@ def mixed_layout_load(
     if drop.records.isEmpty():
         raise LandingError(f"No readable file in {folder} has a record")
     orders = typed(drop.records).withColumnsRenamed({"file": "source_file", "line_no": "source_line_no"})
-    load, unreadable = side_by_side(store.spark, partial(_staged, store, orders), partial(_unreadable, store, drop))
+    load, files, lines = side_by_side(
+        store.spark,
+        partial(_staged, store, orders),
+        partial(_unreadable, store, drop),
+        partial(store.write, UNREADABLE_LINES, drop.unreadable_lines),
+    )
 
     def apply(transaction: Transaction) -> StagedLoad:
-        transaction.append(UNREADABLE_FILES, unreadable)
+        transaction.append(UNREADABLE_FILES, files)
+        transaction.append(UNREADABLE_LINES, lines)
         return load.apply(transaction)
 
     return store.commit(apply, step)
@@ -157,6 +145,27 @@ def upsert_stage(store: TableStore, run_id: str | None = None) -> None:
     store.commit(apply, load_step(run_id))
 
 
+def _load_curated(
+    store: TableStore, curated: Part, run_id: str | None, limits: Mapping[str, float] | None = None
+) -> StagedLoad | None:
+    batch = store.read_parts(CURATED_ORDERS, curated)
+    load = _staged(store, batch)
+
+    def apply(transaction: Transaction) -> StagedLoad:
+        if limits:
+            _refuse_beyond(limits, batch, transaction.read(TARGET_SALES))
+        transaction.replace(CURATED_ORDERS, curated)
+        return load.apply(transaction)
+
+    return store.commit(apply, load_step(run_id))
+
+
+def _refuse_beyond(limits: Mapping[str, float], batch: DataFrame, orders: DataFrame) -> None:
+    if broken := check_limits(batch, orders, limits).where("NOT passed").collect():
+        found = ", ".join(f"{rule.rule_name} is {rule.share:.1%}, over {rule.max_share:.1%}" for rule in broken)
+        raise LandingError(f"The batch breaks its limits: {found}")
+
+
 def _staged(store: TableStore, orders: DataFrame) -> StagedLoad:
     staged, set_aside = side_by_side(
         store.spark,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,15 +29,21 @@ class RunReport:
 
 
 def run_workflow(
-    store: TableStore, source_folder: str, curated_folder: str, run_id: str | None = None, multiline: bool = False
+    store: TableStore,
+    source_folder: str,
+    curated_folder: str,
+    run_id: str | None = None,
+    multiline: bool = False,
+    limits: Mapping[str, float] | None = None,
 ) -> RunReport:
-    """Load the CSV files of ``source_folder`` and, once that has succeeded, both rollups.
+    """Run the :func:`~tallyhouse.plans.raw_load.raw_load` and, once that has succeeded, both rollups.
 
     The run fails if any of its three jobs does. Give it a ``run_id`` to make it resumable: each job
     records the id in the very commit that changes its tables, so calling again with the same id does
     just what is left, wherever the earlier attempt stopped.
     """
-    return RunReport(raw_load(store, source_folder, curated_folder, run_id, multiline), _load_rollups(store, run_id))
+    load = raw_load(store, source_folder, curated_folder, run_id, multiline, limits)
+    return RunReport(load, _load_rollups(store, run_id))
 
 
 def run_records(store: TableStore, records: DataFrame, curated_folder: str, run_id: str | None = None) -> RunReport:

@@ -55,7 +55,7 @@ def quarantine_malformed_lines(store: TableStore, files: DataFrame) -> int:
     Args:
         files: Each ``file`` with its ``body``.
     """
-    records = lines_of_bodies(files).where("NOT is_header")
+    records = lines_of_bodies(files).where("layout IS NOT NULL AND NOT is_header")
     counted = records.select(
         "file",
         "line_no",

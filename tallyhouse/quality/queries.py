@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import over_wide, typed
-from tallyhouse.plans.curated import read_curated
 from tallyhouse.plans.workflow import run_records
 from tallyhouse.quality import batches, corrections, files, orders, records, uploads
 from tallyhouse.quality.limits import check_limits
@@ -147,10 +146,10 @@ def standard_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals of the six tables after one run on all landed records."""
-    store, curated_folder = trial_store(spark, data_dir, *TARGET_TABLES), scratch_folder(spark, "curated")
+    store = trial_store(spark, data_dir, *TARGET_TABLES)
     before = store.snapshot()
-    run_records(store, read_extract(spark, data_dir, LANDING_ROWS), curated_folder)
-    return reconcile_run(read_curated(spark, curated_folder), before, store.snapshot())
+    run_records(store, read_extract(spark, data_dir, LANDING_ROWS), scratch_folder(spark, "curated"))
+    return reconcile_run(before, store.snapshot())
 
 
 def _raw_files(spark: SparkSession, data_dir: str) -> DataFrame:

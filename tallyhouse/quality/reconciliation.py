@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import as_money, sum_or_zero
 from tallyhouse.operators.totals import subtotals_by
 from tallyhouse.operators.upsert import replaced_rows
-from tallyhouse.schema import OVER_WIDE_ORDERS, ROLLUPS, STAGE_SALES, TARGET_SALES
+from tallyhouse.schema import CURATED_ORDERS, OVER_WIDE_ORDERS, ROLLUPS, STAGE_SALES, TARGET_SALES
 from tallyhouse.sources.store import Snapshot
 
 # For each table: the totals that should be in it, and the totals that are, each with its sign.
@@ -26,7 +26,7 @@ _BALANCES = {
 _FIGURES = {"rows": "order_count", "units": "total_units_sold", "revenue": "total_revenue"}
 
 
-def reconcile_run(curated: DataFrame, before: Snapshot, after: Snapshot) -> DataFrame:
+def reconcile_run(before: Snapshot, after: Snapshot) -> DataFrame:
     """Hold each of the six tables against what a run should have left in it. No expected count has to be known.
 
     The stage must hold the curated rows less those set aside. The order table must hold its earlier rows, less
@@ -34,7 +34,6 @@ def reconcile_run(curated: DataFrame, before: Snapshot, after: Snapshot) -> Data
     not has stale or doubled groups, which :func:`~tallyhouse.plans.rollup_load.rebuild_rollups` clears.
 
     Args:
-        curated: The rows that the run published.
         before: The tables just before the run.
         after: The tables just after it.
 
@@ -44,7 +43,7 @@ def reconcile_run(curated: DataFrame, before: Snapshot, after: Snapshot) -> Data
     """
     staged, orders_before = after.read(STAGE_SALES), before.read(TARGET_SALES)
     order_rows = {
-        "curated": curated,
+        "curated": after.read(CURATED_ORDERS),
         "set_aside_before": before.read(OVER_WIDE_ORDERS),
         "set_aside_after": after.read(OVER_WIDE_ORDERS),
         "staged": staged,

@@ -16,12 +16,12 @@ from tallyhouse.models import queries as models
 from tallyhouse.operators.upsert import change_feed
 from tallyhouse.plans import queries as plans
 from tallyhouse.plans.archive import ARCHIVE
-from tallyhouse.plans.raw_load import UNREADABLE_FILES
+from tallyhouse.plans.raw_load import UNREADABLE_FILES, UNREADABLE_LINES
 from tallyhouse.quality import batches, corrections, orders, records, spellings, standard_orders
 from tallyhouse.quality import queries as quality
 from tallyhouse.reports import queries as reports
 from tallyhouse.reports import sales, shipping
-from tallyhouse.schema import OVER_WIDE_ORDERS, TARGET_SALES, WAREHOUSE_TABLES
+from tallyhouse.schema import CURATED_ORDERS, OVER_WIDE_ORDERS, TARGET_SALES, WAREHOUSE_TABLES
 from tallyhouse.sketches import distributions, known_orders
 from tallyhouse.sketches import queries as sketches
 from tallyhouse.sources.store import TableStore
@@ -81,8 +81,10 @@ MODELS = {
 
 _KEPT_TABLES = (
     *WAREHOUSE_TABLES,
+    CURATED_ORDERS,
     OVER_WIDE_ORDERS,
     UNREADABLE_FILES,
+    UNREADABLE_LINES,
     records.ACCEPTED_RECORDS,
     records.QUARANTINED_RECORDS,
     ARCHIVE,

@@ -123,5 +123,7 @@ ROLLUPS = (BY_REGION, BY_COUNTRY_ITEM)
 TARGET_TABLES = (TARGET_SALES, BY_REGION.target, BY_COUNTRY_ITEM.target)
 WAREHOUSE_TABLES = (STAGE_SALES, BY_REGION.stage, BY_COUNTRY_ITEM.stage, *TARGET_TABLES)
 
+# The latest load's records, typed but otherwise as they landed.
+CURATED_ORDERS = Table("curated_orders", LANDED_COLUMNS | NUMBER_COLUMNS)
 # Rows that no load could stage because some text exceeds its width. Loads only add to it.
 OVER_WIDE_ORDERS = Table("over_wide_orders", LANDED_COLUMNS | NUMBER_COLUMNS, optional=SOURCE_COLUMNS)

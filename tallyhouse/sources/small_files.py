@@ -28,6 +28,9 @@ class SmallFiles:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(self.folder, name))
 
+    def make_folder(self, name: str = ".") -> None:
+        self._fs.mkdirs(self._path(self.folder, name))
+
     def read(self, name: str) -> str:
         with closing(self._fs.open(self._path(self.folder, name))) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -93,18 +93,20 @@ class TableStore:
         """The rows of written parts, whether or not they have been committed."""
         return read_parts(self.spark, table, parts)
 
-    def new_folder(self, table: Table) -> str:
-        return f"{self.root}/{table.name}/{uuid.uuid4().hex}"
+    def write_nothing(self, table: Table) -> Part:
+        """A part without rows, for a catalog table to point at."""
+        self._files.make_folder(f"{table.name}/empty")
+        return Part(f"{self.root}/{table.name}/empty", 0)
 
     def write(self, table: Table, rows: DataFrame) -> Part:
         """Write rows in the layout of ``table``. Nobody sees them until a commit uses the part."""
-        folder, written = self.new_folder(table), Observation()
+        folder, written = self._new_folder(table), Observation()
         conform(rows.observe(written, F.count("*").alias("rows")), table).write.parquet(folder)
         return Part(folder, written.get["rows"])
 
     def write_split(self, table: Table, rows: DataFrame, column: str) -> dict[str, Part]:
         """Like :meth:`write`, but in one pass make a part for each of the few plain labels in ``column``."""
-        folder = self.new_folder(table)
+        folder = self._new_folder(table)
         # Spark leaves a partitioning column out of the files, so a copy of it takes that role.
         split_by = f"by_{column}"
         conform(rows, table).withColumn(split_by, F.col(column)).write.parquet(folder, partitionBy=split_by)
@@ -161,6 +163,9 @@ class TableStore:
         """Whether ``step`` has been committed."""
         return self._includes(self._latest_version(), step)
 
+    def _new_folder(self, table: Table) -> str:
+        return f"{self.root}/{table.name}/{uuid.uuid4().hex}"
+
     def _includes(self, latest: Version, step: str | None) -> bool:
         return step is not None and (latest.step == step or self._files.exists(_step_file(step)))
 

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.upsert import upsert
-from tallyhouse.schema import TARGET_SALES, WAREHOUSE_TABLES, Table, ddl
+from tallyhouse.schema import CURATED_ORDERS, TARGET_SALES, WAREHOUSE_TABLES, Table, ddl
 from tallyhouse.sources.parts import Part, empty_query, sql_text
 from tallyhouse.sources.store import TableStore, Transaction
 
@@ -23,6 +23,7 @@ class Warehouse(TableStore):
     """A :class:`TableStore` whose six sales tables can also be read with plain SQL.
 
     After each commit the catalog is pointed at the new folders. Change the tables through jobs, not with SQL.
+    From the first load on, the catalog also shows that load's curated layer as ``curated_orders``.
 
     A catalog table is a single folder, so upserting into one rewrites it. That suits the stages and the
     rollups. For a large order table, create the warehouse as ``incremental``: ``target_sales`` is then a
@@ -82,6 +83,8 @@ class Warehouse(TableStore):
             # Looking again afterwards undoes any step back caused by a commit in another application.
             while (current := self._current_parts()) != self._shown:
                 for table, parts in current.items():
+                    if table is CURATED_ORDERS and table not in self._shown:
+                        self.spark.sql(self._creation(table, parts))
                     if parts != self._shown.get(table):
                         self.spark.sql(self._repointing(table, parts))
                 self._shown = current
@@ -98,14 +101,14 @@ class Warehouse(TableStore):
             for table in WAREHOUSE_TABLES:
                 parts = transaction.parts(table)
                 if not parts:
-                    first = self._existing_part(table) if table.name in existing else Part(self.new_folder(table), 0)
+                    first = self._existing_part(table) if table.name in existing else self.write_nothing(table)
                     transaction.replace(table, first)
                 elif len(parts) > 1 and self._is_one_folder(table):
                     transaction.replace(table, transaction.read_stored(table))
 
         super().commit(prepare)
         for table, parts in self._current_parts().items():
-            if table.name not in existing:
+            if table in WAREHOUSE_TABLES and table.name not in existing:
                 self.spark.sql(self._creation(table, parts))
                 self._shown[table] = parts
         self.refresh_catalog()
@@ -123,7 +126,7 @@ class Warehouse(TableStore):
 
     def _current_parts(self) -> dict[Table, list[Part]]:
         now = self.snapshot()
-        return {table: now.parts(table) for table in WAREHOUSE_TABLES if now.parts(table)}
+        return {table: now.parts(table) for table in (*WAREHOUSE_TABLES, CURATED_ORDERS) if now.parts(table)}
 
     def _creation(self, table: Table, parts: Sequence[Part]) -> str:
         name = f"{self.database}.{table.name}"

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.definitions import with_shared_subqueries
-from tallyhouse.plans.raw_load import UNREADABLE_FILES, mixed_layout_load
+from tallyhouse.plans.raw_load import UNREADABLE_FILES, UNREADABLE_LINES, mixed_layout_load
 from tallyhouse.schema import ORDER_COLUMNS, OVER_WIDE_ORDERS, TARGET_SALES
 from tallyhouse.sources.csv_drop import read_drop
 from tallyhouse.sources.extracts import CSV_FILES, read_extract
@@ -65,6 +65,8 @@ def test_a_mixed_load_keeps_what_it_cannot_use(store, tmp_path):
     assert bag(store.read(OVER_WIDE_ORDERS), "uuid") == Counter([(2,)])
     unreadable = store.read(UNREADABLE_FILES).select(file_name("file").alias("name"))
     assert bag(unreadable) == Counter(zip(["semicolons.csv", "empty.csv"]))
+    kept = bag(store.read(UNREADABLE_LINES), "line_no", "line")
+    assert kept == Counter([(1, HEADER.replace(",", ";")), (2, "4;Velkia")])
 
 
 def test_a_drop_without_records_fails_before_any_write(store, tmp_path):

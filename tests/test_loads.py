@@ -10,11 +10,11 @@ import pytest
 from tallyhouse.plans import workflow
 from tallyhouse.plans.curated import read_curated
 from tallyhouse.plans.maintenance import fill_tables
-from tallyhouse.plans.raw_load import load_within_limits, raw_load, upsert_stage
+from tallyhouse.plans.raw_load import raw_load, upsert_stage
 from tallyhouse.plans.rollup_load import SharedScan, load_rollup, rebuild_rollups
 from tallyhouse.plans.workflow import run_workflow
 from tallyhouse.schema import BY_REGION, OVER_WIDE_ORDERS, ROLLUPS, STAGE_SALES, TARGET_SALES, WAREHOUSE_TABLES
-from tallyhouse.sources.landing import LandingError, read_landing
+from tallyhouse.sources.landing import LandingError
 from tallyhouse.sources.warehouse import Warehouse
 from tests.building import HEADER, bag, orders, upsert_orders, write_csv
 
@@ -28,6 +28,7 @@ def test_a_load_fills_every_layer(spark, warehouse, landing, curated):
 
     assert (load.records_read, load.staged.rows, load.set_aside.rows) == (3, 2, 1)
     assert bag(read_curated(spark, curated), "uuid") == Counter(zip([1, 2, None]))
+    assert bag(spark.table(f"{warehouse.database}.curated_orders")) == bag(read_curated(spark, curated))
     assert bag(warehouse.read(OVER_WIDE_ORDERS), "uuid", "country") == Counter([(2, "x" * 101)])
     assert bag(warehouse.read(STAGE_SALES), "country") == Counter(zip(["new", "keyless"]))
     assert bag(warehouse.read(TARGET_SALES), "uuid", "country") == Counter([(1, "new"), (2, "old"), (None, "keyless")])
@@ -49,12 +50,31 @@ def test_an_unusable_landing_fails_before_any_write(store, landing, curated, tex
     assert [path.name for path in landing.parent.iterdir()] == ["landing"]
 
 
+def test_files_that_order_their_columns_differently_are_each_read_by_name(spark, warehouse, landing, curated):
+    write_csv(landing / "a.csv", (1, "standard"))
+    raw_load(warehouse, str(landing), curated)
+    (landing / "b.csv").write_text(HEADER.replace("uuid,Country", "note,Country,uuid") + "\nhello,swapped,2")
+    (landing / "c.csv").touch()
+    raw_load(Warehouse.create(spark, warehouse.database), str(landing), curated)
+    for name in ("curated_orders", "target_sales"):
+        loaded = bag(spark.table(f"{warehouse.database}.{name}"), "uuid", "country")
+        assert loaded == Counter([(1, "standard"), (2, "swapped")])
+
+
+def test_one_file_without_a_column_fails_the_whole_load(spark, store, landing, curated):
+    write_csv(landing / "a.csv", *zip(range(20)))
+    (landing / "b.csv").write_text("uuid,Country\n99,short")
+    with pytest.raises(LandingError, match="b.csv does not name every column"):
+        raw_load(store, str(landing), curated)
+    assert read_curated(spark, curated).isEmpty() and store.snapshot().version.number == 0
+
+
 def test_a_load_that_fails_midway_leaves_the_previous_one_in_place(spark, store, landing, curated):
     write_csv(landing / "a.csv", (1, "first"))
     raw_load(store, str(landing), curated)
     (landing / "b.csv").write_text(HEADER.replace("uuid,Country", "Country,uuid") + "\nswapped,2")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        raw_load(store, str(landing), curated)
+        raw_load(store, str(landing), curated, multiline=True)
     assert bag(read_curated(spark, curated), "uuid") == bag(store.read(TARGET_SALES), "uuid") == Counter([(1,)])
 
 
@@ -136,7 +156,7 @@ def test_a_resumed_run_does_not_need_its_landing_any_more(store, landing, curate
 
 def test_a_batch_that_breaks_a_limit_is_refused_until_the_limit_is_raised(spark, store, landing, curated):
     def load(max_share):
-        return load_within_limits(store, read_landing(spark, str(landing)), curated, "one", {"rows_lost": max_share})
+        return raw_load(store, str(landing), curated, "one", limits={"rows_lost": max_share})
 
     fill_tables(store, {TARGET_SALES: orders(spark, (0, "a"), (0, "b"), (0, "c"), (1, "d"))})
     write_csv(landing / "a.csv", (0, "placeholder"))

@@ -7,7 +7,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.curated import read_curated
 from tallyhouse.plans.workflow import run_workflow
 from tallyhouse.quality.corrections import corrected_fields, revenue_roll_forward
 from tallyhouse.quality.limits import DEFAULT_LIMITS, check_limits
@@ -54,9 +53,9 @@ def test_only_an_upload_too_faulty_for_chance_is_suspect(spark):
     assert bag(judged, "upload_id", "suspect") == Counter([(1, False), (2, True), (3, False)])
 
 
-def test_control_totals_balance_after_a_run_and_expose_a_stray_row(spark, store, landing, curated):
+def test_control_totals_balance_after_a_run_and_expose_a_stray_row(store, landing, curated):
     def balanced():
-        totals = reconcile_run(read_curated(spark, curated), before, store.snapshot())
+        totals = reconcile_run(before, store.snapshot())
         return {row.table_name for row in totals.where("balanced").collect()}
 
     upsert_orders(store, {"uuid": 1, "total_revenue": 5}, {"uuid": 2, "units_sold": 3})
