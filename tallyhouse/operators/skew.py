@@ -53,6 +53,11 @@ def join_per_key(
     return rows.join(per_key.withColumnsRenamed(other), same_key, how).select(*columns)
 
 
+def thinned(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those ``rows`` whose keys ``wanted`` has. The others are left out if that takes no shuffle."""
+    return join_per_key(rows, wanted, keys, "left_semi") if _fits_broadcast(wanted.select(*keys)) else rows
+
+
 def repeated(rows: DataFrame, copies: str) -> DataFrame:
     """Each row as often as its ``copies`` column says, without that column.
 

@@ -94,8 +94,9 @@ def fault_shapes(faults: DataFrame) -> DataFrame:
     Returns for each ``column_name``, ``reason`` and ``shape`` the ``row_count``, the number of ``distinct_values``
     and the ``commonest_value``, ties going to the first by code point.
     """
-    digits = F.when(F.col("column_name").isin(*DATE_FIELDS), "[0-9]").otherwise("[0-9]+")
-    shape = F.regexp_replace(F.regexp_replace("raw_value", "[A-Za-z]+", "a"), digits, "9")
+    each_digit = F.regexp_replace(F.regexp_replace("raw_value", "[A-Za-z]+", "a"), "[0-9]", "9")
+    is_date = F.col("column_name").isin(*DATE_FIELDS)
+    shape = F.when(is_date, each_digit).otherwise(F.regexp_replace(each_digit, "9+", "9"))
     return (
         faults.groupBy("column_name", "reason", "raw_value")
         .count()

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import known_date, utc_day
-from tallyhouse.functions.fields import content_digest, non_empty
+from tallyhouse.functions.fields import content_digest, non_empty, over_wide, typed
 from tallyhouse.functions.numbers import money_sum, ratio, sum_or_zero
-from tallyhouse.operators.deliveries import UPLOAD_ORDER, loadable_rows
+from tallyhouse.operators.deliveries import UPLOAD_ORDER, is_csv
 from tallyhouse.operators.skew import join_per_key
 from tallyhouse.quality.records import with_faults
 from tallyhouse.schema import ORDER_COLUMNS
@@ -97,17 +97,23 @@ def late_orders(landing: DataFrame, uploads: DataFrame, late_after_days: int = L
     A row's lag is the days from its order date to its upload. Returns, per ``upload_month`` and
     ``order_month`` (null if unknown), the ``row_count``, ``late_rows``, ``max_lag_days`` and ``late_revenue``.
     """
-    dated = loadable_rows(landing, uploads).select(
-        utc_day(F.col("source_uploaded_at")).alias("upload_day"),
-        known_date("order_date").alias("order_day"),
-        "total_revenue",
+    per_day = (
+        typed(landing.where(~over_wide()))
+        .groupBy("upload_id", known_date("order_date").alias("order_day"))
+        .agg(F.count("*").alias("rows"), F.sum("total_revenue").alias("revenue"))
     )
+    deliveries = uploads.where(is_csv()).select("upload_id", utc_day(F.col("uploaded_at")).alias("upload_day"))
     lag = F.datediff("upload_day", "order_day")
     is_late = lag > late_after_days
     months = F.trunc("upload_day", "month").alias("upload_month"), F.trunc("order_day", "month").alias("order_month")
-    return dated.groupBy(*months).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(is_late).alias("late_rows"),
-        F.max(lag).alias("max_lag_days"),
-        money_sum(F.when(is_late, F.col("total_revenue"))).alias("late_revenue"),
+    # The calendar bounds an upload's rows by now, so this join has no hot key.
+    return (
+        per_day.join(deliveries, "upload_id")
+        .groupBy(*months)
+        .agg(
+            F.sum("rows").alias("row_count"),
+            sum_or_zero(F.when(is_late, F.col("rows"))).alias("late_rows"),
+            F.max(lag).alias("max_lag_days"),
+            money_sum(F.when(is_late, F.col("revenue"))).alias("late_revenue"),
+        )
     )

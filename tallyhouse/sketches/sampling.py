@@ -12,7 +12,7 @@ from tallyhouse.sources.scratch import materialize
 
 ONE_IN = 100
 
-_BAND_BITS = 14
+_BAND_BITS = 16
 
 
 def audit_sample(landing: DataFrame, seed: int = 0, one_in: int = ONE_IN) -> DataFrame:
@@ -20,14 +20,17 @@ def audit_sample(landing: DataFrame, seed: int = 0, one_in: int = ONE_IN) -> Dat
 
     Every record gets a ticket hashed from the seed and its identity, and the lowest tickets win, so the
     draw does not depend on how the input is ordered or split. No country is sorted: tickets are counted
-    in 16,384 bands, which shows how many winners each band holds, and only those bands are looked into.
+    in narrow bands, which shows how many winners each band holds, and only those bands are looked into.
 
     Returns ``upload_id``, ``line_no``, ``country``, the ``country_rows`` and the record's ``weight``.
     """
+    # Only a small country ever draws beyond twice its share of the tickets, so the rest can be a single band.
+    bands = 2**_BAND_BITS
+    last_band = 2 * bands // one_in + 1 - bands // 2
     tickets = (
         landing.select("upload_id", "line_no", non_empty(F.col("country")).alias("country"))
         .withColumn("ticket", F.xxhash64(F.lit(seed), "upload_id", "line_no"))
-        .withColumn("band", F.shiftright("ticket", 64 - _BAND_BITS))
+        .withColumn("band", F.least(F.shiftright("ticket", 64 - _BAND_BITS), F.lit(last_band)))
     )
 
     in_country, drawn = Window.partitionBy("country"), ceil_div(F.col("country_rows"), one_in)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import linked_groups
 from tallyhouse.operators.ordering import BLOCK, BlockOrdering, in_sequence, value_positions
-from tallyhouse.operators.skew import join_per_key, repeated
+from tallyhouse.operators.skew import join_per_key, repeated, thinned
 from tallyhouse.operators.totals import totals_by
 from tallyhouse.operators.upsert import change_feed, latest_rows, stage_from_feed, upsert
 from tests.building import bag, final_plan, frame, orders
@@ -105,6 +105,11 @@ def test_many_copies_of_one_row_are_spelled_out_by_several_tasks(spark):
     assert per_task.agg(F.max("count")).first()[0] < 1_000_000
 
 
+def test_rows_are_thinned_only_by_keys_that_can_be_broadcast(spark):
+    assert thinned(spark.range(-5, 5), spark.range(2), ["id"]).count() == 2
+    assert thinned(spark.range(-5, 5), spark.range(10**12), ["id"]).count() == 10
+
+
 def test_a_small_side_is_broadcast_and_the_large_one_stays_put(spark):
     plan = final_plan(upsert(spark.range(1000), spark.range(10), ["id"]))
     assert "BroadcastHashJoin" in plan
