@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.cli.command import DATA, OUTPUT, RUN_ID, WAREHOUSE, command, deliver, open_warehouse, option
 from tallyhouse.history.readmission import readmit_over_wide_orders
 from tallyhouse.history.rollback import roll_back_deliveries
-from tallyhouse.history.versions import record_order_history
+from tallyhouse.history.versions import extend_order_history, record_order_history
 from tallyhouse.plans import archive, rollup_load
 from tallyhouse.plans.maintenance import SAMPLE_ROW_COUNTS, check_row_counts, compact_orders
 from tallyhouse.schema import STAGE_SALES, TARGET_SALES, TARGET_TABLES
@@ -75,6 +75,12 @@ def record_history(spark: SparkSession, given: Namespace) -> None:
     record_order_history(open_warehouse(spark, given), *past)
 
 
+@command("extend-history", DATA, *WAREHOUSE)
+def extend_history(spark: SparkSession, given: Namespace) -> None:
+    """Add an extract of newer deliveries to order_versions and order_history."""
+    extend_order_history(open_warehouse(spark, given), *read_extracts(spark, given.data, LANDING_ROWS, UPLOADS))
+
+
 @command("create-archive", *WAREHOUSE)
 def create_archive(spark: SparkSession, given: Namespace) -> None:
     """Copy the order table into orders_by_month, with a folder per order month."""

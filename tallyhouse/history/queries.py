@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.history import audit, versions
+from tallyhouse.history import as_of, audit, versions
 from tallyhouse.history.conflicts import conflict_groups
 from tallyhouse.history.overlaps import run_overlaps
 from tallyhouse.history.readmission import readmit_over_wide_orders
@@ -54,9 +55,20 @@ def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(versions.ORDER_VERSIONS)
 
 
+def incremental_history_update(
+    spark: SparkSession, data_dir: str, since: datetime = datetime(2025, 3, 1, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Each version of each order, after the deliveries from ``since`` on are added to the history of the others."""
+    landing, uploads, baseline = read_extracts(spark, data_dir, LANDING_ROWS, UPLOADS, WAREHOUSE_ORDERS)
+    store, is_new = scratch_store(spark), F.col("uploaded_at") >= since
+    versions.record_order_history(store, landing, uploads.where(~is_new), baseline)
+    versions.extend_order_history(store, landing, uploads.where(is_new))
+    return store.read(versions.ORDER_VERSIONS)
+
+
 def region_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region totals at the end of each load day."""
-    return versions.region_totals_as_of(*read_extracts(spark, data_dir, LANDING_ROWS, UPLOADS, WAREHOUSE_ORDERS))
+    return as_of.region_totals_as_of(*read_extracts(spark, data_dir, LANDING_ROWS, UPLOADS, WAREHOUSE_ORDERS))
 
 
 def delivery_rollback(

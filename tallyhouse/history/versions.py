@@ -1,88 +1,107 @@
-"""The past that upserts erase: the versions of each order, and the totals of each load day."""
+"""The versions of each order, which upserts erase.
+
+``order_versions`` has one row per version and ``order_history`` has their full rows. Each delivery of an order
+opens a new version unless it repeats the current rows. The last version has no ``valid_to``. Rows without a
+``uuid`` have no history.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.fields import content_digest
-from tallyhouse.functions.numbers import as_money, money_sum, sum_or_zero
-from tallyhouse.operators.deliveries import SOURCE_ORDER, delivery_version, is_csv, rows_ever_held
+from tallyhouse.functions.numbers import money_sum
+from tallyhouse.operators.deliveries import SOURCE_ORDER, loadable_rows, rows_ever_held
 from tallyhouse.operators.ordering import Ordering, in_sequence
 from tallyhouse.operators.skew import join_per_key
+from tallyhouse.operators.upsert import replaced_rows
+from tallyhouse.plans.delivery_load import DeliveryBatch
 from tallyhouse.schema import MONEY, ORDER_COLUMNS, Table
+from tallyhouse.sources.parts import Part
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import TableStore, Transaction
 
 _VERSION_COLUMNS = {"version_no": "int", "upload_id": "bigint", "valid_from": "timestamp", "valid_to": "timestamp"}
+_VERSION_KEY = ("uuid", "version_no")
 
 ORDER_VERSIONS = Table(
-    "order_versions", {"uuid": "bigint", **_VERSION_COLUMNS, "row_count": "bigint", "total_revenue": MONEY}
+    "order_versions",
+    {"uuid": "bigint", **_VERSION_COLUMNS, "row_count": "bigint", "total_revenue": MONEY},
+    _VERSION_KEY,
 )
-ORDER_HISTORY = Table("order_history", ORDER_COLUMNS | _VERSION_COLUMNS)
+ORDER_HISTORY = Table("order_history", ORDER_COLUMNS | _VERSION_COLUMNS, _VERSION_KEY)
 
-_AS_OF_MEASURES = ("total_revenue", "total_profit", "total_units_sold", "order_count")
+# A note on ``order_versions``: the upload time of the newest delivery that it accounts for.
+_RECORDED_UNTIL = "recorded_until_micros"
 
 
 def record_order_history(store: TableStore, landing: DataFrame, uploads: DataFrame, baseline: DataFrame) -> None:
-    """Write ``order_versions``, one row per version of each order, and ``order_history``, their full rows.
+    """Write both history tables afresh, in one commit.
 
-    An order's ``baseline`` rows are its first version, with no upload and no ``valid_from``. Each delivery
-    of it opens a new version unless it repeats the current rows. The last version has no ``valid_to``.
-    Rows without a ``uuid`` have no history.
+    An order's ``baseline`` rows are its first version, with no upload and no ``valid_from``.
     """
-    rows = materialize(rows_ever_held(landing, uploads, baseline)).where(F.col("uuid").isNotNull())
-    sendings = rows.groupBy("uuid", *SOURCE_ORDER).agg(
-        content_digest().alias("content"), money_sum("total_revenue").alias("total_revenue")
-    )
-    versions = store.write(ORDER_VERSIONS, in_sequence(sendings, ["uuid"], SOURCE_ORDER, _as_versions))
+    held = DeliveryBatch.of(rows_ever_held(landing, uploads, baseline))
+    written = _write_versions(store, held.rows.withColumn("versions", F.lit(1)))
 
-    spans = store.read_parts(ORDER_VERSIONS, versions).select("uuid", *_VERSION_COLUMNS)
-    by_upload = rows.select(*ORDER_COLUMNS, F.col("source_upload_id").alias("upload_id"))
-    history = store.write(ORDER_HISTORY, join_per_key(by_upload, spans, ["uuid", "upload_id"], nulls_match=True))
-    store.publish({ORDER_VERSIONS: versions, ORDER_HISTORY: history})
+    def publish(transaction: Transaction) -> None:
+        for table, part in written.items():
+            transaction.replace(table, part)
+        if held.latest is not None:
+            transaction.set_note(ORDER_VERSIONS, _RECORDED_UNTIL, held.latest)
 
+    store.commit(publish)
 
-def region_totals_as_of(landing: DataFrame, uploads: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Each region's totals as they stood at the end of every UTC day with a delivery (``as_of_day``).
 
-    No past state is rebuilt. Each sending of an order adds its amounts on the day it arrives and takes
-    them back on the day it is replaced; the totals are running sums of that. Null amounts count as 0.
+def extend_order_history(store: TableStore, landing: DataFrame, uploads: DataFrame) -> None:
+    """Add newer deliveries to both history tables, with the result of recording everything afresh.
+
+    Of the past, only the current versions of the delivered orders are compared and changed.
+
+    Raises:
+        ValueError: If a delivery is not newer than all recorded ones. Nothing is changed.
     """
-    load_days = uploads.where(is_csv()).select(utc_day(F.col("uploaded_at")).alias("as_of_day")).distinct()
-    span = load_days.agg(F.min("as_of_day"), F.max("as_of_day")).first()
-    first_day, last_day = (F.lit(day).cast("date") for day in span)
-    sendings = materialize(
-        rows_ever_held(landing, uploads, baseline)
-        .groupBy("uuid", *SOURCE_ORDER, "region")
-        .agg(
-            F.sum("total_revenue").alias("total_revenue"),
-            F.sum("total_profit").alias("total_profit"),
-            F.sum("units_sold").alias("total_units_sold"),
-            F.count("*").alias("order_count"),
+    batch = DeliveryBatch.of(loadable_rows(landing, uploads))
+    if batch.earliest is None:
+        return
+
+    def extend(transaction: Transaction) -> None:
+        recorded_until = transaction.note(ORDER_VERSIONS, _RECORDED_UNTIL)
+        if recorded_until is not None and batch.earliest <= recorded_until:
+            raise ValueError("The history already reaches past some of these deliveries; record it afresh")
+        current = transaction.read(ORDER_HISTORY).where(F.isnull("valid_to"))
+        # A current version takes part like the delivery that opened it, but counts for all versions up to itself.
+        resumed = materialize(replaced_rows(current, batch.rows, ["uuid"])).withColumnsRenamed(
+            {"upload_id": "source_upload_id", "valid_from": "source_uploaded_at", "version_no": "versions"}
         )
-        .withColumn("day", F.coalesce(utc_day(F.col("source_uploaded_at")), first_day))
-    )
+        rows = batch.rows.withColumn("versions", F.lit(1)).unionByName(resumed, allowMissingColumns=True)
+        for table, part in _write_versions(store, rows).items():
+            transaction.upsert(table, part)
+        transaction.set_note(ORDER_VERSIONS, _RECORDED_UNTIL, batch.latest)
 
-    by_day = Window.partitionBy("region").orderBy("day")
-    states = _daily_changes(sendings).select(
-        "region",
-        F.sequence("day", F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last_day)).alias("days"),
-        *(F.sum(measure).over(by_day).alias(measure) for measure in _AS_OF_MEASURES),
-    )
-    return (
-        states.where(F.col("order_count") > 0)
-        .select(F.explode("days").alias("as_of_day"), "region", *_AS_OF_MEASURES)
-        .join(load_days, "as_of_day", "left_semi")
-        .withColumns({amount: as_money(F.col(amount)) for amount in ("total_revenue", "total_profit")})
+    store.commit(extend)
+
+
+def _write_versions(store: TableStore, rows: DataFrame) -> dict[Table, Part]:
+    """Write both tables for order rows that have their source, and the number of ``versions`` that they stand for."""
+    keyed = rows.dropna(subset="uuid")
+    sendings = keyed.groupBy("uuid", *SOURCE_ORDER).agg(
+        content_digest().alias("content"),
+        money_sum("total_revenue").alias("total_revenue"),
+        F.max("versions").alias("versions"),
     )
+    versions = store.write(ORDER_VERSIONS, in_sequence(sendings, ["uuid"], SOURCE_ORDER, _as_versions))
+
+    spans = store.read_parts(ORDER_VERSIONS, versions).select("uuid", *_VERSION_COLUMNS)
+    by_upload = keyed.select(*ORDER_COLUMNS, F.col("source_upload_id").alias("upload_id"))
+    history = store.write(ORDER_HISTORY, join_per_key(by_upload, spans, ["uuid", "upload_id"], nulls_match=True))
+    return {ORDER_VERSIONS: versions, ORDER_HISTORY: history}
 
 
 def _as_versions(sendings: DataFrame, ordering: Ordering) -> DataFrame:
     compared = ordering.with_previous(sendings, "earlier_content", F.col("content"))
     opening = compared.where(~F.equal_null("content", "earlier_content"))
-    numbered = ordering.with_running_sum(opening, "version_no", F.lit(1))
+    numbered = ordering.with_running_sum(opening, "version_no", F.col("versions"))
     return ordering.with_next(numbered, "valid_to", F.col("source_uploaded_at")).withColumns(
         {
             "upload_id": F.col("source_upload_id"),
@@ -90,24 +109,3 @@ def _as_versions(sendings: DataFrame, ordering: Ordering) -> DataFrame:
             "row_count": F.col("content.row_count"),
         }
     )
-
-
-def _daily_changes(sendings: DataFrame) -> DataFrame:
-    """The net change of each measure by region and day."""
-    # Only a day's last sending of an order is ever seen, so this window holds one row per load day at most.
-    closing = (
-        sendings.where(F.col("uuid").isNotNull())
-        .groupBy("uuid", "day")
-        .agg(F.max(delivery_version()).alias("closing_version"))
-        .withColumn("replaced_on", F.lead("day").over(Window.partitionBy("uuid").orderBy("day")))
-    )
-    seen = join_per_key(sendings, closing, ["uuid", "day"], "left").where(
-        F.col("uuid").isNull() | (F.col("closing_version") == delivery_version())
-    )
-    events = F.stack(F.lit(2), "day", F.lit(1), "replaced_on", F.lit(-1)).alias("event_day", "sign")
-    return (
-        seen.select("region", *_AS_OF_MEASURES, events)
-        .where(F.col("event_day").isNotNull())
-        .groupBy("region", F.col("event_day").alias("day"))
-        .agg(*(sum_or_zero(F.col(measure) * F.col("sign")).alias(measure) for measure in _AS_OF_MEASURES))
-    )

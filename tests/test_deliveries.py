@@ -6,13 +6,14 @@ import threading
 from collections import Counter
 from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.history.audit import delivery_survival
 from tallyhouse.history.overlaps import run_overlaps
 from tallyhouse.history.readmission import readmit_over_wide_orders
 from tallyhouse.history.rollback import roll_back_deliveries
-from tallyhouse.history.versions import ORDER_HISTORY, record_order_history
+from tallyhouse.history.versions import ORDER_HISTORY, extend_order_history, record_order_history
 from tallyhouse.operators.deliveries import delivered_rows
 from tallyhouse.plans.delivery_load import load_deliveries, run_deliveries
 from tallyhouse.plans.maintenance import fill_tables
@@ -80,6 +81,20 @@ def test_history_holds_the_full_rows_of_each_version(spark, store):
     }
 
 
+def test_an_extended_history_numbers_on_and_refuses_older_deliveries(spark, store):
+    def uploads(*numbers):
+        return frame(spark, UPLOADS.columns, [(number, "a.csv", at(days=number)) for number in numbers])
+
+    records = frame(spark, LANDING_ROWS.columns, [(1, 1, "7", "b"), (2, 1, "7", "b"), (3, 1, "7", "c")])
+    record_order_history(store, records, uploads(1), orders(spark, (7, "a"), (8, "untouched")))
+    extend_order_history(store, records, uploads(2, 3))
+    with pytest.raises(ValueError, match="record it afresh"):
+        extend_order_history(store, records, uploads(3))
+    assert bag(store.read(ORDER_HISTORY), "version_no", "country", "upload_id", "valid_to") == Counter(
+        [(1, "a", None, at(days=1)), (2, "b", 1, at(days=3)), (3, "c", 3, None), (1, "untouched", None, None)]
+    )
+
+
 def test_readmitted_rows_join_their_own_delivery_and_yield_to_newer_ones(spark, store):
     def order(uuid, priority):
         return {"uuid": uuid, "order_priority": priority}
