@@ -1,4 +1,4 @@
-"""Neighbours and running sums within groups that may be too large for one task.
+"""Neighbours, running sums and running minima within groups that may be too large for one task.
 
 A window function sorts each group in a single task. :class:`BlockOrdering` gives the same
 answers by cutting the sort order into blocks: windows run inside each block, and only the rows
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import join_per_key
@@ -47,6 +47,10 @@ class Ordering:
             sums[total] = F.sum(value).over(Window.partitionBy(*self.keys))
         return rows.withColumns(sums)
 
+    def with_running_min(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the least non-null ``value`` through each row, or null if there has been none."""
+        return rows.withColumn(name, F.min(value).over(_so_far(self._window())))
+
     def _with_neighbour(self, rows: DataFrame, name: str, value: Column, step: int) -> DataFrame:
         return rows.withColumn(name, F.lead(value, step).over(self._window()))
 
@@ -62,22 +66,30 @@ class BlockOrdering(Ordering):
         return rows.repartitionByRange(*self.keys, *self.order).withColumn(BLOCK, F.spark_partition_id())
 
     def with_running_sum(self, rows: DataFrame, name: str, value: Column, total: str | None = None) -> DataFrame:
-        is_last, in_block = F.col("_last"), F.col(name)
-        summed = rows.withColumns({name: F.sum(value).over(_so_far(self._window(BLOCK))), "_last": self._at_edge(1)})
-
-        # The last row of a block carries the block's sum out, and brings the other blocks' sums back.
-        last_rows = self._meeting(is_last)
-        others = F.struct(
-            (F.sum(in_block).over(_so_far(last_rows)) - in_block).alias("before"),
-            F.sum(in_block).over(_throughout(last_rows)).alias("total"),
-        )
-        brought_back = F.first("_others", ignorenulls=True).over(Window.partitionBy(*self.keys, BLOCK))
-        shared = summed.withColumn("_others", F.when(is_last, others)).withColumn("_others", brought_back)
-
-        sums = {name: in_block + F.col("_others.before")}
+        sums = {name: F.col(name) + F.zeroifnull("_blocks.earlier")}
         if total:
-            sums[total] = F.col("_others.total")
-        return shared.withColumns(sums).drop("_last", "_others")
+            sums[total] = F.col("_blocks.all")
+        return self._running(rows, name, value, F.sum).withColumns(sums).drop("_blocks")
+
+    def with_running_min(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        least = F.least(name, "_blocks.earlier")
+        return self._running(rows, name, value, F.min).withColumn(name, least).drop("_blocks")
+
+    def _running(self, rows: DataFrame, name: str, value: Column, aggregate: Callable[[Column], Column]) -> DataFrame:
+        """Add the aggregate so far in each row's block, and as ``_blocks`` that of ``earlier`` and ``all`` blocks."""
+        is_last = F.col("_last")
+        # The last row of a block carries the block's figure out, and brings those of the other blocks back.
+        of_blocks, last_rows = aggregate(F.when(is_last, F.col(name))), self._meeting(is_last)
+        figures = F.struct(
+            of_blocks.over(last_rows.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
+            of_blocks.over(_throughout(last_rows)).alias("all"),
+        )
+        return (
+            rows.withColumns({name: aggregate(value).over(_so_far(self._window(BLOCK))), "_last": self._at_edge(1)})
+            .withColumn("_blocks", F.when(is_last, figures))
+            .withColumn("_blocks", F.first("_blocks", ignorenulls=True).over(Window.partitionBy(*self.keys, BLOCK)))
+            .drop("_last")
+        )
 
     def _with_neighbour(self, rows: DataFrame, name: str, value: Column, step: int) -> DataFrame:
         neighbour = F.lead(value, step)
@@ -113,10 +125,11 @@ def in_sequence(
     Short groups take ordinary windows, which share one shuffle. Only groups of more than
     ``MAX_WINDOW_ROWS`` rows pay for being cut into blocks.
     """
-    rows = materialize(rows)
-    long_groups = rows.groupBy(*keys).count().where(F.col("count") > MAX_WINDOW_ROWS).drop("count")
-    long_groups = materialize(long_groups)
-    plain, blocked = Ordering(keys, order), BlockOrdering(keys, order)
+    plain, blocked, seen = Ordering(keys, order), BlockOrdering(keys, order), Observation()
+    rows = materialize(rows.observe(seen, F.count("*").alias("rows")))
+    if seen.get["rows"] <= MAX_WINDOW_ROWS:
+        return compute(rows, plain)
+    long_groups = materialize(rows.groupBy(*keys).count().where(F.col("count") > MAX_WINDOW_ROWS).drop("count"))
     if long_groups.isEmpty():
         return compute(rows, plain)
     short = join_per_key(rows, long_groups, keys, "left_anti", nulls_match=True)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import seconds_later, slot_start
 from tallyhouse.operators.deliveries import UPLOAD_ORDER, is_csv
+from tallyhouse.operators.ordering import Ordering, in_sequence
 from tallyhouse.operators.upsert import replaced_rows
 from tallyhouse.plans.triggers import notified_csv_objects
 from tallyhouse.schema import Table
@@ -167,8 +168,13 @@ def read_missed_triggers(store: TableStore) -> DataFrame:
 
 
 def _with_answers(events: DataFrame) -> DataFrame:
-    happened_at = F.col("happened_at")
-    from_now_on = Window.partitionBy(*TRIGGER_EVENTS.keys).orderBy(happened_at.desc())
-    next_notice = F.min(F.when(F.isnull("upload_id"), happened_at)).over(from_now_on)
+    """Go through each quarter backwards, notices first among equal times, remembering the nearest notice."""
+    happened_at, next_notice = F.col("happened_at"), F.col("next_notice")
+
+    def with_next_notice(quarters: DataFrame, ordering: Ordering) -> DataFrame:
+        return ordering.with_running_min(quarters, "next_notice", F.when(F.isnull("upload_id"), happened_at))
+
+    backwards = events.withColumn("age", -F.unix_micros(happened_at))
+    answered = in_sequence(backwards, TRIGGER_EVENTS.keys, ["age", "upload_id"], with_next_notice)
     is_in_time = next_notice <= seconds_later(happened_at, ANSWER_WITHIN_SECONDS)
-    return events.withColumn("notified_at", F.when(is_in_time, next_notice))
+    return answered.withColumn("notified_at", F.when(is_in_time, next_notice))

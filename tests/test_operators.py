@@ -138,6 +138,18 @@ def test_neighbours_and_running_sums_do_not_depend_on_group_length(spark):
     assert bag(in_sequence(shuffled, ["a"], ["b"], compute)) == Counter(expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_running_minima_pass_through_blocks_without_a_value(spark):
+    values = {20: 7, 30: 9, 150: 3}
+    rows = frame(spark, KEYED, [(0, f"{place:03}", values.get(place)) for place in range(200)] + [(1, "alone", 8)])
+
+    def compute(group, ordering):
+        return ordering.with_running_min(group, "least", F.col("value"))
+
+    minima = bag(in_sequence(rows, ["a"], ["b"], compute), "a", "least")
+    assert minima == {(0, None): 20, (0, 7): 130, (0, 3): 50, (1, 8): 1}
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_blocks_divide_a_single_group(spark):
     blocks = BlockOrdering([], ["id"]).in_blocks(spark.range(8000)).groupBy(BLOCK).count().collect()
