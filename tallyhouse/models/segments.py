@@ -68,23 +68,16 @@ def _with_distances(cells: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
         overlap = F.sum(count * F.col(f"mix_{number}")) / orders
         return F.abs(F.round(own_norm - 2 * overlap + F.lit(mix_norms[number]), _PLACES))
 
-    distances = {number: distance_to(number) for number in sizes}
-    own = F.coalesce(*(F.when(segment == number, distance) for number, distance in distances.items()))
+    by_number = [distance_to(number) if number in sizes else F.lit(None) for number in range(max(sizes) + 1)]
+    own, least = F.get("distances", segment), F.array_min("distances")
     # Of two segments that are equally near, a country keeps its own.
-    choices = [
-        F.struct(distance.alias("distance"), (segment != number).alias("moves"), F.lit(number).alias("number"))
-        for number, distance in distances.items()
-    ]
-    best = F.array_min(F.array(*choices))
+    nearest = F.when(own == least, segment).otherwise(F.array_position("distances", least).cast("int") - 1)
     return (
         join_per_key(cells, mixes, ["item_type"])
         .groupBy("country", segment)
-        .agg(
-            orders.alias("order_count"),
-            own.alias("distance"),
-            best["number"].alias("nearest"),
-            (own - best["distance"]).alias("gain"),
-        )
+        .agg(orders.alias("order_count"), F.array(*by_number).alias("distances"))
+        .withColumns({"distance": own, "nearest": nearest, "gain": own - least})
+        .drop("distances")
     )
 
 

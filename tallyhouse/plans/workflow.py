@@ -36,7 +36,7 @@ def run_workflow(
     multiline: bool = False,
     limits: Mapping[str, float] | None = None,
 ) -> RunReport:
-    """Run the :func:`~tallyhouse.plans.raw_load.raw_load` and, once that has succeeded, both rollups.
+    """Run :func:`~tallyhouse.plans.raw_load.raw_load` and, once that has succeeded, both rollups.
 
     The run fails if any of its three jobs does. Give it a ``run_id`` to make it resumable: each job
     records the id in the very commit that changes its tables, so calling again with the same id does

@@ -77,6 +77,12 @@ class Warehouse(TableStore):
         self.refresh_catalog()
         return result
 
+    def is_done(self, step: str | None) -> bool:
+        # The attempt that did the step may have stopped before it could tell the catalog.
+        if done := super().is_done(step):
+            self.refresh_catalog()
+        return done
+
     def refresh_catalog(self) -> None:
         """Point every catalog table at its current rows."""
         with self._catalog_lock:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.schema import BY_REGION, TARGET_SALES, WAREHOUSE_TABLES, ddl
+from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.warehouse import Warehouse
 from tests.building import bag, orders, upsert_orders
 
@@ -27,6 +28,12 @@ def test_the_catalog_follows_commits(spark, warehouse):
     assert spark.table(f"{warehouse.database}.target_sales").count() == 41
 
 
+def test_resuming_shows_a_commit_that_the_catalog_missed(spark, warehouse):
+    upsert_orders(TableStore(spark, warehouse.root), (1,), step="nightly")
+    assert Warehouse(spark, warehouse.database).is_done("nightly")
+    assert spark.table(f"{warehouse.database}.target_sales").count() == 1
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_an_incremental_warehouse_shows_small_upserts_without_rewriting(spark, tmp_path):
     created = Warehouse.create(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "it's here"), incremental=True)
