@@ -20,7 +20,6 @@ def local_session(cores: int, memory: str = "4g", settings: Mapping[str, str] |
     """
     sized = {
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": f"-Xms{memory} -XX:+UseParallelGC -XX:MetaspaceSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
