@@ -32,8 +32,17 @@ def linked_groups(holdings: DataFrame, member: str, shared: str, group: str) ->
         .agg(F.min(member).alias("parent"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    links = join_per_key(holdings, anchors, [shared]).select(F.col(member).alias("node"), "parent")
-    edges = materialize(links.where(F.col("node") != F.col("parent")).distinct())
+    return connected_components(join_per_key(holdings, anchors, [shared]).select(member, "parent"), member, group)
+
+
+def connected_components(links: DataFrame, member: str, group: str) -> DataFrame:
+    """Group the members that the two columns of ``links`` connect, directly or through other members.
+
+    Returns:
+        The columns ``member`` and ``group``, for every member that is not itself the smallest of its group.
+    """
+    downward = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
+    edges = materialize(downward.where(F.col("node") != F.col("parent")).distinct())
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges.select(F.col("node").alias(member), F.col("parent").alias(group))

@@ -26,14 +26,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to scratch, with a folder per value of ``partition_by`` if given, and read them back.
 
     This cuts lineage in a way that survives lost executors, lets several consumers share one
     computation while each reads only its own columns, and tells the optimizer the true size.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder, partitionBy=partition_by)
+    rows.write.parquet(folder, partitionBy=partition_by, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
