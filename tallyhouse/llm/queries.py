@@ -9,16 +9,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus
+from tallyhouse.llm.cotraining import score_quality
 from tallyhouse.llm.decontamination import with_contamination
+from tallyhouse.llm.html_extraction import extract_main_text
+from tallyhouse.llm.jaccard_join import jaccard_components
+from tallyhouse.llm.language_id import identify_languages
+from tallyhouse.llm.language_model import LanguageModel
 from tallyhouse.llm.packing import pack
 from tallyhouse.llm.pii import BASE_RECOGNIZERS, with_personal_data
 from tallyhouse.llm.token_files import read_tokens, write_tokens
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from tallyhouse.sources.scratch import materialize, scratch_folder
 
 # The ids that follow each document in packed sequences and in token files.
 PACKING_END_ID = 1
 TOKEN_FILE_END_ID = 2
 
+# Addresses whose verdict is fixed, whatever their labels say.
+URL_RULES = (
+    Rule(ALLOW, "org/"),
+    Rule(BLOCK, "example.org/es/"),
+    Rule(BLOCK, "example.org/en/1"),
+    Rule(ALLOW, "com/fr/"),
+    Rule(BLOCK, "com/de/"),
+)
+
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies when all are packed into sequences of 2048 ids."""
@@ -61,3 +76,32 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of five-word shingles, and its component under links of 75% Jaccard similarity."""
+    return jaccard_components(corpus.documents(spark, folder))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, from its text, its page and its host, with a text model fitted to the corpus."""
+    documents = corpus.documents(spark, folder)
+    return identify_languages(documents, corpus.pages(spark, folder), LanguageModel.fit(documents))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page."""
+    extracted = extract_main_text(corpus.pages(spark, folder).drop("doc_id"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow each page's address. A page is good if its document is labelled of quality and not toxic."""
+    is_good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
+    labels = corpus.labels(spark, folder).groupBy("doc_id").agg(F.avg(is_good.cast("int")).alias("good"))
+    return judge_urls(corpus.pages(spark, folder).join(materialize(labels), "doc_id", "left"), URL_RULES)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being of good quality, from co-trained content and metadata classifiers."""
+    return score_quality(corpus.documents(spark, folder), corpus.pages(spark, folder), corpus.labels(spark, folder))

@@ -1,0 +1,108 @@
+"""The first pass of the Jaccard join, which finds the few sets that share enough signatures to have any link.
+
+Signatures travel in packed arrays, one for each slice of texts and shard of the signature space. One that repeats
+within its slice is known to be shared and is sent once, without its holders, so frequent ones overload no shard.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
+
+from tallyhouse.llm.parity_sketch import Similarity
+from tallyhouse.llm.runtime import map_batches
+from tallyhouse.llm.text_arrays import row_ranges, run_starts
+from tallyhouse.sources.scratch import materialize
+
+# The amounts of text whose signatures are packed together, and of which a shard gets its share.
+SLICE_BYTES = 4 << 20
+SHARD_BYTES = 8 << 20
+
+# A holder is a set in one band. Its balance is the signatures that it shares, less those that it must share.
+_TALLIES = pa.schema(
+    {"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "holder": pa.int64(), "balance": pa.int64()}
+)
+_PARCELS = pa.schema([*_TALLIES, ("shard", pa.int64()), ("keys", pa.binary()), ("holders", pa.binary())])
+_NOBODY = -1
+
+
+def screen(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Sketch all ``texts`` (``doc_id``, ``text``) once.
+
+    Returns:
+        The ``doc_id``, ``n_shingles`` and 128-bit set ``digest`` of every row, and the smallest ``doc_id`` of each
+        distinct set that may be linked with another.
+    """
+    size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 1
+    shards = math.ceil(size / SHARD_BYTES)
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end in row_ranges(batch["text"], SLICE_BYTES):
+                yield pa.RecordBatch.from_pylist(list(_parcels(batch[first:end], similarity, shards)), _PARCELS)
+
+    parcels = map_batches(texts, deal, _PARCELS).withColumn(
+        "shard", F.coalesce("shard", F.pmod(F.xxhash64("doc_id", "digest", "holder"), F.lit(shards)))
+    )
+    tallies = materialize(parcels.groupBy("shard").applyInArrow(_tally_shard, from_arrow_schema(_TALLIES)))
+    balances = tallies.groupBy("holder").agg(F.sum("balance").alias("balance"), F.min("doc_id").alias("doc_id"))
+    profiles = tallies.where(F.col("digest").isNotNull()).select("doc_id", "n_shingles", "digest")
+    return profiles, materialize(balances.where(F.col("balance") >= 0).select("doc_id"))
+
+
+def holder_of(digest: bytes, band: int) -> int:
+    """A non-negative number for a set in a band."""
+    return xxh3_64_intdigest(digest, band) >> 1
+
+
+def _parcels(texts: pa.RecordBatch, similarity: Similarity, shards: int) -> Iterator[dict]:
+    sketched = []
+    for doc_id, shingles in zip(texts["doc_id"].to_pylist(), similarity.shingle_sets(texts["text"])):
+        digest = xxh3_128_digest(shingles)
+        yield {"doc_id": doc_id, "n_shingles": len(shingles), "digest": digest}
+        for band in similarity.bands(len(shingles)):
+            sketched.append((doc_id, holder_of(digest, band), *similarity.signatures(shingles, band)))
+    if not sketched:
+        return
+
+    doc_ids, holders, sketches, must_share = zip(*sketched)
+    signatures = np.concatenate(sketches)
+    owners = np.repeat(np.arange(len(sketches)), list(map(len, sketches)))
+    is_shared = _repeats(signatures)
+    balances = np.bincount(owners[is_shared], minlength=len(sketches)) - must_share
+    for doc_id, holder, balance in zip(doc_ids, holders, balances.tolist()):
+        yield {"doc_id": doc_id, "holder": holder, "balance": balance}
+
+    known = np.unique(signatures[is_shared])
+    sent = np.append(signatures[~is_shared], known)
+    senders = np.append(np.array(holders)[owners[~is_shared]], np.full(len(known), _NOBODY))
+    # The upper half of a signature picks the shard and the lower half is sent. A collision only adds a suspect.
+    shard_of = ((sent >> np.uint64(32)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard_of, kind="stable")
+    for places in np.split(order, run_starts(shard_of[order])[1:]):
+        keys = sent[places].astype(np.uint32)
+        yield {"shard": int(shard_of[places[0]]), "keys": keys.tobytes(), "holders": senders[places].tobytes()}
+
+
+def _tally_shard(parcels: pa.Table) -> pa.Table:
+    keys = np.frombuffer(b"".join(parcels["keys"].drop_null().to_pylist()), np.uint32)
+    holders = np.frombuffer(b"".join(parcels["holders"].drop_null().to_pylist()), np.int64)
+    sharing, shared = np.unique(holders[_repeats(keys) & (holders != _NOBODY)], return_counts=True)
+    passed_on = parcels.filter(parcels["keys"].is_null()).select(_TALLIES.names)
+    return pa.concat_tables([passed_on, pa.table({"holder": sharing, "balance": shared})], promote_options="default")
+
+
+def _repeats(values: np.ndarray) -> np.ndarray:
+    order = np.argsort(values)
+    in_order = values[order]
+    twins = np.flatnonzero(in_order[1:] == in_order[:-1])
+    repeats = np.zeros(len(values), bool)
+    repeats[order[twins]] = repeats[order[twins + 1]] = True
+    return repeats
