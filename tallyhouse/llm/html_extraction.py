@@ -44,7 +44,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     def from_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return batches_of(_generalised((host, Term.from_bytes(part)) for host, part in tuples_of(batches)), _PARTS)
 
-    hosted = pages.select(host_of(F.col("url")).alias("host"), "html").where((F.col("host") != "") & (F.col("html") != ""))
+    hosted = pages.select(host_of(F.col("url")).alias("host"), "html").where("host != '' AND html != ''")
     parts = map_batches(hosted, from_pages, _PARTS)
     for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGERS_PER_HOST))], ["host"]):
         parts = map_batches(parts.repartition(*keys).sortWithinPartitions("host", "wrapper"), from_parts, _PARTS)
@@ -88,7 +88,7 @@ def main_text(html: str | None, wrapper: Term | None = None) -> str:
         slots = varying
     numbers = {number for own, _ in slots for number in own.blocks}
     if numbers:
-        headlines = [number for region in regions for number in _headlines(region)]
+        headlines = [number for region in regions for number in _headlines(region, in_article=True)]
         numbers.update(headlines or [number for number in _headlines(whole) if number < min(numbers)][-1:])
     return "\n".join(blocks[number] for number in sorted(numbers))
 
@@ -128,6 +128,8 @@ def _article_regions(match: _Match) -> list[_Match]:
         best, most = max(layout, key=lambda weighed: weighed[1], default=(None, 0))
         if most <= 2 * sum(weight for _, weight in prose) or any(_is_headline(known) for known, _ in prose):
             break
+        if any(_accompanies(best[1], other, match[1].seen) for other in match[1].children):
+            return []
         peers = [child for child, _ in layout if child[0].name == best[0].name]
         if best[1].repeated or (best[0].tag == "section" and len(peers) > 1):
             return peers
@@ -135,6 +137,11 @@ def _article_regions(match: _Match) -> list[_Match]:
     return [match]
 
 
+def _accompanies(term: Term, other: Term, pages: int) -> bool:
+    """Whether ``term`` usually stands beside a far weightier one. Where that is missing, so is the article."""
+    return _weight(other) > 5 * _weight(term) and term.seen + other.seen - pages > term.seen / 2
+
+
 def _content_slots(match: _Match) -> Iterator[_Match]:
     own, known = match
     if own.name == TEXT:
@@ -148,13 +155,13 @@ def _content_slots(match: _Match) -> Iterator[_Match]:
 
 
 def _headlines(match: _Match, in_article: bool = False) -> list[int]:
-    """The blocks of varying top headings, which may also stand in an article's own header."""
+    """The blocks of top headings: those in an article, its own header included, and those elsewhere that vary."""
     own, known = match
     in_article = in_article or own.tag in ("article", "main")
     if _is_furniture(known) and not (in_article and "header" in own.name):
         return []
     if own.tag == "h1":
-        return sorted(number for slot in own.walk() for number in slot.blocks) if _is_headline(known) else []
+        return sorted(number for slot in own.walk() for number in slot.blocks if in_article or _is_headline(known))
     return [number for child in _children(match) for number in _headlines(child, in_article)]
 
 

@@ -112,7 +112,8 @@ class _TreeBuilder:
 
     def _end_block(self) -> None:
         if block := " ".join("".join(self._pending).split()):
-            slot = Term(TEXT, chars=len(block), link_chars=min(self._link_chars, len(block)), blocks=[len(self._blocks)])
+            link_chars = min(self._link_chars, len(block))
+            slot = Term(TEXT, chars=len(block), link_chars=link_chars, blocks=[len(self._blocks)])
             self._open[-1][1].children.append(slot)
             self._blocks.append(block)
         self._pending, self._link_chars = [], 0

@@ -115,7 +115,7 @@ def fold_repeats(terms: list[Term]) -> list[Term]:
 
 
 def align(ours: list[Term], theirs: list[Term]) -> dict[Term, Term]:
-    """The partner among ``ours`` of each of ``theirs`` that has one. Terms of one name pair up in order, by likeness."""
+    """The partner among ``ours`` of each of ``theirs`` that has one. Namesakes pair up in order, by likeness."""
     by_name = defaultdict(lambda: ([], []))
     for side, terms in enumerate((ours, theirs)):
         for term in terms:
@@ -174,7 +174,8 @@ def _fold_squares(terms: list[Term]) -> list[Term]:
     folded = terms[:1]
     for term in terms[1:]:
         last = folded[-1]
-        if last.name == term.name and (last.optional or term.optional) and _overlap(_shape(last), _shape(term)) >= _ALIKE:
+        is_mismatch = last.name == term.name and (last.optional or term.optional)
+        if is_mismatch and _overlap(_shape(last), _shape(term)) >= _ALIKE:
             optional = last.optional and term.optional
             _absorb(last, term)
             last.optional, last.repeated = optional, True
@@ -190,19 +191,26 @@ def _best_pairs(ours: list[Term], theirs: list[Term]) -> tuple[tuple[Term, Term]
     for own in ours:
         row = best[:1]
         for index, other in enumerate(theirs):
-            likeness = 0.1 + _overlap(shapes[own], shapes[other]) + bool(digests[own] & digests[other])
-            paired = (best[index][0] + likeness**2, (*best[index][1], (other, own)))
+            shared = sum(min(share, shapes[other].get(path, 0)) for path, share in shapes[own].items())
+            likeness = 0.1 + shared * _overlap(shapes[own], shapes[other]) + bool(digests[own] & digests[other])
+            paired = (best[index][0] + likeness, (*best[index][1], (other, own)))
             row.append(max(best[index + 1], row[-1], paired, key=lambda choice: choice[0]))
         best = row
     return best[-1][1]
 
 
-def _shape(term: Term, depth: int = 4) -> set[tuple]:
-    """The paths within a term, down to whether its slots hold links."""
+def _shape(term: Term, depth: int = 4) -> dict[tuple, float]:
+    """The paths to a term's slots, down to whether they hold links, and how usual each is."""
     if term.name == TEXT:
-        return {(2 * term.link_chars > term.chars,)}
-    return {(child.name, *path) for child in term.children if depth for path in _shape(child, depth - 1)} or {()}
-
-
-def _overlap(one: set, other: set) -> float:
-    return len(one & other) / len(one | other)
+        return {(2 * term.link_chars > term.chars,): 1.0}
+    return {
+        (child.name, *path): share * min(child.seen / term.seen, 1)
+        for child in (term.children if depth else ())
+        for path, share in _shape(child, depth - 1).items()
+    }
+
+
+def _overlap(one: dict[tuple, float], other: dict[tuple, float]) -> float:
+    """The share of both shapes that lies on paths which they have in common."""
+    total = sum(one.values()) + sum(other.values())
+    return sum(one[path] + other[path] for path in one.keys() & other.keys()) / total if total else 1.0
