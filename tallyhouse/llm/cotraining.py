@@ -57,7 +57,8 @@ class ViewModel:
             for own, values in zip(weights, columns):
                 chance = _sigmoid(logits)
                 slope = np.bincount(values, importance * (labels - chance), BUCKETS) - own
-                step = np.clip(slope / (np.bincount(values, importance * chance * (1 - chance), BUCKETS) + 1), -1, 1) / 2
+                curvature = np.bincount(values, importance * chance * (1 - chance), BUCKETS) + 1
+                step = np.clip(slope / curvature, -1, 1) / 2
                 own += step
                 logits += step[values]
         return cls(weights, bias)
@@ -78,7 +79,11 @@ class ViewModel:
 
 
 def score_quality(
-    documents: DataFrame, pages: DataFrame, labels: DataFrame, training: CoTraining = CoTraining(), min_score: float = 0.5
+    documents: DataFrame,
+    pages: DataFrame,
+    labels: DataFrame,
+    training: CoTraining = CoTraining(),
+    min_score: float = 0.5,
 ) -> DataFrame:
     """For every row of ``documents``: ``doc_id``, ``content_score``, ``metadata_score``, ``score`` and ``keep``.
 
@@ -131,12 +136,14 @@ def _with_logits(rows: DataFrame, training: CoTraining) -> DataFrame:
         confident = unlabelled.where(F.greatest(*(F.abs(f"{view}_logit") for view in VIEWS)) >= sure)
         lessons = _bounded_sample(confident, training.max_pseudo_labelled * done // training.rounds)
         for pupil, teacher in (VIEWS, reversed(VIEWS)):
-            verdicts, seen = lessons[f"{teacher}_logit"].to_numpy(), _matrix(lessons[pupil].combine_chunks(), widths[pupil])
+            verdicts = lessons[f"{teacher}_logit"].to_numpy()
+            seen = _matrix(lessons[pupil].combine_chunks(), widths[pupil])
             models[pupil] = trained(pupil, seen[abs(verdicts) >= sure], verdicts[abs(verdicts) >= sure] > 0)
 
     held_out_logits = np.column_stack([models[view].logits(features[view][is_held_out]) for view in VIEWS])
     *slopes, shift = _logistic_blend(held_out_logits, labels[is_held_out]).tolist()
-    return judged(rows).withColumn("logit", sum(slope * F.col(f"{view}_logit") for slope, view in zip(slopes, VIEWS)) + shift)
+    blended = sum(slope * F.col(f"{view}_logit") for slope, view in zip(slopes, VIEWS)) + shift
+    return judged(rows).withColumn("logit", blended)
 
 
 def _bounded_sample(rows: DataFrame, bound: int) -> pa.Table:

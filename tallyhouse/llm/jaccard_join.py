@@ -120,7 +120,8 @@ def _seats_with_pivots(held: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.max("n_shingles").alias("n_shingles"), F.min("first").alias("pivot"))
     )
-    seated = _in_cells(followers, "pivot").select("cell", F.posexplode(F.array("pivot", "doc_id")).alias("side", "doc_id"))
+    both_sides = F.posexplode(F.array("pivot", "doc_id")).alias("side", "doc_id")
+    seated = _in_cells(followers, "pivot").select("cell", both_sides)
     return seated.distinct().select(
         F.col("cell").alias("meeting"),
         "doc_id",
@@ -140,7 +141,9 @@ def _seats_across_groups(held: DataFrame) -> DataFrame:
     )
     contested = broadcast_if_small(materialize(spread.where(F.col("groups") > 1).drop("groups")), row_bytes=32)
     claims = held.join(contested, "signature")
-    rivals = claims.groupBy("doc_id", "group").agg(F.max("n_shingles").alias("n_shingles"), F.min("largest").alias("pivot"))
+    rivals = claims.groupBy("doc_id", "group").agg(
+        F.max("n_shingles").alias("n_shingles"), F.min("largest").alias("pivot")
+    )
     cells = _in_cells(rivals.withColumn("is_settled", F.col("group") == F.col("pivot")), "pivot", "is_settled")
     cells = broadcast_if_small(cells.select("doc_id", "group", "cell"), row_bytes=32)
 

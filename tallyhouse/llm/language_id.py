@@ -131,10 +131,11 @@ def _judged(
     )
     best = F.array_position("posterior", F.array_max("posterior")).cast("int") - 1
     language = F.coalesce(F.get(F.lit(list(model.classes)), best), F.lit(UNDETERMINED))
+    confidence = F.zeroifnull(F.array_max("posterior"))
     is_wanted = F.col("language").isin(*(model.languages if wanted is None else wanted))
     return (
         fuse(evidence, model.classes)
-        .select("doc_id", "row_key", language.alias("language"), F.zeroifnull(F.array_max("posterior")).alias("confidence"))
+        .select("doc_id", "row_key", language.alias("language"), confidence.alias("confidence"))
         .withColumn("keep", is_wanted & (F.col("confidence") >= min_confidence))
     )
 

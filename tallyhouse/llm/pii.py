@@ -156,7 +156,9 @@ def redact(
     )
 
 
-def personal_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, threshold: float = THRESHOLD) -> Column:
+def personal_spans(
+    text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, threshold: float = THRESHOLD
+) -> Column:
     """The ``kind``, ``start``, ``end`` and ``score`` of all confirmed spans that score at least ``threshold``.
 
     Positions are code points from 0, and ends are exclusive. Spans are ordered by recognizer and then by start, and

@@ -72,8 +72,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), tree: TemplateTree
     """
     host, path = F.col("host"), F.col("path")
     parts = [host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")]
-    addresses = materialize(pages.select("page_id", *parts, F.col("good").cast("double")).withColumn("shape", _shape(path)))
-    paths = addresses.groupBy("host", "shape").agg(F.count("good").alias("labelled"), F.sum(F.zeroifnull("good")).alias("good"))
+    addresses = pages.select("page_id", *parts, F.col("good").cast("double"))
+    addresses = materialize(addresses.withColumn("shape", _shape(path)))
+    counts = [F.count("good").alias("labelled"), F.sum(F.zeroifnull("good")).alias("good")]
+    paths = addresses.groupBy("host", "shape").agg(*counts)
     templates = _templates(materialize(paths), tree).select("host", "shape", "template", "purity")
 
     by_rank = sorted(rules, key=lambda rule: (-len(rule.prefix), rule.verdict != BLOCK))
@@ -114,16 +116,18 @@ def _outstanding_branches(paths: DataFrame, tree: TemplateTree) -> DataFrame:
     rate = F.try_divide(all_good, all_labelled)
     variance = rate * (1 - rate) * labelled * F.try_divide(all_labelled - labelled, all_labelled)
     z_score = F.try_divide(F.abs(good - rate * labelled), F.sqrt(F.greatest(variance, F.lit(0.0))))
-    branches = paths.groupBy("host", "template", "segment", all_labelled, all_good).agg(*(F.sum(n).alias(n) for n in _COUNTS))
-    outstanding = branches.where((labelled >= tree.min_labels) & (z_score >= tree.min_z_score))
     names = ("host", "template", "segment")
+    branches = paths.groupBy(*names, all_labelled, all_good).agg(*(F.sum(n).alias(n) for n in _COUNTS))
+    outstanding = branches.where((labelled >= tree.min_labels) & (z_score >= tree.min_z_score))
     return _sized(materialize(outstanding.select(*names, F.lit(True).alias("stands_out"))), *names)
 
 
 def _at_nodes(paths: DataFrame, tree: TemplateTree) -> DataFrame:
     """Give each path the counts and purity of its template. An only child has nothing to add to its parent's."""
     nodes = materialize(paths.groupBy("host", "template").agg(*(F.sum(n).alias(f"own_{n}") for n in _COUNTS)))
-    smoothed = F.try_divide(F.col("own_good") + tree.smoothing * F.col("purity"), F.col("own_labelled") + tree.smoothing)
+    smoothed = F.try_divide(
+        F.col("own_good") + tree.smoothing * F.col("purity"), F.col("own_labelled") + tree.smoothing
+    )
     purity = F.coalesce(F.when(F.col("own_labelled") != F.col("node_labelled"), smoothed), "purity")
     at_nodes = paths.join(_sized(nodes, "host", "template"), ["host", "template"])
     node_counts = (F.col(f"own_{n}").alias(f"node_{n}") for n in _COUNTS)
