@@ -1,114 +1,78 @@
 """Market segments: k-means over countries' mixes of item types, each country weighted by its orders.
 
-Mixes stay in long form, one row per country and item type, so neither the number of countries nor the
-number of item types is limited by one machine. Only a few numbers per segment leave the cluster. There
-is no random start: beginning with one segment, the worst-served country founds each further one.
+Each iteration is one aggregation, which yields the orders of each segment by item type; nothing else leaves the
+cluster. There is no random start: the largest country is the first seed, and the worst-served one each further seed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import join_per_key
 from tallyhouse.sources.scratch import materialize
 
 SEGMENTS = 4
-# The division is settled when no country is nearer to another segment by more than this.
-TOLERANCE = 0.0009
 
-# Distances are compared at this many places, so that the order of floating-point sums decides nothing.
-_PLACES = 13
+Counts = Mapping[str, int]
 
 
 def segment_countries(orders: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Divide countries into ``segments`` non-empty segments, or as many as there are different mixes.
 
-    Returns each ``country`` with its ``order_count``, its ``segment`` (named after its first country by
-    code point) and the squared Euclidean ``distance`` between its mix and the segment's.
+    Iterations go on until no country moves. Returns each ``country`` with its ``order_count``, its ``segment`` (named
+    after its first country by code point) and the squared Euclidean ``distance`` between its mix and the segment's.
     """
-    cells = materialize(orders.select("country", "item_type").dropna().groupBy("country", "item_type").count())
-    members = cells.select("country", F.lit(0).alias("segment")).distinct()
-    sizes = {0: cells.agg(F.sum("count")).first()[0] or 1}
-    while True:
-        placed = materialize(_with_distances(join_per_key(cells, members, ["country"]), sizes))
-        summary = _summary(placed)
-        sizes = {row.nearest: row.orders for row in summary}
-        next_segment = F.col("nearest")
-
-        misfit = min((row.misfit for row in summary if row.countries > 1), default=None)
-        if len(sizes) < segments and misfit and misfit.negated_error < 0:
-            founded = min(set(range(segments)) - set(sizes))
-            sizes[misfit.nearest] -= misfit.order_count
-            sizes[founded] = misfit.order_count
-            next_segment = F.when(F.col("country") == misfit.country, founded).otherwise(next_segment)
-        elif all(row.gain <= TOLERANCE for row in summary):
-            return _named(placed)
-        members = placed.select("country", next_segment.alias("segment"))
-
-
-def _with_distances(cells: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
-    """Each country's ``distance`` from its own segment, its ``nearest`` segment, and the ``gain`` from moving.
-
-    For a mix x and a segment's mix c, the squared distance is x.x - 2 x.c + c.c, of which the first two
-    terms need only the item types that the country has.
-
-    Args:
-        cells: The ``count`` of orders by ``country`` and ``item_type``, with the country's ``segment``.
-        sizes: The number of orders in each segment.
-    """
-    mixes, mix_norms = _segment_mixes(cells, sizes)
-    count, segment = F.col("count"), F.col("segment")
-    orders = F.sum(count)
-
-    def distance_to(number: int) -> Column:
-        own_norm = F.sum(F.pow(count, 2)) / F.pow(orders, 2)
-        overlap = F.sum(count * F.col(f"mix_{number}")) / orders
-        return F.abs(F.round(own_norm - 2 * overlap + F.lit(mix_norms[number]), _PLACES))
-
-    by_number = [distance_to(number) if number in sizes else F.lit(None) for number in range(max(sizes) + 1)]
-    own, least = F.get("distances", segment), F.array_min("distances")
-    # Of two segments that are equally near, a country keeps its own.
-    nearest = F.when(own == least, segment).otherwise(F.array_position("distances", least).cast("int") - 1)
-    return (
-        join_per_key(cells, mixes, ["item_type"])
-        .groupBy("country", segment)
-        .agg(orders.alias("order_count"), F.array(*by_number).alias("distances"))
-        .withColumns({"distance": own, "nearest": nearest, "gain": own - least})
-        .drop("distances")
-    )
-
+    cells = orders.select("country", "item_type").dropna().groupBy("country", "item_type").count()
+    counts = F.map_from_entries(F.sort_array(F.collect_list(F.struct("item_type", "count"))))
+    countries = materialize(cells.groupBy("country").agg(F.sum("count").alias("order_count"), counts.alias("counts")))
 
-def _segment_mixes(cells: DataFrame, sizes: Mapping[int, int]) -> tuple[DataFrame, dict[int, float]]:
-    """Each item type's share of each segment, as ``mix_<segment>``, and every segment's sum of squared shares."""
-    shares = [
-        (F.sum(F.when(F.col("segment") == number, F.col("count")).otherwise(0)) / size).alias(f"mix_{number}")
-        for number, size in sizes.items()
-    ]
-    norms = Observation()
-    squares = [F.sum(F.pow(f"mix_{number}", 2)).alias(str(number)) for number in sizes]
-    mixes = materialize(cells.groupBy("item_type").agg(*shares).observe(norms, *squares))
-    return mixes, {number: norms.get.get(str(number)) or 0.0 for number in sizes}
-
-
-def _summary(placed: DataFrame) -> list[Row]:
-    """For each segment once countries have moved: its size, its largest ``gain`` and its worst-served country."""
-    error = F.col("order_count") * (F.col("distance") - F.col("gain"))
-    return (
-        placed.groupBy("nearest")
-        .agg(
-            F.sum("order_count").alias("orders"),
-            F.count("*").alias("countries"),
-            F.max("gain").alias("gain"),
-            F.min(F.struct((-error).alias("negated_error"), "country", "order_count", "nearest")).alias("misfit"),
-        )
+    centres: list[Counts] = []
+    while True:
+        while len(centres) < segments and (seed := _worst_served(countries, centres)):
+            centres.append(seed)
+        names, moved = _gathered(countries, centres)
+        if moved == centres:
+            break
+        centres = moved
+    segment = F.get(F.lit(names).cast("array<string>"), "nearest").alias("segment")
+    return _placed(countries, centres).select("country", "order_count", segment, "distance")
+
+
+def _placed(countries: DataFrame, centres: Sequence[Counts]) -> DataFrame:
+    """Add the number of each country's ``nearest`` centre, the first of any that tie, and its ``distance``."""
+
+    def squared_gap(_: Column, own: Column, share: Column) -> Column:
+        return F.pow(F.zeroifnull(own) / F.col("order_count") - F.zeroifnull(share), 2)
+
+    def distance(mix: Column) -> Column:
+        return F.aggregate(F.map_values(F.map_zip_with("counts", mix, squared_gap)), F.lit(0.0), lambda a, b: a + b)
+
+    mixes = [{item: count / sum(centre.values()) for item, count in sorted(centre.items())} for centre in centres]
+    least = F.array_min("distances")
+    return countries.withColumn(
+        "distances", F.transform(F.from_json(F.lit(json.dumps(mixes)), "array<map<string, double>>"), distance)
+    ).withColumns({"nearest": F.array_position("distances", least).cast("int") - 1, "distance": least})
+
+
+def _worst_served(countries: DataFrame, centres: Sequence[Counts]) -> Counts | None:
+    """The counts of the country that adds most to the error, unless every mix is a centre already."""
+    error = F.col("order_count") * F.coalesce("distance", F.lit(1.0))
+    worst = _placed(countries, centres).where(error > 0).orderBy(error.desc(), "country").first()
+    return worst and worst.counts
+
+
+def _gathered(countries: DataFrame, centres: Sequence[Counts]) -> tuple[list[str], list[Counts]]:
+    """The first country and the summed counts of those nearest to each centre. One that has none is left out."""
+    cells = (
+        _placed(countries, centres)
+        .select("nearest", "country", F.explode("counts").alias("item_type", "orders"))
+        .groupBy("nearest", "item_type")
+        .agg(F.sum("orders").alias("orders"), F.min("country").alias("country"))
         .collect()
     )
-
-
-def _named(placed: DataFrame) -> DataFrame:
-    names = placed.groupBy("segment").agg(F.min("country").alias("name"))
-    named = join_per_key(placed, names, ["segment"])
-    return named.select("country", "order_count", F.col("name").alias("segment"), "distance")
+    groups = [own for number in range(len(centres)) if (own := [cell for cell in cells if cell.nearest == number])]
+    names = [min(cell.country for cell in own) for own in groups]
+    return names, [{cell.item_type: cell.orders for cell in own} for own in groups]

@@ -21,10 +21,15 @@ def spelling_groups(orders: DataFrame) -> DataFrame:
     Returns each ``country`` with its ``order_count``, the group's most used spelling as
     ``standard_country``, and the ``group_orders`` and ``group_revenue`` of all its spellings together.
     """
+    return group_counted_spellings(orders.select("country", F.lit(1).alias("count"), "total_revenue"))
+
+
+def group_counted_spellings(counted: DataFrame) -> DataFrame:
+    """Like :func:`spelling_groups`, for rows that each stand for a ``count`` of orders."""
     spellings = materialize(
-        orders.where(F.col("country").isNotNull())
+        counted.where(F.col("country").isNotNull())
         .groupBy("country")
-        .agg(F.count("*").alias("order_count"), F.sum("total_revenue").alias("revenue"))
+        .agg(F.sum("count").alias("order_count"), F.sum("total_revenue").alias("revenue"))
         .withColumn("name", folded("country"))
     )
     patterns = spellings.select("name", F.explode(_typo_patterns(F.col("name"))).alias("pattern"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import known_date
 from tallyhouse.functions.fields import folded
 from tallyhouse.operators.skew import join_per_key
-from tallyhouse.quality.spellings import spelling_groups
+from tallyhouse.quality.spellings import group_counted_spellings
 from tallyhouse.schema import CATEGORY_FIELDS, NUMBER_COLUMNS
 from tallyhouse.sources.scratch import materialize
 
@@ -37,8 +37,8 @@ def standardise(orders: DataFrame) -> DataFrame:
 def _standard_names(orders: DataFrame) -> DataFrame:
     """Each combination of names in use, with a ``standard_<name>`` for each. The orders then need a single join."""
     in_use = materialize(orders.groupBy(*CATEGORY_FIELDS).count())
-    countries = spelling_groups(orders).select("country", "standard_country")
-    names = join_per_key(in_use, countries, ["country"], "left")
+    countries = group_counted_spellings(in_use.withColumn("total_revenue", F.lit(0)))
+    names = join_per_key(in_use, countries.select("country", "standard_country"), ["country"], "left")
     for name in CATEGORY_FIELDS:
         if name != "country":
             standard = _commonest(in_use, name, folded(name)).withColumnRenamed("commonest", f"standard_{name}")
