@@ -21,14 +21,14 @@ def notified_objects(notices: DataFrame) -> DataFrame:
     Replaces ``payload`` with ``record_no`` (from 1), ``bucket``, ``object_key`` and ``sequencer``,
     each null if the entry lacks it. A payload that is not valid JSON gives no row.
     """
-    # from_json ignores whatever follows the first value. The closing member is read only if nothing does.
-    enclosed = F.concat(F.lit('{"notice":'), F.col("payload"), F.lit(',"whole":true}'))
-    parsed = F.from_json(enclosed, "notice struct<Records: array<string>>, whole boolean", _STRICT_JSON)
-    entries = F.when(F.col("parsed.whole"), F.col("parsed.notice.Records"))
+    # from_json ignores whatever follows the first value. In a list, the payload is followed directly by its own digest,
+    # which it cannot contain, only if it is exactly one value.
+    digest = F.sha2("payload", 256)
+    listed = F.from_json(F.format_string('[%s,"%s"]', "payload", digest), "array<string>", _STRICT_JSON)
+    entries = F.when(F.get(listed, 1) == digest, F.from_json("payload", "Records array<string>")["Records"])
     kept = notices.drop("payload").columns
     return (
-        notices.withColumn("parsed", parsed)
-        .select(*kept, F.posexplode(entries).alias("index", "entry"))
+        notices.select(*kept, F.posexplode(entries).alias("index", "entry"))
         # Entries are parsed one by one, so that one of the wrong shape does not cost the others.
         .withColumn("s3", F.from_json("entry", _RECORD)["s3"])
         .select(
