@@ -15,7 +15,7 @@ from tallyhouse.queries import BATCH_REPORTS, MODELS, ORDER_REPORTS, QUERIES, ST
 from tallyhouse.schema import STAGE_SALES, TARGET_SALES
 from tallyhouse.sources.extracts import LANDING_ROWS, read_extract
 from tallyhouse.sources.landing import read_landing
-from tallyhouse.sources.store import Snapshot
+from tallyhouse.sources.store import TableStore
 
 _BATCH = (option("--source", "a folder of CSV files to take as the batch; by default, stage_sales"), MULTILINE)
 _HORIZON = (
@@ -33,8 +33,8 @@ def report(spark: SparkSession, given: Namespace) -> None:
 @command("preview", choice("report", BATCH_REPORTS), *_BATCH, *WAREHOUSE, OUTPUT)
 def preview(spark: SparkSession, given: Namespace) -> None:
     """Show what upserting a batch would do to the order table."""
-    now = open_warehouse(spark, given).snapshot()
-    deliver(BATCH_REPORTS[given.report](_batch(now, given), now.read(TARGET_SALES)), given)
+    warehouse = open_warehouse(spark, given)
+    deliver(BATCH_REPORTS[given.report](_batch(warehouse, given), warehouse.read(TARGET_SALES)), given)
 
 
 @command("validate", DATA, *WAREHOUSE)
@@ -54,7 +54,7 @@ def fit(spark: SparkSession, given: Namespace) -> None:
 def score(spark: SparkSession, given: Namespace) -> None:
     """Apply a stored model to a batch."""
     warehouse = open_warehouse(spark, given)
-    deliver(MODELS[given.model].score(warehouse, _batch(warehouse.snapshot(), given)), given)
+    deliver(MODELS[given.model].score(warehouse, _batch(warehouse, given)), given)
 
 
 @command("forecast", *_HORIZON, *WAREHOUSE, OUTPUT)
@@ -75,7 +75,7 @@ def query(spark: SparkSession, given: Namespace) -> None:
     deliver(QUERIES[given.query](spark, given.data), given)
 
 
-def _batch(now: Snapshot, given: Namespace) -> DataFrame:
+def _batch(warehouse: TableStore, given: Namespace) -> DataFrame:
     if given.source is None:
-        return now.read(STAGE_SALES)
-    return typed(read_landing(now.store.spark, given.source, given.multiline).where(~over_wide()))
+        return warehouse.read(STAGE_SALES)
+    return typed(read_landing(warehouse.spark, given.source, given.multiline).where(~over_wide()))

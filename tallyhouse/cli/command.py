@@ -46,14 +46,11 @@ def command(name: str, *options: Option) -> Callable[[Job], Command]:
 WAREHOUSE = (
     option("--database", "the warehouse's database; created if absent", required=True),
     option("--location", "the database's folder, if it has to be created"),
-    option(
-        "--incremental",
-        "create target_sales as a view, so that an upsert rewrites only the files that it touches",
-        action="store_true",
-    ),
+    option("--partitions", "how many key partitions large tables are to have; by default, as many as now", type=int),
 )
 SOURCE = option("--source", "the folder of CSV files", required=True)
 MULTILINE = option("--multiline", "allow line breaks inside quoted fields", action="store_true")
+SEPARATORS = option("--separators", "the characters that may separate a file's fields, such as ',;'", default=",")
 LANDING = (SOURCE, MULTILINE, option("--curated", "the folder of the curated Parquet layer", required=True))
 RUN_ID = option("--run-id", "names the run; repeating a command with the same id does only what is left")
 DATA = option("--data", "the folder of an extract's Parquet tables", required=True)
@@ -61,7 +58,7 @@ OUTPUT = option("--output", "a new folder for the result as Parquet; by default
 
 
 def open_warehouse(spark: SparkSession, given: Namespace) -> Warehouse:
-    return Warehouse.create(spark, given.database, given.location, incremental=given.incremental)
+    return Warehouse.create(spark, given.database, given.location, partitions=given.partitions)
 
 
 def deliver(result: DataFrame, given: Namespace) -> None:

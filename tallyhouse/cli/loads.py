@@ -8,17 +8,29 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.cli.command import DATA, LANDING, RUN_ID, SOURCE, WAREHOUSE, choice, command, open_warehouse, option
+from tallyhouse.cli.command import (
+    DATA,
+    LANDING,
+    RUN_ID,
+    SEPARATORS,
+    SOURCE,
+    WAREHOUSE,
+    choice,
+    command,
+    open_warehouse,
+    option,
+)
 from tallyhouse.operators.deliveries import delivered_rows
 from tallyhouse.plans import raw_load
+from tallyhouse.plans.curated import read_curated
 from tallyhouse.plans.delivery_load import load_deliveries
 from tallyhouse.plans.external import run_external_workflow
-from tallyhouse.plans.maintenance import fill_tables, table_inventory
+from tallyhouse.plans.maintenance import table_inventory
 from tallyhouse.plans.replica import apply_change_feed
 from tallyhouse.plans.rollup_load import load_rollup
 from tallyhouse.plans.workflow import run_workflow
 from tallyhouse.quality.limits import DEFAULT_LIMITS
-from tallyhouse.quality.reconciliation import reconcile_run
+from tallyhouse.quality.reconciliation import opening_figures, reconcile_run
 from tallyhouse.schema import ROLLUPS, WAREHOUSE_TABLES
 from tallyhouse.sources.extracts import EXTRACT_OF, LANDING_ROWS, UPLOADS, read_extract, read_extracts
 from tallyhouse.sources.jdbc import SqlDatabase
@@ -45,7 +57,6 @@ _LIMITS = option(
     metavar="RULE=SHARE",
 )
 _RECONCILE = option("--reconcile", "afterwards, show the control totals of the six tables", action="store_true")
-_SEPARATORS = option("--separators", "the characters that may separate a file's fields, such as ',;'", default=",")
 _CONNECTION = option("--connection", "a JSON file with the JDBC url and its properties", required=True, type=Path)
 _FEED = option("--feed", "the output of 'preview upsert_change_feed' on the original", required=True)
 
@@ -60,17 +71,17 @@ def setup(spark: SparkSession, given: Namespace) -> None:
 def move_in(spark: SparkSession, given: Namespace) -> None:
     """Replace the rows of stage_sales and of the three targets with those of an extract."""
     contents = {table: read_extract(spark, given.data, extract) for table, extract in EXTRACT_OF.items()}
-    fill_tables(open_warehouse(spark, given), contents)
+    open_warehouse(spark, given).fill(contents)
 
 
 @command("run", *LANDING, *WAREHOUSE, RUN_ID, _LIMITS, _RECONCILE)
 def run(spark: SparkSession, given: Namespace) -> None:
     """Load the landing folder, then both rollups."""
     warehouse = open_warehouse(spark, given)
-    before = warehouse.snapshot()
+    before = opening_figures(warehouse) if given.reconcile else None
     report = run_workflow(warehouse, given.source, given.curated, given.run_id, given.multiline, _limits(given))
-    if given.reconcile and report.load:
-        reconcile_run(before, warehouse.snapshot()).orderBy("table_name").show(truncate=False)
+    if before and report.load:
+        reconcile_run(before, warehouse, read_curated(spark, given.curated)).orderBy("table_name").show(truncate=False)
 
 
 @command("load", *LANDING, *WAREHOUSE, RUN_ID, _LIMITS)
@@ -86,7 +97,7 @@ def rollup(spark: SparkSession, given: Namespace) -> None:
     load_rollup(open_warehouse(spark, given), _ROLLUPS[given.rollup], given.run_id)
 
 
-@command("load-mixed", SOURCE, _SEPARATORS, *WAREHOUSE, RUN_ID)
+@command("load-mixed", SOURCE, SEPARATORS, *WAREHOUSE, RUN_ID)
 def load_mixed(spark: SparkSession, given: Namespace) -> None:
     """Load CSV files whose headers differ from one another."""
     raw_load.mixed_layout_load(open_warehouse(spark, given), given.source, given.run_id, given.separators)
@@ -94,7 +105,7 @@ def load_mixed(spark: SparkSession, given: Namespace) -> None:
 
 @command("backfill", DATA, *WAREHOUSE, RUN_ID)
 def backfill(spark: SparkSession, given: Namespace) -> None:
-    """Load all deliveries of an extract in one batch, as if each had been upserted in turn."""
+    """Load the new deliveries of an extract in one batch, as if each had been upserted in turn."""
     delivered = delivered_rows(*read_extracts(spark, given.data, LANDING_ROWS, UPLOADS))
     load_deliveries(open_warehouse(spark, given), delivered, given.run_id)
 

@@ -6,9 +6,10 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.cli.command import LANDING, MULTILINE, SOURCE, WAREHOUSE, command, open_warehouse, option
+from tallyhouse.cli.command import LANDING, MULTILINE, SEPARATORS, SOURCE, WAREHOUSE, command, open_warehouse, option
+from tallyhouse.plans.raw_load import report_passed_over_files
 from tallyhouse.sources.extracts import stream_uploads
-from tallyhouse.sources.landing import stream_deliveries
+from tallyhouse.sources.landing import delivered, stream_deliveries
 from tallyhouse.sources.notices import stream_notices
 from tallyhouse.streaming import triggers
 from tallyhouse.streaming.orders import follow_deliveries, follow_hourly_intake
@@ -21,11 +22,13 @@ _NOTICES = option("--notices", "the folder in which storage notifications arrive
 _UPLOADS = option("--uploads", "the folder in which Parquet files of the upload log arrive", required=True)
 
 
-@command("follow", SOURCE, MULTILINE, *WAREHOUSE, _EVERY, _MAX_FILES, _LIVE_TOTALS)
+@command("follow", SOURCE, MULTILINE, SEPARATORS, *WAREHOUSE, _EVERY, _MAX_FILES, _LIVE_TOTALS)
 def follow(spark: SparkSession, given: Namespace) -> None:
     """Load each new CSV file as it lands, exactly once."""
-    records = stream_deliveries(spark, given.source, multiline=given.multiline, max_files_per_batch=given.max_files)
-    follow_deliveries(open_warehouse(spark, given), records, given.live_totals, given.every).awaitTermination()
+    warehouse = open_warehouse(spark, given)
+    report_passed_over_files(warehouse, given.source)
+    files = stream_deliveries(spark, given.source, given.multiline, given.max_files)
+    follow_deliveries(warehouse, files, given.live_totals, given.every, given.separators).awaitTermination()
 
 
 @command("follow-notices", _NOTICES, *LANDING, *WAREHOUSE, _EVERY)
@@ -38,8 +41,8 @@ def follow_notices(spark: SparkSession, given: Namespace) -> None:
 @command("watch-intake", SOURCE, MULTILINE, *WAREHOUSE, _EVERY)
 def watch_intake(spark: SparkSession, given: Namespace) -> None:
     """Keep hourly_intake: landed volume and faults by hour and region."""
-    records = stream_deliveries(spark, given.source, multiline=given.multiline, ending="")
-    follow_hourly_intake(open_warehouse(spark, given), records, given.every).awaitTermination()
+    warehouse, files = open_warehouse(spark, given), stream_deliveries(spark, given.source, given.multiline, ending="")
+    follow_hourly_intake(warehouse, files, given.every, lambda lines: delivered(lines).records).awaitTermination()
 
 
 @command("watch-requests", _NOTICES, *WAREHOUSE, _EVERY)

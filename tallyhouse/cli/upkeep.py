@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +13,8 @@ from tallyhouse.history.rollback import roll_back_deliveries
 from tallyhouse.history.versions import extend_order_history, record_order_history
 from tallyhouse.plans import archive, rollup_load
 from tallyhouse.plans.maintenance import SAMPLE_ROW_COUNTS, check_row_counts, compact_orders
+from tallyhouse.plans.retention import retire_old_orders
+from tallyhouse.plans.star_schema import ORDER_FACTS, load_star_schema
 from tallyhouse.schema import STAGE_SALES, TARGET_SALES, TARGET_TABLES
 from tallyhouse.sources.extracts import LANDING_ROWS, UPLOADS, WAREHOUSE_ORDERS, read_extracts
 
@@ -26,6 +28,7 @@ _PERIOD = (
     option("--start", "the first upload time to withdraw, in UTC unless it says", required=True, type=_instant),
     option("--end", "the first upload time to keep again", required=True, type=_instant),
 )
+_BEFORE = option("--before", "the first order date to keep in the order table", required=True, type=date.fromisoformat)
 _EXPECT = option(
     "--expect",
     "the expected rows of the order, region, and country and item tables",
@@ -40,7 +43,7 @@ _EXPECT = option(
 def check_counts(spark: SparkSession, given: Namespace) -> None:
     """Compare the sizes of the three targets with what is expected."""
     expected = dict(zip(TARGET_TABLES, given.expect))
-    check_row_counts(open_warehouse(spark, given).snapshot(), expected).show(truncate=False)
+    check_row_counts(open_warehouse(spark, given), expected).show(truncate=False)
 
 
 @command("rebuild-rollups", *WAREHOUSE)
@@ -57,7 +60,7 @@ def compact(spark: SparkSession, given: Namespace) -> None:
 
 @command("readmit", *WAREHOUSE)
 def readmit(spark: SparkSession, given: Namespace) -> None:
-    """Load the delivered rows that were set aside, where their text can be shortened without loss."""
+    """Load the delivered rows that were set aside, where their text has an obvious short form."""
     readmit_over_wide_orders(open_warehouse(spark, given))
 
 
@@ -97,7 +100,15 @@ def refresh_archive(spark: SparkSession, given: Namespace) -> None:
         deliver(months, given)
 
 
-@command("paths", *WAREHOUSE)
-def paths(spark: SparkSession, given: Namespace) -> None:
-    """List the data folders and files in use, for a retention job to spare."""
-    print(*open_warehouse(spark, given).snapshot().paths(), sep="\n")
+@command("retire", _BEFORE, *WAREHOUSE)
+def retire(spark: SparkSession, given: Namespace) -> None:
+    """Move old orders from the order table to cold_orders."""
+    retire_old_orders(open_warehouse(spark, given), given.before)
+
+
+@command("load-facts", *WAREHOUSE, RUN_ID)
+def load_facts(spark: SparkSession, given: Namespace) -> None:
+    """Upsert what stage_sales holds into order_facts and its dimensions; the first time, the whole order table."""
+    warehouse = open_warehouse(spark, given)
+    source = TARGET_SALES if warehouse.read(ORDER_FACTS).isEmpty() else STAGE_SALES
+    load_star_schema(warehouse, warehouse.read(source), given.run_id)

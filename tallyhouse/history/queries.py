@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.history import as_of, audit, versions
 from tallyhouse.history.conflicts import conflict_groups
 from tallyhouse.history.overlaps import run_overlaps
+from tallyhouse.history.overwrites import overwritten_orders
 from tallyhouse.history.readmission import readmit_over_wide_orders
 from tallyhouse.history.rollback import roll_back_deliveries
 from tallyhouse.operators.deliveries import delivered_rows
@@ -89,9 +90,14 @@ def over_wide_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
     store = trial_store(spark, data_dir, TARGET_SALES)
     load_deliveries(store, delivered_rows(*read_extracts(spark, data_dir, LANDING_ROWS, UPLOADS)))
     readmit_over_wide_orders(store)
-    return store.snapshot().read_stored(TARGET_SALES).select(*ORDER_COLUMNS, "source_upload_id", "source_line_no")
+    return store.read_stored(TARGET_SALES).select(*ORDER_COLUMNS, "source_upload_id", "source_line_no")
 
 
 def delivery_conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of deliveries that share no order with any other group."""
     return conflict_groups(*read_extracts(spark, data_dir, LANDING_ROWS, UPLOADS))
+
+
+def overwritten_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that left the landing folder when their file was rewritten in place."""
+    return overwritten_orders(*read_extracts(spark, data_dir, LANDING_ROWS, UPLOADS))

@@ -1,8 +1,9 @@
-"""Loading, after all, the rows that were set aside for over-wide text that can be shortened without loss."""
+"""Loading, after all, the rows that were set aside for over-wide text that has an obvious short form."""
 
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from tallyhouse.sources.store import TableStore, Transaction
 
 log = logging.getLogger(__name__)
 
+# The rows that were readmitted, with their text as it was sent.
+READMITTED_ORDERS = replace(OVER_WIDE_ORDERS, name="readmitted_orders")
+
 # The priorities as senders sometimes spell them out. The warehouse keeps the initial.
 _PRIORITY_WORDS = ("critical", "high", "medium", "low")
 _DAY_AND_TIME = r"\A([0-9/-]{8,10})[ T][0-9]{1,2}:[0-9]{2}[0-9:.+ APMZ-]*\z"
@@ -26,7 +30,8 @@ def readmit_over_wide_orders(store: TableStore) -> int:
 
     Each row counts as part of the delivery that brought it: it joins that delivery's other rows of the order,
     and it never replaces those of a newer one. Rows of no known delivery, or of a withdrawn one, stay set aside.
-    Both tables change in one commit, so doing it again changes nothing.
+    The short form lacks any time of day, so each row is also kept as sent, in ``readmitted_orders``. All tables change
+    in one commit, so doing it again changes nothing.
     """
 
     def readmit(transaction: Transaction) -> int:
@@ -39,7 +44,8 @@ def readmit_over_wide_orders(store: TableStore) -> int:
 
         batch = DeliveryBatch.of(judged.where(can_load).select(*OVER_WIDE_ORDERS.stored_columns))
         if readmitted := batch.rows.count():
-            transaction.replace(OVER_WIDE_ORDERS, judged.where(~can_load).drop(*TEXT_WIDTHS).select("*", "as_sent.*"))
+            transaction.append(READMITTED_ORDERS, _as_sent(judged.where(can_load)))
+            transaction.replace(OVER_WIDE_ORDERS, _as_sent(judged.where(~can_load)))
             batch.apply(transaction)
         return readmitted
 
@@ -49,9 +55,9 @@ def readmit_over_wide_orders(store: TableStore) -> int:
 
 
 def shortened(orders: DataFrame) -> DataFrame:
-    """Shorten each over-wide text where that loses nothing. Text that fits is left as it is.
+    """Shorten each over-wide text that has an obvious short form. Text that fits is left as it is.
 
-    Outer spaces go, a date loses its time of day, and a priority that is spelled out becomes its letter.
+    Outer spaces go, a date loses its time of day and zone, and a spelled-out priority becomes its letter.
     """
 
     def short_form(name: str) -> Column:
@@ -68,3 +74,7 @@ def shortened(orders: DataFrame) -> DataFrame:
             for name, width in TEXT_WIDTHS.items()
         }
     )
+
+
+def _as_sent(judged: DataFrame) -> DataFrame:
+    return judged.drop(*TEXT_WIDTHS).select("*", "as_sent.*")

@@ -10,15 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.fields import content_digest
+from tallyhouse.functions.fields import conform, content_digest
 from tallyhouse.functions.numbers import money_sum
 from tallyhouse.operators.deliveries import SOURCE_ORDER, loadable_rows, rows_ever_held
 from tallyhouse.operators.ordering import Ordering, in_sequence
 from tallyhouse.operators.skew import join_per_key
 from tallyhouse.operators.upsert import replaced_rows
 from tallyhouse.plans.delivery_load import DeliveryBatch
-from tallyhouse.schema import MONEY, ORDER_COLUMNS, Table
-from tallyhouse.sources.parts import Part
+from tallyhouse.schema import MONEY, ORDER_COLUMNS, ORDER_RANGE, Table
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore, Transaction
 
@@ -29,11 +28,12 @@ ORDER_VERSIONS = Table(
     "order_versions",
     {"uuid": "bigint", **_VERSION_COLUMNS, "row_count": "bigint", "total_revenue": MONEY},
     _VERSION_KEY,
+    partition_key=ORDER_RANGE,
 )
-ORDER_HISTORY = Table("order_history", ORDER_COLUMNS | _VERSION_COLUMNS, _VERSION_KEY)
+ORDER_HISTORY = Table("order_history", ORDER_COLUMNS | _VERSION_COLUMNS, _VERSION_KEY, partition_key=ORDER_RANGE)
 
-# A note on ``order_versions``: the upload time of the newest delivery that it accounts for.
-_RECORDED_UNTIL = "recorded_until_micros"
+# One row: the upload time of the newest delivery that the history accounts for.
+_RECORDED_UNTIL = Table("order_history_reach", {"micros": "bigint"})
 
 
 def record_order_history(store: TableStore, landing: DataFrame, uploads: DataFrame, baseline: DataFrame) -> None:
@@ -42,13 +42,11 @@ def record_order_history(store: TableStore, landing: DataFrame, uploads: DataFra
     An order's ``baseline`` rows are its first version, with no upload and no ``valid_from``.
     """
     held = DeliveryBatch.of(rows_ever_held(landing, uploads, baseline))
-    written = _write_versions(store, held.rows.withColumn("versions", F.lit(1)))
 
     def publish(transaction: Transaction) -> None:
-        for table, part in written.items():
-            transaction.replace(table, part)
-        if held.latest is not None:
-            transaction.set_note(ORDER_VERSIONS, _RECORDED_UNTIL, held.latest)
+        for table, rows in _history_tables(held.rows.withColumn("versions", F.lit(1))).items():
+            transaction.replace(table, rows)
+        _record_reach(transaction, held)
 
     store.commit(publish)
 
@@ -66,35 +64,39 @@ def extend_order_history(store: TableStore, landing: DataFrame, uploads: DataFra
         return
 
     def extend(transaction: Transaction) -> None:
-        recorded_until = transaction.note(ORDER_VERSIONS, _RECORDED_UNTIL)
-        if recorded_until is not None and batch.earliest <= recorded_until:
+        if not transaction.read(_RECORDED_UNTIL).where(F.col("micros") >= batch.earliest).isEmpty():
             raise ValueError("The history already reaches past some of these deliveries; record it afresh")
-        current = transaction.read(ORDER_HISTORY).where(F.isnull("valid_to"))
+        current = transaction.read(ORDER_HISTORY, near=batch.rows).where(F.isnull("valid_to"))
         # A current version takes part like the delivery that opened it, but counts for all versions up to itself.
         resumed = materialize(replaced_rows(current, batch.rows, ["uuid"])).withColumnsRenamed(
             {"upload_id": "source_upload_id", "valid_from": "source_uploaded_at", "version_no": "versions"}
         )
         rows = batch.rows.withColumn("versions", F.lit(1)).unionByName(resumed, allowMissingColumns=True)
-        for table, part in _write_versions(store, rows).items():
-            transaction.upsert(table, part)
-        transaction.set_note(ORDER_VERSIONS, _RECORDED_UNTIL, batch.latest)
+        for table, changed in _history_tables(rows).items():
+            transaction.upsert(table, changed)
+        _record_reach(transaction, batch)
 
     store.commit(extend)
 
 
-def _write_versions(store: TableStore, rows: DataFrame) -> dict[Table, Part]:
-    """Write both tables for order rows that have their source, and the number of ``versions`` that they stand for."""
+def _record_reach(transaction: Transaction, batch: DeliveryBatch) -> None:
+    one_row = transaction.store.spark.range(1, numPartitions=1)
+    transaction.replace(_RECORDED_UNTIL, one_row.select(F.lit(batch.latest).alias("micros")))
+
+
+def _history_tables(rows: DataFrame) -> dict[Table, DataFrame]:
+    """Both tables for order rows that have their source, and the number of ``versions`` that they stand for."""
     keyed = rows.dropna(subset="uuid")
     sendings = keyed.groupBy("uuid", *SOURCE_ORDER).agg(
         content_digest().alias("content"),
         money_sum("total_revenue").alias("total_revenue"),
         F.max("versions").alias("versions"),
     )
-    versions = store.write(ORDER_VERSIONS, in_sequence(sendings, ["uuid"], SOURCE_ORDER, _as_versions))
+    versions = materialize(conform(in_sequence(sendings, ["uuid"], SOURCE_ORDER, _as_versions), ORDER_VERSIONS))
 
-    spans = store.read_parts(ORDER_VERSIONS, versions).select("uuid", *_VERSION_COLUMNS)
+    spans = versions.select("uuid", *_VERSION_COLUMNS)
     by_upload = keyed.select(*ORDER_COLUMNS, F.col("source_upload_id").alias("upload_id"))
-    history = store.write(ORDER_HISTORY, join_per_key(by_upload, spans, ["uuid", "upload_id"], nulls_match=True))
+    history = join_per_key(by_upload, spans, ["uuid", "upload_id"], nulls_match=True)
     return {ORDER_VERSIONS: versions, ORDER_HISTORY: history}
 
 

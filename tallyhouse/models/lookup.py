@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import join_per_key
 from tallyhouse.schema import Table
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import TableStore, Transaction
 
 Terms = Mapping[str, Sequence[Column | str]]
 
@@ -53,17 +53,17 @@ def overall_value(model: DataFrame, term: str) -> Column:
 
 
 def save_model(store: TableStore, table: Table, model: DataFrame) -> None:
-    written = store.write(table, model)
-    if not written.rows:
-        raise NothingToLearnError(f"No rows to fit {table.name} to")
-    store.publish({table: written})
+    def save(transaction: Transaction) -> None:
+        if not transaction.replace(table, model):
+            raise NothingToLearnError(f"No rows to fit {table.name} to")
+
+    store.commit(save)
 
 
 def load_model(store: TableStore, table: Table) -> DataFrame:
-    snapshot = store.snapshot()
-    if snapshot.is_empty(table):
+    if (model := store.read(table)).isEmpty():
         raise LookupError(f"{store.root} holds no {table.name}; fit it first")
-    return snapshot.read(table)
+    return model
 
 
 def log_band(amount: Column, width: float) -> Column:

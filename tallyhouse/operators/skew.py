@@ -23,39 +23,38 @@ _COPIES_PER_RUN = 100_000
 
 
 def join_per_key(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+    hot: Sequence[int] = (),
 ) -> DataFrame:
     """Join ``rows`` to a table that has at most one row per key.
 
-    If ``per_key`` is under the session's broadcast threshold, Spark broadcasts it and ``rows``
-    do not move. Otherwise one pass over the key columns finds the hot keys. Their rows are then
-    spread over all tasks, and their ``per_key`` rows are copied to each.
+    If ``per_key`` is under the session's broadcast threshold, Spark broadcasts it and ``rows`` do not move.
+    Otherwise adaptive execution splits every partition of ``rows`` that turns out large, as that of a hot or null key.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``. For the last two, ``per_key`` may
             repeat its keys.
         nulls_match: Whether a null key equals another null key.
+        hot: The :func:`hot_key_hashes` of ``rows``, if known. Those keys are spread over all tasks beforehand. That also
+            catches exact copies, which compress too well for their partition to look large.
     """
-    only_filters = how in ("left_semi", "left_anti")
-    if only_filters:
-        per_key = per_key.select(*keys)
+    if how in ("left_semi", "left_anti"):
+        per_key = per_key.select(*keys).distinct()
     columns = rows.columns + [name for name in per_key.columns if name not in keys]
-
-    if not _fits_broadcast(per_key):
-        if only_filters:
-            per_key = per_key.distinct()
-        if hot := hot_key_hashes(rows, keys):
-            rows, per_key = _salted(rows, per_key, keys, hot)
-            keys = [*keys, _SALT]
+    if hot:
+        rows, per_key = _salted(rows, per_key, keys, list(hot))
+        keys = [*keys, _SALT]
 
     other = {key: f"_other_{key}" for key in keys}
     same_key = [F.equal_null(key, other[key]) if nulls_match else F.col(key) == F.col(other[key]) for key in keys]
-    return rows.join(per_key.withColumnsRenamed(other), same_key, how).select(*columns)
-
-
-def thinned(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least those ``rows`` whose keys ``wanted`` has. The others are left out if that takes no shuffle."""
-    return join_per_key(rows, wanted, keys, "left_semi") if _fits_broadcast(wanted.select(*keys)) else rows
+    # Spark splits a join only if no aggregation before or after it shares its shuffle. One more key, which follows
+    # from the others, gives the join a shuffle of its own.
+    own_shuffle = F.hash(keys[0]) == F.hash(F.col(other[keys[0]]).try_cast(dict(rows.dtypes)[keys[0]]))
+    return rows.join(per_key.withColumnsRenamed(other), [*same_key, own_shuffle], how).select(*columns)
 
 
 def repeated(rows: DataFrame, copies: str) -> DataFrame:
@@ -109,9 +108,3 @@ def _salted(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], hot: list[
 
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold

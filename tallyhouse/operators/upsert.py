@@ -21,9 +21,11 @@ def upsert(target: DataFrame, stage: DataFrame, keys: Sequence[str], nulls_match
     return kept_rows(target, stage, keys, nulls_match).unionByName(stage)
 
 
-def kept_rows(target: DataFrame, stage: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
-    """The target rows that upserting ``stage`` leaves in place."""
-    return join_per_key(target, stage, keys, "left_anti", nulls_match)
+def kept_rows(
+    target: DataFrame, stage: DataFrame, keys: Sequence[str], nulls_match: bool = False, hot: Sequence[int] = ()
+) -> DataFrame:
+    """The target rows that upserting ``stage`` leaves in place. ``hot`` are the target's hot keys, if known."""
+    return join_per_key(target, stage, keys, "left_anti", nulls_match, hot)
 
 
 def replaced_rows(target: DataFrame, stage: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:

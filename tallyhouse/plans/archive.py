@@ -1,4 +1,4 @@
-"""An archive of orders with one Parquet folder per order month.
+"""An archive of orders: a Parquet folder partitioned by ``order_month``, which is ``yyyy-MM`` or ``unknown``.
 
 Corrections mostly concern recent orders, so a refresh rewrites a few months and never touches the rest.
 Known dates span 150 years, which bounds every per-month list here at 1,801 entries.
@@ -6,18 +6,19 @@ Known dates span 150 years, which bounds every per-month list here at 1,801 entr
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import known_date
+from tallyhouse.functions.fields import conform
 from tallyhouse.functions.numbers import money_sum, sum_or_zero
 from tallyhouse.operators.upsert import SIGN, signed_changes, upsert
 from tallyhouse.schema import ORDER_COLUMNS, TARGET_SALES, Table
-from tallyhouse.sources.parts import Part
+from tallyhouse.sources.files import name_of
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import Snapshot, TableStore, Transaction
+from tallyhouse.sources.store import TableStore, Transaction
 
 ARCHIVE = Table("orders_by_month", ORDER_COLUMNS | {"order_month": "string"})
 UNKNOWN_MONTH = "unknown"
@@ -25,8 +26,15 @@ UNKNOWN_MONTH = "unknown"
 
 def create_archive(store: TableStore, orders: DataFrame) -> None:
     """Make ``orders`` the whole archive."""
-    months = _write_months(store, _with_month(orders))
-    store.commit(lambda transaction: transaction.set_parts(ARCHIVE, months))
+    store.commit(lambda transaction: _replace_months(transaction, _with_month(orders)))
+
+
+def read_archive(store: TableStore) -> DataFrame:
+    """The archived orders. A filter on ``order_month`` reads only those months' folders."""
+    store.publisher.settle()
+    if not store.publisher.files.children(store.folder(ARCHIVE)):
+        return store.read(ARCHIVE)
+    return store.spark.read.schema(ARCHIVE.schema).parquet(store.folder(ARCHIVE))
 
 
 def refresh_archive(store: TableStore, stage: DataFrame, run_id: str | None = None) -> DataFrame | None:
@@ -42,20 +50,15 @@ def refresh_archive(store: TableStore, stage: DataFrame, run_id: str | None = No
     staged = _with_month(stage)
 
     def apply(transaction: Transaction) -> DataFrame:
-        before, folders = transaction.read(ARCHIVE), month_folders(transaction)
+        before = read_archive(store)
         changes = materialize(_changes_by_month(before, staged))
-        touched = {row.order_month for row in changes.collect()}
-        affected = store.read_parts(ARCHIVE, *(part for month, part in folders.items() if month in touched))
-        rewritten = _write_months(store, upsert(affected, staged, TARGET_SALES.keys))
-        transaction.set_parts(ARCHIVE, [part for month, part in folders.items() if month not in touched] + rewritten)
-        return _report(before, changes, transaction.read(ARCHIVE))
-
-    return store.commit(apply, run_id and f"{run_id}/{ARCHIVE.name}")
+        touched = [row.order_month for row in changes.collect() if row.rows_deleted or row.rows_added]
+        affected = before.where(F.col("order_month").isin(touched))
+        _replace_months(transaction, upsert(affected, staged, TARGET_SALES.keys), touched)
+        return changes
 
-
-def month_folders(snapshot: Snapshot) -> dict[str, Part]:
-    """The current folder of each order month (``yyyy-MM`` or ``unknown``)."""
-    return {part.folder.rpartition("=")[2]: part for part in snapshot.parts(ARCHIVE)}
+    changes = store.commit(apply, run_id and f"{run_id}/{ARCHIVE.name}")
+    return None if changes is None else _report(changes, read_archive(store))
 
 
 def _with_month(orders: DataFrame) -> DataFrame:
@@ -63,28 +66,32 @@ def _with_month(orders: DataFrame) -> DataFrame:
     return orders.select(*ORDER_COLUMNS, F.coalesce(month, F.lit(UNKNOWN_MONTH)).alias("order_month"))
 
 
-def _write_months(store: TableStore, orders: DataFrame) -> list[Part]:
+def _replace_months(transaction: Transaction, orders: DataFrame, months: Collection[str] | None = None) -> None:
+    """Put ``orders`` in the place of the given ``months``, or of all."""
+    switch, files, root = transaction.switch, transaction.store.publisher.files, transaction.store.folder(ARCHIVE)
+    written = switch.new_folder()
     # Rebalancing gathers a small month into one file and splits a very large one between tasks.
-    return list(store.write_split(ARCHIVE, orders.hint("rebalance", "order_month"), "order_month").values())
+    conform(orders, ARCHIVE).hint("rebalance", "order_month").write.parquet(written, partitionBy="order_month")
+    for folder in files.children(root):
+        if months is None or folder.rpartition("=")[2] in months:
+            switch.retire(folder)
+    for folder in files.children(written):
+        switch.install(folder, f"{root}/{name_of(folder)}")
 
 
 def _changes_by_month(archived: DataFrame, staged: DataFrame) -> DataFrame:
-    placed = [*TARGET_SALES.keys, "order_month"]
-    signed = signed_changes(archived.select(*placed), staged.select(*placed), TARGET_SALES.keys)
-    return signed.groupBy("order_month").agg(
-        F.count_if(F.col(SIGN) < 0).alias("rows_deleted"), F.count_if(F.col(SIGN) > 0).alias("rows_added")
-    )
+    archived, staged = (rows.select(*TARGET_SALES.keys, "order_month") for rows in (archived, staged))
+    signed = signed_changes(archived, staged, TARGET_SALES.keys).unionByName(archived.withColumn(SIGN, F.lit(0)))
+    signs = {"rows_before": 0, "rows_deleted": -1, "rows_added": 1}
+    counts = [F.count_if(F.col(SIGN) == sign).alias(name) for name, sign in signs.items()]
+    return signed.groupBy("order_month").agg(*counts)
 
 
-def _report(before: DataFrame, changes: DataFrame, after: DataFrame) -> DataFrame:
-    figures = [
-        before.select("order_month", F.lit(1).alias("rows_before")),
-        changes,
-        after.select("order_month", F.lit(1).alias("rows_after"), "total_revenue"),
-    ]
+def _report(changes: DataFrame, after: DataFrame) -> DataFrame:
+    remaining = after.select("order_month", F.lit(1).alias("rows_after"), "total_revenue")
     counts = [sum_or_zero(name).alias(name) for name in ("rows_before", "rows_deleted", "rows_added", "rows_after")]
     return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), figures)
+        changes.unionByName(remaining, allowMissingColumns=True)
         .groupBy("order_month")
         .agg(*counts, money_sum("total_revenue").alias("revenue_after"))
         .withColumn("rewritten", F.col("rows_deleted") + F.col("rows_added") > 0)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 import operator
 from collections.abc import Iterable, Mapping
-from functools import partial, reduce
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -21,8 +22,7 @@ from tallyhouse.schema import (
     WAREHOUSE_TABLES,
     Table,
 )
-from tallyhouse.session import side_by_side
-from tallyhouse.sources.store import Snapshot, TableStore, Transaction
+from tallyhouse.sources.store import TableStore, Transaction
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,13 +31,7 @@ log = logging.getLogger(__name__)
 SAMPLE_ROW_COUNTS = {TARGET_SALES: 899, BY_REGION.target: 7, BY_COUNTRY_ITEM.target: 736}
 
 # The order table's layout with one more column, which readers of the order table do not see.
-_COMPACTED_ORDERS = Table(TARGET_SALES.name, ORDER_COLUMNS | {"copies": "bigint"}, optional=SOURCE_COLUMNS)
-
-
-def fill_tables(store: TableStore, contents: Mapping[Table, DataFrame]) -> None:
-    """Replace the rows of several tables in one commit, as when moving in from another warehouse."""
-    written = side_by_side(store.spark, *(partial(store.write, table, rows) for table, rows in contents.items()))
-    store.publish(dict(zip(contents, written)))
+_COMPACTED_ORDERS = replace(TARGET_SALES, columns=ORDER_COLUMNS | {"copies": "bigint"})
 
 
 def compact_orders(store: TableStore) -> tuple[DataFrame, int]:
@@ -51,7 +45,7 @@ def compact_orders(store: TableStore) -> tuple[DataFrame, int]:
     """
     source = F.struct(*SOURCE_ORDER, *(name for name in SOURCE_COLUMNS if name not in SOURCE_ORDER))
 
-    def apply(transaction: Transaction) -> tuple[DataFrame, int]:
+    def apply(transaction: Transaction) -> int:
         surplus = Observation()
         distinct = (
             transaction.read_stored(TARGET_SALES)
@@ -60,12 +54,12 @@ def compact_orders(store: TableStore) -> tuple[DataFrame, int]:
             .select("*", "source.*")
             .observe(surplus, sum_or_zero(F.col("copies") - 1).alias("rows"))
         )
-        compacted = transaction.replace(_COMPACTED_ORDERS, distinct)
-        return store.read_parts(_COMPACTED_ORDERS, compacted).drop(*SOURCE_COLUMNS), surplus.get["rows"]
+        transaction.replace(_COMPACTED_ORDERS, distinct)
+        return surplus.get.get("rows", 0)
 
-    remaining, removed = store.commit(apply)
+    removed = store.commit(apply)
     log.info("Removed %d repeated rows from %s", removed, TARGET_SALES.name)
-    return remaining, removed
+    return store.read(_COMPACTED_ORDERS), removed
 
 
 def table_inventory(warehouse: Warehouse) -> DataFrame:
@@ -79,7 +73,7 @@ def table_inventory(warehouse: Warehouse) -> DataFrame:
     return _together(map(entry, warehouse.sales_tables())).orderBy("table_name")
 
 
-def table_figures(snapshot: Snapshot) -> DataFrame:
+def table_figures(store: TableStore) -> DataFrame:
     """``row_count``, ``null_key_rows`` and ``total_revenue`` of each of the six tables.
 
     Rows with a null key are the ones that an upsert applied twice would double.
@@ -89,7 +83,7 @@ def table_figures(snapshot: Snapshot) -> DataFrame:
         null_key = reduce(operator.or_, map(F.isnull, table.keys))
         return _summary(
             table.name,
-            snapshot.read(table),
+            store.read(table),
             F.count("*").alias("row_count"),
             F.count_if(null_key).alias("null_key_rows"),
             money_sum("total_revenue").alias("total_revenue"),
@@ -98,12 +92,12 @@ def table_figures(snapshot: Snapshot) -> DataFrame:
     return _together(map(figures, WAREHOUSE_TABLES))
 
 
-def check_row_counts(snapshot: Snapshot, expected: Mapping[Table, int] = SAMPLE_ROW_COUNTS) -> DataFrame:
+def check_row_counts(store: TableStore, expected: Mapping[Table, int] = SAMPLE_ROW_COUNTS) -> DataFrame:
     """Each table's ``actual_rows`` beside its ``expected_rows``. A mismatch is not ``ok``, but no error."""
 
     def counts(table: Table) -> DataFrame:
         wanted = F.lit(expected[table]).cast("bigint").alias("expected_rows")
-        return _summary(table.name, snapshot.read(table), F.count("*").alias("actual_rows"), wanted)
+        return _summary(table.name, store.read(table), F.count("*").alias("actual_rows"), wanted)
 
     return _together(map(counts, expected)).withColumn("ok", F.col("actual_rows") == F.col("expected_rows"))
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import typed
 from tallyhouse.operators.deliveries import delivered_rows
@@ -13,13 +15,15 @@ from tallyhouse.plans.archive import create_archive, refresh_archive
 from tallyhouse.plans.curated import publish_curated, read_curated
 from tallyhouse.plans.delivery_load import load_deliveries, run_deliveries
 from tallyhouse.plans.live_totals import upsert_and_update_rollup
-from tallyhouse.plans.maintenance import check_row_counts, compact_orders, fill_tables, table_inventory
+from tallyhouse.plans.maintenance import check_row_counts, compact_orders, table_inventory
 from tallyhouse.plans.raw_load import upsert_stage
 from tallyhouse.plans.replica import apply_change_feed
+from tallyhouse.plans.retention import COLD_ORDERS, retire_old_orders
 from tallyhouse.plans.rollup_load import load_rollup, read_rollups, rebuild_rollups
+from tallyhouse.plans.star_schema import load_star_schema, member_figures
 from tallyhouse.plans.triggers import TRIGGERED_RUNS, request_runs
 from tallyhouse.plans.workflow import monthly_batches, run_month_by_month, run_records
-from tallyhouse.quality.runs import audit_states
+from tallyhouse.quality.runs import audit_looks, look_at_totals
 from tallyhouse.schema import (
     BY_COUNTRY_ITEM,
     BY_REGION,
@@ -50,8 +54,8 @@ from tallyhouse.sources.warehouse import Warehouse
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six tables of a new warehouse after the extract has moved in and setup has run again."""
     contents = {table: read_extract(spark, data_dir, extract) for table, extract in EXTRACT_OF.items()}
-    with trial_warehouse(spark, data_dir, incremental=False) as warehouse:
-        fill_tables(warehouse, contents)
+    with trial_warehouse(spark, data_dir) as warehouse:
+        warehouse.fill(contents)
         return table_inventory(Warehouse.create(spark, warehouse.database, root=warehouse.root))
 
 
@@ -89,31 +93,34 @@ def successive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, uploads = read_extracts(spark, data_dir, LANDING_ROWS, UPLOADS)
     with trial_warehouse(spark, data_dir, *TARGET_TABLES) as warehouse:
         run_month_by_month(warehouse, landing, uploads, scratch_folder(spark, "curated"))
-        return read_rollups(warehouse.snapshot())
+        return read_rollups(warehouse)
 
 
 def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final totals after all months' runs race one another, audited in every state that they published."""
+    """The final totals after all months' runs race one another, and whether SQL readers ever found them wrong."""
     batches = monthly_batches(*read_extracts(spark, data_dir, LANDING_ROWS, UPLOADS))
     with trial_warehouse(spark, data_dir, *TARGET_TABLES) as warehouse:
-        before = warehouse.snapshot()
-        runs = [partial(run_deliveries, warehouse, typed(records), month) for month, records in batches.items()]
-        side_by_side(spark, *runs)
-        return audit_states(warehouse.snapshots_after(before) or [before])
+
+        def run_and_look(month: str) -> DataFrame:
+            run_deliveries(Warehouse(spark, warehouse.database, warehouse.root), typed(batches[month]), month)
+            return look_at_totals(warehouse)
+
+        looks = side_by_side(spark, *(partial(run_and_look, month) for month in batches))
+        return audit_looks(looks or [look_at_totals(warehouse)])
 
 
 def row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the three targets after a first run, beside the sizes expected."""
     store = scratch_store(spark)
     run_records(store, read_extract(spark, data_dir, LANDING_ROWS), scratch_folder(spark, "curated"))
-    return check_row_counts(store.snapshot())
+    return check_row_counts(store)
 
 
 def delivery_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table after all deliveries are loaded in one batch, with each row's upload and line."""
     store = trial_store(spark, data_dir, TARGET_SALES)
     load_deliveries(store, delivered_rows(*read_extracts(spark, data_dir, LANDING_ROWS, UPLOADS)))
-    return store.snapshot().read_stored(TARGET_SALES).select(*ORDER_COLUMNS, "source_upload_id", "source_line_no")
+    return store.read_stored(TARGET_SALES).select(*ORDER_COLUMNS, "source_upload_id", "source_line_no")
 
 
 def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +154,22 @@ def warehouse_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return remaining
 
 
+def order_retention(spark: SparkSession, data_dir: str, before: date = date(2023, 1, 1)) -> DataFrame:
+    """All orders, and whether each is ``stored_in`` the ``live`` table or in ``cold`` storage after old ones move."""
+    store = trial_store(spark, data_dir, TARGET_SALES)
+    retire_old_orders(store, before)
+    live = store.read(TARGET_SALES).withColumn("stored_in", F.lit("live"))
+    return live.union(store.read(COLD_ORDERS).withColumn("stored_in", F.lit("cold")))
+
+
+def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members of the three dimensions after the orders, and then the staged batch, are loaded as facts."""
+    store = scratch_store(spark)
+    for orders in read_extracts(spark, data_dir, WAREHOUSE_ORDERS, STAGED_ORDERS):
+        load_star_schema(store, orders)
+    return member_figures(store)
+
+
 def upload_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that the storage notifications ask for."""
     store = scratch_store(spark)

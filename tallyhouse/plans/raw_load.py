@@ -13,37 +13,32 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.fields import over_wide, typed
-from tallyhouse.plans.curated import publish_curated, publish_landing
+from tallyhouse.plans.curated import publish_curated, read_curated
 from tallyhouse.quality.limits import check_limits
 from tallyhouse.schema import CURATED_ORDERS, OVER_WIDE_ORDERS, STAGE_SALES, TARGET_SALES, Table
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.csv_drop import CsvDrop, read_drop
-from tallyhouse.sources.landing import LandingError
-from tallyhouse.sources.parts import Part
+from tallyhouse.sources.csv_drop import CsvDrop, passed_over_files, read_drop
+from tallyhouse.sources.files import Files
+from tallyhouse.sources.landing import LandingError, read_landing
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore, Transaction
 
 log = logging.getLogger(__name__)
 
-UNREADABLE_FILES = Table("unreadable_files", {"file": "string", "header": "string"})
+UNREADABLE_FILES = Table("unreadable_files", {"file": "string", "header": "string", "reason": "string"})
 UNREADABLE_LINES = Table("unreadable_lines", {"file": "string", "line_no": "bigint", "line": "string"})
 
 
 @dataclass(frozen=True)
 class StagedLoad:
-    """A load's rows, written and split into those that fit the warehouse and those that do not."""
+    """How many of a load's rows fit the warehouse, and how many did not."""
 
-    staged: Part
-    set_aside: Part
+    staged: int
+    set_aside: int
 
     @property
     def records_read(self) -> int:
-        return self.staged.rows + self.set_aside.rows
-
-    def apply(self, transaction: Transaction) -> StagedLoad:
-        transaction.append(OVER_WIDE_ORDERS, self.set_aside)
-        transaction.replace(STAGE_SALES, self.staged)
-        transaction.upsert(TARGET_SALES, self.staged)
-        return self
+        return self.staged + self.set_aside
 
 
 def raw_load(
@@ -70,16 +65,29 @@ def raw_load(
     """
     if store.is_done(load_step(run_id)):
         return None
-    return _load_curated(store, publish_landing(store.spark, source_folder, curated_folder, multiline), run_id, limits)
+    return load_records(store, read_landing(store.spark, source_folder, multiline), curated_folder, run_id, limits)
 
 
 def load_records(
-    store: TableStore, records: DataFrame, curated_folder: str, run_id: str | None = None
+    store: TableStore,
+    records: DataFrame,
+    curated_folder: str,
+    run_id: str | None = None,
+    limits: Mapping[str, float] | None = None,
 ) -> StagedLoad | None:
     """Like :func:`raw_load`, for all-text records that have been read already."""
-    if store.is_done(load_step(run_id)):
-        return None
-    return _load_curated(store, publish_curated(records, curated_folder), run_id)
+
+    def apply(transaction: Transaction) -> StagedLoad:
+        publish_curated(records, curated_folder)
+        store.expose(CURATED_ORDERS, Files(store.spark, curated_folder).root)
+        batch = read_curated(store.spark, curated_folder)
+        if limits:
+            _refuse_beyond(limits, batch, transaction.read(TARGET_SALES))
+        return _stage_and_upsert(transaction, batch)
+
+    if not store.is_done(load_step(run_id)) and records.isEmpty():
+        raise LandingError("The landing holds no record")
+    return store.commit(apply, load_step(run_id))
 
 
 def load_step(run_id: str | None) -> str | None:
@@ -107,18 +115,11 @@ def mixed_layout_load(
     drop = read_drop(store.spark, folder, separators)
     if drop.records.isEmpty():
         raise LandingError(f"No readable file in {folder} has a record")
-    orders = typed(drop.records).withColumnsRenamed({"file": "source_file", "line_no": "source_line_no"})
-    load, files, lines = side_by_side(
-        store.spark,
-        partial(_staged, store, orders),
-        partial(_unreadable, store, drop),
-        partial(store.write, UNREADABLE_LINES, drop.unreadable_lines),
-    )
+    orders = materialize(typed(drop.records).withColumnsRenamed({"file": "source_file", "line_no": "source_line_no"}))
 
     def apply(transaction: Transaction) -> StagedLoad:
-        transaction.append(UNREADABLE_FILES, files)
-        transaction.append(UNREADABLE_LINES, lines)
-        return load.apply(transaction)
+        jobs = partial(_stage_and_upsert, transaction, orders), partial(quarantine_unreadable, transaction, drop)
+        return side_by_side(store.spark, *jobs)[0]
 
     return store.commit(apply, step)
 
@@ -126,11 +127,26 @@ def mixed_layout_load(
 def read_mixed_layouts(store: TableStore, folder: str) -> DataFrame:
     """The records of a drop as text, without loading them. Unreadable files go to ``unreadable_files``."""
     drop = read_drop(store.spark, folder)
-    unreadable = _unreadable(store, drop)
-    store.commit(lambda transaction: transaction.append(UNREADABLE_FILES, unreadable))
+    store.commit(lambda transaction: _report_unreadable(transaction, drop.unreadable_files))
     return drop.records
 
 
+def quarantine_unreadable(transaction: Transaction, drop: CsvDrop) -> None:
+    """Add a drop's unreadable files to ``unreadable_files``, and their lines to ``unreadable_lines``."""
+    if _report_unreadable(transaction, drop.unreadable_files):
+        transaction.append(UNREADABLE_LINES, drop.unreadable_lines)
+
+
+def report_passed_over_files(store: TableStore, folder: str) -> None:
+    """Add to ``unreadable_files``, once each, the empty and hidden files that a stream of ``folder`` never sees."""
+
+    def report(transaction: Transaction) -> None:
+        reported = transaction.read(UNREADABLE_FILES)
+        _report_unreadable(transaction, passed_over_files(store.spark, folder).join(reported, "file", "left_anti"))
+
+    store.commit(report)
+
+
 def upsert_stage(store: TableStore, run_id: str | None = None) -> None:
     """Upsert whatever ``stage_sales`` holds into the order table, leaving the stage as it is.
 
@@ -138,47 +154,30 @@ def upsert_stage(store: TableStore, run_id: str | None = None) -> None:
     """
 
     def apply(transaction: Transaction) -> None:
-        if not transaction.is_empty(STAGE_SALES):
-            (staged,) = transaction.parts(STAGE_SALES)
-            transaction.upsert(TARGET_SALES, staged)
+        transaction.upsert_stored(TARGET_SALES, transaction.read_stored(STAGE_SALES))
 
     store.commit(apply, load_step(run_id))
 
 
-def _load_curated(
-    store: TableStore, curated: Part, run_id: str | None, limits: Mapping[str, float] | None = None
-) -> StagedLoad | None:
-    batch = store.read_parts(CURATED_ORDERS, curated)
-    load = _staged(store, batch)
-
-    def apply(transaction: Transaction) -> StagedLoad:
-        if limits:
-            _refuse_beyond(limits, batch, transaction.read(TARGET_SALES))
-        transaction.replace(CURATED_ORDERS, curated)
-        return load.apply(transaction)
-
-    return store.commit(apply, load_step(run_id))
-
-
 def _refuse_beyond(limits: Mapping[str, float], batch: DataFrame, orders: DataFrame) -> None:
     if broken := check_limits(batch, orders, limits).where("NOT passed").collect():
         found = ", ".join(f"{rule.rule_name} is {rule.share:.1%}, over {rule.max_share:.1%}" for rule in broken)
         raise LandingError(f"The batch breaks its limits: {found}")
 
 
-def _staged(store: TableStore, orders: DataFrame) -> StagedLoad:
-    staged, set_aside = side_by_side(
-        store.spark,
-        partial(store.write, STAGE_SALES, orders.where(~over_wide())),
-        partial(store.write, OVER_WIDE_ORDERS, orders.where(over_wide())),
-    )
-    load = StagedLoad(staged, set_aside)
-    log.info("Read %d records: %d staged, %d set aside", load.records_read, load.staged.rows, load.set_aside.rows)
+def _stage_and_upsert(transaction: Transaction, orders: DataFrame) -> StagedLoad:
+    def load_those_that_fit() -> int:
+        staged = transaction.replace(STAGE_SALES, orders.where(~over_wide()))
+        transaction.upsert_stored(TARGET_SALES, transaction.read_stored(STAGE_SALES))
+        return staged
+
+    set_aside = partial(transaction.append, OVER_WIDE_ORDERS, orders.where(over_wide()))
+    load = StagedLoad(*side_by_side(transaction.store.spark, load_those_that_fit, set_aside))
+    log.info("Read %d records: %d staged, %d set aside", load.records_read, load.staged, load.set_aside)
     return load
 
 
-def _unreadable(store: TableStore, drop: CsvDrop) -> Part:
-    listed = store.write(UNREADABLE_FILES, drop.unreadable_files)
-    if listed.rows:
-        log.warning("%d files have no usable header; they are listed in %s", listed.rows, listed.folder)
-    return listed
+def _report_unreadable(transaction: Transaction, files: DataFrame) -> int:
+    if count := transaction.append(UNREADABLE_FILES, files):
+        log.warning("%d files could not be read; they are listed in %s", count, UNREADABLE_FILES.name)
+    return count

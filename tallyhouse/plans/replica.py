@@ -18,6 +18,7 @@ def apply_change_feed(replica: TableStore, feed: DataFrame, run_id: str | None =
     """
 
     def apply(transaction: Transaction) -> None:
-        transaction.upsert(TARGET_SALES, stage_from_feed(transaction.read(TARGET_SALES), feed, TARGET_SALES.keys))
+        held = transaction.read(TARGET_SALES, near=feed)
+        transaction.upsert(TARGET_SALES, stage_from_feed(held, feed, TARGET_SALES.keys))
 
     replica.commit(apply, load_step(run_id))

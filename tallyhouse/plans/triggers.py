@@ -28,6 +28,7 @@ TRIGGERED_RUNS = Table(
         "run_name": "string",
     },
     keys=("notice_id", "record_no"),
+    partition_key=f"notice_id div {1 << 24}",
 )
 
 
@@ -50,6 +51,6 @@ def request_runs(store: TableStore, notices: DataFrame) -> int:
     A payload that is sent again asks for its runs again. For one request per write, see
     :func:`tallyhouse.streaming.triggers.follow_run_requests`.
     """
-    requested = store.commit(lambda transaction: transaction.upsert(TRIGGERED_RUNS, triggered_runs(notices))).rows
+    requested = store.commit(lambda transaction: transaction.upsert(TRIGGERED_RUNS, triggered_runs(notices)))
     log.info("Requested %d runs", requested)
     return requested

@@ -13,8 +13,8 @@ from tallyhouse.functions.dates import utc_month
 from tallyhouse.functions.fields import over_wide
 from tallyhouse.operators.deliveries import delivered_records
 from tallyhouse.plans.raw_load import StagedLoad, load_records, raw_load
-from tallyhouse.plans.rollup_load import SharedScan, load_rollup
-from tallyhouse.schema import ROLLUPS
+from tallyhouse.plans.rollup_load import load_rollup, shared_subtotals
+from tallyhouse.schema import ROLLUPS, TARGET_SALES
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
@@ -74,6 +74,8 @@ def monthly_batches(landing: DataFrame, uploads: DataFrame) -> dict[str, DataFra
 
 
 def _load_rollups(store: TableStore, run_id: str | None) -> dict[str, int | None]:
-    scan = SharedScan()
-    groups = side_by_side(store.spark, *(partial(load_rollup, store, rollup, run_id, scan) for rollup in ROLLUPS))
+    with store.publisher.exclusive():
+        subtotals = shared_subtotals(store.read(TARGET_SALES))
+        jobs = [partial(load_rollup, store, rollup, run_id, subtotals) for rollup in ROLLUPS]
+        groups = side_by_side(store.spark, *jobs)
     return {rollup.name: count for rollup, count in zip(ROLLUPS, groups)}

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import content_digest
 from tallyhouse.functions.numbers import as_money, ratio, sum_or_zero
-from tallyhouse.operators.skew import join_per_key, thinned
+from tallyhouse.operators.skew import join_per_key
+from tallyhouse.operators.upsert import replaced_rows
 from tallyhouse.schema import CATEGORY_FIELDS
 from tallyhouse.sources.scratch import materialize
 
@@ -16,8 +17,8 @@ def preview_upsert(batch: DataFrame, orders: DataFrame) -> DataFrame:
     """For each ``uuid`` of a typed batch: its ``status``, ``rows_added``, ``rows_deleted`` and ``revenue_change``.
 
     The status is ``no_key`` (all null uuids, as one row), ``new``, ``unchanged`` or ``changed``.
-    Both sides are reduced to one row per order before they meet. For a small batch, only its own orders are
-    taken from the table. Nothing is written.
+    Both sides are reduced to one row per order before they meet. Only the batch's own orders are taken
+    from the table. Nothing is written.
     """
 
     def per_order(rows: DataFrame, side: str) -> DataFrame:
@@ -31,7 +32,7 @@ def preview_upsert(batch: DataFrame, orders: DataFrame) -> DataFrame:
     )
     return (
         per_order(batch, "sent")
-        .join(per_order(thinned(orders, batch, ["uuid"]), "stored"), "uuid", "left")
+        .join(per_order(replaced_rows(orders, batch, ["uuid"]), "stored"), "uuid", "left")
         .select(
             "uuid",
             status.alias("status"),

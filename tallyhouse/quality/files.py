@@ -64,4 +64,4 @@ def quarantine_malformed_lines(store: TableStore, files: DataFrame) -> int:
         F.col("line").alias("raw_line"),
     )
     malformed = counted.where(F.col("found_fields") != F.col("expected_fields"))
-    return store.commit(lambda transaction: transaction.upsert(MALFORMED_LINES, malformed)).rows
+    return store.commit(lambda transaction: transaction.upsert(MALFORMED_LINES, malformed))

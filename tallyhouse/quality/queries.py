@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import over_wide, typed
+from tallyhouse.plans.curated import read_curated
 from tallyhouse.plans.workflow import run_records
 from tallyhouse.quality import batches, corrections, files, orders, records, uploads
+from tallyhouse.quality.keyless import match_keyless_records
 from tallyhouse.quality.limits import check_limits
-from tallyhouse.quality.reconciliation import reconcile_run
+from tallyhouse.quality.reconciliation import opening_figures, reconcile_run
 from tallyhouse.quality.spellings import spelling_groups
 from tallyhouse.quality.standard_orders import standardise
 from tallyhouse.schema import BY_COUNTRY_ITEM, TARGET_TABLES
@@ -147,9 +149,14 @@ def standard_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals of the six tables after one run on all landed records."""
     store = trial_store(spark, data_dir, *TARGET_TABLES)
-    before = store.snapshot()
-    run_records(store, read_extract(spark, data_dir, LANDING_ROWS), scratch_folder(spark, "curated"))
-    return reconcile_run(before, store.snapshot())
+    before, curated = opening_figures(store), scratch_folder(spark, "curated")
+    run_records(store, read_extract(spark, data_dir, LANDING_ROWS), curated)
+    return reconcile_run(before, store, read_curated(spark, curated))
+
+
+def keyless_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed record without an order number, and the stored order that it probably repeats."""
+    return match_keyless_records(*read_extracts(spark, data_dir, LANDING_ROWS, WAREHOUSE_ORDERS))
 
 
 def _raw_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import as_money, sum_or_zero
-from tallyhouse.operators.totals import subtotals_by
+from tallyhouse.operators.totals import SUMMED_FIELDS, subtotals_by
 from tallyhouse.operators.upsert import replaced_rows
-from tallyhouse.schema import CURATED_ORDERS, OVER_WIDE_ORDERS, ROLLUPS, STAGE_SALES, TARGET_SALES
-from tallyhouse.sources.store import Snapshot
+from tallyhouse.schema import OVER_WIDE_ORDERS, ROLLUPS, STAGE_SALES, TARGET_SALES
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.store import TableStore
 
 # For each table: the totals that should be in it, and the totals that are, each with its sign.
 _BALANCES = {
@@ -26,7 +28,20 @@ _BALANCES = {
 _FIGURES = {"rows": "order_count", "units": "total_units_sold", "revenue": "total_revenue"}
 
 
-def reconcile_run(before: Snapshot, after: Snapshot) -> DataFrame:
+class Opening(NamedTuple):
+    """The keys and amounts that a run starts from."""
+
+    orders: DataFrame
+    set_aside: DataFrame
+
+
+def opening_figures(store: TableStore) -> Opening:
+    """Copy what :func:`reconcile_run` needs to know of the tables before a run."""
+    tables = (store.read(table).select("uuid", *SUMMED_FIELDS.values()) for table in (TARGET_SALES, OVER_WIDE_ORDERS))
+    return Opening(*map(materialize, tables))
+
+
+def reconcile_run(before: Opening, after: TableStore, curated: DataFrame) -> DataFrame:
     """Hold each of the six tables against what a run should have left in it. No expected count has to be known.
 
     The stage must hold the curated rows less those set aside. The order table must hold its earlier rows, less
@@ -34,17 +49,18 @@ def reconcile_run(before: Snapshot, after: Snapshot) -> DataFrame:
     not has stale or doubled groups, which :func:`~tallyhouse.plans.rollup_load.rebuild_rollups` clears.
 
     Args:
-        before: The tables just before the run.
+        before: The :func:`opening_figures` just before the run.
         after: The tables just after it.
+        curated: The run's curated layer.
 
     Returns:
         For each ``table_name`` the expected and the actual order ``rows``, ``units`` and ``revenue``, with null
         amounts counting as 0, and whether all three are ``balanced``.
     """
-    staged, orders_before = after.read(STAGE_SALES), before.read(TARGET_SALES)
+    staged, orders_before = after.read(STAGE_SALES), before.orders
     order_rows = {
-        "curated": after.read(CURATED_ORDERS),
-        "set_aside_before": before.read(OVER_WIDE_ORDERS),
+        "curated": curated,
+        "set_aside_before": before.set_aside,
         "set_aside_after": after.read(OVER_WIDE_ORDERS),
         "staged": staged,
         "orders_before": orders_before,

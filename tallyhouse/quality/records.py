@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import known_date
-from tallyhouse.functions.fields import non_empty, typed_value
+from tallyhouse.functions.fields import conform, non_empty, typed_value
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.schema import DATE_FIELDS, LANDED_COLUMNS, NUMBER_COLUMNS, ORDER_COLUMNS, TEXT_WIDTHS, Table
 from tallyhouse.sources.store import TableStore, Transaction
@@ -43,14 +43,15 @@ def validate_landing(store: TableStore, landing: DataFrame) -> None:
         .withColumn("outcome", F.when(faulty, QUARANTINED_RECORDS.name).otherwise(ACCEPTED_RECORDS.name))
         .withColumns({name: _typed(name) for name in ORDER_COLUMNS})
     )
-    written = store.write_split(_CHECKED_RECORDS, checked, "outcome")
-    log.info("Checked the landed records: %s", outcomes.get)
 
     def publish(transaction: Transaction) -> None:
+        written = transaction.switch.new_folder()
+        conform(checked, _CHECKED_RECORDS).write.parquet(written, partitionBy="outcome")
         for table in (ACCEPTED_RECORDS, QUARANTINED_RECORDS):
-            transaction.set_parts(table, [part for name, part in written.items() if name == table.name])
+            transaction.replace_with_folder(table, f"{written}/outcome={table.name}")
 
     store.commit(publish)
+    log.info("Checked the landed records: %s", outcomes.get)
 
 
 def with_faults(landing: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Checking, after the fact, that no run showed readers totals that disagreed with the orders."""
+"""Checking that readers of the catalog find totals that agree with the orders, while runs come and go."""
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,38 +11,42 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import join_per_key
 from tallyhouse.operators.totals import ROLLUP_KEYS, rolled_up, stacked, subtotals_by
-from tallyhouse.schema import MEASURE_COLUMNS, ROLLUPS, TARGET_SALES, Rollup, Table
+from tallyhouse.schema import MEASURE_COLUMNS, ROLLUPS, TARGET_SALES
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import Snapshot
+from tallyhouse.sources.warehouse import Warehouse
 
 
-def audit_states(states: Sequence[Snapshot]) -> DataFrame:
-    """Hold both rollup tables against the order table in each of one or more ``states``, oldest first.
+def look_at_totals(warehouse: Warehouse) -> DataFrame:
+    """Read the three targets by name, as a reader does who takes a turn between runs.
 
     Returns:
-        The true totals of every group of the last state, told apart by ``rollup_name``, and as
-        ``times_outdated`` the number of states in which its rollup table lacked the true totals.
-        A group that has since lost its orders is listed only if it was ever outdated.
+        The true totals of every group, told apart by ``rollup_name``, whether its rollup table ``is_outdated`` for
+        lacking them, and when they were ``seen_at``.
     """
+    with warehouse.publisher.exclusive():
+        subtotals = materialize(subtotals_by(warehouse.table(TARGET_SALES), ROLLUP_KEYS))
+        fresh = stacked({rollup.name: rolled_up(subtotals, rollup.keys) for rollup in ROLLUPS})
+        stored = stacked({rollup.name: warehouse.table(rollup.target) for rollup in ROLLUPS})
+        compared = join_per_key(fresh, stored.groupBy(*fresh.columns).count(), fresh.columns, "left", nulls_match=True)
+        findings = [F.isnull("count").alias("is_outdated"), F.lit(time.monotonic_ns()).alias("seen_at")]
+        return materialize(compared.select(*fresh.columns, *findings))
 
-    def in_every_state(table: Table) -> DataFrame:
-        numbered = (state.read(table).withColumn("state", F.lit(number)) for number, state in enumerate(states))
-        return reduce(DataFrame.union, numbered)
-
-    subtotals = materialize(subtotals_by(in_every_state(TARGET_SALES), ["state", *ROLLUP_KEYS]))
-
-    def audit(rollup: Rollup) -> DataFrame:
-        fresh = rolled_up(subtotals, ["state", *rollup.keys])
-        stored = in_every_state(rollup.target).groupBy(*fresh.columns).count()
-        return (
-            join_per_key(fresh, stored, fresh.columns, "left", nulls_match=True)
-            .groupBy(*rollup.keys)
-            .agg(
-                F.max(F.struct("state", *MEASURE_COLUMNS)).alias("last"),
-                F.count_if(F.isnull("count")).alias("times_outdated"),
-            )
-            .where((F.col("last.state") == len(states) - 1) | (F.col("times_outdated") > 0))
-            .select(*rollup.keys, *(f"last.{measure}" for measure in MEASURE_COLUMNS), "times_outdated")
-        )
 
-    return stacked({rollup.name: audit(rollup) for rollup in ROLLUPS})
+def audit_looks(looks: Sequence[DataFrame]) -> DataFrame:
+    """Sum up one or more results of :func:`look_at_totals`.
+
+    Returns:
+        The true totals of every group at the last look, and as ``times_outdated`` the number of looks at which its
+        rollup table lacked them. A group that has since lost its orders is listed only if it was ever outdated.
+    """
+    seen = reduce(DataFrame.union, looks)
+    last_look = seen.select(F.max("seen_at")).first()[0]
+    return (
+        seen.groupBy("rollup_name", *ROLLUP_KEYS)
+        .agg(
+            F.max(F.struct("seen_at", *MEASURE_COLUMNS)).alias("last"),
+            F.count_if("is_outdated").alias("times_outdated"),
+        )
+        .where((F.col("last.seen_at") == F.lit(last_look)) | (F.col("times_outdated") > 0))
+        .select("rollup_name", *ROLLUP_KEYS, *(f"last.{measure}" for measure in MEASURE_COLUMNS), "times_outdated")
+    )

@@ -10,18 +10,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.history import queries as history
+from tallyhouse.history.readmission import READMITTED_ORDERS
 from tallyhouse.history.versions import ORDER_HISTORY, ORDER_VERSIONS
 from tallyhouse.models import anomalies, demand, item_types, segments, ship_delay
 from tallyhouse.models import queries as models
 from tallyhouse.operators.upsert import change_feed
 from tallyhouse.plans import queries as plans
-from tallyhouse.plans.archive import ARCHIVE
+from tallyhouse.plans.archive import ARCHIVE, read_archive
 from tallyhouse.plans.raw_load import UNREADABLE_FILES, UNREADABLE_LINES
+from tallyhouse.plans.retention import COLD_ORDERS
+from tallyhouse.plans.star_schema import ORDER_FACTS, member_figures
 from tallyhouse.quality import batches, corrections, orders, records, spellings, standard_orders
 from tallyhouse.quality import queries as quality
 from tallyhouse.reports import queries as reports
 from tallyhouse.reports import sales, shipping
-from tallyhouse.schema import CURATED_ORDERS, OVER_WIDE_ORDERS, TARGET_SALES, WAREHOUSE_TABLES
+from tallyhouse.schema import OVER_WIDE_ORDERS, TARGET_SALES, WAREHOUSE_TABLES
 from tallyhouse.sketches import distributions, known_orders
 from tallyhouse.sketches import queries as sketches
 from tallyhouse.sources.store import TableStore
@@ -81,13 +84,14 @@ MODELS = {
 
 _KEPT_TABLES = (
     *WAREHOUSE_TABLES,
-    CURATED_ORDERS,
     OVER_WIDE_ORDERS,
     UNREADABLE_FILES,
     UNREADABLE_LINES,
     records.ACCEPTED_RECORDS,
     records.QUARANTINED_RECORDS,
-    ARCHIVE,
+    READMITTED_ORDERS,
+    COLD_ORDERS,
+    ORDER_FACTS,
     ORDER_VERSIONS,
     ORDER_HISTORY,
     HOURLY_INTAKE,
@@ -95,6 +99,8 @@ _KEPT_TABLES = (
 )
 STORED_RESULTS: dict[str, Callable[[TableStore], DataFrame]] = {
     **{table.name: methodcaller("read", table) for table in _KEPT_TABLES},
+    ARCHIVE.name: read_archive,
+    "dimension_members": member_figures,
     "faults": records.read_faults,
     "upload_bursts": triggers.read_upload_bursts,
     "missed_triggers": triggers.read_missed_triggers,

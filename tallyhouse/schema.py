@@ -79,6 +79,8 @@ class Table:
         nulls_match: Whether an upsert takes two null keys to be the same key.
         optional: Columns stored beside the others when a job supplies them. Catalogs and
             external databases do not show them.
+        partition_key: For a table that grows large, SQL for a whole number that follows from the keys and is null
+            only if they can match nothing. Rows that tend to change together should share it.
     """
 
     name: str
@@ -86,6 +88,7 @@ class Table:
     keys: tuple[str, ...] = ()
     nulls_match: bool = False
     optional: Mapping[str, str] = field(default_factory=dict)
+    partition_key: str | None = None
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -114,8 +117,11 @@ def _rollup(name: str, *keys: str) -> Rollup:
     return Rollup(name, keys, stage, target)
 
 
+# Order numbers rise with time, so a batch of new and recent orders falls into a few of these ranges.
+ORDER_RANGE = f"uuid div {1 << 24}"
+
 STAGE_SALES = Table("stage_sales", ORDER_COLUMNS, ("uuid",), optional=SOURCE_COLUMNS)
-TARGET_SALES = Table("target_sales", ORDER_COLUMNS, ("uuid",), optional=SOURCE_COLUMNS)
+TARGET_SALES = Table("target_sales", ORDER_COLUMNS, ("uuid",), optional=SOURCE_COLUMNS, partition_key=ORDER_RANGE)
 BY_REGION = _rollup("region", "region")
 BY_COUNTRY_ITEM = _rollup("country_item", "country", "item_type")
 ROLLUPS = (BY_REGION, BY_COUNTRY_ITEM)

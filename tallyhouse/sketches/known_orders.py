@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.schema import Table
-from tallyhouse.sources.store import TableStore, Transaction
+from tallyhouse.sources.store import TableStore
 
 # 16 bits per order number and 8 set for each: about one false alarm in 700, at 2.5 stored bytes per row.
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _ORDERS_PER_BLOCK = 16
 
 KNOWN_ORDERS = Table("known_orders", dict.fromkeys(("block", *_WORDS), "bigint"))
+# One row: the number of blocks, of which only those in use are stored.
+_SIZE = Table("known_orders_size", {"blocks": "bigint"})
 
 
 def summarise_known_orders(store: TableStore, orders: DataFrame) -> None:
@@ -28,13 +30,8 @@ def summarise_known_orders(store: TableStore, orders: DataFrame) -> None:
     keyed = orders.select("uuid").dropna()
     blocks = keyed.count() // _ORDERS_PER_BLOCK + 1
     words = [F.bit_or(_bits(word)).alias(name) for word, name in enumerate(_WORDS)]
-    written = store.write(KNOWN_ORDERS, keyed.groupBy(_block(blocks)).agg(*words))
-
-    def publish(transaction: Transaction) -> None:
-        transaction.replace(KNOWN_ORDERS, written)
-        transaction.set_note(KNOWN_ORDERS, "blocks", blocks)
-
-    store.commit(publish)
+    size = store.spark.range(1, numPartitions=1).select(F.lit(blocks).alias("blocks"))
+    store.fill({KNOWN_ORDERS: keyed.groupBy(_block(blocks)).agg(*words), _SIZE: size})
 
 
 def screen_batch(store: TableStore, batch: DataFrame) -> DataFrame:
@@ -42,9 +39,7 @@ def screen_batch(store: TableStore, batch: DataFrame) -> DataFrame:
 
     An order that is not ``maybe_known`` is certainly new. Only the stored filter is consulted.
     """
-    snapshot = store.snapshot()
-    blocks = snapshot.note(KNOWN_ORDERS, "blocks")
-    if blocks is None:
+    if (size := store.read(_SIZE).first()) is None:
         raise LookupError(f"{store.root} holds no summary of known orders")
     has_bits = [F.col(name).bitwiseAND(_bits(word)) == _bits(word) for word, name in enumerate(_WORDS)]
     all_set = reduce(operator.and_, has_bits)
@@ -52,8 +47,8 @@ def screen_batch(store: TableStore, batch: DataFrame) -> DataFrame:
         batch.dropna(subset="uuid")
         .groupBy("uuid")
         .agg(F.count("*").alias("staged_rows"))
-        .select("*", _block(blocks))
-        .join(snapshot.read(KNOWN_ORDERS), "block", "left")
+        .select("*", _block(size.blocks))
+        .join(store.read(KNOWN_ORDERS), "block", "left")
         .select("uuid", "staged_rows", F.coalesce(all_set, F.lit(False)).alias("maybe_known"))
     )
 

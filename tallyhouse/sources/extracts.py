@@ -1,7 +1,7 @@
 """Extracts: a folder of Parquet copies of the landing log and the warehouse, one ``<name>.parquet`` each.
 
 Reports read an extract directly. Jobs that change tables can be tried out on one too: a trial
-store starts from the extract's files without copying them, and writes only to scratch space.
+store starts as a copy of the extract's tables in scratch space.
 """
 
 from __future__ import annotations
@@ -9,7 +9,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +21,6 @@ from tallyhouse.schema import (
     TARGET_SALES,
     Table,
 )
-from tallyhouse.session import side_by_side
-from tallyhouse.sources.parts import Part
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.warehouse import Warehouse
@@ -67,26 +64,20 @@ def scratch_store(spark: SparkSession) -> TableStore:
 
 def trial_store(spark: SparkSession, data_dir: str, *tables: Table) -> TableStore:
     """A scratch store in which the given warehouse ``tables`` start as their extracts."""
-
-    def as_part(table: Table) -> Part:
-        return Part(_path(data_dir, EXTRACT_OF[table]), read_extract(spark, data_dir, EXTRACT_OF[table]).count())
-
     store = scratch_store(spark)
-    store.publish(dict(zip(tables, side_by_side(spark, *(partial(as_part, table) for table in tables)))))
+    store.fill({table: read_extract(spark, data_dir, EXTRACT_OF[table]) for table in tables})
     return store
 
 
 @contextmanager
-def trial_warehouse(
-    spark: SparkSession, data_dir: str, *tables: Table, incremental: bool = True
-) -> Iterator[Warehouse]:
+def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Iterator[Warehouse]:
     """A :func:`trial_store` with a database of its own, which leaves the catalog when the block ends.
 
     DataFrames read from the warehouse stay usable afterwards.
     """
     database, root = f"trial_{uuid.uuid4().hex}", trial_store(spark, data_dir, *tables).root
     try:
-        yield Warehouse.create(spark, database, scratch_folder(spark, "database"), root, incremental)
+        yield Warehouse.create(spark, database, scratch_folder(spark, "database"), root)
     finally:
         spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
 

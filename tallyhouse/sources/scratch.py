@@ -12,10 +12,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.small_files import file_system_and_path
+from tallyhouse.sources.files import Files
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
@@ -49,8 +51,7 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _temporary_folder.reset(outer)
-        file_system, path = file_system_and_path(spark, own_folder)
-        file_system.delete(path, True)
+        Files(spark, own_folder).remove(own_folder)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -59,5 +60,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="tallyhouse-")).as_uri()

@@ -1,295 +1,225 @@
-"""Publishing Parquet tables all or nothing.
+"""Tables as plain Parquet folders.
 
-Overwriting a Parquet folder loses the old rows if the job fails halfway. Here every write goes
-to a new folder, and one small numbered file then says which folders are current::
-
-    <root>/<table>/<id>/part-*.parquet     never changed once written
-    <root>/_versions/0000000007.json       the current parts of every table
-
-Creating that file is the commit. So several tables can change together, readers keep a stable
-view while jobs run, and a job that fails changes nothing. No data is ever deleted.
+A table is every Parquet file in or under its own folder, whoever wrote it. Jobs write subfolders and switch them in
+through a :class:`~tallyhouse.sources.publishing.Publisher`. A large table has a subfolder for each partition of its
+keys, so an upsert reads and rewrites only the partitions in which it has keys.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
-import uuid
-from bisect import bisect_left
+import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from typing import TypeVar
-from urllib.parse import quote
+from functools import partial
+from typing import NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import conform
+from tallyhouse.operators.skew import hot_key_hashes
 from tallyhouse.operators.upsert import kept_rows
-from tallyhouse.schema import Table
-from tallyhouse.sources.parts import Part, read_parts, split_for_upsert
-from tallyhouse.sources.small_files import SmallFiles
+from tallyhouse.schema import Table, frame_type
+from tallyhouse.session import side_by_side
+from tallyhouse.sources.files import name_of
+from tallyhouse.sources.publishing import Publisher, Switch
+from tallyhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 T = TypeVar("T")
 
-# When upserts or appends leave a table with more folders than this, the smaller half are merged into one.
-MAX_PARTS = 32
-
-_MAX_ATTEMPTS = 50
-
-
-@dataclass(frozen=True)
-class Contents:
-    """What a table holds: its parts, and facts that jobs have noted about exactly these rows."""
-
-    parts: list[Part] = field(default_factory=list)
-    notes: dict[str, int] = field(default_factory=dict)
-
+DEFAULT_PARTITIONS = 64
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a store: the contents of each table, and the step that made it."""
+# part=<partition>of<number of partitions>-<id>, or part=keyless-<id> for rows that no upsert can delete.
+_PARTITION_FOLDER = re.compile(r".*/part=(?P<label>[0-9]+of(?P<count>[0-9]+)|keyless)-\w+")
 
-    number: int = 0
-    tables: dict[str, Contents] = field(default_factory=dict)
-    step: str | None = None
 
-    def to_json(self) -> str:
-        return json.dumps(asdict(self), indent=1)
+class Rewritten(NamedTuple):
+    """The rows of the partitions that an upsert touched. They can be read until the transaction ends."""
 
-    @classmethod
-    def from_json(cls, text: str) -> Version:
-        stored = json.loads(text)
-        tables = {
-            name: Contents([Part(**part) for part in contents["parts"]], contents["notes"])
-            for name, contents in stored["tables"].items()
-        }
-        return cls(stored["number"], tables, stored["step"])
+    before: DataFrame
+    after: DataFrame
 
 
 class TableStore:
-    """A set of tables under one folder. Jobs change them through :meth:`commit`."""
+    """A set of tables under one folder. Jobs change them through :meth:`commit`.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self._files = SmallFiles(spark, root)
-        self.root = self._files.folder
+    Args:
+        partitions: Into how many partitions large tables are written. By default, as many as they have.
+    """
 
-    def snapshot(self) -> Snapshot:
-        """All tables as they are now."""
-        return Snapshot(self, self._latest_version())
+    def __init__(self, spark: SparkSession, root: str, partitions: int | None = None) -> None:
+        self.spark, self.partitions = spark, partitions
+        self.publisher = Publisher(spark, root, self.refresh)
+        self.root = self.publisher.home
 
-    def snapshots_after(self, earlier: Snapshot) -> list[Snapshot]:
-        """Every state published since an ``earlier`` one, oldest first."""
-        numbers = range(earlier.version.number + 1, self._latest_number() + 1)
-        return [Snapshot(self, self._version(number)) for number in numbers]
+    def folder(self, table: Table) -> str:
+        return f"{self.root}/{table.name}"
 
     def read(self, table: Table) -> DataFrame:
-        """The current rows of one table."""
-        return self.snapshot().read(table)
-
-    def read_parts(self, table: Table, *parts: Part) -> DataFrame:
-        """The rows of written parts, whether or not they have been committed."""
-        return read_parts(self.spark, table, parts)
-
-    def write_nothing(self, table: Table) -> Part:
-        """A part without rows, for a catalog table to point at."""
-        self._files.make_folder(f"{table.name}/empty")
-        return Part(f"{self.root}/{table.name}/empty", 0)
-
-    def write(self, table: Table, rows: DataFrame) -> Part:
-        """Write rows in the layout of ``table``. Nobody sees them until a commit uses the part."""
-        folder, written = self._new_folder(table), Observation()
-        conform(rows.observe(written, F.count("*").alias("rows")), table).write.parquet(folder)
-        return Part(folder, written.get["rows"])
-
-    def write_split(self, table: Table, rows: DataFrame, column: str) -> dict[str, Part]:
-        """Like :meth:`write`, but in one pass make a part for each of the few plain labels in ``column``."""
-        folder = self._new_folder(table)
-        # Spark leaves a partitioning column out of the files, so a copy of it takes that role.
-        split_by = f"by_{column}"
-        conform(rows, table).withColumn(split_by, F.col(column)).write.parquet(folder, partitionBy=split_by)
-        sizes = self.spark.read.schema(table.schema).parquet(folder).groupBy(column).count().collect()
-        return {label: Part(f"{folder}/{split_by}={label}", size) for label, size in sorted(sizes)}
-
-    def write_upserted(self, table: Table, parts: Sequence[Part], batch: Part) -> list[Part]:
-        """The parts that a table has after upserting ``batch`` into its present ``parts``.
-
-        Files without a staged key stay where they are, and so does the batch. All that is written is
-        the remainder of the files that lose a row.
-        """
-        scope = split_for_upsert(table, parts, self.read_parts(table, batch))
-        if not scope.affected:
-            return [*scope.spared, batch]
-        affected = self.read_parts(table, *scope.affected)
-        remainder = self.write(table, kept_rows(affected, scope.deleted_keys, table.keys, table.nulls_match))
-        return [*scope.spared, remainder, batch]
+        """The table's rows, until a job replaces them. A table that was never written is empty."""
+        return self.read_stored(table).select(*table.columns)
+
+    def read_stored(self, table: Table) -> DataFrame:
+        """The table's rows with its optional columns."""
+        self.publisher.settle()
+        return _read(self.spark, table, list(filter(self.publisher.files.exists, [self.folder(table)])))
 
     def commit(self, change: Callable[[Transaction], T], step: str | None = None) -> T | None:
-        """Run ``change``, publish everything that it did at once, and return its result.
+        """Run ``change`` when no other job is running, publish all that it did, and return its result.
 
-        If another job has meanwhile changed a table that ``change`` built on, ``change`` runs
-        again on the newer state. A named ``step`` is committed at most once in the life of the
-        store; repeating it does nothing and returns None.
+        A named ``step`` is committed at most once in the life of the store; repeating it returns None.
         """
-        transaction = result = None
-        for _ in range(_MAX_ATTEMPTS):
-            latest = self._latest_version()
-            if self._includes(latest, step):
+        with self.publisher.exclusive():
+            if self.is_done(step):
                 log.info("Step %s is already done", step)
                 return None
-            if transaction is None or transaction.is_outdated_by(latest):
-                transaction = Transaction(self, latest)
-                result = change(transaction)
-                if step is None and not transaction.has_changes():
-                    return result
-            self._file_step_of(latest)
-            version = transaction.on_top_of(latest, step)
-            if self._files.create(_version_file(version.number), version.to_json()):
-                return result
-        raise RuntimeError(f"Other jobs kept changing {self.root}; gave up after {_MAX_ATTEMPTS} attempts")
-
-    def publish(self, written: Mapping[Table, Part]) -> None:
-        """Make each written part the whole contents of its table, in one commit."""
+            result = change(transaction := Transaction(self))
+            if (switch := transaction.finished()).moves or step:
+                self.publisher.publish(switch, step)
+            return result
+
+    def fill(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Replace the rows of several tables in one commit, as when moving in from another warehouse."""
 
         def replace_all(transaction: Transaction) -> None:
-            for table, part in written.items():
-                transaction.replace(table, part)
+            side_by_side(self.spark, *(partial(transaction.replace, table, rows) for table, rows in contents.items()))
 
         self.commit(replace_all)
 
     def is_done(self, step: str | None) -> bool:
         """Whether ``step`` has been committed."""
-        return self._includes(self._latest_version(), step)
-
-    def _new_folder(self, table: Table) -> str:
-        return f"{self.root}/{table.name}/{uuid.uuid4().hex}"
-
-    def _includes(self, latest: Version, step: str | None) -> bool:
-        return step is not None and (latest.step == step or self._files.exists(_step_file(step)))
-
-    def _file_step_of(self, latest: Version) -> None:
-        """Only the latest version is asked for its step, so that step is filed before another version follows."""
-        if latest.step and not self._files.exists(_step_file(latest.step)):
-            self._files.create(_step_file(latest.step), "")
-
-    def _latest_version(self) -> Version:
-        number = self._latest_number()
-        return self._version(number) if number else Version()
-
-    def _version(self, number: int) -> Version:
-        return Version.from_json(self._files.read(_version_file(number)))
-
-    def _latest_number(self) -> int:
-        """Versions are numbered without gaps, so a binary search finds the last without listing them."""
-
-        def is_unused(number: int) -> bool:
-            return not self._files.exists(_version_file(number))
-
-        bound = 1
-        while not is_unused(bound):
-            bound *= 2
-        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_unused) - 1
-
-
-class Snapshot:
-    """The tables of a store as of one version. Later commits do not affect it."""
-
-    def __init__(self, store: TableStore, version: Version) -> None:
-        self.store = store
-        self.version = version
-
-    def contents(self, table: Table) -> Contents:
-        return self.version.tables.get(table.name, Contents())
-
-    def parts(self, table: Table) -> list[Part]:
-        return self.contents(table).parts
-
-    def note(self, table: Table, name: str) -> int | None:
-        """What :meth:`Transaction.set_note` recorded about the table, unless its rows have changed since."""
-        return self.contents(table).notes.get(name)
-
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows. A table that was never written is empty."""
-        return self.read_stored(table).select(*table.columns)
-
-    def read_stored(self, table: Table) -> DataFrame:
-        """The table's rows with its optional columns."""
-        return self.store.read_parts(table, *self.parts(table))
-
-    def is_empty(self, table: Table) -> bool:
-        return not any(part.rows for part in self.parts(table))
-
-    def paths(self) -> list[str]:
-        """Every folder and file that this state reads from. A retention job must leave these alone."""
-        parts = (part for contents in self.version.tables.values() for part in contents.parts)
-        return sorted({path for part in parts for path in part.paths})
-
-
-class Transaction(Snapshot):
-    """A snapshot that collects changes for :meth:`TableStore.commit`, and sees its own."""
-
-    def __init__(self, store: TableStore, version: Version) -> None:
-        super().__init__(store, version)
-        self._used: set[str] = set()
-        self._changed: dict[str, Contents] = {}
-
-    def contents(self, table: Table) -> Contents:
-        self._used.add(table.name)
-        return self._changed.get(table.name, super().contents(table))
-
-    def replace(self, table: Table, rows: DataFrame | Part) -> Part:
-        """Make ``rows`` the table's only contents."""
-        part = self._written(table, rows)
-        self.set_parts(table, [part])
-        return part
-
-    def upsert(self, table: Table, rows: DataFrame | Part) -> Part:
-        """Delete the table's rows whose keys ``rows`` have, and add all of ``rows``."""
-        batch = self._written(table, rows)
-        if batch.rows:
-            self._set_few_parts(table, self.store.write_upserted(table, self.parts(table), batch))
-        return batch
-
-    def append(self, table: Table, rows: DataFrame | Part) -> Part:
-        """Add ``rows`` to the table."""
-        added = self._written(table, rows)
-        if added.rows:
-            self._set_few_parts(table, [*self.parts(table), added])
-        return added
-
-    def set_parts(self, table: Table, parts: Sequence[Part]) -> None:
-        self._changed[table.name] = Contents(list(parts))
-
-    def set_note(self, table: Table, name: str, value: int) -> None:
-        """Record a fact about the table's present rows. Any later change to them discards it."""
-        contents = self.contents(table)
-        self._changed[table.name] = Contents(contents.parts, contents.notes | {name: value})
-
-    def has_changes(self) -> bool:
-        return bool(self._changed)
-
-    def is_outdated_by(self, latest: Version) -> bool:
-        return any(latest.tables.get(name) != self.version.tables.get(name) for name in self._used)
-
-    def on_top_of(self, latest: Version, step: str | None) -> Version:
-        return Version(latest.number + 1, latest.tables | self._changed, step)
-
-    def _set_few_parts(self, table: Table, parts: Sequence[Part]) -> None:
-        if len(parts) > MAX_PARTS:
-            by_size = sorted(parts, key=lambda part: part.rows)
-            small, large = by_size[: MAX_PARTS // 2], by_size[MAX_PARTS // 2 :]
-            parts = [*large, self.store.write(table, self.store.read_parts(table, *small))]
-        self.set_parts(table, parts)
-
-    def _written(self, table: Table, rows: DataFrame | Part) -> Part:
-        return rows if isinstance(rows, Part) else self.store.write(table, rows)
-
-
-def _version_file(number: int) -> str:
-    return f"_versions/{number:010d}.json"
-
-
-def _step_file(step: str) -> str:
-    return f"_steps/{quote(step, safe='')}.done"
+        return self.publisher.is_done(step)
+
+    def refresh(self) -> None:
+        """Tell the catalog, if the store has one, that files have changed."""
+
+    def expose(self, table: Table, folder: str) -> None:
+        """Show a Parquet folder that lies elsewhere in the catalog, if the store has one."""
+
+
+class Transaction:
+    """Collects one job's changes for :meth:`TableStore.commit`, and sees them."""
+
+    def __init__(self, store: TableStore) -> None:
+        self.store, self.switch = store, Switch(store.root)
+        self._files = store.publisher.files
+        self._found: dict[str, tuple[str, list[str]]] = {}
+        self._current: dict[str, list[str]] = {}
+
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows; if given some rows to be ``near``, only those in the partitions of their keys."""
+        return self.read_stored(table, near).select(*table.columns)
+
+    def read_stored(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`read`, with the table's optional columns."""
+        return _read(self.store.spark, table, self._paths(table) if near is None else self._paths_near(table, near))
+
+    def replace(self, table: Table, rows: DataFrame) -> int:
+        """Make ``rows`` the table's only contents, and return their number."""
+        return self._rewrite(table, self._paths(table), rows)[0]
+
+    def replace_with_folder(self, table: Table, written: str) -> None:
+        """Like :meth:`replace`, for what the job wrote under a ``switch.new_folder()``. No folder means no rows."""
+        self._paths(table)[:] = filter(self._files.exists, [written])
+
+    def append(self, table: Table, rows: DataFrame) -> int:
+        """Add ``rows`` to the table, and return their number."""
+        return self._rewrite(table, [], rows)[0]
+
+    def upsert(self, table: Table, rows: DataFrame) -> int:
+        """Delete the table's rows whose keys ``rows`` have, add all of ``rows``, and return their number."""
+        seen = Observation()
+        staged = materialize(conform(rows, table).observe(seen, F.count("*").alias("rows")))
+        if seen.get["rows"]:
+            self.upsert_stored(table, staged)
+        return seen.get["rows"]
+
+    def upsert_stored(self, table: Table, staged: DataFrame) -> Rewritten:
+        """Like :meth:`upsert`, for rows that are read from files in the table's stored layout."""
+        touched = self._paths_near(table, staged)
+        before = _read(self.store.spark, table, touched)
+        hot = hot_key_hashes(before, table.keys) if table.partition_key and touched else ()
+        kept = kept_rows(before, staged, table.keys, table.nulls_match, hot)
+        _, written = self._rewrite(table, touched, kept.unionByName(staged))
+        return Rewritten(before, _read(self.store.spark, table, written))
+
+    def state(self, table: Table) -> str:
+        """A value that changes whenever anybody changes the table's files."""
+        return hashlib.sha256(repr(sorted(map(_published_name, self._paths(table)))).encode()).hexdigest()[:32]
+
+    def note(self, table: Table, name: str) -> int | str | None:
+        """What :meth:`set_note` recorded about the table, unless it has changed since."""
+        file = self._note_file(table, name)
+        return json.loads(self._files.read_text(file)) if self._files.exists(file) else None
+
+    def set_note(self, table: Table, name: str, value: int | str) -> None:
+        """Record a fact about the table as this job has written it."""
+        if not self._files.exists(file := self._note_file(table, name)):
+            self._files.write_text(file, json.dumps(value))
+
+    def finished(self) -> Switch:
+        """The switch, with the renames of all tables that were written. Those that only gain rows come first."""
+        for name in sorted(self._found, key=lambda name: not {*self._found[name][1]} <= {*self._current[name]}):
+            folder, found = self._found[name]
+            for path in sorted({*found} - {*self._current[name]}):
+                self.switch.retire(path)
+            for path in sorted({*self._current[name]} - {*found}):
+                self.switch.install(path, f"{folder}/{_published_name(path)}")
+        return self.switch
+
+    def _paths(self, table: Table) -> list[str]:
+        if table.name not in self._current:
+            folder = self.store.folder(table)
+            self._found[table.name] = folder, self._files.children(folder)
+            self._current[table.name] = list(self._found[table.name][1])
+        return self._current[table.name]
+
+    def _paths_near(self, table: Table, rows: DataFrame) -> list[str]:
+        """What is not laid out by the present partitions, such as files inserted with SQL, may hold any key."""
+        if not (table.partition_key and self._paths(table)):
+            return list(self._paths(table))
+        wanted = {label for (label,) in rows.select(self._partition(table)).distinct().collect()} - {"keyless"}
+        counts = (None, str(self._partition_count(table)))
+        named = ((path, _PARTITION_FOLDER.fullmatch(path)) for path in self._paths(table))
+        return [path for path, name in named if not name or name["label"] in wanted or name["count"] not in counts]
+
+    def _rewrite(self, table: Table, replaced: Sequence[str], rows: DataFrame) -> tuple[int, list[str]]:
+        folder, seen, rows = self.switch.new_folder(), Observation(), conform(rows, table)
+        if table.partition_key:
+            # Rebalancing gathers a small partition into one file and splits a large one between tasks.
+            label = F.concat(self._partition(table), F.lit(f"-{name_of(folder)[:12]}"))
+            rows = rows.withColumn("part", label).hint("rebalance", "part")
+        rows.observe(seen, F.count("*").alias("rows")).write.parquet(folder, partitionBy=table.partition_key and "part")
+        count = seen.get.get("rows", 0)
+        written = self._files.children(folder) if table.partition_key or not count else [folder]
+        self._current[table.name] = sorted({*self._paths(table)} - {*replaced}) + written
+        return count, written
+
+    def _partition(self, table: Table) -> Column:
+        count = self._partition_count(table)
+        return F.expr(f"coalesce(concat(pmod({table.partition_key}, {count}), 'of{count}'), 'keyless')")
+
+    def _partition_count(self, table: Table) -> int:
+        names = filter(None, map(_PARTITION_FOLDER.fullmatch, self._paths(table)))
+        present = max((int(name["count"] or 0) for name in names), default=0)
+        return self.store.partitions or present or DEFAULT_PARTITIONS
+
+    def _note_file(self, table: Table, name: str) -> str:
+        return f"{self.store.root}/_notes/{table.name}-{self.state(table)}-{name}"
+
+
+def _published_name(path: str) -> str:
+    """The name that a file or folder has, or will have, in its table's folder."""
+    if "/_staging/" not in path or _PARTITION_FOLDER.fullmatch(path):
+        return name_of(path)
+    return "part=" + path.rpartition("/_staging/")[2].partition("/")[0]
+
+
+def _read(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
+    if paths:
+        return spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
+    nulls = ", ".join(f"CAST(NULL AS {frame_type(kind)}) AS {name}" for name, kind in table.stored_columns.items())
+    return spark.sql(f"SELECT {nulls} WHERE false")

@@ -4,43 +4,34 @@ from __future__ import annotations
 
 import json
 import re
-import threading
-from collections.abc import Callable, Sequence
-from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.upsert import upsert
-from tallyhouse.schema import CURATED_ORDERS, TARGET_SALES, WAREHOUSE_TABLES, Table, ddl
-from tallyhouse.sources.parts import Part, empty_query, sql_text
-from tallyhouse.sources.store import TableStore, Transaction
+from tallyhouse.schema import WAREHOUSE_TABLES, Table, ddl, frame_type
+from tallyhouse.sources.store import TableStore
 
-T = TypeVar("T")
+_CATALOG_TABLES = {table.name: table for table in WAREHOUSE_TABLES}
+_READS_SUBFOLDERS = "recursiveFileLookup"
 
 
 class Warehouse(TableStore):
-    """A :class:`TableStore` whose six sales tables can also be read with plain SQL.
+    """A :class:`TableStore` whose six sales tables are ordinary Parquet tables of the catalog.
 
-    After each commit the catalog is pointed at the new folders. Change the tables through jobs, not with SQL.
-    From the first load on, the catalog also shows that load's curated layer as ``curated_orders``.
-
-    A catalog table is a single folder, so upserting into one rewrites it. That suits the stages and the
-    rollups. For a large order table, create the warehouse as ``incremental``: ``target_sales`` is then a
-    view of several folders, and an upsert rewrites only the files that hold a replaced order.
+    The catalog says where each of them lies, so jobs and SQL always see the same rows, and either may change them
+    between jobs. From the first load on, the catalog also shows the curated layer as ``curated_orders``.
 
     Args:
         database: An existing database; see :meth:`create`.
-        root: Where the data lives, if not in the database's own location.
+        root: Where new tables and the jobs' own files go, if not in the database's location. It must be on the same
+            file system as the tables.
     """
 
-    def __init__(self, spark: SparkSession, database: str, root: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, database: str, root: str | None = None, partitions: int | None = None
+    ) -> None:
         self.database = _checked(database)
-        super().__init__(spark, root or f"{_database_location(spark, database)}/tallyhouse")
-        views = spark.sql(f"SHOW VIEWS IN {database}").collect()
-        self._views = {view.viewName for view in views if not view.isTemporary}
-        self._shown: dict[Table, list[Part]] = {}
-        self._catalog_lock = threading.Lock()
+        super().__init__(spark, root or f"{_database_location(spark, database)}/tallyhouse", partitions)
 
     @classmethod
     def create(
@@ -49,16 +40,23 @@ class Warehouse(TableStore):
         database: str,
         location: str | None = None,
         root: str | None = None,
-        incremental: bool = False,
+        partitions: int | None = None,
     ) -> Warehouse:
-        """Create the database and the six tables where absent. Existing tables keep their rows.
+        """Create the database and the six tables where absent. Existing tables keep their place and their rows.
 
         If the catalog has been lost but the data has not, the tables come back with their rows.
         """
-        place = f"LOCATION {sql_text(location)}" if location else ""
+        place = f"LOCATION {_sql_text(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_checked(database)} {place}")
-        warehouse = cls(spark, database, root)
-        warehouse._create_tables(incremental)
+        warehouse = cls(spark, database, root, partitions)
+        existing = warehouse.sales_tables()
+        for table in WAREHOUSE_TABLES:
+            if table.name not in existing:
+                warehouse.publisher.files.make_folder(f"{warehouse.root}/{table.name}")
+                warehouse._declare(table, f"{warehouse.root}/{table.name}")
+            elif warehouse.table(table).dtypes != [(name, frame_type(kind)) for name, kind in table.columns.items()]:
+                raise warehouse._misfit(table)
+        warehouse.publisher.settle()
         return warehouse
 
     def sales_tables(self) -> list[str]:
@@ -67,98 +65,44 @@ class Warehouse(TableStore):
         listed = tables.where(~F.col("isTemporary") & F.col("tableName").like("%sales%"))
         return sorted(table.tableName for table in listed.collect())
 
-    def write_upserted(self, table: Table, parts: Sequence[Part], batch: Part) -> list[Part]:
-        if not (self._is_one_folder(table) and any(part.rows for part in parts)):
-            return super().write_upserted(table, parts, batch)
-        return [self.write(table, upsert(self.read_parts(table, *parts), self.read_parts(table, batch), table.keys))]
-
-    def commit(self, change: Callable[[Transaction], T], step: str | None = None) -> T | None:
-        result = super().commit(change, step)
-        self.refresh_catalog()
-        return result
-
-    def is_done(self, step: str | None) -> bool:
-        # The attempt that did the step may have stopped before it could tell the catalog.
-        if done := super().is_done(step):
-            self.refresh_catalog()
-        return done
-
-    def refresh_catalog(self) -> None:
-        """Point every catalog table at its current rows."""
-        with self._catalog_lock:
-            # Looking again afterwards undoes any step back caused by a commit in another application.
-            while (current := self._current_parts()) != self._shown:
-                for table, parts in current.items():
-                    if table is CURATED_ORDERS and table not in self._shown:
-                        self.spark.sql(self._creation(table, parts))
-                    if parts != self._shown.get(table):
-                        self.spark.sql(self._repointing(table, parts))
-                self._shown = current
-
-    def _is_one_folder(self, table: Table) -> bool:
-        return table in WAREHOUSE_TABLES and table.name not in self._views
-
-    def _create_tables(self, incremental: bool) -> None:
-        existing = set(self.sales_tables())
-        if incremental and TARGET_SALES.name not in existing:
-            self._views.add(TARGET_SALES.name)
-
-        def prepare(transaction: Transaction) -> None:
-            for table in WAREHOUSE_TABLES:
-                parts = transaction.parts(table)
-                if not parts:
-                    first = self._existing_part(table) if table.name in existing else self.write_nothing(table)
-                    transaction.replace(table, first)
-                elif len(parts) > 1 and self._is_one_folder(table):
-                    transaction.replace(table, transaction.read_stored(table))
-
-        super().commit(prepare)
-        for table, parts in self._current_parts().items():
-            if table in WAREHOUSE_TABLES and table.name not in existing:
-                self.spark.sql(self._creation(table, parts))
-                self._shown[table] = parts
-        self.refresh_catalog()
-
-    def _existing_part(self, table: Table) -> Part:
-        """Take over a table that somebody else created, where it lies."""
-        name = f"{self.database}.{table.name}"
-        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
-        rows = self.spark.table(name)
-        is_plain = not details.keys() & {"partition_columns", "bucket_columns"}
-        has_columns = rows.dtypes == self.read_parts(table).select(*table.columns).dtypes
-        if not (details.get("provider", "").lower() == "parquet" and is_plain and has_columns):
-            raise ValueError(f"{name} exists, but is not an unpartitioned Parquet table of ({ddl(table.columns)})")
-        return Part(details["location"], rows.count())
-
-    def _current_parts(self) -> dict[Table, list[Part]]:
-        now = self.snapshot()
-        return {table: now.parts(table) for table in (*WAREHOUSE_TABLES, CURATED_ORDERS) if now.parts(table)}
-
-    def _creation(self, table: Table, parts: Sequence[Part]) -> str:
-        name = f"{self.database}.{table.name}"
-        if table.name in self._views:
-            return f"CREATE VIEW IF NOT EXISTS {name} AS {_view_query(table, parts)}"
-        return f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.columns)}) USING parquet LOCATION {_location(parts)}"
-
-    def _repointing(self, table: Table, parts: Sequence[Part]) -> str:
-        name = f"{self.database}.{table.name}"
-        if table.name in self._views:
-            return f"ALTER VIEW {name} AS {_view_query(table, parts)}"
-        return f"ALTER TABLE {name} SET LOCATION {_location(parts)}"
-
-
-def _view_query(table: Table, parts: Sequence[Part]) -> str:
-    scans = [
-        f"SELECT {', '.join(table.columns)} FROM parquet.`{part.folder.replace('`', '``')}` WHERE {part.condition}"
-        for part in parts
-        if part.rows
-    ]
-    return " UNION ALL ".join(scans) or empty_query(table.columns)
-
-
-def _location(parts: Sequence[Part]) -> str:
-    (only,) = parts
-    return sql_text(only.folder)
+    def name(self, table: Table) -> str:
+        return f"{self.database}.{table.name}"
+
+    def table(self, table: Table) -> DataFrame:
+        """The table as any SQL reader gets it."""
+        return self.spark.table(self.name(table))
+
+    def folder(self, table: Table) -> str:
+        if table.name not in _CATALOG_TABLES:
+            return super().folder(table)
+        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)} AS JSON").collect()[0][0])
+        if details.get("provider", "").lower() != "parquet" or details.keys() & {"partition_columns", "bucket_columns"}:
+            raise self._misfit(_CATALOG_TABLES[table.name])
+        if details.get("storage_properties", {}).get(_READS_SUBFOLDERS) != "true":
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET SERDEPROPERTIES ('{_READS_SUBFOLDERS}' = 'true')")
+        return details["location"].rstrip("/")
+
+    def refresh(self) -> None:
+        for table in WAREHOUSE_TABLES:
+            self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+
+    def expose(self, table: Table, folder: str) -> None:
+        self._declare(table, folder)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_sql_text(folder)}")
+
+    def _declare(self, table: Table, folder: str) -> None:
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({ddl(table.columns)}) USING parquet "
+            f"OPTIONS ('{_READS_SUBFOLDERS}' = 'true') LOCATION {_sql_text(folder)}"
+        )
+
+    def _misfit(self, table: Table) -> ValueError:
+        return ValueError(f"{self.name(table)} exists, but is not a plain Parquet table of ({ddl(table.columns)})")
+
+
+def _sql_text(text: str) -> str:
+    """Text as a Spark SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _database_location(spark: SparkSession, database: str) -> str:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import seconds_later, slot_start
-from tallyhouse.operators.deliveries import UPLOAD_ORDER, is_csv
+from tallyhouse.operators.deliveries import is_csv
 from tallyhouse.operators.ordering import Ordering, in_sequence
 from tallyhouse.operators.upsert import replaced_rows
 from tallyhouse.plans.triggers import notified_csv_objects
@@ -15,11 +15,13 @@ from tallyhouse.schema import Table
 from tallyhouse.sources.notices import notified_objects
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore, Transaction
-from tallyhouse.streaming.sink import Change, commit_each_batch, upsert_each_update
+from tallyhouse.streaming.sink import commit_each_batch, merge_groups
 
 BURST_GAP_SECONDS = 300
 ANSWER_WITHIN_SECONDS = 15 * 60
 
+_WEEK_OF_SLOT = f"unix_seconds(slot) div {7 * 24 * 3600}"
+
 RUN_REQUESTS = Table(
     "run_requests",
     {
@@ -32,6 +34,7 @@ RUN_REQUESTS = Table(
     },
     keys=("bucket", "object_key", "sequencer"),
     nulls_match=True,
+    partition_key="xxhash64(bucket, regexp_extract(object_key, '^(.*)/', 1))",
 )
 UPLOAD_SLOTS = Table(
     "upload_slots",
@@ -44,6 +47,7 @@ UPLOAD_SLOTS = Table(
         "last_upload_id": "bigint",
     },
     keys=("object_key", "slot"),
+    partition_key=_WEEK_OF_SLOT,
 )
 # Uploads, and notices (which have no upload_id), by key and quarter of an hour.
 TRIGGER_EVENTS = Table(
@@ -56,6 +60,7 @@ TRIGGER_EVENTS = Table(
         "notified_at": "timestamp",
     },
     keys=("object_key", "slot"),
+    partition_key=_WEEK_OF_SLOT,
 )
 
 
@@ -64,16 +69,16 @@ def follow_run_requests(store: TableStore, notices: DataFrame, every: str | None
 
     A write is identified by bucket, key and sequencer. Its row also says when and how often it was notified.
     """
-    writes = (
-        notified_csv_objects(notices)
-        .groupBy(*RUN_REQUESTS.keys)
-        .agg(
-            F.min("received_at").alias("first_received_at"),
-            F.max("received_at").alias("last_received_at"),
-            F.count("*").alias("times_notified"),
-        )
+    received_at = F.col("received_at")
+    entries = notified_csv_objects(notices).withColumns(
+        {"first_received_at": received_at, "last_received_at": received_at, "times_notified": F.lit(1)}
     )
-    return upsert_each_update(writes, store, RUN_REQUESTS, every)
+    combined = [
+        F.min("first_received_at").alias("first_received_at"),
+        F.max("last_received_at").alias("last_received_at"),
+        F.sum("times_notified").alias("times_notified"),
+    ]
+    return _merge_each_batch(entries, store, RUN_REQUESTS, combined, every)
 
 
 def follow_upload_bursts(store: TableStore, uploads: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -82,18 +87,16 @@ def follow_upload_bursts(store: TableStore, uploads: DataFrame, every: str | Non
     Time is cut into slots as long as the largest gap within a burst, so a key's uploads in one slot always
     belong together. A late upload then changes one row, even if it joins two bursts.
     """
-    last = F.max(F.struct(*UPLOAD_ORDER))
-    slots = (
-        uploads.where(is_csv())
-        .groupBy("object_key", slot_start(F.col("uploaded_at"), BURST_GAP_SECONDS).alias("slot"))
-        .agg(
-            F.min("uploaded_at").alias("first_uploaded_at"),
-            last["uploaded_at"].alias("last_uploaded_at"),
-            F.count("*").alias("upload_count"),
-            last["upload_id"].alias("last_upload_id"),
-        )
-    )
-    return upsert_each_update(slots, store, UPLOAD_SLOTS, every)
+    uploaded_at = F.col("uploaded_at")
+    alone = ["object_key", slot_start(uploaded_at, BURST_GAP_SECONDS), uploaded_at, uploaded_at, F.lit(1), "upload_id"]
+    combined = [
+        F.min("first_uploaded_at").alias("first_uploaded_at"),
+        F.max("last_uploaded_at").alias("last_uploaded_at"),
+        F.sum("upload_count").alias("upload_count"),
+        F.max(F.struct("last_uploaded_at", "last_upload_id"))["last_upload_id"].alias("last_upload_id"),
+    ]
+    slots = uploads.where(is_csv()).select(*alone).toDF(*UPLOAD_SLOTS.columns)
+    return _merge_each_batch(slots, store, UPLOAD_SLOTS, combined, every)
 
 
 def read_upload_bursts(store: TableStore) -> DataFrame:
@@ -140,21 +143,15 @@ def follow_missed_triggers(
         .withColumn("slot", F.explode(F.array(slot, seconds_later(slot, -ANSWER_WITHIN_SECONDS))))
     )
 
-    def prepare(batch: DataFrame) -> Change:
-        seen = Observation()
+    def rework(transaction: Transaction, batch: DataFrame) -> None:
         # Notices of one key and instant answer the same uploads, so one of them is enough.
-        arrived = materialize(batch.distinct().observe(seen, F.unix_micros(F.min("slot")).alias("earliest")))
-        earliest = F.timestamp_micros(F.lit(seen.get.get("earliest")).cast("bigint"))
-
-        def rework(transaction: Transaction) -> None:
-            stored = transaction.read(TRIGGER_EVENTS).where(F.col("slot") >= earliest).select(*arrived.columns)
-            same_slots = replaced_rows(stored, arrived, TRIGGER_EVENTS.keys)
-            transaction.upsert(TRIGGER_EVENTS, _with_answers(same_slots.union(arrived)))
-
-        return rework
+        arrived = materialize(batch.distinct())
+        stored = transaction.read(TRIGGER_EVENTS, near=arrived).select(*arrived.columns)
+        same_slots = replaced_rows(stored, arrived, TRIGGER_EVENTS.keys)
+        transaction.upsert(TRIGGER_EVENTS, _with_answers(same_slots.union(arrived)))
 
     events = sent.unionByName(told, allowMissingColumns=True)
-    return commit_each_batch(events, store, TRIGGER_EVENTS.name, prepare, every)
+    return commit_each_batch(events, store, TRIGGER_EVENTS.name, rework, every)
 
 
 def read_missed_triggers(store: TableStore) -> DataFrame:
@@ -167,6 +164,15 @@ def read_missed_triggers(store: TableStore) -> DataFrame:
     )
 
 
+def _merge_each_batch(
+    rows: DataFrame, store: TableStore, table: Table, combined: list[Column], every: str | None
+) -> StreamingQuery:
+    def merge(transaction: Transaction, batch: DataFrame) -> None:
+        merge_groups(transaction, table, batch, combined)
+
+    return commit_each_batch(rows, store, table.name, merge, every)
+
+
 def _with_answers(events: DataFrame) -> DataFrame:
     """Go through each quarter backwards, notices first among equal times, remembering the nearest notice."""
     happened_at, next_notice = F.col("happened_at"), F.col("next_notice")

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schema import CSV_HEADERS, ORDER_COLUMNS, TARGET_SALES, frame_type
-from tallyhouse.sources.parts import Part
 from tallyhouse.sources.store import TableStore
 
 HEADER = ",".join(CSV_HEADERS.values())
+# Order numbers this far apart lie in different partitions.
+RANGE = 1 << 24
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
@@ -54,7 +55,7 @@ def delivery(spark: SparkSession, number: int, *rows: Mapping[str, object] | tup
     return orders(spark, *rows).withColumns(sources)
 
 
-def upsert_orders(store: TableStore, *rows: Mapping[str, object] | tuple, step: str | None = None) -> Part | None:
+def upsert_orders(store: TableStore, *rows: Mapping[str, object] | tuple, step: str | None = None) -> int | None:
     return store.commit(lambda transaction: transaction.upsert(TARGET_SALES, orders(store.spark, *rows)), step)
 
 
@@ -83,6 +84,10 @@ def write_csv(path: Path, *records: Mapping[str, object] | tuple) -> Path:
     return path
 
 
+def data_files(folder: str) -> set[Path]:
+    return set(Path(folder.removeprefix("file:")).rglob("*.parquet"))
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
     rows.collect()

@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.operators import ordering
 from tallyhouse.session import local_session
-from tallyhouse.sources import parts
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_extract
@@ -38,13 +37,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 3)
-    monkeypatch.setattr(parts, "SMALL_TABLE_ROWS", 0)
     with settings(spark, UNLIKE_SETTINGS):
         yield
 
 
 @pytest.fixture(scope="session")
 def small_extract() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from collections import Counter
 
 import pytest
@@ -29,22 +30,21 @@ def test_quoting_and_line_numbers(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 600])
-def test_files_read_in_splits_give_the_same_records(spark, tmp_path, awkward_extract, whole_file_bytes):
+@pytest.mark.parametrize("split_bytes", ["300", "128m"])
+def test_files_read_in_splits_give_the_same_records(spark, tmp_path, awkward_extract, split_bytes):
     for file in read_extract(spark, awkward_extract, CSV_FILES).collect():
         (tmp_path / str(file.file_id)).write_bytes(file.body.encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        records = read_drop(spark, str(tmp_path), whole_file_bytes=whole_file_bytes).records
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        records = read_drop(spark, str(tmp_path)).records
         numbered = records.select(file_name("file").cast("bigint").alias("file_id"), "line_no", *ORDER_COLUMNS)
         assert_matches_sql(numbered, with_shared_subqueries("-- uses: csv_fields\nFROM csv_fields"), awkward_extract)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 1000])
-def test_each_header_picks_its_files_separator(spark, tmp_path, whole_file_bytes):
+def test_each_header_picks_its_files_separator(spark, tmp_path):
     for name, separator in {"comma.gz.csv": ",", "semicolon": ";", "bar": "|", "tab": "\t"}.items():
         record = separator.join(["7", '"a,;|b"', "Tea"])
         (tmp_path / name).write_text(f"{HEADER.replace(',', separator)}\n{record}\n8{separator}plain")
-    records = read_drop(spark, str(tmp_path), ",;|\t", whole_file_bytes).records
+    records = read_drop(spark, str(tmp_path), ",;|\t").records
     assert bag(records, "uuid", "country", "item_type") == {("7", "a,;|b", "Tea"): 4, ("8", "plain", None): 4}
 
 
@@ -60,7 +60,7 @@ def test_a_mixed_load_keeps_what_it_cannot_use(store, tmp_path):
     (drop / "empty.csv").touch()
     mixed_layout_load(store, str(drop))
 
-    loaded = store.snapshot().read_stored(TARGET_SALES)
+    loaded = store.read_stored(TARGET_SALES)
     assert bag(loaded, "uuid", "country", "source_line_no") == Counter([(1, "Velkia", 2), (3, "Ornbia", 2)])
     assert bag(store.read(OVER_WIDE_ORDERS), "uuid") == Counter([(2,)])
     unreadable = store.read(UNREADABLE_FILES).select(file_name("file").alias("name"))
@@ -75,3 +75,21 @@ def test_a_drop_without_records_fails_before_any_write(store, tmp_path):
     with pytest.raises(LandingError):
         mixed_layout_load(store, str(drop))
     assert [path.name for path in tmp_path.iterdir()] == ["drop"]
+
+
+def test_every_line_of_a_large_unreadable_file_is_kept(spark, tmp_path):
+    (tmp_path / "large.csv").write_text(HEADER.replace(",", ";") + f"\n4;{'x' * 100}" * 200_000)
+    lines = read_drop(spark, str(tmp_path)).unreadable_lines
+    assert lines.select(F.count("*"), F.count_distinct("line_no"), F.max("line_no")).first() == (200_001,) * 3
+
+
+def test_no_file_of_a_drop_goes_unaccounted_for(spark, tmp_path):
+    hidden = ["_b.csv", ".c.csv", "d.csv._COPYING_", "deep/er/_e.csv"]
+    for name in ["a.csv", *hidden]:
+        write_csv(tmp_path / name, (1,))
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n2".encode()))
+    (tmp_path / "_SUCCESS").touch()
+    drop = read_drop(spark, str(tmp_path))
+    assert bag(drop.records, "uuid") == {("1",): 1, ("2",): 1}
+    reported = drop.unreadable_files.select(file_name("file").alias("name"), "reason")
+    assert bag(reported) == Counter((name.rpartition("/")[2], "hidden_name") for name in hidden)

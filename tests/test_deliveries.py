@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.history.audit import delivery_survival
 from tallyhouse.history.overlaps import run_overlaps
-from tallyhouse.history.readmission import readmit_over_wide_orders
+from tallyhouse.history.readmission import READMITTED_ORDERS, readmit_over_wide_orders
 from tallyhouse.history.rollback import roll_back_deliveries
 from tallyhouse.history.versions import ORDER_HISTORY, extend_order_history, record_order_history
 from tallyhouse.operators.deliveries import delivered_rows
 from tallyhouse.plans.delivery_load import load_deliveries, run_deliveries
-from tallyhouse.plans.maintenance import fill_tables
 from tallyhouse.plans.rollup_load import load_rollup
-from tallyhouse.quality.runs import audit_states
+from tallyhouse.quality.runs import audit_looks, look_at_totals
 from tallyhouse.schema import BY_REGION, OVER_WIDE_ORDERS, TARGET_SALES
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.extracts import LANDING_ROWS, UPLOADS, WAREHOUSE_ORDERS, read_extracts, trial_store
@@ -27,7 +26,7 @@ from tests.building import at, bag, delivery, frame, orders
 
 
 def test_overlapping_runs_never_show_readers_a_torn_state(spark, warehouse):
-    before, finished, seen = warehouse.snapshot(), threading.Event(), []
+    finished, looks = threading.Event(), []
 
     def run(number):
         rows = delivery(spark, number, {"uuid": 0, "country": f"run {number}", "region": "North"}, {"region": "North"})
@@ -40,25 +39,32 @@ def test_overlapping_runs_never_show_readers_a_torn_state(spark, warehouse):
             finished.set()
 
     def keep_reading():
-        while not finished.is_set():
-            state = warehouse.snapshot()
-            counted = sum(row.order_count for row in state.read(BY_REGION.target).collect())
-            seen.append((state.read(TARGET_SALES).count(), counted))
+        while not finished.wait(0.3):
+            looks.append(look_at_totals(warehouse))
 
     side_by_side(spark, run_all, keep_reading)
-    assert all(rows == counted for rows, counted in seen)
     assert bag(spark.table(f"{warehouse.database}.target_sales"), "country") == {("run 3",): 1, (None,): 3}
-    assert set(bag(audit_states(warehouse.snapshots_after(before)), "times_outdated")) == {(0,)}
+    assert set(bag(audit_looks([*looks, look_at_totals(warehouse)]), "times_outdated")) == {(0,)}
 
 
-def test_the_audit_notices_totals_that_lag_behind(spark, store):
-    before = store.snapshot()
-    fill_tables(store, {TARGET_SALES: orders(spark, (1, "Velkia"))})
-    load_rollup(store, BY_REGION)
-    audit = audit_states(store.snapshots_after(before))
+def test_the_audit_notices_totals_that_lag_behind(spark, warehouse):
+    warehouse.fill({TARGET_SALES: orders(spark, (1, "Velkia"))})
+    first_look = look_at_totals(warehouse)
+    load_rollup(warehouse, BY_REGION)
+    audit = audit_looks([first_look, look_at_totals(warehouse)])
     assert bag(audit, "rollup_name", "times_outdated") == Counter([("region", 1), ("country_item", 2)])
 
 
+def test_backfilling_a_log_again_or_after_it_has_grown_equals_one_backfill(spark, awkward_extract):
+    records, uploads = read_extracts(spark, awkward_extract, LANDING_ROWS, UPLOADS)
+    once, often = (trial_store(spark, awkward_extract, TARGET_SALES) for _ in range(2))
+    load_deliveries(once, delivered_rows(records, uploads))
+    for log in (uploads.where("upload_id % 2 = 0"), uploads, uploads):
+        load_deliveries(often, delivered_rows(records, log))
+    for table in (TARGET_SALES, OVER_WIDE_ORDERS):
+        assert bag(often.read_stored(table)) == bag(once.read_stored(table)) != {}
+
+
 def test_rollbacks_leave_the_table_as_if_the_deliveries_had_never_come(spark, awkward_extract):
     records, uploads, baseline = read_extracts(spark, awkward_extract, LANDING_ROWS, UPLOADS, WAREHOUSE_ORDERS)
     repaired, spared = (trial_store(spark, awkward_extract, TARGET_SALES) for _ in range(2))
@@ -66,7 +72,7 @@ def test_rollbacks_leave_the_table_as_if_the_deliveries_had_never_come(spark, aw
     roll_back_deliveries(repaired, records, uploads, baseline, at(days=31), at(days=59))
     roll_back_deliveries(repaired, records, uploads, baseline, at(days=59), at(days=90))
     load_deliveries(spared, delivered_rows(records, uploads.where(F.col("uploaded_at") < at(days=31))))
-    assert bag(repaired.snapshot().read_stored(TARGET_SALES)) == bag(spared.snapshot().read_stored(TARGET_SALES))
+    assert bag(repaired.read_stored(TARGET_SALES)) == bag(spared.read_stored(TARGET_SALES))
 
 
 def test_history_holds_the_full_rows_of_each_version(spark, store):
@@ -104,6 +110,7 @@ def test_readmitted_rows_join_their_own_delivery_and_yield_to_newer_ones(spark,
     assert [readmit_over_wide_orders(store) for _ in range(2)] == [2, 0]
     assert bag(store.read(TARGET_SALES), "uuid", "order_priority") == Counter([(1, "L"), (1, "C"), (2, "H")])
     assert bag(store.read(OVER_WIDE_ORDERS), "uuid", "order_priority") == Counter([(3, "Whenever")])
+    assert bag(store.read(READMITTED_ORDERS), "uuid", "order_priority") == Counter([(1, "Critical"), (2, "Medium")])
 
 
 def test_a_delivery_is_obsolete_once_its_last_order_is_replaced(spark):

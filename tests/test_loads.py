@@ -6,27 +6,28 @@ import threading
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.plans import workflow
-from tallyhouse.plans.curated import read_curated
-from tallyhouse.plans.maintenance import fill_tables
-from tallyhouse.plans.raw_load import raw_load, upsert_stage
-from tallyhouse.plans.rollup_load import SharedScan, load_rollup, rebuild_rollups
+from tallyhouse.plans import rollup_load, workflow
+from tallyhouse.plans.curated import publish_curated, read_curated
+from tallyhouse.plans.raw_load import load_records, raw_load, upsert_stage
+from tallyhouse.plans.rollup_load import load_rollup, rebuild_rollups
 from tallyhouse.plans.workflow import run_workflow
-from tallyhouse.schema import BY_REGION, OVER_WIDE_ORDERS, ROLLUPS, STAGE_SALES, TARGET_SALES, WAREHOUSE_TABLES
-from tallyhouse.sources.landing import LandingError
+from tallyhouse.schema import BY_REGION, OVER_WIDE_ORDERS, STAGE_SALES, TARGET_SALES, WAREHOUSE_TABLES
+from tallyhouse.sources.landing import LandingError, read_landing
+from tallyhouse.sources.publishing import Publisher
 from tallyhouse.sources.warehouse import Warehouse
-from tests.building import HEADER, bag, orders, upsert_orders, write_csv
+from tests.building import HEADER, bag, data_files, orders, write_csv
 
 
 def test_a_load_fills_every_layer(spark, warehouse, landing, curated):
     stored = orders(spark, (1, "old"), (2, "old"))
-    fill_tables(warehouse, {STAGE_SALES: orders(spark, (2, "leftover")), TARGET_SALES: stored})
+    warehouse.fill({STAGE_SALES: orders(spark, (2, "leftover")), TARGET_SALES: stored})
     write_csv(landing / "a.csv", (" 1 ", "new"), (2, "x" * 101))
     write_csv(landing / "b.txt", ("N/A", "keyless"))
     load = raw_load(warehouse, str(landing), curated)
 
-    assert (load.records_read, load.staged.rows, load.set_aside.rows) == (3, 2, 1)
+    assert (load.records_read, load.staged, load.set_aside) == (3, 2, 1)
     assert bag(read_curated(spark, curated), "uuid") == Counter(zip([1, 2, None]))
     assert bag(spark.table(f"{warehouse.database}.curated_orders")) == bag(read_curated(spark, curated))
     assert bag(warehouse.read(OVER_WIDE_ORDERS), "uuid", "country") == Counter([(2, "x" * 101)])
@@ -61,21 +62,46 @@ def test_files_that_order_their_columns_differently_are_each_read_by_name(spark,
         assert loaded == Counter([(1, "standard"), (2, "swapped")])
 
 
-def test_one_file_without_a_column_fails_the_whole_load(spark, store, landing, curated):
+def test_one_file_without_a_column_fails_the_whole_load(store, landing, curated):
     write_csv(landing / "a.csv", *zip(range(20)))
     (landing / "b.csv").write_text("uuid,Country\n99,short")
     with pytest.raises(LandingError, match="b.csv does not name every column"):
         raw_load(store, str(landing), curated)
-    assert read_curated(spark, curated).isEmpty() and store.snapshot().version.number == 0
+    assert [path.name for path in landing.parent.iterdir()] == ["landing"]
 
 
 def test_a_load_that_fails_midway_leaves_the_previous_one_in_place(spark, store, landing, curated):
     write_csv(landing / "a.csv", (1, "first"))
     raw_load(store, str(landing), curated)
-    (landing / "b.csv").write_text(HEADER.replace("uuid,Country", "Country,uuid") + "\nswapped,2")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        raw_load(store, str(landing), curated, multiline=True)
-    assert bag(read_curated(spark, curated), "uuid") == bag(store.read(TARGET_SALES), "uuid") == Counter([(1,)])
+    doomed = read_landing(spark, str(landing)).withColumn("country", F.raise_error("country").cast("string"))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        load_records(store, doomed, curated)
+    assert bag(spark.read.parquet(curated), "uuid") == bag(store.read(TARGET_SALES), "uuid") == Counter([(1,)])
+
+
+def test_any_parquet_reader_finds_just_the_latest_run_in_the_curated_folder(spark, landing, curated):
+    for country in ("first", "second"):
+        write_csv(landing / "a.csv", (1, country))
+        assert publish_curated(read_landing(spark, str(landing)), curated) == 1
+    for recursive in (False, True):
+        assert bag(spark.read.parquet(curated, recursiveFileLookup=recursive), "country") == {("second",): 1}
+
+
+def test_a_folder_with_other_contents_is_not_taken_for_the_curated_one(spark, landing):
+    file = write_csv(landing / "a.csv", (1,))
+    with pytest.raises(ValueError, match="no run has published"):
+        publish_curated(read_landing(spark, str(landing)), str(landing))
+    assert file.exists()
+
+
+def test_each_layout_is_parsed_from_its_own_files_only(spark, landing):
+    for name in ("a.csv", "b.csv"):
+        write_csv(landing / name, (1, '"two\nlines"'))
+    (landing / "odd é.csv").write_text(HEADER.replace("uuid,Country", "Country,uuid") + ",note\nswapped,2")
+    records = read_landing(spark, str(landing), multiline=True).select("uuid", "country")
+    assert Counter(map(tuple, records.collect())) == {("1", "two\nlines"): 2, ("2", "swapped"): 1}
+    scans = records._jdf.queryExecution().executedPlan().collectLeaves()
+    assert sorted(scans.apply(at).metrics().apply("numFiles").value() for at in range(scans.size())) == [1, 2]
 
 
 def test_targets_carry_over_while_stage_and_curated_hold_the_last_run(spark, store, landing, curated):
@@ -92,15 +118,15 @@ def test_targets_carry_over_while_stage_and_curated_hold_the_last_run(spark, sto
 
 def test_a_rollup_of_no_orders_warns_and_writes_nothing(store, caplog):
     assert load_rollup(store, BY_REGION) == 0
-    assert store.snapshot().version.number == 0
+    assert not data_files(store.root)
     assert "target_sales is empty" in caplog.text
 
 
 def test_a_rollup_whose_sum_overflows_changes_nothing(spark, store):
-    fill_tables(store, {TARGET_SALES: orders(spark, *[{"total_cost": "9999999999999.99"}] * 1001)})
+    store.fill({TARGET_SALES: orders(spark, *[{"total_cost": "9999999999999.99"}] * 1001)})
     with pytest.raises(Exception, match="does not fit"):
         load_rollup(store, BY_REGION)
-    assert store.snapshot().is_empty(BY_REGION.stage) and store.snapshot().is_empty(BY_REGION.target)
+    assert store.read(BY_REGION.stage).isEmpty() and store.read(BY_REGION.target).isEmpty()
 
 
 def test_the_rollups_run_at_the_same_time(store, landing, curated, monkeypatch):
@@ -110,13 +136,11 @@ def test_the_rollups_run_at_the_same_time(store, landing, curated, monkeypatch):
     assert sorted(run_workflow(store, str(landing), curated).groups.values()) == [0, 1]
 
 
-def test_the_rollups_share_a_scan_until_the_orders_change(store):
-    scan = SharedScan()
-    upsert_orders(store, (1,))
-    by_region, by_country_item = (scan.totals(store.snapshot(), rollup) for rollup in ROLLUPS)
-    assert by_region.inputFiles() == by_country_item.inputFiles() != store.read(TARGET_SALES).inputFiles()
-    upsert_orders(store, (2,))
-    assert scan.totals(store.snapshot(), BY_REGION).first().order_count == 2
+def test_the_rollups_of_a_run_do_not_scan_the_orders_one_by_one(store, landing, curated, monkeypatch):
+    monkeypatch.delattr(rollup_load, "totals_by")
+    write_csv(landing / "a.csv", (1,), (2,))
+    run_workflow(store, str(landing), curated)
+    assert store.read(BY_REGION.target).first().order_count == 2
 
 
 def test_a_run_stopped_twice_ends_like_an_uninterrupted_one(spark, store, warehouse, landing, curated, monkeypatch):
@@ -127,8 +151,8 @@ def test_a_run_stopped_twice_ends_like_an_uninterrupted_one(spark, store, wareho
         return load_rollup(store, rollup, *rest) if rollup is BY_REGION else stop()
 
     write_csv(landing / "a.csv", (1, "Velkia"), ("", "keyless"))
-    # The first stop comes after the load's commit, but before the catalog or the caller hear of it.
-    for owner, name, stand_in in [(Warehouse, "refresh_catalog", stop), (workflow, "load_rollup", region_only)]:
+    # The first stop comes after the load has changed its tables, but before that is noted.
+    for owner, name, stand_in in [(Publisher, "note_done", stop), (workflow, "load_rollup", region_only)]:
         with monkeypatch.context() as patched, pytest.raises(InterruptedError):
             patched.setattr(owner, name, stand_in)
             run_workflow(Warehouse(spark, warehouse.database), str(landing), curated, "nightly")
@@ -142,7 +166,7 @@ def test_a_run_stopped_twice_ends_like_an_uninterrupted_one(spark, store, wareho
 
 def test_upserting_the_stage_leaves_it_alone_and_can_be_made_once_only(spark, store):
     staged = orders(spark, (1, "new"), (None, "keyless"))
-    fill_tables(store, {STAGE_SALES: staged, TARGET_SALES: orders(spark, (1, "old"))})
+    store.fill({STAGE_SALES: staged, TARGET_SALES: orders(spark, (1, "old"))})
     upsert_stage(store, "repair")
     upsert_stage(store, "repair")
     assert bag(store.read(STAGE_SALES)) == bag(store.read(TARGET_SALES)) == bag(staged)
@@ -158,12 +182,12 @@ def test_a_batch_that_breaks_a_limit_is_refused_until_the_limit_is_raised(spark,
     def load(max_share):
         return raw_load(store, str(landing), curated, "one", limits={"rows_lost": max_share})
 
-    fill_tables(store, {TARGET_SALES: orders(spark, (0, "a"), (0, "b"), (0, "c"), (1, "d"))})
+    store.fill({TARGET_SALES: orders(spark, (0, "a"), (0, "b"), (0, "c"), (1, "d"))})
     write_csv(landing / "a.csv", (0, "placeholder"))
     with pytest.raises(LandingError, match="rows_lost is 50.0%, over 49.0%"):
         load(0.49)
-    assert store.read(TARGET_SALES).count() == 4 and store.snapshot().is_empty(STAGE_SALES)
+    assert store.read(TARGET_SALES).count() == 4 and store.read(STAGE_SALES).isEmpty()
 
-    assert load(0.5).staged.rows == 1
+    assert load(0.5).staged == 1
     assert load(0.5) is None
     assert bag(store.read(TARGET_SALES), "country") == Counter(zip(["placeholder", "d"]))

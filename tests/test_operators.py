@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import linked_groups
 from tallyhouse.operators.ordering import BLOCK, BlockOrdering, in_sequence, value_positions
-from tallyhouse.operators.skew import join_per_key, repeated, thinned
+from tallyhouse.operators.skew import hot_key_hashes, join_per_key, repeated
 from tallyhouse.operators.totals import totals_by
 from tallyhouse.operators.upsert import change_feed, latest_rows, stage_from_feed, upsert
+from tests import building
 from tests.building import bag, final_plan, frame, orders
 
 KEYED = {"a": "int", "b": "string", "value": "int"}
@@ -71,6 +72,14 @@ def test_totals_skip_nulls_and_count_rows(spark):
     assert totals == Counter([("a", None, 1), (None, 3, 2)])
 
 
+@pytest.fixture
+def small_tasks(spark, as_if_large):
+    """Scale the sizes from which Spark splits a partition down to those of a test."""
+    sizes = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    with building.settings(spark, {f"spark.sql.adaptive.{name}": "1k" for name in sizes}):
+        yield
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("hot_key", [0, None])
 @pytest.mark.parametrize("are_copies", [False, True])
@@ -79,7 +88,7 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, hot_key, are_copies):
     key = F.when(number % 2 == 0, F.lit(hot_key)).otherwise(number)
     rows = spark.range(64_000, numPartitions=64).select(key, key if are_copies else number).toDF("key", "payload")
     per_key = spark.range(64_000).select(number, number + 1).toDF("key", "found")
-    joined = join_per_key(rows, per_key, ["key"], "left")
+    joined = join_per_key(rows, per_key, ["key"], "left", hot=hot_key_hashes(rows, ["key"]))
 
     counts = F.count("*").alias("rows"), F.count("found").alias("found")
     per_task = joined.groupBy(F.spark_partition_id()).agg(*counts).collect()
@@ -94,7 +103,8 @@ def test_salting_changes_no_result(spark, how):
     hot = [(key, "x", value) for key in (None, 0, 1) for value in range(40)]
     rows = frame(spark, KEYED, [*hot, (2, "y", 0), (3, "y", 0)]).repartition(5)
     per_key = frame(spark, {"a": "int", "found": "string"}, [(None, "null"), (0, "hot"), (2, "cold"), (9, "unused")])
-    assert bag(join_per_key(rows, per_key, ["a"], how)) == bag(rows.join(per_key, "a", how))
+    for salted in ((), hot_key_hashes(rows, ["a"])):
+        assert bag(join_per_key(rows, per_key, ["a"], how, hot=salted)) == bag(rows.join(per_key, "a", how))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -105,9 +115,14 @@ def test_many_copies_of_one_row_are_spelled_out_by_several_tasks(spark):
     assert per_task.agg(F.max("count")).first()[0] < 1_000_000
 
 
-def test_rows_are_thinned_only_by_keys_that_can_be_broadcast(spark):
-    assert thinned(spark.range(-5, 5), spark.range(2), ["id"]).count() == 2
-    assert thinned(spark.range(-5, 5), spark.range(10**12), ["id"]).count() == 10
+@pytest.mark.usefixtures("small_tasks")
+def test_an_upsert_splits_the_partition_of_a_mildly_hot_key(spark):
+    # One key has 0.09% of the rows. They are padded to several times a task's share, as they are among many tasks.
+    uuid = F.when(F.col("id") % 1100 == 0, 0).otherwise(F.col("id")).alias("uuid")
+    padding = F.when(uuid == 0, F.expr("concat_ws('', transform(sequence(1, 500), n -> md5(concat(id, n))))"))
+    target = spark.range(200_000, numPartitions=16).select(uuid, padding.alias("padding"))
+    plan = final_plan(upsert(target, target.where("uuid % 2 = 1"), ["uuid"]).select(F.max("padding")))
+    assert "skew=true" in plan
 
 
 def test_a_small_side_is_broadcast_and_the_large_one_stays_put(spark):

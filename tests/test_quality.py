@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.workflow import run_workflow
 from tallyhouse.quality.corrections import corrected_fields, revenue_roll_forward
 from tallyhouse.quality.limits import DEFAULT_LIMITS, check_limits
-from tallyhouse.quality.reconciliation import reconcile_run
+from tallyhouse.quality.reconciliation import opening_figures, reconcile_run
 from tallyhouse.quality.records import (
     ACCEPTED_RECORDS,
     QUARANTINED_RECORDS,
@@ -55,11 +55,11 @@ def test_only_an_upload_too_faulty_for_chance_is_suspect(spark):
 
 def test_control_totals_balance_after_a_run_and_expose_a_stray_row(store, landing, curated):
     def balanced():
-        totals = reconcile_run(before, store.snapshot())
+        totals = reconcile_run(before, store, store.spark.read.parquet(curated))
         return {row.table_name for row in totals.where("balanced").collect()}
 
     upsert_orders(store, {"uuid": 1, "total_revenue": 5}, {"uuid": 2, "units_sold": 3})
-    before = store.snapshot()
+    before = opening_figures(store)
     write_csv(landing / "a.csv", {"uuid": 1, "total_revenue": 7}, {"uuid": 2, "country": "x" * 101})
     run_workflow(store, str(landing), curated)
     assert len(balanced()) == 6

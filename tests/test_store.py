@@ -1,20 +1,21 @@
-"""Commits are all or nothing, happen once, and survive one another."""
+"""Commits are all or nothing, happen once, survive one another and touch only what they must."""
 
 from __future__ import annotations
 
+import os
 from collections import Counter
+from contextvars import Context
 from functools import partial
 from pathlib import Path
 
 import pytest
 
-from tallyhouse.plans.maintenance import fill_tables
 from tallyhouse.schema import STAGE_SALES, TARGET_SALES, Table
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.parts import Part
+from tallyhouse.sources.files import Files
 from tallyhouse.sources.scratch import materialize, temporary_scratch
 from tallyhouse.sources.store import TableStore
-from tests.building import bag, orders, upsert_orders
+from tests.building import RANGE, bag, data_files, orders, upsert_orders
 
 COUNTER = Table("counter", {"value": "bigint"})
 
@@ -34,17 +35,32 @@ def test_a_failed_change_publishes_nothing(spark, store):
     with pytest.raises(Exception, match="does not fit"):
         store.commit(change, "doomed")
     assert bag(store.read(TARGET_SALES), "country") == Counter([("old",)])
-    assert store.snapshot().is_empty(STAGE_SALES)
+    assert store.read(STAGE_SALES).isEmpty()
     assert not store.is_done("doomed")
 
 
-def test_readers_keep_their_view(store):
+@pytest.mark.parametrize("moves_made", range(5))
+def test_a_job_stopped_at_any_rename_takes_effect_wholly_or_not_at_all(spark, store, monkeypatch, moves_made):
+    upsert_orders(store, (1, "old"))
+    move, allowed = Files.move, iter(range(moves_made))
+
+    def move_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(*arguments)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Files, "move", move_or_stop)
+        upsert_orders(store, (1, "new"), (None, "new"), step="nightly")
+    reopened = TableStore(spark, store.root)
+    assert bag(reopened.read(TARGET_SALES), "country") == ({("new",): 2} if moves_made else {("old",): 1})
+    assert reopened.is_done("nightly") == bool(moves_made)
+
+
+def test_replaced_rows_are_kept(spark, store):
     upsert_orders(store, (1, "old"))
-    earlier, reader = store.snapshot(), store.read(TARGET_SALES)
     upsert_orders(store, (1, "new"))
-    assert reader.first().country == "old"
-    assert [state.read(TARGET_SALES).first().country for state in store.snapshots_after(earlier)] == ["new"]
-    assert not set(earlier.paths()) & set(store.snapshot().paths())
+    assert spark.read.parquet(*map(str, data_files(f"{store.root}/_replaced"))).first().country == "old"
 
 
 def test_a_step_happens_once_however_long_ago(spark, store):
@@ -54,70 +70,56 @@ def test_a_step_happens_once_however_long_ago(spark, store):
     assert bag(store.read(TARGET_SALES), "country") == Counter(zip(["run 1/a", "run 1/b", "run 2/a"]))
 
 
-@pytest.mark.parametrize(("other_table", "attempts"), [(TARGET_SALES, 2), (STAGE_SALES, 1)])
-def test_a_change_is_redone_only_if_its_tables_changed_meanwhile(spark, store, other_table, attempts):
-    tries = []
-
-    def change(transaction):
-        tries.append(transaction.upsert(TARGET_SALES, orders(spark, (1, "ours"))))
-        if len(tries) == 1:
-            fill_tables(TableStore(spark, store.root), {other_table: orders(spark, (2, "theirs"))})
-
-    store.commit(change)
-    assert len(tries) == attempts
-    assert bag(store.read(TARGET_SALES).union(store.read(STAGE_SALES)), "country") == Counter([("ours",), ("theirs",)])
-
-
 def test_racing_commits_lose_no_update(spark, store):
+    def add_one(transaction):
+        transaction.replace(COUNTER, transaction.read(COUNTER).selectExpr("zeroifnull(sum(value)) + 1 AS value"))
+
     def count_up(times):
         for _ in range(times):
-            TableStore(spark, store.root).commit(
-                lambda transaction: transaction.set_parts(COUNTER, [*transaction.parts(COUNTER), Part("unread", 0)])
-            )
+            TableStore(spark, store.root).commit(add_one)
 
     side_by_side(spark, *[partial(count_up, 5)] * 6)
-    assert len(store.snapshot().parts(COUNTER)) == store.snapshot().version.number == 30
+    assert bag(store.read(COUNTER)) == {(30,): 1}
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_an_upsert_rewrites_only_the_files_that_lose_a_row(store):
-    bulk = upsert_orders(store, *((number, "old") for number in range(39)), (None, "old"))
-    assert len(store.read(TARGET_SALES).inputFiles()) == 8
-    upsert_orders(store, (99, "new"), (None, "new"))
-    assert store.snapshot().parts(TARGET_SALES)[0] == bulk
+def test_an_expired_lock_is_taken_over_and_its_holder_can_no_longer_publish(spark, store, tmp_path):
+    def stall(transaction):
+        transaction.upsert(TARGET_SALES, orders(spark, (1, "stalled")))
+        os.utime(tmp_path / "store" / "_lock", (0, 0))
+        Context().run(upsert_orders, TableStore(spark, store.root), (1, "successor"))
 
-    upsert_orders(store, (1, "first"))
-    upsert_orders(store, (1, "second"), (20, "second"))
-    spared = store.snapshot().parts(TARGET_SALES)[0]
-    assert (spared.folder, len(spared.files), spared.rows) == (bulk.folder, 6, 30)
-    assert bag(store.read(TARGET_SALES), "country") == {("old",): 38, ("new",): 2, ("second",): 2}
-    assert store.spark.read.parquet(*store.snapshot().paths()).count() == 42
+    with pytest.raises(RuntimeError, match="taken over"):
+        store.commit(stall)
+    assert bag(store.read(TARGET_SALES), "country") == {("successor",): 1}
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_upserting_the_same_files_twice_adds_their_keyless_rows_twice(store):
-    batch = upsert_orders(store, (None, "keyless"))
-    store.commit(lambda transaction: transaction.upsert(TARGET_SALES, batch))
-    assert bag(store.read(TARGET_SALES), "country") == {("keyless",): 2}
-
+def test_an_upsert_rewrites_only_the_partitions_of_its_keys(store):
+    upsert_orders(store, *((number * RANGE // 5, "old") for number in range(40)), (None, "old"))
+    before = data_files(store.folder(TARGET_SALES))
+    upsert_orders(store, (0, "new"), (20 * RANGE, "new"), (None, "new"))
+    after = data_files(store.folder(TARGET_SALES))
+    assert (len(before), len(before - after), len(after - before)) == (9, 1, 3)
+    assert bag(store.read(TARGET_SALES), "country") == {("old",): 40, ("new",): 3}
 
-def test_a_table_stays_a_short_list_of_folders(spark, store, monkeypatch):
-    def append(size):
-        return store.commit(lambda transaction: transaction.append(COUNTER, spark.range(size).toDF("value")))
 
-    monkeypatch.setattr("tallyhouse.sources.store.MAX_PARTS", 4)
-    bulk, *_ = map(append, [100, 1, 1, 1, 1, 1])
-    parts = store.snapshot().parts(COUNTER)
-    assert len(parts) == 4 and bulk in parts
-    assert store.read(COUNTER).count() == 105
+def test_the_number_of_partitions_can_change_and_is_then_kept(spark, store):
+    upsert_orders(store, *((number * RANGE, "old") for number in range(6)))
+    upsert_orders(TableStore(spark, store.root, partitions=2), (5 * RANGE, "new"))
+    upsert_orders(store, (4 * RANGE, "new"))
+    assert len(data_files(store.folder(TARGET_SALES))) == 2
+    assert bag(store.read(TARGET_SALES), "country") == {("old",): 4, ("new",): 2}
 
 
 def test_a_note_lasts_until_the_rows_change(store):
+    def largest():
+        return store.commit(lambda transaction: transaction.note(TARGET_SALES, "largest"))
+
     upsert_orders(store, *zip(range(40)))
     store.commit(lambda transaction: transaction.set_note(TARGET_SALES, "largest", 39))
-    assert store.snapshot().note(TARGET_SALES, "largest") == 39
+    assert largest() == 39
     upsert_orders(store, (99,))
-    assert store.snapshot().note(TARGET_SALES, "largest") is None
+    assert largest() is None
 
 
 def test_scratch_lies_in_the_checkpoint_folder(spark):
@@ -133,7 +135,7 @@ def test_temporary_scratch_removes_only_what_its_block_made(spark, store):
     before = written()
     with pytest.raises(InterruptedError), temporary_scratch(spark):
         inside = [written(), *side_by_side(spark, written)]
-        fill_tables(store, {TARGET_SALES: materialize(orders(spark, (1,)))})
+        store.fill({TARGET_SALES: materialize(orders(spark, (1,)))})
         raise InterruptedError
     assert [file.exists() for file in (before, *inside, written())] == [True, False, False, True]
     assert store.read(TARGET_SALES).count() == 1

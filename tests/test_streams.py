@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.plans.maintenance import fill_tables
+from tallyhouse.plans.raw_load import UNREADABLE_FILES, UNREADABLE_LINES, report_passed_over_files
 from tallyhouse.plans.rollup_load import read_rollups
 from tallyhouse.schema import BY_REGION, LANDED_COLUMNS, OVER_WIDE_ORDERS, TARGET_SALES, Table
 from tallyhouse.sources.extracts import UPLOAD_NOTICES, UPLOADS
@@ -18,7 +18,7 @@ from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming import triggers
 from tallyhouse.streaming.orders import HOURLY_INTAKE, follow_deliveries, follow_hourly_intake
 from tallyhouse.streaming.workflow import run_on_notice
-from tests.building import at, bag, frame, orders, payload, write_csv
+from tests.building import HEADER, RANGE, at, bag, data_files, frame, orders, payload, write_csv
 
 TIMED_RECORDS = Table("timed_records", {"source_uploaded_at": "timestamp"} | LANDED_COLUMNS)
 
@@ -64,7 +64,7 @@ def test_deliveries_load_once_and_the_newest_wins(spark, store, tmp_path):
         return follow_deliveries(into, stream_deliveries(spark, str(inbox), max_files_per_batch=2), live_totals=True)
 
     inbox = tmp_path / "inbox"
-    fill_tables(store, {TARGET_SALES: orders(spark, (1, "stored"), (2, "stored"))})
+    store.fill({TARGET_SALES: orders(spark, (1, "stored"), (2, "stored"))})
     land(inbox, 5, (1, "newest"), ("", "keyless"), (2, "x" * 101))
     land(inbox, 9, (1, "ignored"), name="export.CSV")
     die_after_first_commit(follow, store)
@@ -77,24 +77,40 @@ def test_deliveries_load_once_and_the_newest_wins(spark, store, tmp_path):
     expected = {"newest": 2, "stored": 1, "late": 1, "keyless": 1}
     assert {country: rows for (country,), rows in bag(store.read(TARGET_SALES), "country").items()} == expected
     assert store.read(OVER_WIDE_ORDERS).count() == 1
-    assert bag(read_rollups(store.snapshot()), "country", "order_count") == Counter([*expected.items(), (None, 5)])
+    assert bag(read_rollups(store), "country", "order_count") == Counter([*expected.items(), (None, 5)])
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_small_deliveries_leave_the_bulk_of_the_table_and_no_scratch_behind(spark, store, landing):
-    fill_tables(store, {TARGET_SALES: orders(spark, *zip(range(80)))})
-    (bulk,), scratch = store.snapshot().parts(TARGET_SALES), Path(spark.conf.get("spark.checkpoint.dir"))
+    store.fill({TARGET_SALES: orders(spark, *((number * RANGE // 10,) for number in range(80)))})
+    bulk, scratch = data_files(store.folder(TARGET_SALES)), Path(spark.conf.get("spark.checkpoint.dir"))
     scratch_before = set(scratch.glob("tallyhouse/*"))
     for number in (1, 2):
-        land(landing, number, (7, f"delivery {number}"))
+        land(landing, number, (0, f"delivery {number}"))
         follow_deliveries(store, stream_deliveries(spark, str(landing))).awaitTermination()
 
-    spared = store.snapshot().parts(TARGET_SALES)[0]
-    assert (spared.folder, spared.rows) == (bulk.folder, 70)
+    assert len(bulk & data_files(store.folder(TARGET_SALES))) == 7
     assert bag(store.read(TARGET_SALES), "country") == {(None,): 79, ("delivery 2",): 1}
     assert set(scratch.glob("tallyhouse/*")) == scratch_before
 
 
+def test_a_stream_reads_each_file_by_its_header_and_sets_misfits_aside(spark, store, landing):
+    def follow(into):
+        report_passed_over_files(into, str(landing))
+        return follow_deliveries(into, stream_deliveries(spark, str(landing)))
+
+    (landing / "extra.csv").write_text(f"{HEADER},note\n1,extra{',' * 13}hello")
+    (landing / "prose.csv").write_text("Dear team,\n\nsee attached")
+    (landing / "empty.csv").touch()
+    die_after_first_commit(follow, store)
+    (landing / "swapped.csv").write_text(HEADER.replace("uuid,Country", "COUNTRY,uuid") + "\nswapped,2")
+    follow(store).awaitTermination()
+
+    assert bag(store.read(TARGET_SALES), "uuid", "country") == Counter([(1, "extra"), (2, "swapped")])
+    assert bag(store.read(UNREADABLE_FILES), "reason") == Counter(zip(["unusable_header", "blank"]))
+    assert bag(store.read(UNREADABLE_LINES), "line_no", "line") == Counter([(1, "Dear team,"), (3, "see attached")])
+
+
 def test_files_without_a_time_in_their_name_count_from_their_modification(spark, store, landing):
     for name, day in [("newer", 30), ("older", 1)]:
         os.utime(write_csv(landing / f"{name}.csv", (1, name), ("", name)), (0, at(days=day).timestamp()))
@@ -137,6 +153,7 @@ def test_each_write_is_requested_once(spark, store, tmp_path):
             ("drop", "a.csv", None, at(seconds=5), at(seconds=6), 2),
         ]
     )
+    assert not list(tmp_path.glob("store/_streams/*/state"))
 
 
 def test_a_late_upload_joins_two_bursts(spark, store, tmp_path):
@@ -146,6 +163,7 @@ def test_a_late_upload_joins_two_bursts(spark, store, tmp_path):
     assert triggers.read_upload_bursts(store).count() == 2
     triggers.follow_upload_bursts(store, inbox.with_new((3, "a.csv", at(seconds=300)))).awaitTermination()
     assert bag(triggers.read_upload_bursts(store)) == Counter([("a.csv", at(), at(seconds=600), 3, 2)])
+    assert not list(tmp_path.glob("store/_streams/*/state"))
 
 
 def test_an_upload_and_its_notice_may_arrive_in_either_order(spark, store, tmp_path):

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date
 
 import pytest
 
 from tallyhouse.operators.totals import totals_by
 from tallyhouse.operators.upsert import change_feed, upsert
-from tallyhouse.plans.archive import ARCHIVE, create_archive, month_folders, refresh_archive
+from tallyhouse.plans.archive import ARCHIVE, create_archive, refresh_archive
 from tallyhouse.plans.live_totals import upsert_and_update_rollup
-from tallyhouse.plans.maintenance import compact_orders, fill_tables
+from tallyhouse.plans.maintenance import compact_orders
 from tallyhouse.plans.replica import apply_change_feed
+from tallyhouse.plans.retention import COLD_ORDERS, retire_old_orders
+from tallyhouse.plans.star_schema import DIMENSIONS, ORDER_FACTS, load_star_schema
 from tallyhouse.schema import BY_COUNTRY_ITEM, TARGET_SALES
-from tests.building import bag, orders, upsert_orders
+from tallyhouse.sources.extracts import STAGED_ORDERS, WAREHOUSE_ORDERS, read_extracts
+from tests.building import bag, data_files, final_plan, orders, upsert_orders
 
 
 def test_live_totals_equal_fresh_ones_after_any_upsert(spark, store):
@@ -37,18 +41,41 @@ def test_an_archive_refresh_rewrites_only_the_months_it_touches(spark, store):
         return orders(spark, *({"uuid": uuid, "order_date": day} for uuid, day in pairs))
 
     create_archive(store, dated((1, "1/5/2024"), (2, "2/5/2024"), (3, "3/5/2024"), (4, "soon")))
-    before = month_folders(store.snapshot())
+    before = data_files(store.folder(ARCHIVE))
     refresh_archive(store, dated((2, "2024-03-09")))
-    after = month_folders(store.snapshot())
 
-    untouched = {month: part == before[month] for month, part in after.items()}
-    assert untouched == {"2024-01": True, "2024-03": False, "unknown": True}
-    assert bag(spark.read.parquet(after["2024-03"].folder), "uuid") == Counter(zip([2, 3]))
-    assert bag(store.read(ARCHIVE), "uuid") == Counter(zip([1, 2, 3, 4]))
+    untouched = {file.parent.name: file in before for file in data_files(store.folder(ARCHIVE))}
+    assert untouched == {"order_month=2024-01": True, "order_month=2024-03": False, "order_month=unknown": True}
+    archived = spark.read.parquet(store.folder(ARCHIVE))
+    assert bag(archived, "uuid") == Counter(zip([1, 2, 3, 4]))
+    march = archived.where("order_month = '2024-03'")
+    assert bag(march, "uuid") == Counter(zip([2, 3]))
+    assert "PartitionFilters: [isnotnull(order_month" in final_plan(march)
+
+
+def test_orders_retire_whole_and_once(store):
+    def dated(*pairs):
+        return ({"uuid": uuid, "order_date": day} for uuid, day in pairs)
+
+    upsert_orders(store, *dated((1, "1/1/2020"), (2, "1/1/2020"), (2, "1/1/2022"), (None, "1/1/2020"), (None, "old")))
+    assert [retire_old_orders(store, date(year, 1, 1)) for year in (2021, 2021, 2023)] == [2, 0, 2]
+    assert bag(store.read(COLD_ORDERS), "uuid") == {(1,): 1, (2,): 2, (None,): 1}
+    assert bag(store.read(TARGET_SALES), "order_date") == {("old",): 1}
+
+
+def test_facts_joined_to_their_dimensions_are_the_upserted_orders(spark, store, awkward_extract):
+    stored, staged = read_extracts(spark, awkward_extract, WAREHOUSE_ORDERS, STAGED_ORDERS)
+    for batch in (stored, staged):
+        load_star_schema(store, batch)
+    joined = store.read(ORDER_FACTS)
+    for dimension in DIMENSIONS:
+        members = store.read(dimension.table).withColumnRenamed("member_key", dimension.fact_column)
+        joined = joined.join(members.drop("first_load"), dimension.fact_column)
+    assert bag(joined, *stored.columns) == bag(upsert(stored, staged, ["uuid"]))
 
 
 def test_compaction_removes_only_exact_repeats(spark, warehouse):
-    fill_tables(warehouse, {TARGET_SALES: orders(spark, (1, "a"), (1, "a"), (1, "a "), (None,), (None,), (None,))})
+    warehouse.fill({TARGET_SALES: orders(spark, (1, "a"), (1, "a"), (1, "a "), (None,), (None,), (None,))})
     assert [compact_orders(warehouse)[1] for _ in range(2)] == [3, 0]
     assert bag(spark.table(f"{warehouse.database}.target_sales")) == bag(orders(spark, (1, "a"), (1, "a "), (None,)))
 
@@ -58,7 +85,7 @@ def test_a_replica_catches_up_on_several_feeds_and_refuses_one_that_it_has_had(s
     first, second = orders(spark, (1, "a"), (3, "a"), (None, "a")), orders(spark, (3, "b"), (3, "b"))
     between = upsert(original, first, ["uuid"])
     feeds = change_feed(original, first, ["uuid"]).union(change_feed(between, second, ["uuid"]))
-    fill_tables(store, {TARGET_SALES: original})
+    store.fill({TARGET_SALES: original})
 
     apply_change_feed(store, feeds, "catch-up")
     apply_change_feed(store, feeds, "catch-up")

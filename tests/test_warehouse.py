@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
-from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.schema import BY_REGION, TARGET_SALES, WAREHOUSE_TABLES, ddl
-from tallyhouse.sources.store import TableStore
+from tallyhouse.plans.raw_load import raw_load
+from tallyhouse.plans.rollup_load import load_rollup
+from tallyhouse.schema import BY_REGION, STAGE_SALES, TARGET_SALES, WAREHOUSE_TABLES, ddl
 from tallyhouse.sources.warehouse import Warehouse
-from tests.building import bag, orders, upsert_orders
+from tests.building import RANGE, bag, data_files, orders, upsert_orders, write_csv
 
 
 def test_the_catalog_declares_six_tables_with_their_widths(spark, warehouse):
@@ -28,27 +28,32 @@ def test_the_catalog_follows_commits(spark, warehouse):
     assert spark.table(f"{warehouse.database}.target_sales").count() == 41
 
 
-def test_resuming_shows_a_commit_that_the_catalog_missed(spark, warehouse):
-    upsert_orders(TableStore(spark, warehouse.root), (1,), step="nightly")
-    assert Warehouse(spark, warehouse.database).is_done("nightly")
-    assert spark.table(f"{warehouse.database}.target_sales").count() == 1
+def test_rows_inserted_with_sql_are_totalled_and_survive_a_load(spark, warehouse, landing, curated):
+    spark.sql(f"INSERT INTO {warehouse.name(TARGET_SALES)} (uuid, region) VALUES (1, 'North'), (2, 'North')")
+    assert load_rollup(warehouse, BY_REGION) == 1
+    assert bag(warehouse.table(BY_REGION.target), "region", "order_count") == {("North", 2): 1}
+
+    write_csv(landing / "a.csv", {"uuid": 2, "region": "South"})
+    raw_load(warehouse, str(landing), curated)
+    orders(spark, (3, "staged only")).write.insertInto(warehouse.name(STAGE_SALES))
+    assert bag(warehouse.table(TARGET_SALES), "uuid", "region") == Counter([(1, "North"), (2, "South")])
+    assert bag(warehouse.table(TARGET_SALES)) == bag(warehouse.read(TARGET_SALES))
+    with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
+        orders(spark, (4, "x" * 101)).write.insertInto(warehouse.name(TARGET_SALES))
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_an_incremental_warehouse_shows_small_upserts_without_rewriting(spark, tmp_path):
-    created = Warehouse.create(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "it's here"), incremental=True)
-    in_catalog = partial(spark.table, f"{created.database}.target_sales")
-    assert in_catalog().isEmpty()
-    upsert_orders(created, *((number, "old") for number in range(39)), (None, "old"))
-    upsert_orders(Warehouse(spark, created.database), (1, "new"), (None, "new"))
-
-    # Seven files stay, the eighth is written again without order 1, and the batch is added as it is.
-    assert [part.rows for part in created.snapshot().parts(TARGET_SALES)] == [35, 4, 2]
-    assert in_catalog().dtypes == created.read(TARGET_SALES).dtypes
-    assert bag(in_catalog()) == bag(created.read(TARGET_SALES))
-
-    as_plain_tables = Warehouse.create(spark, f"{created.database}_again", str(tmp_path / "it's here"))
-    assert bag(spark.table(f"{as_plain_tables.database}.target_sales")) == bag(in_catalog())
+def test_a_load_spares_the_other_partitions_and_a_lost_catalog_comes_back(spark, tmp_path):
+    created = Warehouse.create(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "it's here"))
+    upsert_orders(created, *((number * RANGE, "old") for number in range(8)), (None, "old"))
+    before = data_files(created.folder(TARGET_SALES))
+    orders(spark, (RANGE + 1, "inserted")).write.insertInto(created.name(TARGET_SALES))
+    upsert_orders(Warehouse(spark, created.database), (0, "new"), (None, "new"))
+
+    assert len(before - data_files(created.folder(TARGET_SALES))) == 1
+    assert bag(created.table(TARGET_SALES), "country") == {("old",): 8, ("new",): 2, ("inserted",): 1}
+    again = Warehouse.create(spark, f"{created.database}_again", str(tmp_path / "it's here"))
+    assert bag(again.table(TARGET_SALES)) == bag(created.table(TARGET_SALES))
 
 
 def test_setup_takes_over_existing_tables_with_their_rows(spark, tmp_path):
