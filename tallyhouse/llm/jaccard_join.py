@@ -1,9 +1,9 @@
 """An exact Jaccard self-join on word shingles, by parity sketches, that groups documents into components.
 
-1. Sets that share too few signatures with the whole corpus are ruled out, and equal sets are reduced to one.
-2. Each remaining set keeps its rarest signatures, just enough that two linked sets must have one in common.
-3. Each is compared with its pivot, the first document that it meets so. That settles most families of near copies
-   with one comparison per member.
+1. Each set keeps its rarest signatures, just enough that two linked sets must have one in common.
+2. Equal sets are reduced to one, and so are signatures with the same holders.
+3. Each set is compared with its pivot, the first document with which it shares a signature. That settles most
+   families of near copies with one comparison per member.
 4. Where a signature is still held by several groups, their members are compared across groups.
 
 Comparisons happen between cells, which are bounded batches of related sets. So a set travels once per cell that it
@@ -20,11 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from tallyhouse.llm.parity_sketch import Similarity
+from tallyhouse.llm.rare_signatures import profile_sets
 from tallyhouse.llm.runtime import batches_of, broadcast_if_small, map_batches, text_function, tuples_of
-from tallyhouse.llm.signature_screen import holder_of, screen
 from tallyhouse.operators.components import connected_components
 from tallyhouse.sources.scratch import materialize
 
@@ -32,10 +31,6 @@ from tallyhouse.sources.scratch import materialize
 CELL_SHINGLES = 1 << 17
 CELL_SETS = 512
 
-_SKETCHES = pa.schema(
-    [(name, pa.int64()) for name in ("doc_id", "n_shingles", "holder", "must_share")]
-    + [("signatures", pa.list_(pa.int64()))]
-)
 _LINKS = pa.schema({"one": pa.int64(), "other": pa.int64()})
 
 
@@ -50,11 +45,16 @@ def jaccard_components(documents: DataFrame, similarity: Similarity = Similarity
     give no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    profiles, suspects = screen(texts, similarity)
-    sets = materialize(_shingle_sets(texts.join(broadcast_if_small(suspects), "doc_id", "left_semi"), similarity))
-    held = materialize(_rarest_signatures(sets, similarity))
+    profiles = profile_sets(texts, similarity)
+    worded = _with_originals(profiles.dropna().where(F.col("n_shingles") > 0))
+    held = materialize(_shared_signatures(worded.where(F.col("doc_id") == F.col("original"))))
+    holders = materialize(
+        held.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.min("first").alias("pivot"))
+    )
+    suspects = texts.join(broadcast_if_small(holders.select("doc_id")), "doc_id", "left_semi")
+    sets = materialize(_shingle_sets(suspects, similarity))
 
-    first_links = _links(_seats_with_pivots(held), sets, similarity).union(_copy_links(profiles))
+    first_links = _links(_seats_with_pivots(holders), sets, similarity).union(worded.select("original", "doc_id"))
     groups = broadcast_if_small(connected_components(first_links, "doc_id", "group"))
     last_links = _links(_seats_across_groups(_with_group(held, groups)), sets, similarity)
     merges = broadcast_if_small(connected_components(last_links, "group", "merged"))
@@ -72,8 +72,9 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     affected = materialize(counts.where(~is_first | (F.col("count") > 1)))
     untouched = documents.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "left_anti")
     repeated = documents.join(broadcast_if_small(affected.where(is_first).select("doc_id")), "doc_id", "left_semi")
-    longest = F.max_by(F.struct("*"), F.struct(F.length("text"), F.to_json(F.struct("*"))))
-    return untouched.union(repeated.groupBy("doc_id").agg(longest.alias("row")).select("row.*")).to(documents.schema)
+    row = F.struct(*(f"`{name}`" for name in documents.columns))
+    longest = F.max_by(row, F.struct(F.length("text"), F.to_json(row)))
+    return repeated.groupBy("doc_id").agg(longest.alias("row")).select("row.*").unionByName(untouched)
 
 
 def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -81,45 +82,28 @@ def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.select("doc_id", packed("text").alias("shingles")).distinct()
 
 
-def _copy_links(profiles: DataFrame) -> DataFrame:
-    worded = profiles.dropna().where(F.col("n_shingles") > 0)
-    firsts = worded.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    copied = broadcast_if_small(materialize(firsts.where(F.col("copies") > 1)), row_bytes=48)
-    return worded.join(copied, "digest").select("first", "doc_id")
-
-
-def _rarest_signatures(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Of the ``n`` or more signatures that linked sets share, the rarest is not among either's ``n - 1`` commonest."""
+def _with_originals(profiles: DataFrame) -> DataFrame:
+    firsts = profiles.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
+    copied = broadcast_if_small(materialize(firsts.where(F.col("copies") > 1).drop("copies")))
+    return profiles.join(copied, "digest", "left").withColumn("original", F.coalesce("original", "doc_id"))
 
-    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for doc_id, packed in tuples_of(batches):
-            shingles = np.frombuffer(packed, np.uint64)
-            for band in similarity.bands(len(shingles)):
-                signatures, must_share = similarity.signatures(shingles, band)
-                holder = holder_of(xxh3_128_digest(packed), band)
-                yield doc_id, len(shingles), holder, must_share, signatures.view(np.int64)
 
-    sketches = map_batches(sets, lambda batches: batches_of(sketch(batches), _SKETCHES, 256), _SKETCHES)
-    held = sketches.withColumn("signature", F.explode("signatures")).drop("signatures")
-    shared = materialize(held.groupBy("signature").count().where(F.col("count") > 1))
-    rarest = F.slice("ranked", 1, F.greatest(F.size("ranked") - F.col("must_share") + 1, F.lit(0)).cast("int"))
-    return (
-        held.join(broadcast_if_small(shared, row_bytes=32), "signature")
-        .groupBy("doc_id", "n_shingles", "holder", "must_share")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "signature"))).alias("ranked"))
-        .select("doc_id", "n_shingles", F.explode(rarest["signature"]).alias("signature"))
+def _shared_signatures(profiles: DataFrame) -> DataFrame:
+    """Who holds which ``signature``, and its ``first`` holder, for one signature of each circle of two or more."""
+    held = profiles.select("doc_id", "n_shingles", F.explode("signatures").alias("signature"))
+    circle = F.sum(F.xxhash64("doc_id").cast("decimal(28,0)"))
+    shared = (
+        held.groupBy("signature")
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), circle.alias("circle"))
+        .where(F.col("first") < F.col("last"))
+        .groupBy("first", "circle")
+        .agg(F.min("signature").alias("signature"))
     )
+    return held.join(broadcast_if_small(materialize(shared.drop("circle"))), "signature")
 
 
-def _seats_with_pivots(held: DataFrame) -> DataFrame:
-    firsts = held.groupBy("signature").agg(F.min("doc_id").alias("first"), F.count("*").alias("holders"))
-    firsts = broadcast_if_small(materialize(firsts.where(F.col("holders") > 1).drop("holders")), row_bytes=32)
-    followers = (
-        held.join(firsts, "signature")
-        .where(F.col("first") < F.col("doc_id"))
-        .groupBy("doc_id")
-        .agg(F.max("n_shingles").alias("n_shingles"), F.min("first").alias("pivot"))
-    )
+def _seats_with_pivots(holders: DataFrame) -> DataFrame:
+    followers = holders.where(F.col("pivot") < F.col("doc_id"))
     both_sides = F.posexplode(F.array("pivot", "doc_id")).alias("side", "doc_id")
     seated = _in_cells(followers, "pivot").select("cell", both_sides)
     return seated.distinct().select(
@@ -139,13 +123,14 @@ def _seats_across_groups(held: DataFrame) -> DataFrame:
         .groupBy("signature")
         .agg(F.count("*").alias("groups"), F.min_by("group", F.struct(-F.col("count"), "group")).alias("largest"))
     )
-    contested = broadcast_if_small(materialize(spread.where(F.col("groups") > 1).drop("groups")), row_bytes=32)
+    contested = broadcast_if_small(materialize(spread.where(F.col("groups") > 1).drop("groups")))
     claims = held.join(contested, "signature")
     rivals = claims.groupBy("doc_id", "group").agg(
         F.max("n_shingles").alias("n_shingles"), F.min("largest").alias("pivot")
     )
-    cells = _in_cells(rivals.withColumn("is_settled", F.col("group") == F.col("pivot")), "pivot", "is_settled")
-    cells = broadcast_if_small(cells.select("doc_id", "group", "cell"), row_bytes=32)
+    rivals = materialize(rivals.withColumn("is_settled", F.col("group") == F.col("pivot")))
+    cells = _in_cells(rivals, "pivot", "is_settled")
+    cells = broadcast_if_small(cells.select("doc_id", "group", "cell"))
 
     presence = materialize(
         claims.join(cells.drop("group"), "doc_id")
@@ -171,8 +156,7 @@ def _seats_across_groups(held: DataFrame) -> DataFrame:
 
 
 def _in_cells(members: DataFrame, *keys: str) -> DataFrame:
-    """Deal the members that agree in ``keys`` over as many values of ``cell`` as their size takes."""
-    members = materialize(members)
+    """Deal stored members that agree in ``keys`` over as many values of ``cell`` as their size takes."""
     weight = F.greatest("n_shingles", F.lit(CELL_SHINGLES // CELL_SETS))
     sizes = members.groupBy(*keys).agg(F.ceil(F.sum(weight) / CELL_SHINGLES).alias("cells"))
     large = broadcast_if_small(materialize(sizes.where(F.col("cells") > 1)))
@@ -189,7 +173,7 @@ def _links(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
             present = [np.frombuffer(shingles, np.uint64) for shingles in packed]
             yield from similarity.spanning_links(present, groups, np.flatnonzero(is_ours), np.flatnonzero(is_theirs))
 
-    taken = sets.join(broadcast_if_small(materialize(seats), row_bytes=48), "doc_id")
+    taken = sets.join(broadcast_if_small(materialize(seats)), "doc_id")
     meetings = taken.select("meeting", "group", "is_ours", "is_theirs", "shingles").repartition("meeting")
     in_order = meetings.sortWithinPartitions("meeting", "group")
     return map_batches(in_order, lambda batches: batches_of(compare(batches), _LINKS), _LINKS)

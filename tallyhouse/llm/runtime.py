@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from tallyhouse.llm.text_arrays import row_ranges
 
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 64 << 20
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "tallyhouse-tasks.zip"
@@ -70,7 +70,7 @@ def batches_of(rows: Iterable[tuple], schema: pa.Schema, size: int = 4096) -> It
         yield pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*chunk), schema)], schema)
 
 
-def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = 16) -> DataFrame:
+def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
     """Mark a stored table for broadcast if it measures at most ``BROADCAST_BYTES``.
 
     A larger one is joined by shuffle. Being stored, it leaves Spark free to split that join's hot partitions.

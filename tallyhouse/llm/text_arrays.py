@@ -12,6 +12,9 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 << 20
 SPACE = 0x20
 
+# What a row counts for at least, which bounds the number of rows in a slice.
+_LEAST_ROW_BYTES = 512
+
 
 class Words(NamedTuple):
     """The words of several texts, one after another.
@@ -26,7 +29,7 @@ class Words(NamedTuple):
 
 def row_ranges(values: pa.Array, budget: int = SLICE_BYTES) -> list[tuple[int, int]]:
     """Consecutive ranges of rows that hold about ``budget`` bytes each. No row is split."""
-    sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
+    sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64).clip(min=_LEAST_ROW_BYTES)
     return list(pairwise([*run_starts((np.cumsum(sizes) - sizes) // budget).tolist(), len(values)]))
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.llm import jaccard_join, runtime, signature_screen
+from tallyhouse.llm import jaccard_join, rare_signatures, runtime
 from tallyhouse.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from tallyhouse.llm.parity_sketch import Similarity, bit_sketches
 from tallyhouse.llm.queries import near_duplicate_components
@@ -79,8 +79,8 @@ def test_components_of_odd_and_borderline_rows(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_small_cells_and_shards_without_broadcasts_give_the_same(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "CELL_SHINGLES", 600)
-    monkeypatch.setattr(signature_screen, "SHARD_BYTES", 900)
-    monkeypatch.setattr(signature_screen, "SLICE_BYTES", 2000)
+    monkeypatch.setattr(rare_signatures, "SHARD_BYTES", 900)
+    monkeypatch.setattr(rare_signatures, "SLICE_BYTES", 2000)
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", -1)
     rows, similarity = families(2), Similarity(3, 80)
     assert bag(jaccard_components(documents(spark, rows), similarity)) == all_pairs_components(rows, similarity)
