@@ -1,15 +1,15 @@
 """Finding and removing passages of test sets in training documents.
 
 The test items form a suffix automaton, which goes to every executor, and the words of each document stream through
-it. Documents are never shuffled. Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased.
+it where it lies. Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -18,15 +18,16 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from tallyhouse.llm.runtime import text_function
+from tallyhouse.llm.runtime import broadcast_if_small, text_function
 from tallyhouse.llm.suffix_automaton import SuffixAutomaton
 from tallyhouse.llm.text_arrays import split_words, word_alphabet
 from tallyhouse.sources.scratch import materialize
 
 WINDOW = 10
 MAX_COVERAGE = 0.5
-# Test sets with more text than this are dealt over several automata, which are applied one after another.
+# Test sets with more text than this are dealt over several automata, each of which takes a pass over the corpus.
 AUTOMATON_BYTES = 1 << 20
 
 FINDINGS = pa.struct(
@@ -57,13 +58,31 @@ def with_contamination(
     repeated items count once. Repeated documents each get their row, an empty benchmark hits nothing, and a column
     that is already called ``contamination`` is replaced.
     """
-    for number, items in enumerate(_portions(benchmark, automaton_bytes)):
-        matcher = documents.sparkSession.sparkContext.broadcast(_Matcher(items, window))
-        earlier = [F.col("contamination")] if number else []
-        # Storing each pass keeps one automaton at a time in the workers' memory.
-        documents = materialize(documents) if number else documents
-        documents = documents.withColumn("contamination", _findings(matcher, F.col("text"), *earlier))
-    return documents
+    context, portions = documents.sparkSession.sparkContext, _portions(benchmark, automaton_bytes)
+    text, digest = F.col("text"), F.md5("text")
+
+    def findings(items: DataFrame, earlier: Column) -> Column:
+        return _findings(context.broadcast(_Matcher(items.toArrow(), window)), text, earlier)
+
+    nothing = F.lit(None).cast(from_arrow_type(pa.list_(FINDINGS)))
+    if len(portions) == 1:
+        return documents.withColumn("contamination", findings(portions[0], nothing))
+
+    # Workers hold one automaton at a time. Every pass but the last stores only its hits, which the last one merges.
+    def hits(items: DataFrame) -> DataFrame:
+        found = documents.select(digest.alias("digest"), findings(items, nothing).alias("found"))
+        return materialize(
+            found.where("found.n_hit > 0").withColumn("found", F.col("found").dropFields("cleaned_text"))
+        )
+
+    earlier = reduce(DataFrame.union, map(hits, portions[1:])).groupBy("digest").agg(
+        F.collect_set("found").alias("all")
+    )
+    earlier = broadcast_if_small(materialize(earlier), F.octet_length(F.to_json(F.struct("*"))))
+    joined = documents.join(earlier, digest == earlier["digest"], "left")
+    return joined.withColumn("contamination", findings(portions[0], earlier["all"])).drop(
+        earlier["digest"], earlier["all"]
+    )
 
 
 def decontaminate(
@@ -128,13 +147,14 @@ class _Matcher:
         return text
 
 
-def _findings(matcher: Broadcast[_Matcher], text: Column, *earlier: Column) -> Column:
-    def search(texts: pa.Array, found_before: pa.Array | None = None) -> list[tuple]:
+def _findings(matcher: Broadcast[_Matcher], text: Column, earlier: Column) -> Column:
+    def search(texts: pa.Array, found_before: pa.Array) -> list[tuple]:
         word_counts, hits = matcher.value.search(texts)
-        for own, before in zip(hits, [] if found_before is None else found_before.to_pylist()):
-            own.spans += [(span["first_word"], span["end_word"]) for span in before["spans"]]
-            own.item_ids.update(before["item_ids"])
-            own.longest_match = max(own.longest_match, before["longest_match"])
+        for own, passes in zip(hits, found_before.to_pylist()):
+            for before in passes or ():
+                own.spans += [(span["first_word"], span["end_word"]) for span in before["spans"]]
+                own.item_ids.update(before["item_ids"])
+                own.longest_match = max(own.longest_match, before["longest_match"])
         findings = []
         for own_text, n_words, own in zip(texts, word_counts, hits):
             spans = _merged(own.spans)
@@ -143,7 +163,7 @@ def _findings(matcher: Broadcast[_Matcher], text: Column, *earlier: Column) -> C
             findings.append((n_words, n_hit, own.longest_match, sorted(own.item_ids - {None}), spans, cleaned))
         return findings
 
-    return text_function(search, FINDINGS)(text, *earlier)
+    return text_function(search, FINDINGS)(text, earlier)
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -156,10 +176,10 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _portions(benchmark: DataFrame, automaton_bytes: int) -> Iterator[pa.Table]:
-    """The items in portions of about ``automaton_bytes``, fetched one at a time."""
+def _portions(benchmark: DataFrame, automaton_bytes: int) -> list[DataFrame]:
+    """The items in portions of about ``automaton_bytes``, each small enough to be collected."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.length("text") > 0)
     size = items.select(F.sum(F.octet_length("text"))).first()[0] or 1
     portions = math.ceil(size / automaton_bytes)
-    for number in range(portions):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(portions)) == number).distinct().toArrow()
+    portion = F.pmod(F.xxhash64("item_id", "text"), F.lit(portions))
+    return [items.where(portion == number).distinct() for number in range(portions)]

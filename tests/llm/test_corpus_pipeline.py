@@ -12,7 +12,7 @@ from tallyhouse.sources.scratch import materialize
 from tests.building import arrow_table, bag
 from tests.llm.building import BENCHMARK, DOCUMENTS, ODD_TEXTS, PAGES, documents, library_ids, prose, with_clashes
 
-ITEM = prose("item", 20)
+ITEM = prose("item", 20).rstrip(".") + "."
 
 
 def write_corpus(folder, rows) -> str:

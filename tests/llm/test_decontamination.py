@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
+import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.definitions import definition_of
 from tallyhouse.llm.decontamination import decontaminate, with_contamination
+from tallyhouse.llm.queries import benchmark_overlap
 from tallyhouse.llm.suffix_automaton import SuffixAutomaton
-from tests.building import frame
+from tests.building import bag, frame
 from tests.llm.building import BENCHMARK, ODD_TEXTS, documents, prose, with_clashes
 
 
@@ -82,3 +86,11 @@ def test_empty_tables(spark):
     benchmark = frame(spark, BENCHMARK, [(1, "a b")])
     assert decontaminate(documents(spark, []), benchmark).isEmpty()
     assert decontaminate(documents(spark, [(1, "a b")]), benchmark.limit(0)).first().text == "a b"
+
+
+def test_a_whole_corpus_matches_the_definition(spark, small_extract):
+    with duckdb.connect() as database:
+        for table in ("documents", "benchmark"):
+            database.read_parquet(f"{small_extract}/{table}.parquet").create_view(table)
+        expected = Counter(database.sql(definition_of(benchmark_overlap)).fetchall())
+    assert bag(benchmark_overlap(spark, small_extract)) == expected and any(row[-1] for row in expected)
