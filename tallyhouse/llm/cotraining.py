@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.quality_views import BUCKETS, VIEWS, describe
+from tallyhouse.operators.skew import join_per_key
 from tallyhouse.sources.scratch import materialize
 
 _HELD_OUT_EVERY = 4
@@ -98,7 +99,7 @@ def score_quality(
         labels: ``quality``, 0 or 1, for some values of ``doc_id``.
     """
     known = labels.groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    rows = materialize(describe(documents, pages).join(known, "doc_id", "left"))
+    rows = materialize(join_per_key(describe(documents, pages), known, ["doc_id"], "left"))
     scores = [
         F.when(F.col("has_words"), 1 / (1 + F.exp(-F.col(f"{prefix}logit")))).otherwise(0.0).alias(f"{prefix}score")
         for prefix in ("content_", "metadata_", "")

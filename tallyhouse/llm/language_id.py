@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.language_model import UNDETERMINED, LanguageModel, language_code
 from tallyhouse.llm.runtime import broadcast_if_small, named
 from tallyhouse.llm.urls import host_ending, host_of
+from tallyhouse.operators.skew import join_per_key
 from tallyhouse.sources.scratch import materialize
 
 MIN_CONFIDENCE = 0.8
@@ -122,7 +123,7 @@ def _judged(
     scored = documents.select(
         "doc_id", "lang", "source", _row_key().alias("row_key"), model.log_likelihoods(F.col("text")).alias("figures")
     )
-    evidence = scored.join(shown, "doc_id", "left").select(
+    evidence = join_per_key(scored, shown, ["doc_id"], "left").select(
         "doc_id",
         "row_key",
         F.col("figures").alias("log_likelihoods"),

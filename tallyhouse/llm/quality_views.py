@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.runtime import text_function
 from tallyhouse.llm.urls import host_ending, host_of, path_of
+from tallyhouse.operators.skew import join_per_key
 
 BUCKETS = 4096
 VIEWS = ("content", "metadata")
@@ -45,7 +46,8 @@ def describe(documents: DataFrame, pages: DataFrame) -> DataFrame:
     features = _page_features(F.col("url"), F.col("html"), F.col("title"))
     shown = titled.groupBy("doc_id").agg(F.min(_hashed(features)).alias("page"))
     metadata = F.concat("catalogue", F.coalesce("page", F.array_repeat(F.lit(0), len(features))))
-    return described.join(shown, "doc_id", "left").select("doc_id", "has_words", "content", metadata.alias("metadata"))
+    with_pages = join_per_key(described, shown, ["doc_id"], "left")
+    return with_pages.select("doc_id", "has_words", "content", metadata.alias("metadata"))
 
 
 def content_features(text: str | None) -> list[int]:

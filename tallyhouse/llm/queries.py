@@ -19,7 +19,8 @@ from tallyhouse.llm.packing import pack
 from tallyhouse.llm.pii import BASE_RECOGNIZERS, with_personal_data
 from tallyhouse.llm.token_files import read_tokens, write_tokens
 from tallyhouse.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
-from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.operators.skew import join_per_key
+from tallyhouse.sources.scratch import scratch_folder
 
 # The ids that follow each document in packed sequences and in token files.
 PACKING_END_ID = 1
@@ -99,7 +100,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to allow each page's address. A page is good if its document is labelled of quality and not toxic."""
     is_good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
     labels = corpus.labels(spark, folder).groupBy("doc_id").agg(F.avg(is_good.cast("int")).alias("good"))
-    return judge_urls(corpus.pages(spark, folder).join(materialize(labels), "doc_id", "left"), URL_RULES)
+    return judge_urls(join_per_key(corpus.pages(spark, folder), labels, ["doc_id"], "left"), URL_RULES)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
