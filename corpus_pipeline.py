@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tallyhouse.llm.language_model import LanguageModel
 from tallyhouse.llm.packing import pack
 from tallyhouse.llm.pii import redact
 from tallyhouse.llm.queries import PACKING_END_ID
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, temporary_scratch
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -64,5 +66,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder with documents, pages and benchmark")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    given = parser.parse_args()
+    spark = SparkSession.builder.appName("tallyhouse corpus pipeline").getOrCreate()
+    with temporary_scratch(spark):
+        run(spark, given.corpus).write.parquet(given.output)
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+
+
+if __name__ == "__main__":
+    main()
