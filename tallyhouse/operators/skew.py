@@ -39,8 +39,8 @@ def join_per_key(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``. For the last two, ``per_key`` may
             repeat its keys.
         nulls_match: Whether a null key equals another null key.
-        hot: The :func:`hot_key_hashes` of ``rows``, if known. Those keys are spread over all tasks beforehand. That also
-            catches exact copies, which compress too well for their partition to look large.
+        hot: The :func:`hot_key_hashes` of ``rows``, if known. Those keys are spread over all tasks beforehand. That
+            also catches exact copies, which compress too well for their partition to look large.
     """
     if how in ("left_semi", "left_anti"):
         per_key = per_key.select(*keys).distinct()
