@@ -24,7 +24,7 @@ from tallyhouse.llm.id_ranges import DOCUMENTS_PER_RANGE, IdRanges
 from tallyhouse.llm.runtime import map_batches
 from tallyhouse.llm.text_arrays import row_ranges
 from tallyhouse.llm.token_runs import TokenRun, token_runs
-from tallyhouse.llm.tokens import Encoder, encoder_for, share_vocabulary
+from tallyhouse.llm.tokens import TEXT_PER_CALL, Encoder, encoder_for, share_vocabulary
 
 # Cuts are optimised over runs of whole documents with about this many ids, which bounds a task's memory.
 RUN_TOKENS = 2_000_000
@@ -144,7 +144,7 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], length: int)
 
 def _encoded(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
-        for first, end in row_ranges(batch["text"]):
+        for first, end in row_ranges(batch["text"], TEXT_PER_CALL):
             yield from zip(batch["doc_id"][first:end].to_pylist(), encoder.encode(batch["text"][first:end], end_id))
 
 

@@ -28,7 +28,7 @@ from tallyhouse.llm.id_ranges import DOCUMENTS_PER_RANGE, IdRanges
 from tallyhouse.llm.runtime import batches_of, map_batches, tuples_of
 from tallyhouse.llm.text_arrays import row_ranges, utf8
 from tallyhouse.llm.token_runs import token_runs
-from tallyhouse.llm.tokens import encoder_for, share_vocabulary
+from tallyhouse.llm.tokens import TEXT_PER_CALL, encoder_for, share_vocabulary
 from tallyhouse.sources.scratch import materialize
 
 SEGMENT_TOKENS = 500_000
@@ -77,7 +77,7 @@ def write_tokens(
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end in row_ranges(batch["text"]):
+            for first, end in row_ranges(batch["text"], TEXT_PER_CALL):
                 encoded = encoder_for(shared.value).encode(batch["text"][first:end], end_id)
                 columns = [batch["doc_id"][first:end], list(map(len, encoded)), [ids.tobytes() for ids in encoded]]
                 yield pa.record_batch(columns, _ENCODED)

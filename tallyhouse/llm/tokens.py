@@ -6,10 +6,15 @@ each worker asks the library once per distinct word and remembers the answer. Th
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import filterfalse
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +25,18 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.text_arrays import SPACE, pieces, utf8
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 650_000
+# The more bytes of text are encoded together, the fewer of their words are distinct.
+TEXT_PER_CALL = 4 << 20
 
 _LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 2048
+_WORDS_PER_TEXT = 64
+# A space and Latin-1 letters, which byte-level pre-tokenization leaves in one piece.
+_PLAIN_WORD = re.compile(rb" (?=.)[A-Za-z]*(?:\xc3[\x80-\x96\x98-\xb6\xb8-\xbf][A-Za-z]*)*")
+# Byte-level vocabularies spell each byte that Latin-1 cannot print as the next code point from 256 on.
+_UNPRINTABLE = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_SPELLING = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
@@ -48,14 +61,15 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.size = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
-        self._by_word = _encodes_word_by_word(json.loads(vocabulary))
+        self.remembers_words = _encodes_word_by_word(json.loads(vocabulary))
         self._token_bytes = np.array([len(self.tokenizer.id_to_token(token) or "") for token in range(self.size)])
+        self._bare_model = Tokenizer(self.tokenizer.model)
         self._memory: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
         """The ids of each text, followed by ``end_id``. Null is empty."""
         end = np.array([end_id], self.dtype)
-        if self._by_word:
+        if self.remembers_words:
             return [np.concatenate((ids, end)) for ids in self._encode_by_word(texts)]
         encoded = self.tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
         return [np.array([*text.ids, end_id], self.dtype) for text in encoded]
@@ -71,22 +85,31 @@ class Encoder:
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
         found = list(map(self._memory.get, words))
-        unknown = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._ask_library([words[place] for place in places])):
-                found[place] = ids
-                if len(self._memory) < REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED:
-                    self._memory[words[place]] = ids
-        return found
-
-    def _ask_library(self, words: list[bytes]) -> list[bytes]:
-        (encoded,) = self.tokenizer.encode_batch_fast(
-            [[word.decode() for word in words]], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoded.ids, self.dtype)
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum([0, *map(len, words)]), "right")
-        return pieces(ids, ends * self.dtype.itemsize).to_pylist()
+        unknown = [word for word, ids in zip(words, found) if ids is None]
+        learned = dict(self._word_by_word(list(filter(_PLAIN_WORD.fullmatch, unknown)), self._encode_plain_words))
+        learned.update(self._word_by_word(list(filterfalse(learned.__contains__, unknown)), self._encode_any_words))
+        if len(self._memory) + len(learned) <= REMEMBERED_WORDS:
+            self._memory.update(entry for entry in learned.items() if len(entry[0]) <= _LONGEST_REMEMBERED)
+        return [ids or learned[word] for word, ids in zip(words, found)]
+
+    def _word_by_word(self, words: list[bytes], encode: Callable[[list[bytes]], list[int]]) -> Iterator[tuple]:
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            ids = np.array(encode(some), self.dtype)
+            ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum([0, *map(len, some)]), "right")
+            yield from zip(some, pieces(ids, ends * self.dtype.itemsize).to_pylist())
+
+    def _encode_any_words(self, words: list[bytes]) -> list[int]:
+        return _ids(self.tokenizer, [word.decode() for word in words])
+
+    def _encode_plain_words(self, words: list[bytes]) -> list[int]:
+        """These need no pre-tokenizer, and can be run together since no token reaches across the start of a word."""
+        texts = (b"".join(words[first : first + _WORDS_PER_TEXT]) for first in range(0, len(words), _WORDS_PER_TEXT))
+        return _ids(self._bare_model, [codecs.charmap_decode(text, "strict", _SPELLING)[0] for text in texts])
+
+
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[int]:
+    return tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)[0].ids
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
@@ -108,10 +131,15 @@ def _encodes_word_by_word(settings: dict) -> bool:
     is_plain_split = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     alters_words = settings["normalizer"] or splitter.get("add_prefix_space")
     marks_words = any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-    return is_plain_split and not alters_words and not marks_words and all(map(_fits_a_word, settings["added_tokens"]))
+    if not is_plain_split or alters_words or marks_words or model.get("type") != "BPE":
+        return False
+    space, plain = _SPELLING[SPACE], {_SPELLING[byte] for byte in (SPACE, 0xC3, *range(0x80, 0xC0))} | {*ascii_letters}
+    spans_words = any(space in token.lstrip(space) and {*token} <= plain for token in model["vocab"])
+    return not spans_words and all(map(_fits_a_word, settings["added_tokens"]))
 
 
 def _fits_a_word(token: dict) -> bool:
     spelling = np.frombuffer(f"aa{token['content']}".encode(), np.uint8)
     looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-    return token["content"].isascii() and not looks_around and not _word_ends(spelling).any()
+    has_symbols = token["content"].isascii() and re.search("[^A-Za-z ]", token["content"])
+    return bool(has_symbols) and not looks_around and not _word_ends(spelling).any()

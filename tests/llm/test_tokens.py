@@ -33,6 +33,7 @@ def test_ids_are_those_of_the_library(texts):
 def test_odd_and_long_texts_with_a_full_memory(name, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 5)
     texts = [*ODD_TEXTS, prose(1, 5000), "x" * 20_000]
+    assert encoder(name).remembers_words == (name == tokens.DEFAULT_VOCABULARY)
     encoded = encoder(name).encode(pa.array(["skipped", *texts])[1:], 2)
     assert [ids.tolist() for ids in encoded] == [library_ids(text, 2, name) for text in texts]
 
