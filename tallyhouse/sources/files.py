@@ -61,8 +61,11 @@ class Files:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, path: str, text: str, overwrite: bool = False) -> None:
+        self.write_bytes(path, text.encode(), overwrite)
+
+    def write_bytes(self, path: str, content: bytes, overwrite: bool = False) -> None:
         with closing(self._system.create(self._path(path), overwrite)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
 
 def name_of(path: str) -> str:

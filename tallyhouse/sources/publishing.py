@@ -34,14 +34,14 @@ class Switch:
     def __init__(self, home: str) -> None:
         self.name = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
         self.moves: list[tuple[str, str]] = []
-        self._home = home
+        self.staging, self._replaced = f"{home}/_staging/", f"{home}/_replaced/{self.name}"
 
     def new_folder(self) -> str:
         """An unused path to write to."""
-        return f"{self._home}/_staging/{uuid.uuid4().hex}"
+        return self.staging + uuid.uuid4().hex
 
     def retire(self, published: str) -> None:
-        self.moves.append((published, "/".join([self._home, "_replaced", self.name, *published.split("/")[-2:]])))
+        self.moves.append((published, "/".join([self._replaced, *published.split("/")[-2:]])))
 
     def install(self, written: str, published: str) -> None:
         self.moves.append((written, published))
@@ -96,8 +96,10 @@ class Publisher:
         self.files.move(listed, record)
 
     def _carry_out(self, listed: str, moves: list[tuple[str, str]], record: str) -> None:
+        refilled = {destination for _, destination in moves}
         for source, destination in moves:
-            if self.files.exists(source) and not self.files.exists(destination):
+            # A rename that was made already has no source any more, unless a later one has filled that path again.
+            if self.files.exists(source) and not (source in refilled and self.files.exists(destination)):
                 self.files.move(source, destination)
         self.note_done(listed, record)
         self._on_switch()

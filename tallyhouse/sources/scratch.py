@@ -22,9 +22,9 @@ from tallyhouse.sources.files import Files
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused path in the shared checkpoint folder."""
-    parent = _temporary_folder.get() or f"{_shared_root(spark).rstrip('/')}/tallyhouse"
+def scratch_folder(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """A new, unused path in the shared checkpoint folder. A ``lasting`` one outlives :func:`temporary_scratch`."""
+    parent = (not lasting and _temporary_folder.get()) or f"{_shared_root(spark).rstrip('/')}/tallyhouse"
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 

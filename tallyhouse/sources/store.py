@@ -148,7 +148,7 @@ class Transaction:
 
     def state(self, table: Table) -> str:
         """A value that changes whenever anybody changes the table's files."""
-        return hashlib.sha256(repr(sorted(map(_published_name, self._paths(table)))).encode()).hexdigest()[:32]
+        return hashlib.sha256(repr(sorted(map(self._published_name, self._paths(table)))).encode()).hexdigest()[:32]
 
     def note(self, table: Table, name: str) -> int | str | None:
         """What :meth:`set_note` recorded about the table, unless it has changed since."""
@@ -167,7 +167,7 @@ class Transaction:
             for path in sorted({*found} - {*self._current[name]}):
                 self.switch.retire(path)
             for path in sorted({*self._current[name]} - {*found}):
-                self.switch.install(path, f"{folder}/{_published_name(path)}")
+                self.switch.install(path, f"{folder}/{self._published_name(path)}")
         return self.switch
 
     def _paths(self, table: Table) -> list[str]:
@@ -210,12 +210,11 @@ class Transaction:
     def _note_file(self, table: Table, name: str) -> str:
         return f"{self.store.root}/_notes/{table.name}-{self.state(table)}-{name}"
 
-
-def _published_name(path: str) -> str:
-    """The name that a file or folder has, or will have, in its table's folder."""
-    if "/_staging/" not in path or _PARTITION_FOLDER.fullmatch(path):
-        return name_of(path)
-    return "part=" + path.rpartition("/_staging/")[2].partition("/")[0]
+    def _published_name(self, path: str) -> str:
+        """The name that a file or folder has, or will have, in its table's folder."""
+        if not path.startswith(self.switch.staging) or _PARTITION_FOLDER.fullmatch(path):
+            return name_of(path)
+        return "part=" + path.removeprefix(self.switch.staging).partition("/")[0]
 
 
 def _read(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
