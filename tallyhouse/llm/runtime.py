@@ -2,35 +2,40 @@
 
 from __future__ import annotations
 
+import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from tallyhouse.llm.text_arrays import row_ranges
+from tallyhouse.sources.files import Files
+from tallyhouse.sources.scratch import scratch_folder
 
 BROADCAST_BYTES = 64 << 20
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "tallyhouse-tasks.zip"
+_shipping = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in the session's Python workers, whether or not it is installed there."""
-    archive = Path(SparkFiles.getRootDirectory(), "outgoing", _ARCHIVE)
-    if archive.exists() or not _PACKAGE.is_dir():
-        return
-    archive.parent.mkdir(exist_ok=True)
-    with zipfile.ZipFile(archive, "w") as packed:
-        for file in _PACKAGE.rglob("*.py"):
-            packed.write(file, file.relative_to(_PACKAGE.parent))
-    spark.sparkContext.addPyFile(str(archive))
+    with _shipping:
+        if not _PACKAGE.is_dir() or any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles):
+            return
+        with zipfile.ZipFile(content := io.BytesIO(), "w") as packed:
+            for file in _PACKAGE.rglob("*.py"):
+                packed.writestr(file.relative_to(_PACKAGE.parent).as_posix(), file.read_bytes())
+        shared = Files(spark, scratch_folder(spark, "code", lasting=True))
+        shared.write_bytes(f"{shared.root}/{_ARCHIVE}", content.getvalue())
+        spark.sparkContext.addPyFile(f"{shared.root}/{_ARCHIVE}")
 
 
 def text_function(compute: Callable[..., list], result: pa.DataType) -> Callable[..., Column]:
