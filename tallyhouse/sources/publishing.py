@@ -48,12 +48,12 @@ class Switch:
 
 
 class Publisher:
-    """Carries out switches, one job at a time, and then calls ``on_switch``."""
+    """Carries out switches, one job at a time. After finishing a stopped job's, it calls ``on_recovery``."""
 
-    def __init__(self, spark: SparkSession, home: str, on_switch: Callable[[], None] = lambda: None) -> None:
+    def __init__(self, spark: SparkSession, home: str, on_recovery: Callable[[], None] = lambda: None) -> None:
         self.files = Files(spark, home)
         self.home = self.files.root
-        self._on_switch = on_switch
+        self._on_recovery = on_recovery
 
     @contextmanager
     def exclusive(self) -> Iterator[None]:
@@ -66,6 +66,7 @@ class Publisher:
             try:
                 for unfinished in self._under_way():
                     self._carry_out(unfinished, **json.loads(self.files.read_text(unfinished)))
+                    self._on_recovery()
                 yield
             finally:
                 _leases.reset(outer)
@@ -102,7 +103,6 @@ class Publisher:
             if self.files.exists(source) and not (source in refilled and self.files.exists(destination)):
                 self.files.move(source, destination)
         self.note_done(listed, record)
-        self._on_switch()
 
     def _under_way(self) -> list[str]:
         return self.files.children(f"{self.home}/_switching")

@@ -11,7 +11,7 @@ import hashlib
 import json
 import logging
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple, TypeVar
 
@@ -79,6 +79,7 @@ class TableStore:
             result = change(transaction := Transaction(self))
             if (switch := transaction.finished()).moves or step:
                 self.publisher.publish(switch, step)
+                self.refresh(transaction.table_names)
             return result
 
     def fill(self, contents: Mapping[Table, DataFrame]) -> None:
@@ -93,8 +94,8 @@ class TableStore:
         """Whether ``step`` has been committed."""
         return self.publisher.is_done(step)
 
-    def refresh(self) -> None:
-        """Tell the catalog, if the store has one, that files have changed."""
+    def refresh(self, names: Collection[str] | None = None) -> None:
+        """Tell the catalog, if the store has one, that the files of these tables, or of all, may have changed."""
 
     def expose(self, table: Table, folder: str) -> None:
         """Show a Parquet folder that lies elsewhere in the catalog, if the store has one."""
@@ -109,6 +110,11 @@ class Transaction:
         self._found: dict[str, tuple[str, list[str]]] = {}
         self._current: dict[str, list[str]] = {}
 
+    @property
+    def table_names(self) -> Collection[str]:
+        """The tables that the job has read or written."""
+        return self._current.keys()
+
     def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
         """The table's rows; if given some rows to be ``near``, only those in the partitions of their keys."""
         return self.read_stored(table, near).select(*table.columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,9 +83,10 @@ class Warehouse(TableStore):
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET SERDEPROPERTIES ('{_READS_SUBFOLDERS}' = 'true')")
         return details["location"].rstrip("/")
 
-    def refresh(self) -> None:
+    def refresh(self, names: Collection[str] | None = None) -> None:
         for table in WAREHOUSE_TABLES:
-            self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+            if names is None or table.name in names:
+                self.spark.sql(f"REFRESH TABLE {self.name(table)}")
 
     def expose(self, table: Table, folder: str) -> None:
         self._declare(table, folder)
