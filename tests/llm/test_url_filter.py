@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from tallyhouse.llm.__main__ import main
 from tallyhouse.llm.queries import URL_RULES
 from tallyhouse.llm.url_filter import TemplateTree, judge_urls
 from tests.building import bag, final_plan, frame
@@ -57,3 +58,10 @@ def test_purity_is_smoothed_towards_the_corpus(spark):
 
 def test_no_pages_give_no_rows(spark):
     assert judge_urls(frame(spark, LABELLED_PAGES, []), URL_RULES).isEmpty()
+
+
+def test_the_command_judges_every_page_of_a_crawl(spark, small_extract, tmp_path):
+    main(["url_verdicts", small_extract, str(tmp_path / "verdicts")])
+    verdicts = spark.read.parquet(str(tmp_path / "verdicts"))
+    assert bag(verdicts, "page_id") == bag(spark.read.parquet(f"{small_extract}/pages.parquet"), "page_id")
+    assert set(bag(verdicts.dropna(), "rule", "verdict")) == {(rule.prefix, rule.verdict) for rule in URL_RULES}
