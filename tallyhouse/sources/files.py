@@ -50,7 +50,9 @@ class Files:
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder to a path that is not in use."""
         self.make_folder(destination.rpartition("/")[0])
-        if self.exists(destination) or not self._system.rename(self._path(source), self._path(destination)):
+        if self.exists(destination):
+            raise FileExistsError(f"Could not move {source}: {destination} exists")
+        if not self._system.rename(self._path(source), self._path(destination)):
             raise OSError(f"Could not move {source} to {destination}")
 
     def remove(self, path: str) -> None:

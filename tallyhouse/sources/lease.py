@@ -52,6 +52,8 @@ class Lease:
                         return False
                     self._files.move(self._path, f"{self._path}-expired-{renewed_at}")
                 self._files.write_text(self._path, self._token)
+            except FileExistsError:
+                return False
             except Py4JJavaError as error:
                 if not any(sign in str(error) for sign in _LOST_RACE):
                     raise

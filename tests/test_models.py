@@ -139,6 +139,13 @@ def test_segments_are_settled(spark, any_extract):
     assert (own_distances - distances.min(axis=1)).max() <= 0.001
 
 
+def test_segments_settle_in_few_jobs(spark, small_extract):
+    spark.sparkContext.setJobGroup("segments", "counted by a test")
+    queries.country_segments(spark, small_extract).collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("segments")) <= 25
+
+
 def test_there_are_no_more_segments_than_mixes(spark):
     rows = orders(spark, (1, "a", "Tea"), (2, "b", "Tea"), (3, "b", "Tea"), (4, "c", "Nuts"), (5, "d", None))
     assert bag(segment_countries(rows)) == Counter([("a", 1, "a", 0), ("b", 2, "a", 0), ("c", 1, "c", 0)])

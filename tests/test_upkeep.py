@@ -36,6 +36,13 @@ def test_live_totals_equal_fresh_ones_after_any_upsert(spark, store):
     assert bag(store.read(BY_COUNTRY_ITEM.target), *fresh.columns) == bag(fresh)
 
 
+def test_live_totals_notice_rows_inserted_with_sql(spark, warehouse):
+    upsert_and_update_rollup(warehouse, orders(spark, (1, "a")), BY_COUNTRY_ITEM)
+    orders(spark, (2, "a")).write.insertInto(warehouse.name(TARGET_SALES))
+    upsert_and_update_rollup(warehouse, orders(spark, (3, "a")), BY_COUNTRY_ITEM)
+    assert bag(warehouse.table(BY_COUNTRY_ITEM.target), "country", "order_count") == {("a", 3): 1}
+
+
 def test_an_archive_refresh_rewrites_only_the_months_it_touches(spark, store):
     def dated(*pairs):
         return orders(spark, *({"uuid": uuid, "order_date": day} for uuid, day in pairs))
