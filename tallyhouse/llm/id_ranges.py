@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +11,18 @@ from pyspark.sql import functions as F
 
 DOCUMENTS_PER_RANGE = 2048
 MAX_RANGES = 100_000
+# Null ids share the ranges of this one, and come before it.
+LOWEST_ID = -(1 << 63)
 
 _PROBES_PER_RANGE = 16
 
 
 @dataclass(frozen=True)
 class IdRanges:
-    """Range ``i`` ends with the id ``last_ids[i]``, and one more range holds the rest. Null lies in range 0."""
+    """Range ``i`` ends with the id ``last_ids[i]``, and one more range holds the rest.
+
+    An id with very many rows ends several ranges, over which its rows are dealt.
+    """
 
     last_ids: tuple[int, ...]
 
@@ -26,27 +32,45 @@ class IdRanges:
 
         The ids at which to cut are picked by hash, so they do not depend on partitioning or change between runs.
         """
-        ids = documents.select(F.col("doc_id").cast("long")).dropna()
-        per_range = max(documents_per_range, math.ceil(ids.count() / MAX_RANGES))
+        per_range = max(documents_per_range, math.ceil(documents.count() / MAX_RANGES))
         step = min(_PROBES_PER_RANGE, per_range)
-        probes = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(per_range // step)) == 0).distinct()
-        return cls(tuple(sorted(row.doc_id for row in probes.collect())[step - 1 : -1 : step]))
+        rows_per_probe = per_range // step
+        picked = (
+            documents.groupBy(_or_lowest(F.col("doc_id")).alias("id"))
+            .count()
+            .selectExpr("id", f"(count + pmod(xxhash64(id), {rows_per_probe})) div {rows_per_probe} AS probes")
+            .where("probes > 0")
+        )
+        probes = sorted(row.id for row in picked.collect() for _ in range(row.probes))
+        return cls(tuple(probes[step - 1 : -1 : step]))
 
     def __len__(self) -> int:
         return len(self.last_ids) + 1
 
     def number(self, doc_id: Column) -> Column:
-        """The range in which an id lies, by binary search."""
-        steps = F.lit([1 << power for power in reversed(range(len(self).bit_length()))])
-        return F.aggregate(
-            steps, F.lit(0), lambda at, step: F.when(self.last_id(at + step - 1) < doc_id, at + step).otherwise(at)
-        )
+        """The first range in which an id lies."""
+        return self._count_ends(lambda last_id: last_id < _or_lowest(doc_id))
 
     def last_id(self, number: Column) -> Column:
         """The id with which a range ends, or null for the last range."""
         return F.get(F.from_json(F.lit(str(list(self.last_ids))), "array<long>"), number)
 
-    def in_order(self, documents: DataFrame, *tie_breakers: str) -> DataFrame:
-        """Add the column ``range``, and make each range one partition, sorted by id."""
-        numbered = documents.withColumn("range", self.number(F.col("doc_id")))
-        return numbered.repartitionById(len(self), "range").sortWithinPartitions("doc_id", *tie_breakers)
+    def in_order(self, documents: DataFrame, content: str) -> DataFrame:
+        """Add the column ``range``, and make each range one partition, sorted by id and then by ``content``."""
+        doc_id, first = F.col("doc_id"), F.col("range")
+        own_ranges = self._count_ends(lambda last_id: last_id <= _or_lowest(doc_id)) - first
+        lot = F.when(doc_id == LOWEST_ID, -1).otherwise(F.hash(content))
+        dealt = F.when(self.last_id(first + 1) == _or_lowest(doc_id), F.pmod(lot, own_ranges)).otherwise(0)
+        numbered = documents.withColumn("range", self.number(doc_id)).withColumn("range", first + dealt)
+        return numbered.repartitionById(len(self), "range").sortWithinPartitions("doc_id", content)
+
+    def _count_ends(self, is_passed: Callable[[Column], Column]) -> Column:
+        """How many of the first ``last_ids`` meet a condition, by binary search."""
+        steps = F.lit([1 << power for power in reversed(range(len(self).bit_length()))])
+        return F.aggregate(
+            steps, F.lit(0), lambda at, step: F.when(is_passed(self.last_id(at + step - 1)), at + step).otherwise(at)
+        )
+
+
+def _or_lowest(doc_id: Column) -> Column:
+    return F.coalesce(doc_id, F.lit(LOWEST_ID))

@@ -66,8 +66,8 @@ def pack(
     Ranges of ids are packed side by side, so only the last sequence of a run may be left short.
 
     A null or empty text is its end id alone, and a long one spans as many sequences as it needs. Every row is packed,
-    repeated ones too: null ids come first, and rows with one id are ordered by text. Other columns are ignored, and
-    no documents give no pieces.
+    repeated ones too: null ids come first, and their texts decide the order of rows with one id. Other columns are
+    ignored, and no documents give no pieces.
 
     Returns:
         A row per piece: ``doc_id``, ``start`` in the document, ``length``, ``ids_crc32`` of its ids as little-endian

@@ -68,8 +68,8 @@ def write_tokens(
     vocabulary, and one total per file are collected.
 
     A null or empty text is its end id alone, and a long text is written whole. Every row is written, repeated ones
-    too: null ids come first, and rows with one id are ordered by content. Other columns are ignored, and no documents
-    give a folder that reads as empty.
+    too: null ids come first, and their texts decide the order of rows with one id. Other columns are ignored, and no
+    documents give a folder that reads as empty.
     """
     spark = documents.sparkSession
     shared = share_vocabulary(spark, vocabulary)

@@ -39,11 +39,11 @@ def test_odd_and_long_texts_with_a_full_memory(name, monkeypatch):
 
 
 def test_ranges_are_balanced_ordered_and_independent_of_partitioning(spark):
-    ids = [None, -(2**63), *range(3000), *range(2**62, 2**62 + 1000)]
-    rows = documents(spark, zip(ids))
+    ids = [*[None] * 2000, -(2**63), *range(3000), *[5000] * 3000, *range(2**62, 2**62 + 1000)]
+    rows = documents(spark, ((doc_id, f"text {number}") for number, doc_id in enumerate(ids)))
     ranges = IdRanges.of(rows, 320)
     assert ranges == IdRanges.of(rows.repartition(3), 320)
-    placed = ranges.in_order(rows).withColumn("task", F.spark_partition_id())
+    placed = ranges.in_order(rows, "text").withColumn("task", F.spark_partition_id())
     assert [row.doc_id for row in placed.collect()] == ids
     assert placed.where("task != range").isEmpty()
     assert placed.groupBy("range").count().agg(F.max("count")).first()[0] < 700
