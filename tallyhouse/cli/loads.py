@@ -23,7 +23,7 @@ from tallyhouse.cli.command import (
 from tallyhouse.operators.deliveries import delivered_rows
 from tallyhouse.plans import raw_load
 from tallyhouse.plans.curated import read_curated
-from tallyhouse.plans.delivery_load import load_deliveries
+from tallyhouse.plans.delivery_load import LOADED_UPLOADS, load_deliveries
 from tallyhouse.plans.external import run_external_workflow
 from tallyhouse.plans.maintenance import table_inventory
 from tallyhouse.plans.replica import apply_change_feed
@@ -69,9 +69,10 @@ def setup(spark: SparkSession, given: Namespace) -> None:
 
 @command("move-in", DATA, *WAREHOUSE)
 def move_in(spark: SparkSession, given: Namespace) -> None:
-    """Replace the rows of stage_sales and of the three targets with those of an extract."""
+    """Replace the rows of stage_sales and of the three targets with an extract's. No upload then counts as loaded."""
     contents = {table: read_extract(spark, given.data, extract) for table, extract in EXTRACT_OF.items()}
-    open_warehouse(spark, given).fill(contents)
+    warehouse = open_warehouse(spark, given)
+    warehouse.fill(contents | {LOADED_UPLOADS: warehouse.read(LOADED_UPLOADS).limit(0)})
 
 
 @command("run", *LANDING, *WAREHOUSE, RUN_ID, _LIMITS, _RECONCILE)
