@@ -80,7 +80,7 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pieces(data, cuts).dictionary_encode()
-        ids, starts = utf8(pa.array(self._ids_of(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices))
+        ids, starts = utf8(pa.array(self._ids_of(_listed(words.dictionary)), pa.large_binary()).take(words.indices))
         return np.split(ids.view(self.dtype), starts[np.searchsorted(cuts, offsets[1:-1])] // self.dtype.itemsize)
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
@@ -97,7 +97,7 @@ class Encoder:
             some = words[first : first + _WORDS_PER_CALL]
             ids = np.array(encode(some), self.dtype)
             ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum([0, *map(len, some)]), "right")
-            yield from zip(some, pieces(ids, ends * self.dtype.itemsize).to_pylist())
+            yield from zip(some, _listed(pieces(ids, ends * self.dtype.itemsize)))
 
     def _encode_any_words(self, words: list[bytes]) -> list[int]:
         return _ids(self.tokenizer, [word.decode() for word in words])
@@ -108,6 +108,11 @@ class Encoder:
         return _ids(self._bare_model, [codecs.charmap_decode(text, "strict", _SPELLING)[0] for text in texts])
 
 
+def _listed(values: pa.Array) -> list[bytes]:
+    """Like ``to_pylist``, without making an Arrow scalar for each value on the way."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[int]:
     return tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)[0].ids
 
