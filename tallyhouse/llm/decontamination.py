@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import pairwise
@@ -23,12 +24,15 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tallyhouse.llm.runtime import broadcast_if_small, text_function
 from tallyhouse.llm.suffix_automaton import SuffixAutomaton
 from tallyhouse.llm.text_arrays import split_words, word_alphabet
+from tallyhouse.llm.window_screen import WindowScreen
 from tallyhouse.sources.scratch import materialize
 
 WINDOW = 10
 MAX_COVERAGE = 0.5
-# Test sets with more text than this are dealt over several automata, each of which takes a pass over the corpus.
+# Test sets with more text than this are dealt over several automata.
 AUTOMATON_BYTES = 1 << 20
+# So many of those share a screen, and with it one pass over the corpus. That bounds a screen to 32 MB.
+AUTOMATA_PER_SCREEN = 32
 
 FINDINGS = pa.struct(
     {
@@ -68,16 +72,19 @@ def with_contamination(
     if len(portions) == 1:
         return documents.withColumn("contamination", findings(portions[0], nothing))
 
-    # Workers hold one automaton at a time. Every pass but the last stores only its hits, which the last one merges.
-    def hits(items: DataFrame) -> DataFrame:
-        found = documents.select(digest.alias("digest"), findings(items, nothing).alias("found"))
-        return materialize(
-            found.where("found.n_hit > 0").withColumn("found", F.col("found").dropFields("cleaned_text"))
-        )
-
-    earlier = reduce(DataFrame.union, map(hits, portions[1:])).groupBy("digest").agg(
-        F.collect_set("found").alias("all")
-    )
+    # Workers hold one automaton at a time. All but one search only screened texts, and that one merges their hits.
+    def hits() -> Iterator[DataFrame]:
+        for first in range(1, len(portions), AUTOMATA_PER_SCREEN):
+            together = portions[first : first + AUTOMATA_PER_SCREEN]
+            size = len(together) * min(automaton_bytes, AUTOMATON_BYTES)
+            screen = WindowScreen.of(reduce(DataFrame.union, together), window, _ALPHABET, size)
+            suspects = materialize(documents.select(text).where(screen.is_suspect(text)).distinct())
+            for items in together:
+                searched = suspects.select(digest.alias("digest"), findings(items, nothing).alias("found"))
+                without_text = F.col("found").dropFields("cleaned_text")
+                yield materialize(searched.where("found.n_hit > 0").withColumn("found", without_text))
+
+    earlier = reduce(DataFrame.union, hits()).groupBy("digest").agg(F.collect_set("found").alias("all"))
     earlier = broadcast_if_small(materialize(earlier), F.octet_length(F.to_json(F.struct("*"))))
     joined = documents.join(earlier, digest == earlier["digest"], "left")
     return joined.withColumn("contamination", findings(portions[0], earlier["all"])).drop(

@@ -10,8 +10,10 @@ import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyhouse.definitions import definition_of
+from tallyhouse.llm import decontamination
 from tallyhouse.llm.decontamination import decontaminate, with_contamination
 from tallyhouse.llm.queries import benchmark_overlap
 from tallyhouse.llm.suffix_automaton import SuffixAutomaton
@@ -82,6 +84,19 @@ def test_passages_are_cut_out_and_documents_made_of_them_dropped(spark):
     assert texts[2:] == [text for _, text in rows[3:]]
 
 
+def test_many_automata_take_one_pass_per_screen(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "AUTOMATA_PER_SCREEN", 2)
+    items, reads = [prose(number, 12) for number in range(20)], spark.sparkContext.accumulator(0)
+    rows = [(number, f"{prose(('own', number), 30)} {item} {items[number - 1]}") for number, item in enumerate(items)]
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    table = documents(spark, rows).withColumn("text", counted("text"))
+    fifth = len("".join(items).encode()) // 5 + 1
+
+    found = with_contamination(table, frame(spark, BENCHMARK, enumerate(items)), automaton_bytes=fifth).collect()
+    assert [row.contamination.n_hit for row in found] == [24] * len(rows)
+    assert reads.value == 3 * len(rows)
+
+
 def test_empty_tables(spark):
     benchmark = frame(spark, BENCHMARK, [(1, "a b")])
     assert decontaminate(documents(spark, []), benchmark).isEmpty()
