@@ -7,14 +7,15 @@
 4. Where a signature is still held by several groups, their members are compared across groups.
 
 Comparisons happen between cells, which are bounded batches of related sets. So a set travels once per cell that it
-must meet, no task holds a whole family, and pairs of documents are never rows.
+must meet, no task holds a whole family, and pairs of documents become rows only if :func:`jaccard_links` is asked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,19 @@ CELL_SHINGLES = 1 << 17
 CELL_SETS = 512
 
 _LINKS = pa.schema({"one": pa.int64(), "other": pa.int64()})
+_SCORED_LINKS = _LINKS.append(pa.field("similarity", pa.float64()))
+
+
+class JaccardLinks(NamedTuple):
+    """The whole result of the join, without spelling out the pairs of equal sets.
+
+    Attributes:
+        members: Each ``doc_id`` that has words, and its ``representative``: the smallest id with an equal set.
+        links: Each linked pair of representatives once, as ``one`` less than ``other``, and its exact ``similarity``.
+    """
+
+    members: DataFrame
+    links: DataFrame
 
 
 def jaccard_components(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -46,22 +60,40 @@ def jaccard_components(documents: DataFrame, similarity: Similarity = Similarity
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     profiles = profile_sets(texts, similarity)
-    worded = _with_originals(profiles.dropna().where(F.col("n_shingles") > 0))
-    held = materialize(_shared_signatures(worded.where(F.col("doc_id") == F.col("original"))))
+    worded = _with_originals(profiles)
+    held = materialize(_shared_signatures(worded))
     holders = materialize(
         held.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.min("first").alias("pivot"))
     )
-    suspects = texts.join(broadcast_if_small(holders.select("doc_id")), "doc_id", "left_semi")
-    sets = materialize(_shingle_sets(suspects, similarity))
+    sets = materialize(_shingle_sets(texts, holders, similarity).distinct())
 
-    first_links = _links(_seats_with_pivots(holders), sets, similarity).union(worded.select("original", "doc_id"))
+    pivot_links = _links(_seats_with_pivots(holders), sets, similarity.spanning_links, _LINKS)
+    first_links = pivot_links.union(worded.select("original", "doc_id"))
     groups = broadcast_if_small(connected_components(first_links, "doc_id", "group"))
-    last_links = _links(_seats_across_groups(_with_group(held, groups)), sets, similarity)
+    last_links = _links(_seats_across_groups(_with_group(held, groups)), sets, similarity.spanning_links, _LINKS)
     merges = broadcast_if_small(connected_components(last_links, "group", "merged"))
     component = F.coalesce("merged", "group").alias("component_id")
     return _with_group(profiles, groups).join(merges, "group", "left").select("doc_id", "n_shingles", component)
 
 
+def jaccard_links(documents: DataFrame, similarity: Similarity = Similarity()) -> JaccardLinks:
+    """Every link behind :func:`jaccard_components`, to see why texts were grouped or to try a higher threshold.
+
+    A family of different but alike texts has as many links as pairs, so prefer the components where they are enough.
+
+    Rows without an id or words take no part, and repeated rows count once. Where an id stands for several sets, its
+    most alike one gives a link's similarity. Other columns are ignored, and no documents give two empty tables.
+    """
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    worded = _with_originals(profile_sets(texts, similarity))
+    held = materialize(_shared_signatures(worded))
+    sets = _shingle_sets(texts, materialize(held.select("doc_id").distinct()), similarity)
+    sets = materialize(sets.groupBy("shingles").agg(F.min("doc_id").alias("doc_id")))
+    seats = _seats_across_groups(held.withColumn("group", F.col("doc_id")))
+    members = worded.select("doc_id", F.col("original").alias("representative")).distinct()
+    return JaccardLinks(members, _links(seats, sets, similarity.all_links, _SCORED_LINKS))
+
+
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each component of :func:`jaccard_components`, with all its columns.
 
@@ -77,20 +109,24 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return repeated.groupBy("doc_id").agg(longest.alias("row")).select("row.*").unionByName(untouched)
 
 
-def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _shingle_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
     packed = text_function(lambda own: [shingles.tobytes() for shingles in similarity.shingle_sets(own)], pa.binary())
-    return texts.select("doc_id", packed("text").alias("shingles")).distinct()
+    suspects = texts.join(broadcast_if_small(wanted.select("doc_id")), "doc_id", "left_semi")
+    return suspects.select("doc_id", packed("text").alias("shingles"))
 
 
 def _with_originals(profiles: DataFrame) -> DataFrame:
-    firsts = profiles.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
+    """The profiles that have an id and words, each with the smallest id of an equal set as its ``original``."""
+    worded = profiles.dropna().where(F.col("n_shingles") > 0)
+    firsts = worded.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
     copied = broadcast_if_small(materialize(firsts.where(F.col("copies") > 1).drop("copies")))
-    return profiles.join(copied, "digest", "left").withColumn("original", F.coalesce("original", "doc_id"))
+    return worded.join(copied, "digest", "left").withColumn("original", F.coalesce("original", "doc_id"))
 
 
 def _shared_signatures(profiles: DataFrame) -> DataFrame:
-    """Who holds which ``signature``, and its ``first`` holder, for one signature of each circle of two or more."""
-    held = profiles.select("doc_id", "n_shingles", F.explode("signatures").alias("signature"))
+    """Which originals hold a ``signature``, and its ``first`` holder, for one of each circle of two or more."""
+    originals = profiles.where(F.col("doc_id") == F.col("original"))
+    held = originals.select("doc_id", "n_shingles", F.explode("signatures").alias("signature"))
     circle = F.sum(F.xxhash64("doc_id").cast("decimal(28,0)"))
     shared = (
         held.groupBy("signature")
@@ -164,19 +200,19 @@ def _in_cells(members: DataFrame, *keys: str) -> DataFrame:
     return members.join(large, list(keys), "left").withColumn("cell", cell)
 
 
-def _links(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(seats: DataFrame, sets: DataFrame, link: Callable[..., Iterator[tuple]], schema: pa.Schema) -> DataFrame:
     """Bring the sets to their seats, and compare the two sides of each meeting."""
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for _, rows in groupby(tuples_of(batches), itemgetter(0)):
             _, groups, is_ours, is_theirs, packed = zip(*rows)
             present = [np.frombuffer(shingles, np.uint64) for shingles in packed]
-            yield from similarity.spanning_links(present, groups, np.flatnonzero(is_ours), np.flatnonzero(is_theirs))
+            yield from link(present, groups, np.flatnonzero(is_ours), np.flatnonzero(is_theirs))
 
     taken = sets.join(broadcast_if_small(materialize(seats)), "doc_id")
     meetings = taken.select("meeting", "group", "is_ours", "is_theirs", "shingles").repartition("meeting")
     in_order = meetings.sortWithinPartitions("meeting", "group")
-    return map_batches(in_order, lambda batches: batches_of(compare(batches), _LINKS), _LINKS)
+    return map_batches(in_order, lambda batches: batches_of(compare(batches), schema), schema)
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:

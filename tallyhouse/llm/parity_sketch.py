@@ -79,14 +79,32 @@ class Similarity:
         sizes, sketches = np.array(list(map(len, sets))), bit_sketches(sets)
         labels, theirs = np.array(groups), np.array(theirs, np.int64)
         for one in ours:
-            others = theirs[labels[theirs] != labels[one]]
-            allowed = (sizes[others] + sizes[one]) * (100 - self.percent) // (100 + self.percent)
-            is_near = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1) <= allowed
-            for other, limit in zip(others[is_near].tolist(), allowed[is_near].tolist()):
+            for other, limit in self._candidates(sizes, sketches, one, theirs[labels[theirs] != labels[one]]):
                 if labels[other] != labels[one] and len(np.setxor1d(sets[one], sets[other], True)) <= limit:
                     labels[labels == labels[other]] = labels[one]
                     yield groups[one], groups[other]
 
+    def all_links(
+        self, sets: Sequence[np.ndarray], groups: Sequence[int], ours: Sequence[int], theirs: Sequence[int]
+    ) -> Iterator[tuple[int, int, float]]:
+        """Each linked pair of ``groups`` between ``ours`` and ``theirs``, smaller first, and its highest similarity."""
+        sizes, sketches = np.array(list(map(len, sets))), bit_sketches(sets)
+        labels, theirs, best = np.array(groups), np.array(theirs, np.int64), {}
+        for one in ours:
+            for other, limit in self._candidates(sizes, sketches, one, theirs[labels[theirs] != labels[one]]):
+                if (differing := len(np.setxor1d(sets[one], sets[other], True))) <= limit:
+                    pair, total = tuple(sorted((groups[one], groups[other]))), len(sets[one]) + len(sets[other])
+                    best[pair] = max(best.get(pair, 0), (total - differing) / (total + differing))
+        return ((*pair, similarity) for pair, similarity in best.items())
+
+    def _candidates(
+        self, sizes: np.ndarray, sketches: np.ndarray, one: int, others: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """Those ``others`` that the sketches leave possible, each with the number of shingles it may differ in."""
+        allowed = (sizes[others] + sizes[one]) * (100 - self.percent) // (100 + self.percent)
+        is_near = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1) <= allowed
+        return zip(others[is_near].tolist(), allowed[is_near].tolist())
+
 
 def bit_sketches(sets: Sequence[np.ndarray]) -> np.ndarray:
     """A row of parity bits for each set, all as wide as the largest set needs."""

@@ -11,19 +11,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.llm import jaccard_join, rare_signatures, runtime
-from tallyhouse.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from tallyhouse.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links
 from tallyhouse.llm.parity_sketch import Similarity, bit_sketches
 from tallyhouse.llm.queries import near_duplicate_components
 from tests.building import bag
 from tests.llm.building import ODD_TEXTS, documents, prose, with_clashes
 
 
-def all_pairs_components(rows, similarity=Similarity()) -> Counter:
-    def shingles(text):
-        words, width = (text or "").encode().lower().split(), similarity.shingle_words
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+def shingles(text, width=5) -> frozenset:
+    words = (text or "").encode().lower().split()
+    return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words))))
+
 
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
+def all_pairs_components(rows, similarity=Similarity()) -> Counter:
+    sets = [(doc_id, shingles(text, similarity.shingle_words)) for doc_id, text in rows]
     component = {doc_id: doc_id for doc_id, _ in rows}
     for (one, ours), (other, theirs) in combinations([own for own in sets if own[0] is not None and own[1]], 2):
         shared = len(ours & theirs)
@@ -86,6 +87,24 @@ def test_small_cells_and_shards_without_broadcasts_give_the_same(spark, monkeypa
     assert bag(jaccard_components(documents(spark, rows), similarity)) == all_pairs_components(rows, similarity)
 
 
+def test_every_link_between_different_sets_is_listed_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CELL_SHINGLES", 2000)
+    text = prose("twice", 100)
+    rows = families(3) + [(1000 + number, text) for number, text in enumerate(ODD_TEXTS * 2)]
+    rows += [(None, text), (2000, f"{text} a"), (2000, f"{text} a"), (2000, f"{text} b c d"), (2001, f"{text} a e")]
+    sets = [(doc_id, own) for doc_id, text in rows if doc_id is not None and (own := shingles(text))]
+    first = {own: doc_id for doc_id, own in sorted(sets, key=lambda row: -row[0])}
+    expected = {}
+    for ours, theirs in combinations(first, 2):
+        pair, share = tuple(sorted((first[ours], first[theirs]))), len(ours & theirs) / len(ours | theirs)
+        if share >= 0.75 and pair[0] != pair[1]:
+            expected[pair] = max(expected.get(pair, 0), share)
+
+    members, links = jaccard_links(with_clashes(documents(spark, rows), "one other similarity representative"))
+    assert bag(members) == Counter({(doc_id, first[own]) for doc_id, own in sets})
+    assert len(expected) > 500 and bag(links) == Counter((*pair, share) for pair, share in expected.items())
+
+
 def test_one_row_of_each_component_stays(spark):
     text = prose(1, 80)
     rows = [
@@ -98,6 +117,7 @@ def test_one_row_of_each_component_stays(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert jaccard_components(documents(spark, [])).isEmpty()
+    assert all(table.isEmpty() for table in jaccard_links(documents(spark, [])))
 
 
 def test_a_whole_corpus(spark, small_extract):
