@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import logging
+import uuid
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +18,10 @@ from tallyhouse.llm.language_model import LanguageModel
 from tallyhouse.llm.packing import pack
 from tallyhouse.llm.pii import redact
 from tallyhouse.llm.queries import PACKING_END_ID
-from tallyhouse.sources.scratch import materialize, temporary_scratch
+from tallyhouse.sources.files import Files
+from tallyhouse.sources.scratch import scratch_folder, temporary_scratch
+
+log = logging.getLogger(__name__)
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -54,15 +60,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
     """Apply ``STAGES`` to the folder's documents, and return the packed pieces with their ids.
 
-    Each stage's result is written to the shared checkpoint folder and read back, so a lost executor repeats no earlier
-    stage. Columns beyond ``DOCUMENT_COLUMNS`` are left behind, and no documents give no pieces.
+    Each stage's result is written to shared storage and read back, so a lost executor repeats no earlier stage. A
+    stage's own scratch goes as soon as it ends. Columns beyond ``DOCUMENT_COLUMNS`` are left behind, and no documents
+    give no pieces.
+
+    Args:
+        work_folder: Where the stages' results stay, if not in the checkpoint folder. A stopped run that is given the
+            same one goes on after its last finished stage, so take a new one whenever the corpus's tables change.
     """
-    docs = corpus.documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    work = Files(spark, work_folder or scratch_folder(spark, "pipeline"))
+    docs, source = corpus.documents(spark, sf_dir), str(sf_dir)
+    for name, stage in STAGES:
+        # A result is filed under the path of its input, so it is never taken for that of another input.
+        attempts = f"{work.root}/{name}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+        finished = [folder for folder in work.children(attempts) if work.exists(f"{folder}/_SUCCESS")]
+        source = finished[0] if finished else f"{attempts}/{uuid.uuid4().hex}"
+        if not finished:
+            with temporary_scratch(spark):
+                stage(spark, docs, sf_dir).write.parquet(source)
+        log.info("Stage %s is in %s", name, source)
+        docs = spark.read.parquet(source)
     return docs
 
 
@@ -70,10 +90,11 @@ def main() -> None:
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("corpus", help="the folder with documents, pages and benchmark")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--work-folder", help="keep each stage's result here, and go on after the last finished one")
     given = parser.parse_args()
     spark = SparkSession.builder.appName("tallyhouse corpus pipeline").getOrCreate()
     with temporary_scratch(spark):
-        run(spark, given.corpus).write.parquet(given.output)
+        run(spark, given.corpus, given.work_folder).write.parquet(given.output)
 
 
 def _measured(docs: DataFrame) -> DataFrame:
