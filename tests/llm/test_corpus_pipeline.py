@@ -54,5 +54,26 @@ def test_each_stage_takes_odd_rows_and_keeps_a_clean_one(spark, tmp_path, name,
         assert result.dtypes == list(DOCUMENTS.items()) and bag(result.where("doc_id = 1")) == Counter(rows[:1])
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name, condition):
+        return name, lambda spark, docs, sf_dir: started.append(name) or materialize(docs).where(condition)
+
+    folder, work = write_corpus(tmp_path, [(number, "text") for number in range(5)]), str(tmp_path / "work")
+    first = stage("first", "doc_id > 0")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "isnull(assert_true(doc_id < 4))")])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run(spark, folder, work)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "doc_id < 4")])
+    assert bag(corpus_pipeline.run(spark, folder, work), "doc_id") == Counter([(1,), (2,), (3,)])
+    assert started == ["first", "second", "second"]
+
+    (tmp_path / "other").mkdir()
+    other = write_corpus(tmp_path / "other", [(2, "text")])
+    assert bag(corpus_pipeline.run(spark, other, work), "doc_id") == Counter([(2,)])
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()
