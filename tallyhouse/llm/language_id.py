@@ -120,13 +120,11 @@ def _judged(
 ) -> DataFrame:
     page = F.struct("url", markup_language(F.col("html")).alias("declared"))
     shown = pages.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min(page).alias("page"))
-    scored = documents.select(
-        "doc_id", "lang", "source", _row_key().alias("row_key"), model.log_likelihoods(F.col("text")).alias("figures")
-    )
+    scored = model.scored(documents, "doc_id", "lang", "source", _row_key().alias("row_key"))
     evidence = join_per_key(scored, shown, ["doc_id"], "left").select(
         "doc_id",
         "row_key",
-        F.col("figures").alias("log_likelihoods"),
+        "log_likelihoods",
         F.coalesce("page.declared", language_code(F.col("lang"))).alias("declared"),
         F.coalesce(F.nullif(host_of(F.col("page.url")), F.lit("")), "source").alias("host"),
     )

@@ -8,14 +8,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.runtime import map_batches, text_function
 from tallyhouse.llm.text_arrays import SPACE, row_ranges, word_alphabet
+from tallyhouse.operators.skew import join_per_key
+from tallyhouse.sources.scratch import materialize
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 100
+# So many languages share a broadcast, of 52 MB, and with it one pass over the texts.
+LANGUAGES_PER_BLOCK = 100
 
 _BUCKET_BITS = 17
 _GRAM_BYTES = 4
@@ -33,62 +36,88 @@ def language_code(tag: Column) -> Column:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each bucket of grams and each language, the log of how much likelier it is there than in random bytes."""
+    """The ``languages``, and a stored table of the ``count`` of each ``bucket`` of grams in each, by its number."""
 
     languages: tuple[str, ...]
-    log_odds: np.ndarray
+    counts: DataFrame
+    block_size: int = LANGUAGES_PER_BLOCK
 
     @classmethod
-    def fit(cls, documents: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
-        """Count the grams of every whole ``text`` whose ``lang`` is among the ``max_languages`` commonest.
+    def fit(cls, documents: DataFrame, block_size: int = LANGUAGES_PER_BLOCK) -> LanguageModel:
+        """Count the grams of every whole ``text`` whose ``lang`` names a language.
 
-        Each task sums its own counts, and one total per language and bucket is collected.
+        Each task sums its own counts. Those of at most ``block_size`` languages are in memory at a time, here and in
+        scoring; no result depends on that number.
         """
-        labelled = documents.select(language_code(F.col("lang")).alias("lang"), "text")
-        commonest = labelled.groupBy("lang").count().dropna().orderBy(F.desc("count"), "lang").limit(max_languages)
-        languages = tuple(sorted(row.lang for row in commonest.collect()))
+        labelled = documents.select(language_code(F.col("lang")).alias("lang"), "text").dropna(subset="lang")
+        languages = tuple(sorted(row.lang for row in labelled.select("lang").distinct().collect()))
+        numbers = {language: number for number, language in enumerate(languages)}
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = defaultdict(int)
+
+            def passed_on(language: str) -> pa.RecordBatch:
+                seen = np.flatnonzero(own := totals.pop(language))
+                return pa.record_batch([np.full(len(seen), numbers[language]), seen, own[seen]], _COUNTS)
+
             for batch in batches:
                 for first, end in row_ranges(batch["text"]):
                     grams = defaultdict(list)
                     for language, text in zip(*batch[first:end].to_pydict().values()):
                         grams[language].append(_grams(text))
                     for language, own in grams.items():
+                        if language not in totals and len(totals) == block_size:
+                            yield passed_on(next(reversed(totals)))
                         totals[language] += np.bincount(np.concatenate(own), minlength=1 << _BUCKET_BITS)
-            for language, own in totals.items():
-                seen = np.flatnonzero(own)
-                yield pa.record_batch([np.full(len(seen), languages.index(language)), seen, own[seen]], _COUNTS)
-
-        partial = map_batches(labelled.where(F.col("lang").isin(*languages)), count, _COUNTS)
-        bucket, language, total = partial.groupBy("bucket", "language").sum("count").toArrow().columns
-        counts = np.zeros((1 << _BUCKET_BITS, len(languages)), np.float32)
-        counts[bucket.to_numpy(), language.to_numpy()] = total.to_numpy()
-        against_uniform = counts * (1 << _BUCKET_BITS) / np.maximum(counts.sum(axis=0, dtype=np.float64), 1)
-        return cls(languages, np.log((1 - _NOISE) * against_uniform + _NOISE).astype(np.float32))
+            yield from map(passed_on, list(totals))
+
+        partial = map_batches(labelled, count, _COUNTS)
+        counts = partial.groupBy("language", "bucket").agg(F.sum("count").alias("count"))
+        return cls(languages, materialize(counts), block_size)
 
     @property
     def classes(self) -> tuple[str, ...]:
         """The languages, and last ``UNDETERMINED`` for text that none explains better than random bytes do."""
         return (*self.languages, UNDETERMINED)
 
-    def log_likelihoods(self, text: Column) -> Column:
-        """A figure per class for a whole text, or null if it has no letters.
+    def scored(self, documents: DataFrame, *columns: Column | str) -> DataFrame:
+        """Each row's ``columns`` and ``log_likelihoods``: a figure per class for its whole ``text``.
 
-        Each byte lies in several grams, so their evidence is divided by that number.
+        They are null if it has no letters. Each block of languages takes a pass of its own, so that a worker holds one
+        at a time, and only figures are joined.
         """
-        shared = SparkSession.active().sparkContext.broadcast(self.log_odds)
+        digest = F.sha2("text", 256).alias("text_digest")
+        rows = documents.select(F.struct(*columns).alias("row"), digest, self._block_figures(0).alias("from_0"))
+        starts = range(0, max(len(self.languages), 1), self.block_size)
+        for start in starts[1:]:
+            block = documents.select(digest, self._block_figures(start).alias(f"from_{start}"))
+            rows = join_per_key(rows, materialize(block.dropDuplicates(["text_digest"])), ["text_digest"], "left")
+        figures = F.concat(*(f"from_{start}" for start in starts), F.array(F.lit(0.0)))
+        return rows.select("row.*", figures.alias("log_likelihoods"))
+
+    def _log_odds(self, start: int) -> np.ndarray:
+        """For each bucket and each language of a block, the log of how much likelier it is than in random bytes."""
+        size = len(self.languages[start : start + self.block_size])
+        in_block = F.col("language").between(start, start + size - 1)
+        language, bucket, total = self.counts.where(in_block).toArrow().columns
+        counts = np.zeros((1 << _BUCKET_BITS, size), np.float32)
+        counts[bucket.to_numpy(), language.to_numpy() - start] = total.to_numpy()
+        against_uniform = counts * (1 << _BUCKET_BITS) / np.maximum(counts.sum(axis=0, dtype=np.float64), 1)
+        return np.log((1 - _NOISE) * against_uniform + _NOISE).astype(np.float32)
+
+    def _block_figures(self, start: int) -> Column:
+        """A figure per language of a block. Each byte lies in several grams, so their evidence is divided by that."""
+        shared = self.counts.sparkSession.sparkContext.broadcast(self._log_odds(start))
 
         def of_text(own: str | None) -> list[float] | None:
             if not len(grams := _grams(own)):
                 return None
             weights = np.full(len(grams), 1 / _GRAM_BYTES, np.float32)
             if len(grams) > 1 << _BUCKET_BITS:
-                return [*(np.bincount(grams, weights, 1 << _BUCKET_BITS) @ shared.value).tolist(), 0.0]
-            return [*(weights @ shared.value.take(grams, axis=0)).tolist(), 0.0]
+                return (np.bincount(grams, weights, 1 << _BUCKET_BITS) @ shared.value).tolist()
+            return (weights @ shared.value.take(grams, axis=0)).tolist()
 
-        return text_function(lambda texts: list(map(of_text, texts.to_pylist())), pa.list_(pa.float64()))(text)
+        return text_function(lambda texts: list(map(of_text, texts.to_pylist())), pa.list_(pa.float64()))("text")
 
 
 def _grams(text: str | None) -> np.ndarray:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
+from itertools import product
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +75,25 @@ def test_texts_in_no_known_language_are_rejected(spark, model):
     assert bag(judged, "language", "keep") == {("de", False): 1, ("en", False): 1, ("fr", True): 2, ("und", False): 4}
 
 
+def test_the_rarest_of_more_languages_than_a_block_holds_are_identified(spark):
+    # The languages, their codes and their words are made up for the test.
+    def text(code):
+        return "".join(random.Random(code).choices(ascii_lowercase + "    ", k=300))
+
+    codes = ["".join(letters) for letters in product("abcd", ascii_lowercase)]
+    rows = [(number, text(code), code) for number, code in enumerate(codes + codes[:100])]
+    table = documents(spark, rows)
+    found = identify_languages(table, pages(spark), LanguageModel.fit(table))
+    assert bag(found, "doc_id", "language", "keep") == Counter((number, code, True) for number, _, code in rows)
+
+
+def test_figures_do_not_depend_on_the_size_of_a_block(spark, labelled, model):
+    table = documents(spark, enumerate([None, "", "123", prose(1, 20, "fr"), *[prose(2, 20, "de")] * 2]))
+    in_blocks = LanguageModel.fit(labelled, block_size=2).scored(table, "doc_id").collect()
+    for row, whole in zip(sorted(in_blocks), sorted(model.scored(table, "doc_id").collect()), strict=True):
+        assert row.log_likelihoods == pytest.approx(whole.log_likelihoods, abs=1e-3)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "no label")]])
 def test_without_labels_no_language_is_known(spark, rows):
     table = documents(spark, rows)
