@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.html_tree import parse
 from tallyhouse.llm.runtime import batches_of, broadcast_if_small, map_batches, text_function, tuples_of
@@ -23,10 +26,13 @@ from tallyhouse.sources.scratch import materialize
 FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav".split())
 MAX_LINK_SHARE = 0.7
 
-# A task passes its wrappers on once it has this many, and a host's parts are merged by this many tasks at first.
+# A host's pages are merged into so many parts, step by step.
+_PARTS_PER_HOST = (4096, 64, 1)
+# A wrapper larger than this is not joined to each page of its host, but sent once to each of so many shares of them.
+_JOINED_BYTES = 16 << 10
+_SHARES_PER_HOST = 256
 _HOSTS_IN_MEMORY = 256
-_MERGERS_PER_HOST = 64
-_PARTS = pa.schema({"host": pa.string(), "wrapper": pa.binary()})
+_PARTS = pa.schema({"host": pa.string(), "part": pa.int64(), "wrapper": pa.binary()})
 
 _Match = tuple[Term, Term]
 
@@ -34,21 +40,23 @@ _Match = tuple[Term, Term]
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """A ``host`` and its packed ``wrapper`` for all ``pages`` (``url``, ``html``) that have a host.
 
-    Each task generalises over the pages that it reads. Only those partial wrappers are shuffled, and they are merged
-    in two steps, so that a host with a third of all pages is no more work for any one task.
+    A wrapper holds every term of all its host's layouts. Only the pages' trees are shuffled, without their text. They
+    are merged in several steps, so that a large host is spread over many tasks, and in an order that their content
+    decides, so that the order and partitioning of the rows do not matter.
     """
 
-    def from_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return batches_of(_generalised((host, parse(html)[0]) for host, html in tuples_of(batches)), _PARTS)
+    def trees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return batches_of(((host, *_keyed_tree(html)) for host, html in tuples_of(batches)), _PARTS)
 
-    def from_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return batches_of(_generalised((host, Term.from_bytes(part)) for host, part in tuples_of(batches)), _PARTS)
+    def merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return batches_of(_generalised(tuples_of(batches)), _PARTS, _HOSTS_IN_MEMORY)
 
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html").where("host != '' AND html != ''")
-    parts = map_batches(hosted, from_pages, _PARTS)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGERS_PER_HOST))], ["host"]):
-        parts = map_batches(parts.repartition(*keys).sortWithinPartitions("host", "wrapper"), from_parts, _PARTS)
-    return materialize(parts)
+    parts = map_batches(hosted, trees, _PARTS)
+    for count in _PARTS_PER_HOST:
+        parts = parts.withColumn("part", F.pmod("part", F.lit(count))).repartition("host", "part")
+        parts = map_batches(parts.sortWithinPartitions(*_PARTS.names), merged, _PARTS)
+    return materialize(parts.drop("part"))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -66,14 +74,22 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     def extract(htmls: pa.Array, packed: pa.Array) -> list[str]:
         return [main_text(html, own and _unpacked(own)) for html, own in zip(htmls.to_pylist(), packed.to_pylist())]
 
-    text = text_function(extract, pa.string())("page.html", "wrapper")
-    return (
-        pages.select(F.struct("*").alias("page"), host_of(F.col("url")).alias("host"))
-        .join(broadcast_if_small(wrappers, F.octet_length("host") + F.octet_length("wrapper")), "host", "left")
-        .select("page", text.alias("text"))
-        .select(F.col("page").withField("text", F.col("text")).alias("page"))
-        .select("page.*")
-    )
+    is_large = F.octet_length("wrapper") > _JOINED_BYTES
+    small, large = wrappers.where(~is_large), wrappers.where(is_large)
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        sized = broadcast_if_small(small, F.octet_length("host") + F.octet_length("wrapper"))
+        text = text_function(extract, pa.string())("page.html", "wrapper")
+        return rows.join(sized, "host", "left").select("page", text.alias("text"))
+
+    hosted = pages.select(F.struct("*").alias("page"), host_of(F.col("url")).alias("host"))
+    if large.isEmpty():
+        texts = by_join(hosted)
+    else:
+        hosts = broadcast_if_small(large.select("host"), F.octet_length("host"))
+        texts = by_join(hosted.join(hosts, "host", "left_anti"))
+        texts = texts.union(_by_shares(hosted.join(hosts, "host", "left_semi"), large))
+    return texts.select(F.col("page").withField("text", F.col("text")).alias("page")).select("page.*")
 
 
 def main_text(html: str | None, wrapper: Term | None = None) -> str:
@@ -93,17 +109,39 @@ def main_text(html: str | None, wrapper: Term | None = None) -> str:
     return "\n".join(blocks[number] for number in sorted(numbers))
 
 
-def _generalised(parts: Iterable[tuple[str, Term]]) -> Iterator[tuple[str, bytes]]:
-    wrappers: dict[str, Term] = {}
-    for host, part in parts:
-        if host in wrappers:
-            generalise(wrappers[host], part)
-            continue
-        if len(wrappers) == _HOSTS_IN_MEMORY:
-            oldest = next(iter(wrappers))
-            yield oldest, wrappers.pop(oldest).to_bytes()
-        wrappers[host] = part
-    yield from ((host, wrapper.to_bytes()) for host, wrapper in wrappers.items())
+def _keyed_tree(html: str) -> tuple[int, bytes]:
+    packed = parse(html)[0].to_bytes()
+    return xxh3_64_intdigest(packed) >> 1, packed
+
+
+def _generalised(parts: Iterable[tuple[str, int, bytes]]) -> Iterator[tuple[str, int, bytes]]:
+    """One wrapper for each run of rows with the same host and part."""
+    for key, rows in groupby(parts, lambda row: row[:2]):
+        first, wrapper = next(rows)[2], None
+        for *_, packed in rows:
+            wrapper = wrapper or Term.from_bytes(first)
+            generalise(wrapper, Term.from_bytes(packed))
+        yield *key, wrapper.to_bytes() if wrapper else first
+
+
+def _by_shares(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Each ``page`` and its ``text``. A share of a host's pages streams through a task, led by the wrapper."""
+
+    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = wrapper = None
+        for batch in batches:
+            texts = []
+            for html, packed in zip(batch["page"].field("html"), batch["wrapper"]):
+                if packed.is_valid and packed.as_py() != current:
+                    wrapper = Term.from_bytes(current := packed.as_py())
+                texts.append(None if packed.is_valid else main_text(html.as_py(), wrapper))
+            yield pa.record_batch({"page": batch["page"], "text": pa.array(texts, pa.string())})
+
+    rows = hosted.withColumn("share", F.pmod(F.xxhash64("page.url"), F.lit(_SHARES_PER_HOST)))
+    leaders = rows.select("host", "share").distinct().join(wrappers, "host")
+    rows = rows.unionByName(leaders, allowMissingColumns=True).repartition("host", "share")
+    rows = rows.sortWithinPartitions("host", F.isnull("wrapper")).select("page", "wrapper")
+    return rows.mapInArrow(extract, StructType([rows.schema["page"]]).add("text", "string").toNullable()).dropna()
 
 
 @lru_cache(maxsize=_HOSTS_IN_MEMORY)

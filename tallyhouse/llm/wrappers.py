@@ -16,8 +16,6 @@ from dataclasses import dataclass, field
 TEXT = "#text"
 # Elements that make up running text. However few of them stand side by side, they are a repeat.
 PROSE = frozenset(f"{TEXT} p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption".split())
-# A wrapper stops growing at this many terms. What it lacks of a page is then judged from that page alone.
-MAX_TERMS = 2000
 
 # Up to this many layout elements of one name may each have a role of their own.
 _MAX_ROLES = 6
@@ -88,13 +86,9 @@ class Term:
 
 def generalise(wrapper: Term, other: Term) -> None:
     """Change ``wrapper`` to match all that ``other`` does too. ``other`` is used up."""
-    _absorb(wrapper, other)
-    terms = list(wrapper.walk())
-    rarest_kept = sorted(term.seen for term in terms)[-MAX_TERMS - 1] + 1 if len(terms) > MAX_TERMS else 0
-    for term in terms:
+    for term in other.walk():
         term.blocks.clear()
-        if rarest_kept:
-            term.children = [child for child in term.children if child.seen >= rarest_kept]
+    _absorb(wrapper, other)
 
 
 def fold_repeats(terms: list[Term]) -> list[Term]:

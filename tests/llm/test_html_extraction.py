@@ -11,7 +11,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import wrappers
 from tallyhouse.llm.html_extraction import extract_main_text, infer_wrappers, main_text
 from tallyhouse.llm.html_tree import parse
 from tallyhouse.llm.queries import page_texts
@@ -108,11 +107,31 @@ def test_any_tag_soup_gives_some_of_its_own_blocks(htmls):
     assert all(not Counter(main_text(html, wrapper).splitlines()) - Counter(parse(html)[1]) for html in htmls)
 
 
-def test_a_full_wrapper_costs_no_text(monkeypatch):
-    monkeypatch.setattr(wrappers, "MAX_TERMS", 6)
-    htmls = [f"<article><p>{name}</p><div class={name}>own {name}</div></article>" for name in "abcdefghijkl"]
+def label(number: int) -> str:
+    return "x" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def test_a_large_wrapper_costs_no_text():
+    names = list(map(label, range(1100)))
+    htmls = [f"<article><p>{name}</p><div class={name}>own {name}</div></article>" for name in names]
     wrapper = wrapper_of(*htmls)
-    assert len(list(wrapper.walk())) <= 6 and main_text(htmls[3], wrapper) == "d\nown d"
+    assert len(list(wrapper.walk())) == 4 + 2 * len(names) and main_text(htmls[3], wrapper) == "xd\nown xd"
+
+
+@pytest.mark.parametrize(("layouts", "boxes"), [(1, 1100), (12, 300)])
+def test_every_layout_of_a_host_is_learned_however_large(spark, layouts, boxes):
+    def page(layout, number):
+        frame = "".join(f"<div class={label(box)}><a href=/>{layout} {box}</a></div>" for box in range(boxes))
+        title, body = prose((layout, number, "title"), 4), prose((layout, number), 30)
+        article = f"<div class=text><h1>{title}</h1><p>{body}</p><div>Thanks for reading!</div></div>"
+        html = f"<div class={label(layout)}>{frame}{article}</div>"
+        return f"http://large.example/{layout}/{number}", html, f"{title}\n{body}"
+
+    cases = [page(layout, number) for layout in range(layouts) for number in range(4)]
+    cases += [("http://large.example/", None, ""), ("http://small.example/", "<p>a", "a"), (None, "<p>b", "b")] * 2
+    table = with_clashes(pages(spark, ((None, url, html) for url, html, _ in cases)), "share wrapper page")
+    assert bag(extract_main_text(table), "url", "text") == Counter((url, text) for url, _, text in cases)
+    assert sorted(infer_wrappers(table.coalesce(1)).collect()) == sorted(infer_wrappers(table.repartition(5)).collect())
 
 
 def test_hosts_are_learned_across_tasks_and_odd_rows_get_their_text(spark):
