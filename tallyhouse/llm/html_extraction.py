@@ -6,6 +6,7 @@ long and varying text lies. That locates the article even on a page where it is
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -40,9 +41,9 @@ _Match = tuple[Term, Term]
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """A ``host`` and its packed ``wrapper`` for all ``pages`` (``url``, ``html``) that have a host.
 
-    A wrapper holds every term of all its host's layouts. Only the pages' trees are shuffled, without their text. They
-    are merged in several steps, so that a large host is spread over many tasks, and in an order that their content
-    decides, so that the order and partitioning of the rows do not matter.
+    A wrapper holds every term of all its host's layouts, and copies of an article count as one page. Only the pages'
+    trees are shuffled, without their text. They are merged in several steps, so that a large host is spread over many
+    tasks, and in an order that their content decides, so that the order and partitioning of the rows do not matter.
     """
 
     def trees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +53,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         return batches_of(_generalised(tuples_of(batches)), _PARTS, _HOSTS_IN_MEMORY)
 
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html").where("host != '' AND html != ''")
-    parts = map_batches(hosted, trees, _PARTS)
+    parts = map_batches(hosted, trees, _PARTS).groupBy("host", "part").agg(F.min("wrapper").alias("wrapper"))
     for count in _PARTS_PER_HOST:
         parts = parts.withColumn("part", F.pmod("part", F.lit(count))).repartition("host", "part")
         parts = map_batches(parts.sortWithinPartitions(*_PARTS.names), merged, _PARTS)
@@ -99,7 +100,7 @@ def main_text(html: str | None, wrapper: Term | None = None) -> str:
     regions = _article_regions(whole)
     slots = [slot for region in regions for slot in _content_slots(region)]
     # Where nearly all text is fixed, the host's pages are copies of one article.
-    varying = [(own, known) for own, known in slots if not _is_fixed(known, regions[0][1].seen)]
+    varying = [(own, known) for own, known in slots if not _is_template(known, regions[0][1])]
     if 4 * sum(known.chars for _, known in varying) > sum(known.chars for _, known in slots):
         slots = varying
     numbers = {number for own, _ in slots for number in own.blocks}
@@ -110,8 +111,22 @@ def main_text(html: str | None, wrapper: Term | None = None) -> str:
 
 
 def _keyed_tree(html: str) -> tuple[int, bytes]:
-    packed = parse(html)[0].to_bytes()
-    return xxh3_64_intdigest(packed) >> 1, packed
+    """A key that copies of an article in one layout share, whatever their furniture and links, and the packed page.
+
+    One page alone may mistake a notice for its article, so all its content counts unless its markup sets that apart.
+    """
+    page, blocks = parse(html)
+    whole = (page, page)
+    marked = [region for region in _article_regions(whole) if region[0].tag in ("article", "main")]
+    slots = [own for region in marked for own, _ in _content_slots(region)] or [own for own, _ in _content_slots(whole)]
+    content = set(slots or page.walk())
+
+    def outline(term: Term) -> list:
+        inner = [blocks[number] for number in term.blocks if term in content]
+        inner += filter(None, map(outline, term.children))
+        return inner and [term.name, term.titles, *inner]
+
+    return xxh3_64_intdigest(json.dumps(outline(page)).encode()) >> 1, page.to_bytes()
 
 
 def _generalised(parts: Iterable[tuple[str, int, bytes]]) -> Iterator[tuple[str, int, bytes]]:
@@ -241,7 +256,17 @@ def _is_headline(term: Term) -> bool:
     return term.tag == "h1" and any(slot.name == TEXT and not _is_fixed(slot, slot.seen) for slot in term.walk())
 
 
+def _is_template(slot: Term, region: Term) -> bool:
+    """Whether a slot's text recurs beside different articles. Near copies differ, but they share their title."""
+    return _is_fixed(slot, region.seen) and (len(slot.titles) > len(slot.digests) or not _has_several_titles(region))
+
+
+@lru_cache(maxsize=4096)
+def _has_several_titles(term: Term) -> bool:
+    return len({title for slot in term.walk() for title in slot.titles}) > 1
+
+
 def _is_fixed(slot: Term, pages: int) -> bool:
-    """Whether a slot is part of the template: common among ``pages``, and always one of very few texts."""
+    """Whether a slot is common among ``pages``, and always one of very few texts."""
     texts = len(slot.digests)
     return 4 * slot.seen >= pages and texts <= 8 and slot.seen >= 3 * texts - 1

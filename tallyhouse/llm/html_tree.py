@@ -104,12 +104,18 @@ class _TreeBuilder:
         self._end_block()
         while self._open:
             self._pop()
-        for term in self._root.walk():
+        terms = list(self._root.walk())
+        headings = {number for term in terms if term.name == "h1" for slot in term.walk() for number in slot.blocks}
+        title = self._digest(sorted(headings))
+        for term in terms:
             term.seen = 1
             if term.name == TEXT:
-                term.digests = [zlib.crc32("\n".join(self._blocks[number] for number in term.blocks).encode())]
+                term.digests, term.titles = [self._digest(term.blocks)], [title]
         return self._root, self._blocks
 
+    def _digest(self, numbers: list[int]) -> int:
+        return zlib.crc32("\n".join(self._blocks[number] for number in numbers).encode())
+
     def _end_block(self) -> None:
         if block := " ".join("".join(self._pending).split()):
             link_chars = min(self._link_chars, len(block))

@@ -31,7 +31,7 @@ class Term:
         name: The tag, then ``.`` and a label if it has one, then ``!`` if its attributes mark it as page furniture.
         grouped: Whether it repeats together with the term before it.
         seen: How often it was matched. Slots also sum their ``chars`` and ``link_chars``, and keep a few ``digests`` of
-            what they held.
+            what they held and of the ``titles`` of the pages that they stood on.
         blocks: In a page's own slots, the numbers of its text blocks.
     """
 
@@ -44,6 +44,7 @@ class Term:
     chars: int = 0
     link_chars: int = 0
     digests: list[int] = field(default_factory=list)
+    titles: list[int] = field(default_factory=list)
     blocks: list[int] = field(default_factory=list)
 
     @property
@@ -71,8 +72,8 @@ class Term:
 
     def to_bytes(self) -> bytes:
         def listed(term: Term) -> list:
-            marks = [term.optional, term.repeated, term.grouped, term.seen, term.chars, term.link_chars, term.digests]
-            return [term.name, list(map(listed, term.children)), *marks]
+            marks = [term.optional, term.repeated, term.grouped, term.seen, term.chars, term.link_chars]
+            return [term.name, list(map(listed, term.children)), *marks, term.digests, term.titles]
 
         return zlib.compress(json.dumps(listed(self)).encode())
 
@@ -131,6 +132,7 @@ def _absorb(ours: Term, theirs: Term) -> None:
         ours.chars += theirs.chars
         ours.link_chars += theirs.link_chars
         ours.digests = sorted({*ours.digests, *theirs.digests})[:_KEPT_DIGESTS]
+        ours.titles = sorted({*ours.titles, *theirs.titles})[:_KEPT_DIGESTS]
         ours.blocks += theirs.blocks
     else:
         ours.children = _merged(ours.children, theirs.children)

@@ -134,6 +134,25 @@ def test_every_layout_of_a_host_is_learned_however_large(spark, layouts, boxes):
     assert sorted(infer_wrappers(table.coalesce(1)).collect()) == sorted(infer_wrappers(table.repartition(5)).collect())
 
 
+def test_copies_of_an_article_are_not_taken_for_the_template(spark):
+    templates = {
+        "marked": "<div>Served at {time}</div><article>{body}<div>Thanks!</div></article>",
+        "plain": "<nav>Served at {time}</nav><div>{body}<div>Thanks!</div></div>",
+        "titled": "<div class=a>Served at {time}</div><div class=b><h1>{title}</h1>{body}<div>Thanks!</div></div>",
+    }
+    cases = []
+    for site, template in templates.items():
+        for copies, others in [(2, 1), (10, 20)]:
+            for time, number in enumerate([0] * copies + [*range(1, others + 1)]):
+                title, text, points = prose((number, "title"), 4), prose(number, 60), ["A point"] * (number == 0)
+                body = f"<p>{text}</p>" + "".join(f"<ul><li>{point}</ul>" for point in points)
+                html = template.format(time=time, title=title, body=body)
+                article = "\n".join([title] * (site == "titled") + [text, *points])
+                cases.append((f"http://{site}{copies}.example/{number}?utm_source={time}", html, article))
+    extracted = extract_main_text(pages(spark, ((None, url, html) for url, html, _ in cases)))
+    assert bag(extracted, "url", "text") == Counter((url, text) for url, _, text in cases)
+
+
 def test_hosts_are_learned_across_tasks_and_odd_rows_get_their_text(spark):
     cases = [
         (f"https://{site.replace(' ', '-')}.example/{number}", *site_page(template, number))
