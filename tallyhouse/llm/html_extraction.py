@@ -17,14 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from tallyhouse.llm.html_tree import parse
+from tallyhouse.llm.html_tree import FURNITURE_TAGS, parse
 from tallyhouse.llm.runtime import batches_of, broadcast_if_small, map_batches, text_function, tuples_of
 from tallyhouse.llm.urls import host_of
 from tallyhouse.llm.wrappers import PROSE, TEXT, Term, align, generalise
 from tallyhouse.sources.scratch import materialize
 
-# Elements that never hold an article.
-FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav".split())
 MAX_LINK_SHARE = 0.7
 
 # A host's pages are merged into so many parts, step by step.

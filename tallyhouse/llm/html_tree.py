@@ -7,12 +7,17 @@ import zlib
 from collections import Counter
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 from tallyhouse.llm.wrappers import PROSE, TEXT, Term, fold_repeats
 
-# Tags nested deeper than this still part blocks, but their text belongs to the element at this depth.
+# Plain containers nested deeper than this still part blocks, but their text belongs to the element around them.
 MAX_DEPTH = 100
+# Other elements nest on to this depth. There they stand side by side, marked as furniture if they lie in any.
+_TREE_DEPTH = 140
 
+# Elements that never hold an article.
+FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav".split())
 # Words in a class, id or role that mark an element as something other than the article.
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
@@ -21,6 +26,8 @@ FURNITURE_WORDS = frozenset(
     sponsored subscribe toolbar widget""".split()
 )
 
+_FRAMING = FURNITURE_TAGS | {"header", "form"}
+_CONTENT = PROSE | {"article", "main"}
 _INLINE = frozenset(
     """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q s samp small source span
     strike strong sub sup time tt u var wbr""".split()
@@ -61,10 +68,20 @@ def parse(html: str | None) -> tuple[Term, list[str]]:
     return builder.finish()
 
 
+class _Open(NamedTuple):
+    """An open element, the ``term`` that takes its text, and the ``holder`` at ``depth`` that takes its elements."""
+
+    tag: str
+    term: Term
+    holder: Term
+    depth: int
+    in_furniture: bool = False
+
+
 class _TreeBuilder:
     def __init__(self) -> None:
         self._root = Term("html")
-        self._open, self._open_tags = [("html", self._root)], Counter()
+        self._open, self._open_tags = [_Open("html", self._root, self._root, 0)], Counter()
         self._blocks: list[str] = []
         self._pending: list[str] = []
         self._in_link, self._link_chars = False, 0
@@ -81,12 +98,9 @@ class _TreeBuilder:
         self._end_block()
         if tag in _WITHOUT_CONTENT:
             return
-        while self._open[-1][0] in _IMPLIED_ENDS.get(tag, ("p",)):
+        while self._open[-1].tag in _IMPLIED_ENDS.get(tag, ("p",)):
             self._pop()
-        term = self._open[-1][1]
-        if len(self._open) < MAX_DEPTH:
-            term.children.append(term := Term(_name(tag, attributes)))
-        self._open.append((tag, term))
+        self._open.append(self._opened(tag, _name(tag, attributes)))
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -113,6 +127,16 @@ class _TreeBuilder:
                 term.digests, term.titles = [self._digest(term.blocks)], [title]
         return self._root, self._blocks
 
+    def _opened(self, tag: str, name: str) -> _Open:
+        outer = self._open[-1]
+        is_furniture = tag in _FRAMING or name.endswith("!")
+        if len(self._open) >= MAX_DEPTH and not is_furniture and tag not in _CONTENT:
+            return outer._replace(tag=tag)
+        outer.holder.children.append(term := Term(name.removesuffix("!") + "!" if outer.in_furniture else name))
+        if outer.depth < _TREE_DEPTH:
+            return _Open(tag, term, term, outer.depth + 1)
+        return _Open(tag, term, outer.holder, outer.depth, outer.in_furniture or is_furniture)
+
     def _digest(self, numbers: list[int]) -> int:
         return zlib.crc32("\n".join(self._blocks[number] for number in numbers).encode())
 
@@ -120,14 +144,14 @@ class _TreeBuilder:
         if block := " ".join("".join(self._pending).split()):
             link_chars = min(self._link_chars, len(block))
             slot = Term(TEXT, chars=len(block), link_chars=link_chars, blocks=[len(self._blocks)])
-            self._open[-1][1].children.append(slot)
+            self._open[-1].term.children.append(slot)
             self._blocks.append(block)
         self._pending, self._link_chars = [], 0
 
     def _pop(self) -> str:
-        tag, term = self._open.pop()
+        tag, term = self._open.pop()[:2]
         self._open_tags[tag] -= 1
-        if len(self._open) < MAX_DEPTH and len(term.children) > 1:
+        if len(term.children) > 1 and not (self._open and term is self._open[-1].term):
             term.children = fold_repeats(term.children)
         return tag
 

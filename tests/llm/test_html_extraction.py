@@ -93,6 +93,13 @@ def test_a_page_without_an_article_gives_no_text():
     assert main_text("<nav>menu</nav><article></article><footer>end</footer>") == ""
 
 
+@pytest.mark.parametrize("unclosed", ["<div/>" * 120, "<div>" * 5000, "<blockquote>" * 500], ids=len)
+def test_furniture_is_left_out_at_any_depth(unclosed):
+    html = f"""{unclosed}<nav><div><p>menu</p></div></nav><article><h1>Title</h1><p>one</p>
+        <div class=ad><p>buy</p></div><div>two</div></article><div id=comments><p>first</p></div><footer>end</footer>"""
+    assert main_text(html) == main_text(html, wrapper_of(html, html)) == "Title\none\ntwo"
+
+
 def test_markup_references_and_white_space():
     html = """<title>no</title><script>a="</p>"</script><STYLE>p{}</style ><!-- <p>no</p> --><article>
         <p title="a > b">one&nbsp;<b>bo</b>ld\t&amp;lt; &#x1F4E6; 1 < 2<br>two
