@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ class TemplateTree:
         smoothing: The number of labels that a parent's purity is worth.
         min_labels: What a branch needs before it can keep its name.
         min_z_score: How far, in standard errors, it must then be from its siblings.
-        levels: The last level takes the rest of a deeper path as one segment.
+        levels: All paths are followed this far, and further wherever labels could still tell branches apart.
     """
 
     min_purity: float = 0.5
@@ -97,17 +98,31 @@ def _shape(path: Column) -> Column:
 
 def _templates(paths: DataFrame, tree: TemplateTree) -> DataFrame:
     """Grow all hosts' trees together. Each distinct path carries the template and purity of the node it has reached."""
-    segments = F.split("shape", "/", tree.levels)
+    segments = F.split("shape", "/")
     purity, depth = paths.select(F.try_divide(F.sum("good"), F.sum("labelled")), F.max(F.size(segments))).first()
     roots = {"template": F.lit(""), "purity": F.lit(1.0 if purity is None else purity), "node_labelled": F.lit(-1)}
     paths = _at_nodes(paths.withColumns(roots), tree)
+    settled = []
     for level in range(depth or 0):
+        if level >= tree.levels:
+            if (undecided := _undecided_nodes(paths, F.size(segments) > level, tree)).isEmpty():
+                break
+            settled.append(paths.join(undecided, ["host", "template"], "left_anti"))
+            paths = paths.join(undecided, ["host", "template"], "left_semi")
         paths = paths.withColumn("segment", F.get(segments, level))
         name = F.when(F.col("stands_out"), F.col("segment")).otherwise("*")
         step = F.when(F.col("segment").isNotNull(), F.concat(F.lit("/"), name)).otherwise("")
         branched = paths.join(_outstanding_branches(paths, tree), ["host", "template", "segment"], "left")
         paths = _at_nodes(branched.withColumn("template", F.concat("template", step)).drop("stands_out"), tree)
-    return paths
+    return materialize(reduce(DataFrame.unionByName, settled, paths)) if settled else paths
+
+
+def _undecided_nodes(paths: DataFrame, goes_deeper: Column, tree: TemplateTree) -> DataFrame:
+    """The nodes that have enough labels further down, and whose paths differ in their share of good ones."""
+    share = F.try_divide("good", "labelled")
+    is_undecided = (F.sum(F.when(goes_deeper, F.col("labelled"))) >= tree.min_labels) & (F.min(share) < F.max(share))
+    nodes = paths.groupBy("host", "template").agg(is_undecided.alias("is_undecided"))
+    return _sized(materialize(nodes.where("is_undecided").drop("is_undecided")), "host", "template")
 
 
 def _outstanding_branches(paths: DataFrame, tree: TemplateTree) -> DataFrame:

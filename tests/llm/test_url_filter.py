@@ -50,6 +50,18 @@ def test_unlabelled_addresses_follow_their_template(spark):
     assert set(bag(judged.where("host = 'a.net'"), "template")) == {("/*/*/*",), ("/*/tag/*",)}
 
 
+def test_a_bad_branch_is_found_at_any_depth(spark):
+    rows = [
+        (good, f"http://{stem}/{section}/story-{slug}", None if slug == "z" else good)
+        for stem in ("a.net/a/b/c/d/e", "b.net/a/b/c/d/e/f/g")
+        for section, good in {"news": 1, "sport": 1, "spam": 0}.items()
+        for slug in "stuvwxyz"
+    ]
+    rows += [(1, "http://c.net/", 1), *[(1, "http://c.net/" + "x/" * 5000, 1)] * 6]
+    judged = judge_urls(frame(spark, LABELLED_PAGES, rows))
+    assert bag(judged, "page_id", "verdict") == Counter((good, "allow" if good else "block") for good, *_ in rows)
+
+
 def test_purity_is_smoothed_towards_the_corpus(spark):
     rows = [(1, "http://small/a/b", 0), *[(2, "http://large/", 1)] * 9]
     (small,) = judge_urls(frame(spark, LABELLED_PAGES, rows)).where("page_id = 1").collect()
