@@ -19,11 +19,11 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from tallyhouse.llm.runtime import broadcast_if_small, text_function
+from tallyhouse.llm.runtime import batches_of, broadcast_if_small, ship_library, text_function
 from tallyhouse.llm.suffix_automaton import SuffixAutomaton
-from tallyhouse.llm.text_arrays import split_words, word_alphabet
+from tallyhouse.llm.text_arrays import row_ranges, split_words, word_alphabet
 from tallyhouse.llm.window_screen import WindowScreen
 from tallyhouse.sources.scratch import materialize
 
@@ -33,6 +33,8 @@ MAX_COVERAGE = 0.5
 AUTOMATON_BYTES = 1 << 20
 # So many of those share a screen, and with it one pass over the corpus. That bounds a screen to 32 MB.
 AUTOMATA_PER_SCREEN = 32
+# A task builds a screen's automata, one after another, for about this much of the text that the screen lets through.
+SHARE_BYTES = 16 << 20
 
 FINDINGS = pa.struct(
     {
@@ -45,6 +47,8 @@ FINDINGS = pa.struct(
     }
 )
 
+_FOUND = pa.struct([FINDINGS.field(name) for name in ("longest_match", "item_ids", "spans")])
+_HITS = pa.schema({"digest": pa.string(), "found": _FOUND})
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _ALPHABET = word_alphabet(bytes(byte for byte in range(128) if not _WORD.match(chr(byte))))
 
@@ -79,10 +83,7 @@ def with_contamination(
             size = len(together) * min(automaton_bytes, AUTOMATON_BYTES)
             screen = WindowScreen.of(reduce(DataFrame.union, together), window, _ALPHABET, size)
             suspects = materialize(documents.select(text).where(screen.is_suspect(text)).distinct())
-            for items in together:
-                searched = suspects.select(digest.alias("digest"), findings(items, nothing).alias("found"))
-                without_text = F.col("found").dropFields("cleaned_text")
-                yield materialize(searched.where("found.n_hit > 0").withColumn("found", without_text))
+            yield materialize(_searched_in_tasks(suspects, together, window))
 
     earlier = reduce(DataFrame.union, hits()).groupBy("digest").agg(F.collect_set("found").alias("all"))
     earlier = broadcast_if_small(materialize(earlier), F.octet_length(F.to_json(F.struct("*"))))
@@ -173,6 +174,31 @@ def _findings(matcher: Broadcast[_Matcher], text: Column, earlier: Column) -> Co
     return text_function(search, FINDINGS)(text, earlier)
 
 
+def _searched_in_tasks(suspects: DataFrame, portions: list[DataFrame], window: int) -> DataFrame:
+    """The ``digest`` of a text and what was ``found``, for each portion that hits it. Tasks build the automata."""
+
+    def hits(texts: pa.Table, items: pa.Table) -> Iterator[tuple]:
+        slices = [batch[first:end] for batch in texts.to_batches() for first, end in row_ranges(batch["text"])]
+        for portion in pc.unique(items["portion"]) if slices else ():
+            matcher = _Matcher(items.filter(pc.equal(items["portion"], portion)), window)
+            for rows in slices:
+                for digest, own in zip(rows["digest"].to_pylist(), matcher.search(rows["text"])[1]):
+                    if own.spans:
+                        yield digest, (own.longest_match, sorted(own.item_ids - {None}), _merged(own.spans))
+            del matcher
+
+    def search(texts: pa.Table, items: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(batches_of(hits(texts, items), _HITS), _HITS)
+
+    ship_library(suspects.sparkSession)
+    shares = math.ceil((suspects.select(F.sum(F.octet_length("text"))).first()[0] or 1) / SHARE_BYTES)
+    share = F.pmod(F.xxhash64("text"), F.lit(shares)).cast("int")
+    texts = suspects.withColumns({"digest": F.md5("text"), "share": share})
+    items = reduce(DataFrame.union, (own.withColumn("portion", F.lit(number)) for number, own in enumerate(portions)))
+    items = items.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    return texts.groupBy("share").cogroup(items.groupBy("share")).applyInArrow(search, from_arrow_schema(_HITS))
+
+
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     merged: list[tuple[int, int]] = []
     for first, end in sorted(spans):

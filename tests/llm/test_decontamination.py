@@ -97,6 +97,18 @@ def test_many_automata_take_one_pass_per_screen(spark, monkeypatch):
     assert reads.value == 3 * len(rows)
 
 
+def test_all_automata_but_one_are_built_in_tasks(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(type(value)) or broadcast(value))
+    monkeypatch.setattr(decontamination, "SHARE_BYTES", 500, raising=False)
+    items = [prose(number, 12) for number in range(12)]
+    table = documents(spark, ((number, f"so {item} end") for number, item in enumerate(items)))
+
+    found = with_contamination(table, frame(spark, BENCHMARK, enumerate(items)), automaton_bytes=300).collect()
+    assert {row.doc_id: row.contamination.item_ids for row in found} == {number: [str(number)] for number in range(12)}
+    assert sent.count(decontamination._Matcher) == 1
+
+
 def test_empty_tables(spark):
     benchmark = frame(spark, BENCHMARK, [(1, "a b")])
     assert decontaminate(documents(spark, []), benchmark).isEmpty()
