@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # A key is hot if it holds at least one row in this many, so there are at most this many hot keys.
 # Milder skew is left to Spark's adaptive execution.
 MAX_HOT_KEYS = 1000
+# The most that is broadcast to spare a much larger table its shuffle.
+MAX_BROADCAST_BYTES = 64 << 20
 # However many tasks scan a table, their sketches are merged by at most this many.
 _SKETCH_SHARDS = 256
 _SALTS_PER_PARTITION = 4
@@ -57,6 +59,12 @@ def join_per_key(
     return rows.join(per_key.withColumnsRenamed(other), [*same_key, own_shuffle], how).select(*columns)
 
 
+def broadcast_if_light(per_key: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Mark a table that is cheap to scan for broadcast, if it measures at most ``MAX_BROADCAST_BYTES``."""
+    size = per_key.select(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(per_key) if size <= MAX_BROADCAST_BYTES else per_key
+
+
 def repeated(rows: DataFrame, copies: str) -> DataFrame:
     """Each row as often as its ``copies`` column says, without that column.
 

@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import typed
+from tallyhouse.operators.picking import pick, with_places
 from tallyhouse.operators.skew import join_per_key
 from tallyhouse.schema import ORDER_COLUMNS
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import DENSE, materialize
 
 _FIELDS = [name for name in ORDER_COLUMNS if name != "uuid"]
+# Any two halves give the same result. Each of these has a place, a date and amounts, so few rows share one by chance.
+_ONE_HALF = ["country", "item_type", "sales_channel", "order_date", "units_sold", "unit_price", "total_cost"]
+_HALVES = (_ONE_HALF, [name for name in _FIELDS if name not in _ONE_HALF])
 
 
 def match_keyless_records(landing: DataFrame, orders: DataFrame) -> DataFrame:
@@ -26,7 +30,7 @@ def match_keyless_records(landing: DataFrame, orders: DataFrame) -> DataFrame:
     has_number = F.coalesce(F.col("uuid") != 0, F.lit(False))
     keyless = materialize(typed(landing).where(~has_number).withColumn("content", _digest(_FIELDS)))
     wanted = materialize(_views(keyless.dropDuplicates(["content"]), "content"))
-    numbered = orders.where(has_number).withColumn("stored", _digest(_FIELDS))
+    numbered = _sharing_a_half(orders.where(has_number), keyless).withColumn("stored", _digest(_FIELDS))
     near = materialize(join_per_key(_views(numbered, "uuid", "stored"), wanted, ["view"], "left_semi").distinct())
 
     # An order with several kinds of rows may meet one record through any of them, and so stays a group of its own.
@@ -49,6 +53,14 @@ def match_keyless_records(landing: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def _sharing_a_half(orders: DataFrame, records: DataFrame) -> DataFrame:
+    """The orders that equal some record in either half of the fields, as all do that differ from it in just one."""
+    half = F.explode(F.array(*(F.xxhash64(*names, *map(F.isnull, names)) for names in _HALVES)))
+    orders = with_places(materialize(orders.select(*ORDER_COLUMNS), compression=DENSE))
+    sharing = join_per_key(orders.withColumn("half", half), records.withColumn("half", half), ["half"], "left_semi")
+    return pick(orders, sharing).chosen
+
+
 def _views(rows: DataFrame, *kept: str) -> DataFrame:
     """A row for each field: the digest of all other fields as ``view``."""
     left_out = F.col("left_out")

@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.files import Files
 
+# The compression for whole tables of orders or lines, where bytes cost more than the time to pack them.
+DENSE = "zstd"
+
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
