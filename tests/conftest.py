@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators import ordering
+from tallyhouse.operators import ordering, skew
 from tallyhouse.session import local_session
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.warehouse import Warehouse
@@ -37,6 +37,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 3)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
     with settings(spark, UNLIKE_SETTINGS):
         yield
 

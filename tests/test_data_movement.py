@@ -2,14 +2,37 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.operators import skew
 from tallyhouse.operators.picking import pick, with_places
 from tallyhouse.quality import keyless
+from tallyhouse.schema import TARGET_SALES
+from tallyhouse.session import unsorted_writes
 from tallyhouse.sources.extracts import LANDING_ROWS
+from tallyhouse.sources.landing import stream_deliveries
 from tallyhouse.sources.scratch import materialize
-from tests.building import bag, frame, orders, settings
+from tallyhouse.streaming.orders import follow_deliveries
+from tests.building import bag, delivery, frame, orders, settings, write_csv
+
+
+@pytest.fixture
+def moved(spark, monkeypatch) -> Iterator[set[str]]:
+    """The columns that any write shuffles or sorts, in a session that broadcasts nothing of its own accord."""
+    columns, write = set(), DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        plan = spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted")
+        columns.update(re.findall(r"(\w+)#", "".join(re.findall(r"\) (?:Exchange|Sort)\nInput (.*)", plan))))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield columns
 
 
 def rows_given_to(monkeypatch, module, name):
@@ -35,3 +58,25 @@ def test_orders_far_from_every_keyless_record_get_no_views(spark, monkeypatch):
     stored = orders(spark, (1, "b"), {"uuid": 2, "country": "a", "region": "x"}, {"uuid": 3, "region": "x"})
     assert bag(keyless.match_keyless_records(landing, stored)) == {(1, 1, 2, 1, 1): 1}
     assert bag(viewed[-1], "uuid") == {(1,): 1, (2,): 1}
+
+
+def test_a_stream_moves_neither_lines_nor_whole_orders(spark, store, landing, moved):
+    store.fill({TARGET_SALES: materialize(delivery(spark, 9, (1, "newer")))})
+    write_csv(landing / "at1_id1_a.csv", (1, "late"), (2, "first"))
+    write_csv(landing / "at2_id2_b.csv", (2, "second"))
+    follow_deliveries(store, stream_deliveries(spark, str(landing))).awaitTermination()
+    assert bag(store.read(TARGET_SALES), "country") == {("newer",): 1, ("second",): 1}
+    assert moved & {"uuid", "ship_date", "modified_at"} == {"uuid"}
+
+
+def test_unsorted_writes_leave_the_session_as_it_was(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    with unsorted_writes(spark):
+        with unsorted_writes(spark):
+            inside = spark.conf.get(name)
+        assert spark.conf.get(name) == inside != "0"
+    assert spark.conf.get(name, None) is None
+    (own := spark.newSession()).conf.set(name, "3")
+    with unsorted_writes(own):
+        assert own.conf.get(name) == "3"
+    assert own.conf.get(name) == "3"
