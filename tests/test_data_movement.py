@@ -10,14 +10,15 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhouse.operators import skew
 from tallyhouse.operators.picking import pick, with_places
+from tallyhouse.plans.live_totals import upsert_and_update_rollup
 from tallyhouse.quality import keyless
-from tallyhouse.schema import TARGET_SALES
+from tallyhouse.schema import BY_REGION, TARGET_SALES
 from tallyhouse.session import unsorted_writes
 from tallyhouse.sources.extracts import LANDING_ROWS
 from tallyhouse.sources.landing import stream_deliveries
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.streaming.orders import follow_deliveries
-from tests.building import bag, delivery, frame, orders, settings, write_csv
+from tests.building import bag, delivery, frame, orders, settings, upsert_orders, write_csv
 
 
 @pytest.fixture
@@ -80,3 +81,10 @@ def test_unsorted_writes_leave_the_session_as_it_was(spark):
     with unsorted_writes(own):
         assert own.conf.get(name) == "3"
     assert own.conf.get(name) == "3"
+
+
+def test_live_totals_move_no_whole_orders(spark, store, moved):
+    upsert_orders(store, (1, "old"), (2, "kept"))
+    changes = upsert_and_update_rollup(store, orders(spark, (1, "new")), BY_REGION)
+    assert bag(changes, "rows_removed", "rows_added", "order_count") == {(1, 1, 2): 1}
+    assert moved & {"uuid", "ship_date"} == {"uuid"}
