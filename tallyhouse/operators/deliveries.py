@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import over_wide, typed
-from tallyhouse.operators.skew import join_per_key
+from tallyhouse.operators.skew import broadcast_if_light, join_per_key
 from tallyhouse.schema import ORDER_COLUMNS
 
 CSV_ENDING = ".csv"
@@ -30,7 +30,7 @@ def delivery_version() -> Column:
 
 def delivered_records(landing: DataFrame, uploads: DataFrame) -> DataFrame:
     """The records of all deliveries, still as text, with the upload and line that each came from."""
-    deliveries = uploads.where(is_csv()).select(*UPLOAD_ORDER)
+    deliveries = broadcast_if_light(uploads.where(is_csv()).select(*UPLOAD_ORDER), row_bytes=32)
     sources = [F.col(name).alias(f"source_{name}") for name in (*UPLOAD_ORDER, "line_no")]
     return join_per_key(landing, deliveries, ["upload_id"]).select(*ORDER_COLUMNS, *sources)
 

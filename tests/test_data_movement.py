@@ -11,14 +11,15 @@ from pyspark.sql import DataFrameWriter
 from tallyhouse.operators import skew
 from tallyhouse.operators.picking import pick, with_places
 from tallyhouse.plans.live_totals import upsert_and_update_rollup
+from tallyhouse.plans.workflow import monthly_batches
 from tallyhouse.quality import keyless
 from tallyhouse.schema import BY_REGION, TARGET_SALES
 from tallyhouse.session import unsorted_writes
-from tallyhouse.sources.extracts import LANDING_ROWS
+from tallyhouse.sources.extracts import LANDING_ROWS, UPLOADS
 from tallyhouse.sources.landing import stream_deliveries
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.streaming.orders import follow_deliveries
-from tests.building import bag, delivery, frame, orders, settings, upsert_orders, write_csv
+from tests.building import at, bag, delivery, frame, orders, settings, upsert_orders, write_csv
 
 
 @pytest.fixture
@@ -88,3 +89,15 @@ def test_live_totals_move_no_whole_orders(spark, store, moved):
     changes = upsert_and_update_rollup(store, orders(spark, (1, "new")), BY_REGION)
     assert bag(changes, "rows_removed", "rows_added", "order_count") == {(1, 1, 2): 1}
     assert moved & {"uuid", "ship_date"} == {"uuid"}
+
+
+def two_months(spark):
+    """The landing and the uploads of a delivery in January and one in February."""
+    landing = frame(spark, LANDING_ROWS.columns, [(1, 1, "7", "first"), (2, 1, "7", "second"), (2, 2, "8", "only")])
+    return landing, frame(spark, UPLOADS.columns, [(1, "a.csv", at(days=1)), (2, "b.csv", at(days=40))])
+
+
+def test_records_are_laid_out_by_month_where_they_are_read(spark, moved):
+    batches = monthly_batches(*two_months(spark))
+    assert {month: records.count() for month, records in batches.items()} == {"2025-01": 1, "2025-02": 2}
+    assert "ship_date" not in moved
