@@ -14,11 +14,12 @@ from tallyhouse.functions.fields import conform, content_digest
 from tallyhouse.functions.numbers import money_sum
 from tallyhouse.operators.deliveries import SOURCE_ORDER, loadable_rows, rows_ever_held
 from tallyhouse.operators.ordering import Ordering, in_sequence
+from tallyhouse.operators.picking import pick, with_places
 from tallyhouse.operators.skew import join_per_key
 from tallyhouse.operators.upsert import replaced_rows
 from tallyhouse.plans.delivery_load import DeliveryBatch
 from tallyhouse.schema import MONEY, ORDER_COLUMNS, ORDER_RANGE, Table
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import DENSE, materialize
 from tallyhouse.sources.store import TableStore, Transaction
 
 _VERSION_COLUMNS = {"version_no": "int", "upload_id": "bigint", "valid_from": "timestamp", "valid_to": "timestamp"}
@@ -44,7 +45,7 @@ def record_order_history(store: TableStore, landing: DataFrame, uploads: DataFra
     held = DeliveryBatch.of(rows_ever_held(landing, uploads, baseline))
 
     def publish(transaction: Transaction) -> None:
-        for table, rows in _history_tables(held.rows.withColumn("versions", F.lit(1))).items():
+        for table, rows in _history_tables(with_places(held.rows).withColumn("versions", F.lit(1))).items():
             transaction.replace(table, rows)
         _record_reach(transaction, held)
 
@@ -67,11 +68,15 @@ def extend_order_history(store: TableStore, landing: DataFrame, uploads: DataFra
         if not transaction.read(_RECORDED_UNTIL).where(F.col("micros") >= batch.earliest).isEmpty():
             raise ValueError("The history already reaches past some of these deliveries; record it afresh")
         current = transaction.read(ORDER_HISTORY, near=batch.rows).where(F.isnull("valid_to"))
-        # A current version takes part like the delivery that opened it, but counts for all versions up to itself.
-        resumed = materialize(replaced_rows(current, batch.rows, ["uuid"])).withColumnsRenamed(
-            {"upload_id": "source_upload_id", "valid_from": "source_uploaded_at", "version_no": "versions"}
-        )
-        rows = batch.rows.withColumn("versions", F.lit(1)).unionByName(resumed, allowMissingColumns=True)
+        rows = with_places(batch.rows).withColumn("versions", F.lit(1))
+        if not current.isEmpty():
+            current = with_places(current)
+            sent_again = pick(current, replaced_rows(current, batch.rows, ["uuid"])).chosen
+            # A current version takes part like the delivery that opened it, but counts for all versions up to itself.
+            resumed = materialize(sent_again, compression=DENSE).withColumnsRenamed(
+                {"upload_id": "source_upload_id", "valid_from": "source_uploaded_at", "version_no": "versions"}
+            )
+            rows = rows.unionByName(resumed, allowMissingColumns=True)
         for table, changed in _history_tables(rows).items():
             transaction.upsert(table, changed)
         _record_reach(transaction, batch)
@@ -85,8 +90,27 @@ def _record_reach(transaction: Transaction, batch: DeliveryBatch) -> None:
 
 
 def _history_tables(rows: DataFrame) -> dict[Table, DataFrame]:
-    """Both tables for order rows that have their source, and the number of ``versions`` that they stand for."""
+    """Both tables for order rows that have their places, their source and the number of ``versions`` they stand for.
+
+    An order with just one row has nothing to be compared with. That row is its current version, and is not shuffled.
+    """
     keyed = rows.dropna(subset="uuid")
+    recurring = keyed.groupBy("uuid").count().where("count > 1").select("uuid")
+    several, single = pick(keyed, join_per_key(keyed, recurring, ["uuid"]))
+    current = single.withColumns(
+        {
+            "version_no": F.col("versions"),
+            "upload_id": F.col("source_upload_id"),
+            "valid_from": F.col("source_uploaded_at"),
+            "valid_to": F.lit(None),
+            "row_count": F.lit(1),
+        }
+    )
+    return {table: conform(own, table).union(conform(current, table)) for table, own in _compared(several).items()}
+
+
+def _compared(keyed: DataFrame) -> dict[Table, DataFrame]:
+    """Both tables, from comparing each delivery of an order with the one before."""
     sendings = keyed.groupBy("uuid", *SOURCE_ORDER).agg(
         content_digest().alias("content"),
         money_sum("total_revenue").alias("total_revenue"),

@@ -7,7 +7,9 @@ from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from tallyhouse.history import versions
 from tallyhouse.operators import skew
 from tallyhouse.operators.picking import pick, with_places
 from tallyhouse.plans.live_totals import upsert_and_update_rollup
@@ -101,3 +103,12 @@ def test_records_are_laid_out_by_month_where_they_are_read(spark, moved):
     batches = monthly_batches(*two_months(spark))
     assert {month: records.count() for month, records in batches.items()} == {"2025-01": 1, "2025-02": 2}
     assert "ship_date" not in moved
+
+
+def test_only_orders_with_several_rows_have_their_versions_compared(spark, store, monkeypatch):
+    compared, (landing, uploads) = rows_given_to(monkeypatch, versions, "in_sequence"), two_months(spark)
+    versions.record_order_history(store, landing, uploads.where("upload_id = 1"), orders(spark, (9, "stored")))
+    versions.extend_order_history(store, landing, uploads.where("upload_id = 2"))
+    history = bag(store.read(versions.ORDER_HISTORY), "country", "version_no", F.isnull("valid_to"))
+    assert history == {("stored", 1, True): 1, ("first", 1, False): 1, ("second", 2, True): 1, ("only", 1, True): 1}
+    assert [bag(sendings, "uuid") for sendings in compared] == [{}, {(7,): 2}]
