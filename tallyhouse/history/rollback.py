@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money_sum
 from tallyhouse.operators.deliveries import delivery_version, is_csv, rows_ever_held
+from tallyhouse.operators.picking import pick, with_places
 from tallyhouse.operators.skew import join_per_key
 from tallyhouse.operators.upsert import latest_rows
 from tallyhouse.schema import TARGET_SALES, Table
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import DENSE, materialize
 from tallyhouse.sources.store import TableStore, Transaction
 
 # Remembered so that a later rollback does not restore rows from a delivery withdrawn earlier.
@@ -48,7 +49,8 @@ def roll_back_deliveries(
             .groupBy("uuid")
             .agg(F.max("source_upload_id").alias("withdrawn_upload_id"), F.count("*").alias("rows_removed"))
         )
-        candidates = join_per_key(rows_ever_held(landing, remaining, baseline), removed, ["uuid"], "left_semi")
+        held = with_places(materialize(rows_ever_held(landing, remaining, baseline), compression=DENSE))
+        candidates = pick(held, join_per_key(held, removed, ["uuid"], "left_semi")).chosen
         restored = materialize(latest_rows(materialize(candidates), "uuid", delivery_version()))
         transaction.replace(TARGET_SALES, stored.where(~is_withdrawn).unionByName(restored, allowMissingColumns=True))
         return _report(removed, restored)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.history import versions
+from tallyhouse.history.rollback import roll_back_deliveries
 from tallyhouse.operators import skew
 from tallyhouse.operators.picking import pick, with_places
 from tallyhouse.plans.live_totals import upsert_and_update_rollup
@@ -112,3 +113,12 @@ def test_only_orders_with_several_rows_have_their_versions_compared(spark, store
     history = bag(store.read(versions.ORDER_HISTORY), "country", "version_no", F.isnull("valid_to"))
     assert history == {("stored", 1, True): 1, ("first", 1, False): 1, ("second", 2, True): 1, ("only", 1, True): 1}
     assert [bag(sendings, "uuid") for sendings in compared] == [{}, {(7,): 2}]
+
+
+def test_a_rollback_moves_only_the_orders_that_it_repairs(spark, store, monkeypatch, moved):
+    store.fill({TARGET_SALES: materialize(delivery(spark, 40, (7, "second"), (8, "only")))})
+    # Choosing among the repaired orders' own rows may move those. Here each has just one.
+    monkeypatch.setattr("tallyhouse.history.rollback.latest_rows", lambda rows, *_: rows)
+    roll_back_deliveries(store, *two_months(spark), orders(spark), at(days=31), at(days=59))
+    assert bag(store.read(TARGET_SALES), "country") == {("first",): 1}
+    assert moved & {"uuid", "ship_date"} == {"uuid"}
