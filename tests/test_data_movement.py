@@ -10,13 +10,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.history import versions
+from tallyhouse.history.readmission import readmit_over_wide_orders
 from tallyhouse.history.rollback import roll_back_deliveries
 from tallyhouse.operators import skew
 from tallyhouse.operators.picking import pick, with_places
 from tallyhouse.plans.live_totals import upsert_and_update_rollup
 from tallyhouse.plans.workflow import monthly_batches
 from tallyhouse.quality import keyless
-from tallyhouse.schema import BY_REGION, TARGET_SALES
+from tallyhouse.schema import BY_REGION, OVER_WIDE_ORDERS, TARGET_SALES
 from tallyhouse.session import unsorted_writes
 from tallyhouse.sources.extracts import LANDING_ROWS, UPLOADS
 from tallyhouse.sources.landing import stream_deliveries
@@ -122,3 +123,11 @@ def test_a_rollback_moves_only_the_orders_that_it_repairs(spark, store, monkeypa
     roll_back_deliveries(store, *two_months(spark), orders(spark), at(days=31), at(days=59))
     assert bag(store.read(TARGET_SALES), "country") == {("first",): 1}
     assert moved & {"uuid", "ship_date"} == {"uuid"}
+
+
+def test_a_readmission_moves_no_stored_orders(spark, store, moved):
+    upsert_orders(store, (1, "old"), (2, "kept"))
+    store.fill({OVER_WIDE_ORDERS: delivery(spark, 1, {"uuid": 1, "country": "new", "order_priority": "Critical"})})
+    assert readmit_over_wide_orders(store) == 1
+    assert bag(store.read(TARGET_SALES), "country") == {("new",): 1, ("kept",): 1}
+    assert moved & {"uuid", "ship_date"} == {"uuid"}
