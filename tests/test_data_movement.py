@@ -14,6 +14,7 @@ from tallyhouse.history.readmission import readmit_over_wide_orders
 from tallyhouse.history.rollback import roll_back_deliveries
 from tallyhouse.operators import skew
 from tallyhouse.operators.picking import pick, with_places
+from tallyhouse.plans.delivery_load import load_deliveries
 from tallyhouse.plans.live_totals import upsert_and_update_rollup
 from tallyhouse.plans.workflow import monthly_batches
 from tallyhouse.quality import keyless
@@ -131,3 +132,10 @@ def test_a_readmission_moves_no_stored_orders(spark, store, moved):
     assert readmit_over_wide_orders(store) == 1
     assert bag(store.read(TARGET_SALES), "country") == {("new",): 1, ("kept",): 1}
     assert moved & {"uuid", "ship_date"} == {"uuid"}
+
+
+def test_a_backlog_is_settled_without_moving_whole_orders(spark, store, moved):
+    first, second = delivery(spark, 1, (1, "old"), (None, "kept")), delivery(spark, 2, (1, "new"), (1, "new"))
+    load_deliveries(store, first.union(second))
+    assert bag(store.read(TARGET_SALES), "country") == {("new",): 2, ("kept",): 1}
+    assert moved & {"uuid", "ship_date"} == {"uuid"}
