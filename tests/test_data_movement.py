@@ -139,3 +139,10 @@ def test_a_backlog_is_settled_without_moving_whole_orders(spark, store, moved):
     load_deliveries(store, first.union(second))
     assert bag(store.read(TARGET_SALES), "country") == {("new",): 2, ("kept",): 1}
     assert moved & {"uuid", "ship_date"} == {"uuid"}
+
+
+def test_rows_inserted_with_sql_reach_their_partitions_unshuffled(spark, warehouse, moved):
+    spark.sql(f"INSERT INTO {warehouse.name(TARGET_SALES)} (uuid, country) VALUES (1, 'old'), (2, 'kept')")
+    upsert_orders(warehouse, (1, "new"))
+    assert bag(warehouse.table(TARGET_SALES), "country") == {("new",): 1, ("kept",): 1}
+    assert moved & {"uuid", "ship_date"} == {"uuid"}
