@@ -16,6 +16,7 @@ from tallyhouse.operators import skew
 from tallyhouse.operators.picking import pick, with_places
 from tallyhouse.plans.delivery_load import load_deliveries
 from tallyhouse.plans.live_totals import upsert_and_update_rollup
+from tallyhouse.plans.raw_load import raw_load
 from tallyhouse.plans.workflow import monthly_batches
 from tallyhouse.quality import keyless
 from tallyhouse.schema import BY_REGION, OVER_WIDE_ORDERS, TARGET_SALES
@@ -146,3 +147,11 @@ def test_rows_inserted_with_sql_reach_their_partitions_unshuffled(spark, warehou
     upsert_orders(warehouse, (1, "new"))
     assert bag(warehouse.table(TARGET_SALES), "country") == {("new",): 1, ("kept",): 1}
     assert moved & {"uuid", "ship_date"} == {"uuid"}
+
+
+def test_a_raw_load_moves_no_whole_orders(store, landing, curated, moved):
+    upsert_orders(store, (1, "old"), (2, "kept"))
+    write_csv(landing / "a.csv", (1, "new"))
+    raw_load(store, str(landing), curated)
+    assert bag(store.read(TARGET_SALES), "country") == {("new",): 1, ("kept",): 1}
+    assert moved & {"uuid", "ship_date"} == {"uuid"}
