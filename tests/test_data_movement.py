@@ -21,6 +21,7 @@ from tallyhouse.plans.workflow import monthly_batches
 from tallyhouse.quality import keyless
 from tallyhouse.schema import BY_REGION, OVER_WIDE_ORDERS, TARGET_SALES
 from tallyhouse.session import unsorted_writes
+from tallyhouse.sources.csv_drop import read_drop
 from tallyhouse.sources.extracts import LANDING_ROWS, UPLOADS
 from tallyhouse.sources.landing import stream_deliveries
 from tallyhouse.sources.scratch import materialize
@@ -155,3 +156,12 @@ def test_a_raw_load_moves_no_whole_orders(store, landing, curated, moved):
     raw_load(store, str(landing), curated)
     assert bag(store.read(TARGET_SALES), "country") == {("new",): 1, ("kept",): 1}
     assert moved & {"uuid", "ship_date"} == {"uuid"}
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, landing):
+    for number in range(64):
+        write_csv(landing / f"{number}.csv", (number,))
+    with settings(spark, {"spark.sql.files.openCostInBytes": "128m"}):
+        records = read_drop(spark, str(landing)).records
+    assert len(records.inputFiles()) < 64
+    assert bag(records, "uuid", "line_no") == {(str(number), 2): 1 for number in range(64)}
