@@ -12,7 +12,6 @@ import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.id_ranges import DOCUMENTS_PER_RANGE, IdRanges
-from tallyhouse.llm.runtime import map_batches
+from tallyhouse.llm.runtime import kept_for_step, map_batches
 from tallyhouse.llm.text_arrays import row_ranges
 from tallyhouse.llm.token_runs import TokenRun, token_runs
 from tallyhouse.llm.tokens import TEXT_PER_CALL, Encoder, encoder_for, share_vocabulary
@@ -148,7 +147,7 @@ def _encoded(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -
             yield from zip(batch["doc_id"][first:end].to_pylist(), encoder.encode(batch["text"][first:end], end_id))
 
 
-@lru_cache(maxsize=1)
+@kept_for_step
 def _sentence_enders(encoder: Encoder) -> np.ndarray:
     spellings = encoder.tokenizer.decode_batch([[token] for token in range(encoder.size)])
     return np.array([bool(_SENTENCE_END.search(spelling)) for spelling in spellings])

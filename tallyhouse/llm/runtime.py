@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import islice
 from pathlib import Path
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,11 +22,14 @@ from tallyhouse.llm.text_arrays import row_ranges
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.scratch import scratch_folder
 
+T = TypeVar("T")
+
 BROADCAST_BYTES = 64 << 20
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "tallyhouse-tasks.zip"
 _shipping = threading.Lock()
+_forgetters: list[Callable[[], None]] = []
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -38,14 +45,34 @@ def ship_library(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(f"{shared.root}/{_ARCHIVE}")
 
 
+def kept_for_step(build: Callable[..., T]) -> Callable[..., T]:
+    """Let a worker keep the last result of ``build`` from task to task, until it gets a task of another step."""
+    kept = lru_cache(maxsize=1)(build)
+    _forgetters.append(kept.cache_clear)
+    return kept
+
+
+@lru_cache(maxsize=1)
+def begin_step(step: str) -> None:
+    """Give back what earlier steps left in this worker, so that it needs the memory of one step and not of all."""
+    for forget in _forgetters:
+        forget()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    # This one trims the C heap, which NumPy and the tokenizer use too.
+    pa.system_memory_pool().release_unused()
+
+
 def text_function(compute: Callable[..., list], result: pa.DataType) -> Callable[..., Column]:
     """Turn a function from Arrow arrays, the first of them texts, to a list of values into a column function.
 
     ``compute`` gets a few megabytes of text at a time, so its working memory does not depend on Spark's batch size.
     """
     ship_library(SparkSession.active())
+    step = uuid.uuid4().hex
 
     def on_batch(*columns: pa.Array) -> pa.Array:
+        begin_step(step)
         parts = (compute(*(column[first:end] for column in columns)) for first, end in row_ranges(columns[0]))
         return pa.concat_arrays([pa.array(part, result) for part in parts] or [pa.array([], result)])
 
@@ -58,7 +85,13 @@ def map_batches(
 ) -> DataFrame:
     """Apply ``compute`` to the Arrow batches of each partition."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(compute, from_arrow_schema(schema))
+    step = uuid.uuid4().hex
+
+    def on_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin_step(step)
+        return compute(batches)
+
+    return rows.mapInArrow(on_partition, from_arrow_schema(schema))
 
 
 def tuples_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

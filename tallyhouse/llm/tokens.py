@@ -11,7 +11,6 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import filterfalse
 from pathlib import Path
 from string import ascii_letters
@@ -22,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from tallyhouse.llm.runtime import kept_for_step
 from tallyhouse.llm.text_arrays import SPACE, pieces, utf8
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -45,7 +45,7 @@ def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast[
     return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
 
 
-@lru_cache(maxsize=1)
+@kept_for_step
 def encoder_for(vocabulary: str) -> Encoder:
     """This process's encoder, which keeps its memory from task to task."""
     return Encoder(vocabulary)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import weakref
 from functools import cache
 
 import pyarrow as pa
@@ -55,3 +56,13 @@ def test_only_a_table_that_measures_small_is_broadcast(spark):
         return final_plan(spark.range(9).join(runtime.broadcast_if_small(spark.range(2), row_bytes), "id"))
 
     assert "Broadcast" in plan(16) and "Broadcast" not in plan(runtime.BROADCAST_BYTES)
+
+
+def test_a_worker_keeps_its_encoder_only_until_another_step_begins():
+    vocabulary = tokenizer(tokens.DEFAULT_VOCABULARY).to_str()
+    runtime.begin_step("packing")
+    kept = weakref.ref(tokens.encoder_for(vocabulary))
+    runtime.begin_step("packing")
+    assert tokens.encoder_for(vocabulary) is kept()
+    runtime.begin_step("sketching")
+    assert kept() is None
