@@ -14,6 +14,7 @@ from tallyhouse.history.readmission import readmit_over_wide_orders
 from tallyhouse.history.rollback import roll_back_deliveries
 from tallyhouse.operators import skew
 from tallyhouse.operators.picking import pick, with_places
+from tallyhouse.operators.upsert import latest_rows, superseded_rows
 from tallyhouse.plans.delivery_load import load_deliveries
 from tallyhouse.plans.live_totals import upsert_and_update_rollup
 from tallyhouse.plans.raw_load import raw_load
@@ -44,6 +45,22 @@ def moved(spark, monkeypatch) -> Iterator[set[str]]:
         yield columns
 
 
+@pytest.fixture
+def key_shuffles(spark, monkeypatch) -> Iterator[list[int]]:
+    """How often order numbers are shuffled in each choice of rows, if nothing is broadcast of its own accord."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        if "_words" in writer._df.columns:
+            plan = spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "simple")
+            counts.append(plan.count("Exchange hashpartitioning(uuid#"))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield counts
+
+
 def rows_given_to(monkeypatch, module, name):
     """Collects the first argument of each call of a function."""
     given, function = [], getattr(module, name)
@@ -165,3 +182,20 @@ def test_many_small_files_are_read_by_few_tasks(spark, landing):
         records = read_drop(spark, str(landing)).records
     assert len(records.inputFiles()) < 64
     assert bag(records, "uuid", "line_no") == {(str(number), 2): 1 for number in range(64)}
+
+
+def test_a_stream_finds_replaced_orders_in_one_shuffle(spark, store, landing, key_shuffles):
+    write_csv(landing / "at1_id1_a.csv", *({"uuid": number, "region": "North"} for number in range(3000)))
+    write_csv(landing / "at2_id2_b.csv", {"uuid": 7, "region": "South"})
+    follow_deliveries(store, stream_deliveries(spark, str(landing)), live_totals=True).awaitTermination()
+    assert bag(store.read(BY_REGION.target), "region", "order_count") == {("North", 2999): 1, ("South", 1): 1}
+    assert key_shuffles == [1]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_superseded_rows_are_exact_and_those_of_a_hot_key_stay_apart(spark):
+    key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 11 > 0 THEN id div 6 END AS key"
+    rows = spark.range(8000, numPartitions=4).selectExpr("id", key, "nullif(id % 7 div 3, 0) AS version")
+    superseded = superseded_rows(rows, "key", F.col("version"))
+    assert bag(superseded) + bag(latest_rows(rows, "key", F.col("version"))) == bag(rows)
+    assert len(bag(superseded.where("key = 0"), F.spark_partition_id())) == 4
