@@ -16,7 +16,7 @@ from tallyhouse.plans.raw_load import StagedLoad, load_records, raw_load
 from tallyhouse.plans.rollup_load import load_rollup, shared_subtotals
 from tallyhouse.schema import ROLLUPS, TARGET_SALES
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import DENSE, materialize
 from tallyhouse.sources.store import TableStore
 
 
@@ -68,7 +68,7 @@ def monthly_batches(landing: DataFrame, uploads: DataFrame) -> dict[str, DataFra
     """
     month = F.col("upload_month")
     dated = delivered_records(landing, uploads).withColumn("upload_month", utc_month(F.col("source_uploaded_at")))
-    by_month = materialize(dated, partition_by="upload_month")
+    by_month = materialize(dated, partition_by="upload_month", compression=DENSE)
     first_days = sorted(row.upload_month for row in by_month.where(~over_wide()).select(month).distinct().collect())
     return {f"{day:%Y-%m}": by_month.where(month == day).drop("upload_month") for day in first_days}
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tallyhouse.history.rollback import roll_back_deliveries
 from tallyhouse.operators import skew
 from tallyhouse.operators.picking import pick, with_places
 from tallyhouse.operators.upsert import latest_rows, superseded_rows
+from tallyhouse.plans.curated import publish_curated, read_curated
 from tallyhouse.plans.delivery_load import load_deliveries
 from tallyhouse.plans.live_totals import upsert_and_update_rollup
 from tallyhouse.plans.raw_load import raw_load
@@ -199,3 +201,15 @@ def test_superseded_rows_are_exact_and_those_of_a_hot_key_stay_apart(spark):
     superseded = superseded_rows(rows, "key", F.col("version"))
     assert bag(superseded) + bag(latest_rows(rows, "key", F.col("version"))) == bag(rows)
     assert len(bag(superseded.where("key = 0"), F.spark_partition_id())) == 4
+
+
+def compressions(rows) -> set[str]:
+    """How the files that ``rows`` are read from are compressed."""
+    footers = [pq.read_metadata(file.removeprefix("file:")) for file in rows.inputFiles()]
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
+def test_monthly_batches_and_their_curated_copies_are_dense(spark, curated):
+    february = monthly_batches(*two_months(spark))["2025-02"]
+    assert publish_curated(february, curated) == 2
+    assert compressions(february) == compressions(read_curated(spark, curated)) == {"ZSTD"}
