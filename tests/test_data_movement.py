@@ -213,3 +213,13 @@ def test_monthly_batches_and_their_curated_copies_are_dense(spark, curated):
     february = monthly_batches(*two_months(spark))["2025-02"]
     assert publish_curated(february, curated) == 2
     assert compressions(february) == compressions(read_curated(spark, curated)) == {"ZSTD"}
+
+
+@pytest.mark.parametrize(("corrections", "stored_keys_move"), [(1, False), (50, True)])
+def test_only_a_large_batch_shuffles_the_stored_keys(store, monkeypatch, moved, corrections, stored_keys_move):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 2000)
+    upsert_orders(store, *((number, "old") for number in range(60)), (None, "old"))
+    upsert_orders(store, *((number, "new") for number in range(corrections)), (None, "new"))
+    assert bag(store.read(TARGET_SALES), "country") == {("old",): 61 - corrections, ("new",): corrections + 1}
+    assert ("_row" in moved) == stored_keys_move
+    assert "ship_date" not in moved
