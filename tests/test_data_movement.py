@@ -223,3 +223,10 @@ def test_only_a_large_batch_shuffles_the_stored_keys(store, monkeypatch, moved,
     assert bag(store.read(TARGET_SALES), "country") == {("old",): 61 - corrections, ("new",): corrections + 1}
     assert ("_row" in moved) == stored_keys_move
     assert "ship_date" not in moved
+
+
+def test_a_backlog_is_settled_in_one_shuffle(spark, store, key_shuffles):
+    first = delivery(spark, 1, *((number, "old") for number in range(3000)))
+    load_deliveries(store, first.union(delivery(spark, 2, (7, "new"), (None, "new"))))
+    assert bag(store.read(TARGET_SALES), "country") == {("old",): 2999, ("new",): 2}
+    assert key_shuffles == [1]
