@@ -15,7 +15,7 @@ from tallyhouse.functions.numbers import money_sum
 from tallyhouse.operators.deliveries import SOURCE_ORDER, loadable_rows, rows_ever_held
 from tallyhouse.operators.ordering import Ordering, in_sequence
 from tallyhouse.operators.picking import pick, with_places
-from tallyhouse.operators.skew import join_per_key
+from tallyhouse.operators.skew import join_per_key, with_key_figures
 from tallyhouse.operators.upsert import replaced_rows
 from tallyhouse.plans.delivery_load import DeliveryBatch
 from tallyhouse.schema import MONEY, ORDER_COLUMNS, ORDER_RANGE, Table
@@ -95,8 +95,7 @@ def _history_tables(rows: DataFrame) -> dict[Table, DataFrame]:
     An order with just one row has nothing to be compared with. That row is its current version, and is not shuffled.
     """
     keyed = rows.dropna(subset="uuid")
-    recurring = keyed.groupBy("uuid").count().where("count > 1").select("uuid")
-    several, single = pick(keyed, join_per_key(keyed, recurring, ["uuid"]))
+    several, single = pick(keyed, with_key_figures(keyed, "uuid", order_rows=F.count("*")).where("order_rows > 1"))
     current = single.withColumns(
         {
             "version_no": F.col("versions"),
@@ -116,7 +115,8 @@ def _compared(keyed: DataFrame) -> dict[Table, DataFrame]:
         money_sum("total_revenue").alias("total_revenue"),
         F.max("versions").alias("versions"),
     )
-    versions = materialize(conform(in_sequence(sendings, ["uuid"], SOURCE_ORDER, _as_versions), ORDER_VERSIONS))
+    opened = in_sequence(sendings, ["uuid"], SOURCE_ORDER, _as_versions)
+    versions = materialize(conform(opened, ORDER_VERSIONS), compression=DENSE)
 
     spans = versions.select("uuid", *_VERSION_COLUMNS)
     by_upload = keyed.select(*ORDER_COLUMNS, F.col("source_upload_id").alias("upload_id"))

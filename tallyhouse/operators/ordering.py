@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import join_per_key
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import DENSE, materialize
 
 # The largest group that is left to an ordinary window.
 MAX_WINDOW_ROWS = 100_000
@@ -126,7 +126,7 @@ def in_sequence(
     ``MAX_WINDOW_ROWS`` rows pay for being cut into blocks.
     """
     plain, blocked, seen = Ordering(keys, order), BlockOrdering(keys, order), Observation()
-    rows = materialize(rows.observe(seen, F.count("*").alias("rows")))
+    rows = materialize(rows.observe(seen, F.count("*").alias("rows")), compression=DENSE)
     if seen.get["rows"] <= MAX_WINDOW_ROWS:
         return compute(rows, plain)
     long_groups = materialize(rows.groupBy(*keys).count().where(F.col("count") > MAX_WINDOW_ROWS).drop("count"))

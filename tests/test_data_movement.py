@@ -230,3 +230,9 @@ def test_a_backlog_is_settled_in_one_shuffle(spark, store, key_shuffles):
     load_deliveries(store, first.union(delivery(spark, 2, (7, "new"), (None, "new"))))
     assert bag(store.read(TARGET_SALES), "country") == {("old",): 2999, ("new",): 2}
     assert key_shuffles == [1]
+
+
+def test_orders_with_several_rows_are_found_in_one_shuffle(spark, store, key_shuffles):
+    versions.record_order_history(store, *two_months(spark), orders(spark, *zip(range(8, 3008))))
+    assert bag(store.read(versions.ORDER_VERSIONS), "version_no") == {(1,): 3001, (2,): 2}
+    assert key_shuffles == [1]
