@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schema import WAREHOUSE_TABLES, Table, ddl, frame_type
+from tallyhouse.sources.scratch import DENSE
 from tallyhouse.sources.store import TableStore
 
 _CATALOG_TABLES = {table.name: table for table in WAREHOUSE_TABLES}
@@ -95,7 +96,7 @@ class Warehouse(TableStore):
     def _declare(self, table: Table, folder: str) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({ddl(table.columns)}) USING parquet "
-            f"OPTIONS ('{_READS_SUBFOLDERS}' = 'true') LOCATION {_sql_text(folder)}"
+            f"OPTIONS ('{_READS_SUBFOLDERS}' = 'true', 'compression' = '{DENSE}') LOCATION {_sql_text(folder)}"
         )
 
     def _misfit(self, table: Table) -> ValueError:

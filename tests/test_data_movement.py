@@ -236,3 +236,9 @@ def test_orders_with_several_rows_are_found_in_one_shuffle(spark, store, key_shu
     versions.record_order_history(store, *two_months(spark), orders(spark, *zip(range(8, 3008))))
     assert bag(store.read(versions.ORDER_VERSIONS), "version_no") == {(1,): 3001, (2,): 2}
     assert key_shuffles == [1]
+
+
+def test_rows_written_with_sql_are_as_dense_as_loaded_ones(spark, warehouse):
+    spark.sql(f"INSERT OVERWRITE {warehouse.name(TARGET_SALES)} (uuid, country) VALUES (1, 'inserted')")
+    assert bag(warehouse.table(TARGET_SALES), "country") == {("inserted",): 1}
+    assert compressions(warehouse.read(TARGET_SALES)) == {"ZSTD"}
