@@ -22,7 +22,7 @@ from tallyhouse.plans.live_totals import upsert_and_update_rollup
 from tallyhouse.plans.raw_load import raw_load
 from tallyhouse.plans.workflow import monthly_batches
 from tallyhouse.quality import keyless
-from tallyhouse.schema import BY_REGION, OVER_WIDE_ORDERS, TARGET_SALES
+from tallyhouse.schema import BY_REGION, OVER_WIDE_ORDERS, STAGE_SALES, TARGET_SALES
 from tallyhouse.session import unsorted_writes
 from tallyhouse.sources.csv_drop import read_drop
 from tallyhouse.sources.extracts import LANDING_ROWS, UPLOADS
@@ -242,3 +242,15 @@ def test_rows_written_with_sql_are_as_dense_as_loaded_ones(spark, warehouse):
     spark.sql(f"INSERT OVERWRITE {warehouse.name(TARGET_SALES)} (uuid, country) VALUES (1, 'inserted')")
     assert bag(warehouse.table(TARGET_SALES), "country") == {("inserted",): 1}
     assert compressions(warehouse.read(TARGET_SALES)) == {"ZSTD"}
+
+
+def loaded_copies(store, curated):
+    """The rows of the curated layer, the stage and the order table."""
+    return read_curated(store.spark, curated).union(store.read(STAGE_SALES)).union(store.read(TARGET_SALES))
+
+
+def test_a_raw_load_writes_only_dense_copies(store, landing, curated):
+    write_csv(landing / "a.csv", (1, "new"))
+    raw_load(store, str(landing), curated)
+    assert bag(loaded_copies(store, curated), "country") == {("new",): 3}
+    assert compressions(loaded_copies(store, curated)) == {"ZSTD"}
