@@ -29,7 +29,8 @@ from tallyhouse.sources.extracts import LANDING_ROWS, UPLOADS
 from tallyhouse.sources.landing import stream_deliveries
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.streaming.orders import follow_deliveries
-from tests.building import at, bag, delivery, frame, orders, settings, upsert_orders, write_csv
+from tallyhouse.streaming.workflow import run_on_notice
+from tests.building import at, bag, delivery, frame, orders, payload, settings, upsert_orders, write_csv
 
 
 @pytest.fixture
@@ -254,3 +255,12 @@ def test_a_raw_load_writes_only_dense_copies(store, landing, curated):
     raw_load(store, str(landing), curated)
     assert bag(loaded_copies(store, curated), "country") == {("new",): 3}
     assert compressions(loaded_copies(store, curated)) == {"ZSTD"}
+
+
+def test_a_notified_run_writes_only_dense_copies(spark, store, landing, curated, tmp_path):
+    write_csv(landing / "a.csv", (1, "new"))
+    frame(spark, {"payload": "string"}, [(payload("a.csv"),)]).write.parquet(inbox := str(tmp_path / "inbox"))
+    notices = spark.readStream.schema("payload string").parquet(inbox)
+    run_on_notice(store, notices, str(landing), curated).awaitTermination()
+    assert bag(loaded_copies(store, curated), "country") == {("new",): 3}
+    assert compressions(loaded_copies(store, curated)) == {"ZSTD"}
