@@ -20,7 +20,7 @@ from tallyhouse.plans.curated import publish_curated, read_curated
 from tallyhouse.plans.delivery_load import load_deliveries
 from tallyhouse.plans.live_totals import upsert_and_update_rollup
 from tallyhouse.plans.raw_load import raw_load
-from tallyhouse.plans.workflow import monthly_batches
+from tallyhouse.plans.workflow import monthly_batches, run_workflow
 from tallyhouse.quality import keyless
 from tallyhouse.schema import BY_REGION, OVER_WIDE_ORDERS, STAGE_SALES, TARGET_SALES
 from tallyhouse.session import unsorted_writes
@@ -264,3 +264,11 @@ def test_a_notified_run_writes_only_dense_copies(spark, store, landing, curated,
     run_on_notice(store, notices, str(landing), curated).awaitTermination()
     assert bag(loaded_copies(store, curated), "country") == {("new",): 3}
     assert compressions(loaded_copies(store, curated)) == {"ZSTD"}
+
+
+def test_a_small_run_writes_dense_copies_and_shuffles_no_stored_key(store, landing, curated, moved):
+    upsert_orders(store, (1, "old"), (2, "kept"))
+    write_csv(landing / "a.csv", (1, "new"))
+    assert run_workflow(store, str(landing), curated).groups == {"region": 1, "country_item": 2}
+    assert compressions(loaded_copies(store, curated)) == {"ZSTD"}
+    assert "_row" not in moved
