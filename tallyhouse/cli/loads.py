@@ -21,6 +21,7 @@ from tallyhouse.cli.command import (
     option,
 )
 from tallyhouse.operators.deliveries import delivered_rows
+from tallyhouse.operators.picking import with_places
 from tallyhouse.plans import raw_load
 from tallyhouse.plans.curated import read_curated
 from tallyhouse.plans.delivery_load import LOADED_UPLOADS, load_deliveries
@@ -107,8 +108,8 @@ def load_mixed(spark: SparkSession, given: Namespace) -> None:
 @command("backfill", DATA, *WAREHOUSE, RUN_ID)
 def backfill(spark: SparkSession, given: Namespace) -> None:
     """Load the new deliveries of an extract in one batch, as if each had been upserted in turn."""
-    delivered = delivered_rows(*read_extracts(spark, given.data, LANDING_ROWS, UPLOADS))
-    load_deliveries(open_warehouse(spark, given), delivered, given.run_id)
+    landing, uploads = read_extracts(spark, given.data, LANDING_ROWS, UPLOADS)
+    load_deliveries(open_warehouse(spark, given), delivered_rows(with_places(landing), uploads), given.run_id)
 
 
 @command("upsert-stage", *WAREHOUSE, RUN_ID)

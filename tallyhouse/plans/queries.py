@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import typed
 from tallyhouse.operators.deliveries import delivered_rows
+from tallyhouse.operators.picking import with_places
 from tallyhouse.operators.upsert import change_feed
 from tallyhouse.plans.archive import create_archive, refresh_archive
 from tallyhouse.plans.curated import publish_curated, read_curated
@@ -119,7 +120,8 @@ def row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table after all deliveries are loaded in one batch, with each row's upload and line."""
     store = trial_store(spark, data_dir, TARGET_SALES)
-    load_deliveries(store, delivered_rows(*read_extracts(spark, data_dir, LANDING_ROWS, UPLOADS)))
+    landing, uploads = read_extracts(spark, data_dir, LANDING_ROWS, UPLOADS)
+    load_deliveries(store, delivered_rows(with_places(landing), uploads))
     return store.read_stored(TARGET_SALES).select(*ORDER_COLUMNS, "source_upload_id", "source_line_no")
 
 

@@ -14,8 +14,10 @@ from tallyhouse.history import versions
 from tallyhouse.history.readmission import readmit_over_wide_orders
 from tallyhouse.history.rollback import roll_back_deliveries
 from tallyhouse.operators import skew
+from tallyhouse.operators.deliveries import delivered_rows
 from tallyhouse.operators.picking import pick, with_places
 from tallyhouse.operators.upsert import latest_rows, superseded_rows
+from tallyhouse.plans import delivery_load
 from tallyhouse.plans.curated import publish_curated, read_curated
 from tallyhouse.plans.delivery_load import load_deliveries
 from tallyhouse.plans.live_totals import upsert_and_update_rollup
@@ -272,3 +274,25 @@ def test_a_small_run_writes_dense_copies_and_shuffles_no_stored_key(store, landi
     assert run_workflow(store, str(landing), curated).groups == {"region": 1, "country_item": 2}
     assert compressions(loaded_copies(store, curated)) == {"ZSTD"}
     assert "_row" not in moved
+
+
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, -1])
+def test_a_stored_backlog_is_staged_without_a_copy_in_scratch(spark, store, monkeypatch, broadcast_bytes):
+    copies = []
+
+    def keep(rows, **options):
+        copies.append(materialize(rows, **options))
+        return copies[-1]
+
+    monkeypatch.setattr(delivery_load, "materialize", keep)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    store.fill({TARGET_SALES: delivery(spark, 50, (9, "newer"))})
+    first = [(1, 1, "7", "first"), (1, 1, "8", "only"), (1, None, "9", "late"), (1, 4, None, "keyless")]
+    second = [(2, 1, "7", "second"), (2, 1, "7", "second"), (2, 2, "8", "x" * 101)]
+    log = with_places(materialize(frame(spark, LANDING_ROWS.columns, first + second)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for _ in range(2):
+            load_deliveries(store, delivered_rows(log, two_months(spark)[1]))
+    assert bag(store.read(TARGET_SALES), "country") == {("second",): 2, ("only",): 1, ("newer",): 1, ("keyless",): 1}
+    assert bag(store.read(OVER_WIDE_ORDERS), "uuid") == {(8,): 1}
+    assert [bag(copy, "country") for copy in copies if "country" in copy.columns] == [{("newer",): 1}]
