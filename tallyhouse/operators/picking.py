@@ -71,7 +71,8 @@ def pick_replaced(rows: DataFrame, staged: DataFrame, keys: Sequence[str], nulls
     key_text = F.concat_ws("", *(F.col(key).cast("string") for key in keys))
     if is_light(staged, _KEY_BYTES + F.octet_length(key_text)):
         return pick(rows, replaced_rows(rows, F.broadcast(staged), keys, nulls_match))
-    return pick(rows, replaced_rows(rows, staged, keys, nulls_match, hot_key_hashes(rows, keys)))
+    hot, hot_in_stage = hot_key_hashes(rows, keys), hot_key_hashes(staged, keys)
+    return pick(rows, replaced_rows(rows, staged, keys, nulls_match, hot, hot_in_stage))
 
 
 def _block() -> Column:

@@ -31,6 +31,7 @@ def join_per_key(
     how: str = "inner",
     nulls_match: bool = False,
     hot: Sequence[int] = (),
+    other_hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table that has at most one row per key.
 
@@ -43,9 +44,12 @@ def join_per_key(
         nulls_match: Whether a null key equals another null key.
         hot: The :func:`hot_key_hashes` of ``rows``, if known. Those keys are spread over all tasks beforehand. That
             also catches exact copies, which compress too well for their partition to look large.
+        other_hot: Those of a large ``per_key`` in a ``left_semi`` or ``left_anti`` join, if known. Only hot keys then
+            have their repeats dropped beforehand, which spares all others a shuffle.
     """
     if how in ("left_semi", "left_anti"):
-        per_key = per_key.select(*keys).distinct()
+        per_key = per_key.select(*keys)
+        per_key = per_key.distinct() if other_hot is None else _hot_keys_once(per_key, [*hot, *other_hot])
     columns = rows.columns + [name for name in per_key.columns if name not in keys]
     if hot:
         rows, per_key = _salted(rows, per_key, keys, list(hot))
@@ -121,6 +125,13 @@ def sketch_shard() -> Column:
     return F.pmod(F.spark_partition_id(), F.lit(_SKETCH_SHARDS))
 
 
+def _hot_keys_once(keys: DataFrame, hot: list[int]) -> DataFrame:
+    is_hot = F.xxhash64(*keys.columns).isin(hot)
+    thinned = keys.where(~is_hot).union(keys.where(is_hot).distinct()) if hot else keys
+    # Repeats compress so well that Spark might take the other keys to be few enough to broadcast.
+    return thinned.hint("merge")
+
+
 def _salted(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], hot: list[int]) -> tuple[DataFrame, DataFrame]:
     salts = _SALTS_PER_PARTITION * _shuffle_partitions(rows)
     is_hot = F.xxhash64(*keys).isin(hot)

@@ -29,10 +29,18 @@ def kept_rows(
 
 
 def replaced_rows(
-    target: DataFrame, stage: DataFrame, keys: Sequence[str], nulls_match: bool = False, hot: Sequence[int] = ()
+    target: DataFrame,
+    stage: DataFrame,
+    keys: Sequence[str],
+    nulls_match: bool = False,
+    hot: Sequence[int] = (),
+    hot_in_stage: Sequence[int] | None = None,
 ) -> DataFrame:
-    """The target rows that upserting ``stage`` deletes. ``hot`` are the target's hot keys, if known."""
-    return join_per_key(target, stage, keys, "left_semi", nulls_match, hot)
+    """The target rows that upserting ``stage`` deletes. ``hot`` are the target's hot keys, if known.
+
+    Given the keys that are ``hot_in_stage``, a large stage has its other keys shuffled once instead of twice.
+    """
+    return join_per_key(target, stage, keys, "left_semi", nulls_match, hot, hot_in_stage)
 
 
 def signed_changes(target: DataFrame, stage: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyhouse.history.readmission import readmit_over_wide_orders
 from tallyhouse.history.rollback import roll_back_deliveries
 from tallyhouse.operators import skew
 from tallyhouse.operators.deliveries import delivered_rows
-from tallyhouse.operators.picking import pick, with_places
+from tallyhouse.operators.picking import pick, pick_replaced, with_places
 from tallyhouse.operators.upsert import latest_rows, superseded_rows
 from tallyhouse.plans import delivery_load
 from tallyhouse.plans.curated import publish_curated, read_curated
@@ -296,3 +296,24 @@ def test_a_stored_backlog_is_staged_without_a_copy_in_scratch(spark, store, monk
     assert bag(store.read(TARGET_SALES), "country") == {("second",): 2, ("only",): 1, ("newer",): 1, ("keyless",): 1}
     assert bag(store.read(OVER_WIDE_ORDERS), "uuid") == {(8,): 1}
     assert [bag(copy, "country") for copy in copies if "country" in copy.columns] == [{("newer",): 1}]
+
+
+def test_a_large_run_shuffles_stored_and_staged_keys_once_each(store, landing, curated, monkeypatch, key_shuffles):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 2000)
+    upsert_orders(store, *((number, "old") for number in range(60)))
+    write_csv(landing / "a.csv", *((number, "new") for number in range(10, 70)))
+    run_workflow(store, str(landing), curated)
+    assert bag(store.read(TARGET_SALES), "country") == {("old",): 10, ("new",): 60}
+    # The staged keys enter the join under another name, so they count only if they are shuffled before it.
+    assert key_shuffles == [1]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_a_large_batch_replaces_exactly_its_keys_however_often_they_repeat(spark, nulls_match):
+    stored = [0] * 50 + [1, 2, 2, -1, -1, None]
+    staged = [0, 0, 2, 2] + [1, None] * 500 + list(range(3, 5000))
+    rows = with_places(materialize(orders(spark, *zip(stored))))
+    replaced, kept = pick_replaced(rows, materialize(orders(spark, *zip(staged))), ["uuid"], nulls_match)
+    assert bag(kept, "uuid") == ({(-1,): 2} if nulls_match else {(-1,): 2, (None,): 1})
+    assert bag(replaced, "uuid") + bag(kept, "uuid") == bag(rows, "uuid")
